@@ -1,0 +1,35 @@
+"""Election ids, such as '2022_pres_t1', and candidate names in polling-station results."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from territory_stats.functions.folding import normalize_text
+from territory_stats.functions.text import concat_text, extract_groups
+
+# The year and round of a presidential election.
+PRESIDENTIAL_ID = r"([0-9]{4})_pres_(t[12])"
+
+
+def is_presidential() -> Column:
+    """Whether ``id_election`` names a presidential round with its year."""
+    election = F.col("id_election")
+    # Parquet can skip row groups by a plain substring, though not by a pattern.
+    return election.contains("_pres_t") & election.rlike(PRESIDENTIAL_ID)
+
+
+def ballot_columns() -> dict[str, Column]:
+    """``election_year`` and ``tour`` from a presidential ``id_election``."""
+    groups = extract_groups("id_election", PRESIDENTIAL_ID, ["election_year", "tour"])
+    return {**groups, "election_year": groups["election_year"].cast("int")}
+
+
+def full_name() -> Column:
+    """'SURNAME First' as spelt, null if either part is."""
+    return concat_text("nom", "prenom")
+
+
+def folded_name() -> Column:
+    """The full name without case and accents, under which spellings fall together."""
+    return normalize_text(full_name())

@@ -1,0 +1,3 @@
+SELECT page_id, obs_idx, filosofi_measure, tph_fiscal, unit_measure, geo, time_period, obs_status,
+       obs_value_niveau AS obs_value
+FROM raw_cube_ingest WHERE dataset = 'DS_FILOSOFI_MEN_TP_NIVVIE'

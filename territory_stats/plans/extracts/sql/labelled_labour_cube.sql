@@ -1,0 +1,4 @@
+SELECT page_id, obs_idx, geo, time_period, empsta_enq, age, obs_value_niveau AS obs_value,
+       statut_emploi
+FROM raw_cube_ingest LEFT JOIN status_labels ON lookup_key = strip_accents(lower(empsta_enq))
+WHERE dataset = 'DS_RP_EMPLOI_LR_PRINC'

@@ -1,0 +1,3 @@
+SELECT id_election, strip_accents(lower(liste)) AS list_name, count(DISTINCT liste) AS spellings,
+       count(*) AS result_rows
+FROM election_results WHERE liste IS NOT NULL GROUP BY ALL

@@ -1,0 +1 @@
+SELECT sheet_id, row_idx, cells FROM sheet_records WHERE sheet_name = 'Région'

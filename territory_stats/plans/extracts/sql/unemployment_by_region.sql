@@ -1,0 +1,2 @@
+SELECT code_departement AS code_region, annee, avg(rate) AS taux_chomage_taux_moyen
+FROM quarter_cells WHERE sheet_name = 'Région' AND is_newest GROUP BY ALL

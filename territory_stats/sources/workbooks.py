@@ -1,0 +1,78 @@
+"""Report sheets read straight from binary workbooks.
+
+Spark shares the files among its tasks, and each task decodes its own, one at a time.
+"""
+
+from __future__ import annotations
+
+import struct
+import zipfile
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from xml.etree.ElementTree import ParseError
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from territory_stats.sources import tables, xls, xlsx
+
+SHEET_SCHEMA = (
+    "sheet_id bigint, file_name string, sheet_name string, published_at timestamp_ntz, "
+    "records array<array<string>>, problem string"
+)
+
+_DAMAGE = (ValueError, LookupError, EOFError, struct.error, zipfile.BadZipFile, zlib.error, ParseError)
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per .xls or .xlsx file anywhere under a folder, with its ``content``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(folder, pathGlobFilter="*.{xls,xlsx}").select(
+        tables.landed_id().alias("workbook_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        tables.landed_at().alias("published_at"),
+        "content",
+    )
+
+
+def decode_workbooks(workbooks: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """One row per sheet with one of these names, by default all, with its ordered ``records``.
+
+    A workbook that is damaged or has no such sheet gives one row with a ``problem`` instead.
+    """
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(
+                (book.workbook_id ^ number, book.file_name, name, book.published_at, *outcome)
+                for book in batch.itertuples()
+                for number, (name, *outcome) in enumerate(_sheets(book.content, names))
+            )
+
+    return workbooks.mapInPandas(decode, SHEET_SCHEMA)
+
+
+def _sheets(content: bytes, names: Sequence[str] | None) -> list[tuple]:
+    """The name, records and problem of each wanted sheet."""
+    read = xlsx.read_sheets if content.startswith(b"PK") else xls.read_sheets
+    try:
+        found = [
+            (name, _records(cells), None)
+            for name, cells in read(content)
+            if names is None or name in names
+        ]
+    except _DAMAGE as error:
+        return [(None, [], f"unreadable: {error}")]
+    return found or [(None, [], "no_such_sheet")]
+
+
+def _records(cells: Iterable[xls.Cell]) -> list[list[str | None]]:
+    """Lay cells out as an export would: gaps are null, and a whole number has no decimals."""
+    records: list[list[str | None]] = []
+    for row, column, value in cells:
+        records += [[None] for _ in range(row + 1 - len(records))]
+        records[row] += [None] * (column + 1 - len(records[row]))
+        text = value if isinstance(value, str) else repr(value).removesuffix(".0")
+        records[row][column] = text or None
+    return records

@@ -1,0 +1,140 @@
+"""The cell values of one Excel 97-2003 workbook, after the open specifications MS-CFB and MS-XLS."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from io import BytesIO
+from itertools import accumulate, takewhile
+from struct import iter_unpack, pack, unpack, unpack_from
+
+Cell = tuple[int, int, str | float]
+
+SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
+LAST_SECTOR = 0xFFFFFFFA
+
+# Record types.
+BOF, EOF, FILEPASS, BOUNDSHEET, SST, CONTINUE = 0x809, 0x0A, 0x2F, 0x85, 0xFC, 0x3C
+LABELSST, LABEL, NUMBER, RK, MULRK, FORMULA, STRING = 0xFD, 0x204, 0x203, 0x27E, 0xBD, 0x06, 0x207
+
+
+def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cell]]]:
+    """Each sheet's name and, decoded only on demand, its text and number cells."""
+    stream = _workbook_stream(content)
+    records = list(_records(stream, 0))
+    strings: list[str] = []
+    for position, (kind, data) in enumerate(records):
+        if kind == FILEPASS:
+            raise ValueError("the workbook is encrypted")
+        if kind == SST:
+            rest = takewhile(lambda record: record[0] == CONTINUE, records[position + 1 :])
+            strings = _shared_strings([data, *(more for _, more in rest)])
+    for kind, data in records:
+        if kind == BOUNDSHEET:
+            yield _text(data, 7, data[6]), _cells(stream, unpack_from("<I", data)[0], strings)
+
+
+def _workbook_stream(content: bytes) -> bytes:
+    """Take the stream named Workbook out of the compound file around it."""
+    if not content.startswith(SIGNATURE):
+        raise ValueError("not an Excel workbook")
+    size = 1 << content[30]
+    directory, _, small_limit, small_links, _, more, more_count = unpack_from("<7I", content, 48)
+    sectors = _split(content[size:], size)
+    link_sectors = _numbers(content[76:512])
+    for _ in range(min(more_count, len(sectors))):
+        *listed, more = _numbers(sectors[more])
+        link_sectors += listed
+    links = _numbers(b"".join(sectors[number] for number in link_sectors if number <= LAST_SECTOR))
+
+    root, *entries = _split(_chain(sectors, links, directory), 128)
+    for entry in entries:
+        if entry.startswith("Workbook\0".encode("utf-16-le")):
+            start, length = unpack_from("<II", entry, 116)
+            if length >= small_limit:
+                return _chain(sectors, links, start)
+            small_sectors = _split(_chain(sectors, links, unpack_from("<I", root, 116)[0]), 64)
+            return _chain(small_sectors, _numbers(_chain(sectors, links, small_links)), start)
+    raise ValueError("not an Excel 97-2003 workbook")
+
+
+def _split(data: bytes, size: int) -> list[bytes]:
+    return [data[start : start + size] for start in range(0, len(data), size)]
+
+
+def _numbers(data: bytes) -> list[int]:
+    return [number for (number,) in iter_unpack("<I", data)]
+
+
+def _chain(sectors: Sequence[bytes], links: Sequence[int], number: int) -> bytes:
+    parts = []
+    while number <= LAST_SECTOR:
+        if len(parts) > len(sectors):
+            raise ValueError("the sectors form a loop")
+        parts.append(sectors[number])
+        number = links[number]
+    return b"".join(parts)
+
+
+def _records(stream: bytes, start: int) -> Iterator[tuple[int, bytes]]:
+    """The records of the part that begins at ``start``, up to its end or an embedded chart."""
+    position = start
+    while True:
+        kind, length = unpack_from("<HH", stream, position)
+        if kind == EOF or (kind == BOF and position > start):
+            return
+        yield kind, stream[position + 4 : position + 4 + length]
+        position += 4 + length
+
+
+def _shared_strings(chunks: Sequence[bytes]) -> list[str]:
+    """A text that runs on into the next record starts there with a new flag for its width."""
+    data, ends = BytesIO(b"".join(chunks)), accumulate(map(len, chunks))
+    end, strings = next(ends), []
+    for _ in range(unpack("<4xI", data.read(8))[0]):
+        if data.tell() == end:
+            end = next(ends, end)
+        missing, flags = unpack("<HB", data.read(3))
+        trailer = 4 * unpack("<H", data.read(2))[0] if flags & 8 else 0
+        trailer += unpack("<I", data.read(4))[0] if flags & 4 else 0
+        units = b""
+        while missing:
+            if data.tell() >= end - (flags & 1):
+                end, flags = next(ends, end), data.read(1)[0]
+            width = 2 if flags & 1 else 1
+            part = data.read(width * min(missing, (end - data.tell()) // width))
+            units += part if width == 2 else part.decode("latin-1").encode("utf-16-le")
+            missing -= len(part) // width
+        strings.append(units.decode("utf-16-le"))
+        data.read(trailer)
+        while data.tell() > end:
+            end = next(ends)
+    return strings
+
+
+def _text(data: bytes, flags_at: int, length: int) -> str:
+    wide = data[flags_at] & 1
+    return data[flags_at + 1 :][: length << wide].decode("utf-16-le" if wide else "latin-1")
+
+
+def _cells(stream: bytes, start: int, strings: Sequence[str]) -> Iterator[Cell]:
+    row = column = 0
+    for kind, data in _records(stream, start):
+        if kind in (LABELSST, LABEL, NUMBER, RK, MULRK, FORMULA):
+            row, column = unpack_from("<HH", data)
+        if kind == LABELSST:
+            yield row, column, strings[unpack_from("<I", data, 6)[0]]
+        elif kind == LABEL:
+            yield row, column, _text(data, 8, unpack_from("<H", data, 6)[0])
+        elif kind == STRING:
+            yield row, column, _text(data, 2, unpack_from("<H", data)[0])
+        elif kind == NUMBER or (kind == FORMULA and data[12:14] != b"\xff\xff"):
+            yield row, column, unpack_from("<d", data, 6)[0]
+        elif kind in (RK, MULRK):
+            for offset in range((len(data) - 4) // 6):
+                yield row, column + offset, _short_number(unpack_from("<i", data, 6 + 6 * offset)[0])
+
+
+def _short_number(bits: int) -> float:
+    """Thirty bits of an integer or of a double, and a flag for hundredths."""
+    number = float(bits >> 2) if bits & 2 else unpack("<d", pack("<4xi", bits & ~3))[0]
+    return number / 100 if bits & 1 else number

@@ -1,0 +1,53 @@
+"""The cell values of one Office Open XML workbook."""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Iterator, Sequence
+from io import BytesIO
+from xml.etree.ElementTree import Element, fromstring
+from zipfile import ZipFile
+
+from territory_stats.sources.xls import Cell
+
+_SHARED_STRINGS = "xl/sharedStrings.xml"
+
+
+def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cell]]]:
+    """Each sheet's name and, decoded only on demand, its text and number cells."""
+    archive = ZipFile(BytesIO(content))
+    strings = []
+    if _SHARED_STRINGS in archive.namelist():
+        strings = [_text(item) for item in fromstring(archive.read(_SHARED_STRINGS))]
+    links = fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    parts = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"])[1:] for link in links}
+    for sheet in fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+        attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
+        yield attributes["name"], _cells(archive, parts[attributes["id"]], strings)
+
+
+def _text(item: Element) -> str:
+    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+
+
+def _cells(archive: ZipFile, part: str, strings: Sequence[str]) -> Iterator[Cell]:
+    row = -1
+    for record in fromstring(archive.read(part)).iterfind("{*}sheetData/{*}row"):
+        row, column = int(record.get("r", row + 2)) - 1, -1
+        for cell in record.iterfind("{*}c"):
+            column = _column(cell.get("r")) if "r" in cell.attrib else column + 1
+            kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+            if kind == "inlineStr":
+                yield row, column, "".join(map(_text, cell.iterfind("{*}is")))
+            elif value and kind == "s":
+                yield row, column, strings[int(value)]
+            elif value:
+                yield row, column, float(value) if kind == "n" else value
+
+
+def _column(address: str) -> int:
+    """The position, from 0, of the column in an address such as 'AB12'."""
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number - 1
