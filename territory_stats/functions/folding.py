@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from territory_stats.functions.names import ColumnOrName, as_column
 
+# The Latin alphabets with their combining accents, and every block that has decompositions.
+_LATIN = range(0x41, 0x370)
 _DECOMPOSABLE = range(0xC0, 0x30000)
 
 # Hangul syllables decompose by arithmetic into a lead, a vowel and an optional tail.
@@ -27,31 +29,36 @@ _TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
 def normalize_text(text: ColumnOrName) -> Column:
     """Lowercase, decompose (NFD) and drop non-spacing marks. Spaces, hyphens, œ, ø, ß stay."""
     text = as_column(text).cast("string")
-    single, compound = _base_letters()
-    lowered = F.lower(text)
-    bare = F.regexp_replace(
-        F.translate(lowered, "".join(single), "".join(single.values())), r"\p{Mn}", ""
-    )
+    # One pass folds nearly every French name to ASCII; only the rest needs the general rules.
+    latin = _translate(text, _foldings(_LATIN))
+    return F.when(F.octet_length(latin) == F.length(latin), latin).otherwise(_fold_any(text))
+
+
+def _fold_any(text: Column) -> Column:
+    single, compound = {}, {}
+    for letter, folded in _foldings(_DECOMPOSABLE).items():
+        if folded and letter == letter.lower():
+            (single if len(folded) == 1 else compound)[letter] = folded
+    bare = F.regexp_replace(_translate(F.lower(text), single), r"\p{Mn}", "")
     compound_letter = f"[{chr(_SYLLABLES[0])}-{chr(_SYLLABLES[-1])}{''.join(compound)}]"
-    return (
-        F.when(F.octet_length(text) == F.length(text), lowered)
-        .when(text.rlike(f"(?=[^\\x00-\\u07ff]){compound_letter}"), _spell_out(bare, compound))
-        .otherwise(bare)
-    )
+    return F.when(text.rlike(compound_letter), _spell_out(bare, compound)).otherwise(bare)
 
 
 @cache
-def _base_letters() -> tuple[dict[str, str], dict[str, str]]:
-    """What remains of each decomposable character: one letter (é), or several (Indic vowels)."""
-    single, compound = {}, {}
-    for letter in map(chr, _DECOMPOSABLE):
-        if unicodedata.is_normalized("NFD", letter) or ord(letter) in _SYLLABLES:
-            continue
-        parts = unicodedata.normalize("NFD", letter)
-        base = "".join(part for part in parts if unicodedata.category(part) != "Mn")
-        if base and letter == letter.lower():
-            (single if len(base) == 1 else compound)[letter] = base
-    return single, compound
+def _foldings(code_points: range) -> dict[str, str]:
+    """What each character folds to, if not itself: nothing, one letter or, rarely, several."""
+    foldings = {}
+    for letter in (chr(point) for point in code_points if point not in _SYLLABLES):
+        parts = unicodedata.normalize("NFD", letter.lower())
+        if parts != letter or unicodedata.category(letter) == "Mn":
+            foldings[letter] = "".join(part for part in parts if unicodedata.category(part) != "Mn")
+    return foldings
+
+
+def _translate(text: Column, table: dict[str, str]) -> Column:
+    """``translate`` deletes the characters at the end of its list, which have no counterpart."""
+    letters = sorted(table, key=lambda letter: not table[letter])
+    return F.translate(text, "".join(letters), "".join(table[letter] for letter in letters))
 
 
 def _spell_out(text: Column, compound: dict[str, str]) -> Column:
@@ -66,11 +73,11 @@ def _spell_out(text: Column, compound: dict[str, str]) -> Column:
 def _jamo(letter: Column) -> Column:
     index = F.ascii(letter) - _SYLLABLES.start
     endings = len(_TAILS) + 1
-    onset, tail = F.floor(index / endings).cast("int"), index % endings
+    onset, tail = (index / endings).cast("int"), index % endings
     return F.when(
         index.between(0, len(_SYLLABLES) - 1),
         F.concat(
-            F.substring(F.lit(_LEADS), F.floor(onset / len(_VOWELS)).cast("int") + 1, 1),
+            F.substring(F.lit(_LEADS), (onset / len(_VOWELS)).cast("int") + 1, 1),
             F.substring(F.lit(_VOWELS), onset % len(_VOWELS) + 1, 1),
             F.when(tail > 0, F.substring(F.lit(_TAILS), tail, 1)).otherwise(""),
         ),

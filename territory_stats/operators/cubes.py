@@ -66,7 +66,7 @@ def slice_dimensions(observations: DataFrame, filters: Filters) -> DataFrame:
 
 
 def flatten_observations(observations: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Replace the two maps with one text column per field, by default every field in the data.
+    """Replace dimensions and attributes with one text column per field, by default all found.
 
     The measure, as text too, beats a field of its name. Each column keeps its field's exact name
     as metadata, since a name that differs from another only in case gets a suffix.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.functions.elections import folded_name, full_name
+from territory_stats.plans.ballots import folded_name, full_name
 from territory_stats.functions.folding import normalize_text
 from territory_stats.functions.text import extract_groups
 from territory_stats.operators.joins import lookup_join, with_group_totals

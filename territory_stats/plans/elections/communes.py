@@ -23,8 +23,7 @@ COMMUNE = [CODE, "code_commune"]
 
 def commune_family_swing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each family's first-round swing in every commune since its previous election."""
-    lines = counted_lines(read_results(spark, data_dir))
-    lines = lines.where((F.col("tour") == "t1") & F.col("code_commune").isNotNull())
+    lines = counted_lines(read_results(spark, data_dir), "t1").where(F.isnotnull("code_commune"))
     families = scan_lookup(spark, data_dir, FAMILIES)
     totals = family_votes(lines, families, [*COMMUNE, "election_year"])
 
@@ -45,7 +44,7 @@ def commune_family_swing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bellwether_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every commune by how closely its second-round vote follows the national result."""
-    lines = counted_lines(read_results(spark, data_dir)).where(F.col("tour") == "t2")
+    lines = counted_lines(read_results(spark, data_dir), "t2")
     totals = cut_lineage(add_votes(lines, [*COMMUNE, "election_year", "candidate"], "voix"))
 
     is_elected = F.col("candidate") == F.col("elected")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.functions.elections import is_presidential
 from territory_stats.functions.numbers import nan_to_null
 from territory_stats.operators.aggregates import distinct_rows, has_key
 from territory_stats.plans.elections.votes import (
@@ -25,9 +24,9 @@ QUANTILE_ACCURACY = 2000
 
 def runoff_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two rounds station by station: where each finalist gained or took the lead."""
-    lines = counted_lines(read_results(spark, data_dir))
+    results = read_results(spark, data_dir)
     finalists = (
-        runoff_leaders(lines, 2, "voix")
+        runoff_leaders(counted_lines(results, "t2"), 2, "voix")
         .groupBy("election_year")
         .agg(F.min_by("candidate", "place").alias("a"), F.max_by("candidate", "place").alias("b"))
         .where(F.col("a") != F.col("b"))
@@ -38,7 +37,7 @@ def runoff_gains(spark: SparkSession, data_dir: str) -> DataFrame:
         for tour in ("t1", "t2")
     }
     stations = (
-        lines.where(has_key(STATION))
+        counted_lines(results.where(has_key(STATION)))
         .join(F.broadcast(finalists), "election_year")
         .groupBy(*STATION, "election_year", "a", "b")
         .agg(
@@ -92,7 +91,7 @@ def approx_station_score_spread(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimate the 5th, 50th and 95th percentile of each candidate's score across stations."""
     score = F.col("ratio_voix_exprimes")
     scored = has_key(["nom", "prenom", "ratio_voix_exprimes"]) & ~F.isnan(score)
-    lines = read_results(spark, data_dir).where(is_presidential() & scored)
+    lines = read_results(spark, data_dir).where(scored)
     quantiles = F.percentile_approx(score, [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
     return (
         with_ballot_and_candidate(lines)

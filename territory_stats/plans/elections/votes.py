@@ -7,12 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.functions.elections import (
-    ballot_columns,
-    folded_name,
-    full_name,
-    is_presidential,
-)
+from territory_stats.plans.ballots import folded_name, full_name, may_be_presidential, presidential_rows
 from territory_stats.operators.aggregates import distinct_rows, has_key, top_per_key
 from territory_stats.operators.joins import Lookup, lookup_join, with_group_totals
 from territory_stats.plans.keys import CODE, CONTEST
@@ -35,7 +30,11 @@ def presidential_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the left, centre and right shares per department and round, and the leading family."""
-    totals = read_family_votes(spark, data_dir)
+    return as_shares(read_family_votes(spark, data_dir))
+
+
+def as_shares(totals: DataFrame) -> DataFrame:
+    """Turn each contest's ``family_votes`` into shares, and name its leading family."""
     other_votes = F.col("votes") - sum(F.col(family) for family in MAIN_FAMILIES)
     best = F.greatest(*MAIN_FAMILIES)
     leading = F.coalesce(*[F.when(F.col(name) == best, name) for name in sorted(MAIN_FAMILIES)])
@@ -53,25 +52,25 @@ def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "election_results")
 
 
-def read_family_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``family_votes`` of every department and presidential round."""
-    spellings = _spelling_votes(read_results(spark, data_dir))
+def read_family_votes(spark: SparkSession, data_dir: str, tour: str | None = None) -> DataFrame:
+    """The ``family_votes`` of every department, in one presidential round or in both."""
+    spellings = _spelling_votes(read_results(spark, data_dir), tour)
     return family_votes(spellings, scan_lookup(spark, data_dir, FAMILIES), CONTEST)
 
 
 def is_countable() -> Column:
-    """Whether a row gives presidential votes to a named candidate in a known department."""
-    return is_presidential() & has_key([CODE, "nom", "prenom"]) & (F.col("voix") >= 0)
+    """Whether a row may give presidential votes to a named candidate in a known department."""
+    return may_be_presidential() & has_key([CODE, "nom", "prenom"]) & (F.col("voix") >= 0)
 
 
 def with_ballot_and_candidate(rows: DataFrame) -> DataFrame:
-    """Add ``election_year``, ``tour`` and the folded name ``candidate``."""
-    return rows.withColumns({**ballot_columns(), "candidate": folded_name()})
+    """The presidential rows, with ``election_year``, ``tour`` and the folded name ``candidate``."""
+    return presidential_rows(rows).withColumn("candidate", folded_name())
 
 
-def counted_lines(results: DataFrame) -> DataFrame:
-    """The countable rows, with their ballot and candidate. A row delivered twice counts once."""
-    return with_ballot_and_candidate(distinct_rows(results.where(is_countable())))
+def counted_lines(results: DataFrame, tour: str | None = None) -> DataFrame:
+    """The countable rows of one round or of both. A row delivered twice counts once."""
+    return _of_round(distinct_rows(results.where(is_countable())), tour)
 
 
 def candidate_votes(results: DataFrame) -> DataFrame:
@@ -118,8 +117,15 @@ def runoff_leaders(rows: DataFrame, count: int, votes: str = "votes") -> DataFra
     return best_candidates(national, ["election_year"], count)
 
 
-def _spelling_votes(results: DataFrame) -> DataFrame:
+def _spelling_votes(results: DataFrame, tour: str | None = None) -> DataFrame:
     """The counted lines added up per department and spelling, so that few names need folding."""
     lines = distinct_rows(results.where(is_countable()))
     sums = lines.groupBy(CODE, "id_election", "nom", "prenom").agg(F.sum("voix").alias("voix"))
-    return with_ballot_and_candidate(sums)
+    return _of_round(sums, tour)
+
+
+def _of_round(rows: DataFrame, tour: str | None) -> DataFrame:
+    if tour is None:
+        return with_ballot_and_candidate(rows)
+    sieved = rows.where(F.col("id_election").contains(f"_pres_{tour}"))
+    return with_ballot_and_candidate(sieved).where(F.col("tour") == tour)

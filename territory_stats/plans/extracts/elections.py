@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.functions.elections import PRESIDENTIAL_ID, folded_name, is_presidential
+from territory_stats.plans.ballots import PRESIDENTIAL_ID, folded_name, is_presidential
 from territory_stats.functions.folding import normalize_text
 from territory_stats.functions.numbers import cast_strict
 from territory_stats.functions.text import concat_text, extract_groups

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from territory_stats.concurrency import run_together
-from territory_stats.functions.elections import PRESIDENTIAL_ID, ballot_columns, is_presidential
+from territory_stats.plans.ballots import presidential_rows
 from territory_stats.functions.numbers import shift_year
-from territory_stats.operators.aggregates import distinct_rows
 from territory_stats.plans.keys import CODE
 from territory_stats.plans.silver import candidates
 from territory_stats.sources.metadata import FAMILIES, scan_lookup
@@ -42,8 +41,8 @@ def candidates_backfill(
 
     def load(election: str, annee: int, tour: str, source_rows: int) -> None:
         # The substring lets Parquet skip other elections; the year and round decide.
-        rows = candidates.candidacies(results.where(F.col("id_election").contains(election)))
-        rows = distinct_rows(rows.where((F.col("annee") == annee) & (F.col("tour") == tour)))
+        rows = candidates.distinct_candidacies(results.where(F.contains("id_election", F.lit(election))))
+        rows = rows.where((F.col("annee") == annee) & (F.col("tour") == tour))
         table = election_table(spark, folder, annee, tour)
         table.replace(candidates.as_stored(candidates.label_candidacies(rows, families)))
         entry = {"election": election, "annee": annee, "tour": tour, "source_rows": source_rows}
@@ -72,11 +71,10 @@ def _ledger(spark: SparkSession, output_dir: str) -> Ledger:
 
 def _list_elections(results: DataFrame) -> list[dict]:
     """The work list: at most two rounds per four-digit year."""
-    ids = results.groupBy("id_election").count().where(is_presidential())
     elections = (
-        ids.withColumns(ballot_columns())
+        presidential_rows(results.groupBy("id_election").count())
         .groupBy(
-            F.regexp_extract("id_election", PRESIDENTIAL_ID, 0).alias("election"),
+            F.format_string("%04d_pres_%s", "election_year", "tour").alias("election"),
             shift_year("election_year").alias("annee"),
             "tour",
         )

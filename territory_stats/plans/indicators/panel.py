@@ -10,7 +10,8 @@ from territory_stats.operators.reshape import stack, unpivot_columns
 from territory_stats.operators.scans import scan_groups
 from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver import age, crime, income, labour, unemployment
-from territory_stats.plans.silver.cube_cells import read_requested
+from territory_stats.plans.silver.cube_cells import requested_observations
+from territory_stats.sources.cubes import read_pages
 from territory_stats.sources.tables import read_table
 from territory_stats.storage.publishing import Draft, publish
 from territory_stats.storage.scratch import cut_lineage
@@ -31,12 +32,13 @@ def department_year_panel(
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the panel from the raw inputs."""
+    pages = read_pages(spark, data_dir)
     return combine_indicators(
         crime.crime_totals(read_table(spark, data_dir, "crime_stats", crime.NEEDED_COLUMNS)),
         unemployment.annual_rates(unemployment.read_quarter_cells(spark, data_dir)),
-        age.age_bands(age.read_age_cells(spark, data_dir)),
-        income.income_values(read_requested(spark, data_dir, income.REQUEST)),
-        labour.labour_bands(labour.read_labour_cells(spark, data_dir)),
+        age.age_bands(requested_observations(pages, age.REQUEST, ["AGE"])),
+        income.income_values(requested_observations(pages, income.REQUEST)),
+        labour.labour_bands(requested_observations(pages, labour.REQUEST, labour.FIELDS)),
     )
 
 

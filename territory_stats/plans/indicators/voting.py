@@ -13,8 +13,8 @@ from territory_stats.operators.scans import scan_groups
 from territory_stats.plans.elections.votes import (
     MAIN_FAMILIES,
     SHARES,
+    as_shares,
     family_shares,
-    family_vote_shares,
     read_family_votes,
 )
 from territory_stats.plans.indicators.panel import INDICATORS, build_panel
@@ -35,16 +35,16 @@ def election_feature_table(
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the feature table. An indicator that lacks the year takes its latest earlier value."""
-    votes = first_rounds(family_vote_shares(spark, data_dir))
+    votes = with_year_before(as_shares(read_family_votes(spark, data_dir, "t1")))
     history = build_panel(spark, data_dir).select(*DEPARTMENT_YEAR, *INDICATORS)
     return as_of_join(votes, history, [CODE], "annee").select(
         CODE, "election_year", "annee", *INDICATORS, *SHARES, "leading_family"
     )
 
 
-def first_rounds(contests: DataFrame) -> DataFrame:
-    """The first-round rows, with the year before the vote as ``annee``."""
-    return contests.where(F.col("tour") == "t1").withColumn("annee", shift_year("election_year"))
+def with_year_before(contests: DataFrame) -> DataFrame:
+    """Add the year before the vote as ``annee``."""
+    return contests.withColumn("annee", shift_year("election_year"))
 
 
 def indicator_vote_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def indicator_vote_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def vote_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare first-round family shares across tenths of departments, from poorest to richest."""
-    votes = first_rounds(read_family_votes(spark, data_dir))
+    votes = with_year_before(read_family_votes(spark, data_dir, "t1"))
     departments = votes.join(read_known_incomes(spark, data_dir), DEPARTMENT_YEAR)
     ranked = scan_groups(
         departments.withColumn("one", F.lit(1)), ["election_year"], ["income", CODE], sums=["one"]

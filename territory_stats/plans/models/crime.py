@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from territory_stats.operators.joins import join_per_key
 from territory_stats.operators.moments import covariance
 from territory_stats.operators.reshape import discover_columns
 from territory_stats.operators.scaling import standardise
-from territory_stats.plans.indicators.crime import SERIES, read_figures, usable_figures
+from territory_stats.plans.indicators.crime import INDICATOR_YEAR, SERIES, read_figures, usable_figures
 from territory_stats.plans.keys import CRIME_FIGURE, DEPARTMENT_YEAR
 from territory_stats.storage.scratch import cut_lineage
 
@@ -32,39 +34,40 @@ def crime_expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("nombre").alias("total"),
         )
     )
-    calendar = series.select("indicateur", F.explode("years.annee").alias("annee")).distinct()
+    calendar = series.select("indicateur", F.explode("years.annee")).distinct()
     is_small = calendar.count() <= MAX_BROADCAST_FACTORS
 
-    def with_department_factors(year_factors: DataFrame) -> DataFrame:
-        by_year = F.map_from_entries(F.collect_list(F.struct("annee", "factor")))
-        maps = year_factors.groupBy("indicateur").agg(by_year.alias("year_factors"))
-        exposure = F.aggregate(
-            "years",
-            F.lit(0.0),
-            lambda total, year: total + year["insee_pop"] * _year_factor(year["annee"]),
-        )
-        return (
-            join_per_key(series, F.broadcast(maps) if is_small else maps, ["indicateur"], "inner")
-            .withColumn("department_factor", _factor(F.col("total"), exposure))
-            .select(*SERIES, "year_factors", "department_factor", F.inline("years"))
-            .withColumn("scaled", F.col("insee_pop") * F.col("department_factor"))
-        )
+    def beside(rows: DataFrame, factors: DataFrame, key: list[str]) -> DataFrame:
+        return join_per_key(rows, F.broadcast(factors) if is_small else factors, key)
 
-    year_factors = calendar.withColumn("factor", F.lit(1.0))
-    for _ in range(FITTING_PASSES):
-        year_factors = cut_lineage(
-            with_department_factors(year_factors)
-            .groupBy("indicateur", "annee")
-            .agg(_factor(F.sum("nombre"), F.sum("scaled")).alias("factor"))
+    figures = _scale_departments(series, lambda year: F.lit(1.0))
+    for _ in range(FITTING_PASSES - 1):
+        by_year = F.map_from_entries(F.collect_list(F.struct("annee", "factor"))).alias("by_year")
+        maps = cut_lineage(_year_factors(figures).groupBy("indicateur").agg(by_year))
+        figures = _scale_departments(
+            beside(series, maps, ["indicateur"]), lambda year: F.col("by_year")[year]
         )
-    expected = F.col("scaled") * _year_factor(F.col("annee"))
-    return with_department_factors(year_factors).select(
-        *CRIME_FIGURE, "nombre", expected.alias("expected")
+    fitted = beside(figures, _year_factors(figures), INDICATOR_YEAR)
+    return fitted.select(*CRIME_FIGURE, "nombre", (F.col("scaled") * F.col("factor")).alias("expected"))
+
+
+def _scale_departments(series: DataFrame, year_factor: Callable[[Column], Column]) -> DataFrame:
+    """One row per figure, with its population ``scaled`` by the department's factor."""
+    exposure = F.aggregate(
+        "years",
+        F.lit(0.0),
+        lambda total, year: total + year["insee_pop"] * year_factor(year["annee"]),
+    )
+    return (
+        series.withColumn("department_factor", _factor(F.col("total"), exposure))
+        .select(*SERIES, "department_factor", F.inline("years"))
+        .withColumn("scaled", F.col("insee_pop") * F.col("department_factor"))
     )
 
 
-def _year_factor(year: Column) -> Column:
-    return F.try_element_at("year_factors", year)
+def _year_factors(figures: DataFrame) -> DataFrame:
+    factor = _factor(F.sum("nombre"), F.sum("scaled"))
+    return figures.groupBy(*INDICATOR_YEAR).agg(factor.alias("factor"))
 
 
 def _factor(total: Column, exposure: Column) -> Column:

@@ -111,7 +111,9 @@ def _examples(features: DataFrame) -> DataFrame:
 
 def _predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     # Rounding hides the order in which tasks happened to add up during training.
-    chances = F.transform(vector_to_array("probability"), lambda chance: F.round(chance, 10))
+    rounded = F.transform(vector_to_array("probability"), lambda chance: F.round(chance, 6))
+    total = F.aggregate(rounded, F.lit(0.0), lambda so_far, chance: so_far + chance)
+    chances = F.transform(rounded, lambda chance: chance / total)
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return (
         model.transform(examples)

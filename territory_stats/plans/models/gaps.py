@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from territory_stats.operators.joins import join_per_key
 from territory_stats.plans.indicators.panel import build_panel
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR
 from territory_stats.plans.silver import labour
@@ -18,8 +19,6 @@ GRID_STATUSES = [labour.EMPLOYED, labour.SEEKING_WORK, *labour.INACTIVE]
 GRID_BANDS = list(labour.BANDS)
 RAKING_PASSES = 50
 
-FOLDS = 16
-
 
 def labour_gap_raking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate withheld labour cells from what their status and age totals leave over."""
@@ -90,15 +89,10 @@ def income_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_incomes(panel: DataFrame) -> DataFrame:
     """Predict the year's usual income, scaled by the department's standing in its other years."""
-    rows = cut_lineage(
-        panel.select(*DEPARTMENT_YEAR, "income", F.pmod(F.xxhash64(CODE), FOLDS).alias("fold"))
-    )
-    year = F.struct("annee", "income", "usual")
-    # Sixteen rows per calendar year are broadcast, and a department has one row per year.
     histories = (
-        rows.join(F.broadcast(_usual_incomes(rows)), ["annee", "fold"])
+        _with_usual_income(cut_lineage(panel.select(*DEPARTMENT_YEAR, "income")))
         .groupBy(CODE)
-        .agg(F.sort_array(F.collect_list(year)).alias("years"))
+        .agg(F.sort_array(F.collect_list(F.struct("annee", "income", "usual"))).alias("years"))
     )
     others = F.filter(
         "years", lambda other: (other["annee"] != F.col("annee")) & other["income"].isNotNull()
@@ -118,24 +112,14 @@ def impute_incomes(panel: DataFrame) -> DataFrame:
     )
 
 
-def _usual_incomes(rows: DataFrame) -> DataFrame:
-    """For each fold and year that has any income, the mean income of the other folds."""
-    folds = rows.groupBy("annee", "fold").agg(
-        F.sum("income").alias("amount"), F.count("income").alias("known")
-    )
-    year = Window.partitionBy("annee")
-    by_fold = year.orderBy("fold")
-    usual = F.try_divide(_sum_of_others("amount", by_fold), _sum_of_others("known", by_fold))
-    return (
-        folds.withColumns({"usual": usual, "any_known": F.sum("known").over(year) > 0})
-        .where("any_known")
-        .select("annee", "fold", "usual")
-    )
-
-
-def _sum_of_others(name: str, window: WindowSpec) -> Column:
-    frames = [(Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)]
-    return sum(F.coalesce(F.sum(name).over(window.rowsBetween(*frame)), F.lit(0)) for frame in frames)
+def _with_usual_income(rows: DataFrame) -> DataFrame:
+    """The rows of years that have any income, with the other departments' mean as ``usual``."""
+    # Decimals add up exactly, so taking a row's own income out again leaves no trace of it.
+    exact = F.col("income").try_cast("decimal(20, 4)")
+    years = rows.groupBy("annee").agg(F.sum(exact).alias("amount"), F.count(exact).alias("known"))
+    amount = (F.col("amount") - F.coalesce(exact, F.lit(0))).cast("double")
+    usual = F.try_divide(amount, F.col("known") - exact.isNotNull().cast("int"))
+    return join_per_key(rows, years.where("known > 0"), ["annee"], "inner").withColumn("usual", usual)
 
 
 def _nearby_sum(years: Column, field: str | None = None) -> Column:

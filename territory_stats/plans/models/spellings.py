@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.functions.elections import folded_name
+from territory_stats.plans.ballots import folded_name
 from territory_stats.operators.aggregates import has_key
 from territory_stats.operators.graphs import connected_components, one_edit_links
 from territory_stats.operators.joins import with_group_totals

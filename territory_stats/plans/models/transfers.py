@@ -21,7 +21,7 @@ from territory_stats.plans.elections.votes import (
     read_results,
     runoff_leaders,
 )
-from territory_stats.plans.indicators.voting import first_rounds
+from territory_stats.plans.indicators.voting import with_year_before
 from territory_stats.plans.keys import BALLOT, CODE, DEPARTMENT_YEAR
 from territory_stats.plans.silver import age, labour
 from territory_stats.storage.scratch import cut_lineage
@@ -45,7 +45,7 @@ def runoff_vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     source_no = F.array_position("source_names", F.col("candidate"))
     finalist_no = F.array_position("finalists", F.col("candidate"))
     slot = F.when(F.col("tour") == "t1", source_no).otherwise(-1 - finalist_no).cast("int")
-    slotted = lines.join(line_ups, "election_year").withColumn("slot", slot)
+    slotted = lines.where(has_key(STATION)).join(line_ups, "election_year").withColumn("slot", slot)
     stations = (
         add_votes(slotted, [*STATION, *BALLOT, "slot"], "voix")
         .groupBy(*STATION, "election_year")
@@ -104,7 +104,7 @@ def vote_by_age_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
             _composition(statuses, labour.STATUS, "status"),
         ]
     )
-    votes = first_rounds(read_family_votes(spark, data_dir))
+    votes = with_year_before(read_family_votes(spark, data_dir, "t1"))
     return group_support(as_of_join(votes, structures, [CODE], "annee"))
 
 

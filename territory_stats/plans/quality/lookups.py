@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.functions.elections import folded_name, is_presidential
+from territory_stats.plans.ballots import folded_name, is_presidential
 from territory_stats.operators.joins import Lookup, join_per_key
 from territory_stats.operators.reshape import stack
 from territory_stats.plans.keys import CODE

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from territory_stats.functions.codes import geo_level
 from territory_stats.operators.joins import join_per_key
 from territory_stats.operators.reshape import stack
 from territory_stats.plans.indicators.crime import department_regions
@@ -55,7 +56,8 @@ def _compare_bands(cube: str, cells: DataFrame, bands: Sequence[str], total_band
 def region_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each region's published population with the sum of its departments."""
     request = age.REQUEST.with_filters(GEO=["DEP", "REG"])
-    cells = decide_cells(read_requested(spark, data_dir, request, ["AGE"]), ["level", "AGE"])
+    observations = read_requested(spark, data_dir, request, ["AGE"])
+    cells = decide_cells(observations.withColumn("level", geo_level("GEO")), ["level", "AGE"])
     known = cells.where(F.col("AGE").isin(*age.BANDS) & F.col("value").isNotNull())
     figures = cut_lineage(
         known.select("level", *DEPARTMENT_YEAR, F.col("AGE").alias("age_band"), "value")

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from territory_stats.operators.columns import rename_columns
 from territory_stats.operators.cubes import CubeRequest
 from territory_stats.operators.ordering import sort_rows
-from territory_stats.operators.reshape import pivot_unique
 from territory_stats.plans.keys import DEPARTMENT_YEAR
-from territory_stats.plans.silver.cube_cells import cube_rejects, decide_cells, read_requested
+from territory_stats.plans.silver.cube_cells import (
+    accepted,
+    cube_rejects,
+    decide_cells,
+    newest_values,
+    read_requested,
+)
 from territory_stats.plans.silver.naming import plain_names
 from territory_stats.storage.publishing import Draft, publish
 
@@ -43,7 +48,7 @@ def draft(spark: SparkSession, data_dir: str) -> Draft:
     """Check the inputs and plan the table."""
     observations = read_requested(spark, data_dir, REQUEST, ["AGE"])
     cells = decide_cells(observations, ["AGE"])
-    rows = rename_columns(sort_rows(age_bands(cells), DEPARTMENT_YEAR), STORED_COLUMNS)
+    rows = rename_columns(sort_rows(age_bands(observations), DEPARTMENT_YEAR), STORED_COLUMNS)
     return Draft(NAME, rows, cube_rejects(observations, cells), observations)
 
 
@@ -52,6 +57,6 @@ def read_age_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return decide_cells(read_requested(spark, data_dir, REQUEST, ["AGE"]), ["AGE"])
 
 
-def age_bands(cells: DataFrame) -> DataFrame:
+def age_bands(observations: DataFrame) -> DataFrame:
     """One column per band, null where the cell is absent, rejected or not a number."""
-    return pivot_unique(cells, DEPARTMENT_YEAR, "AGE", "value", BANDS)
+    return accepted(observations).groupBy(*DEPARTMENT_YEAR).agg(*newest_values("AGE", BANDS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.functions.elections import ballot_columns, full_name, is_presidential
+from territory_stats.plans.ballots import full_name, is_presidential, presidential_rows
 from territory_stats.functions.numbers import shift_year
 from territory_stats.operators.aggregates import distinct_rows
 from territory_stats.operators.columns import filter_regex, rename_columns
@@ -39,20 +39,24 @@ def draft(spark: SparkSession, data_dir: str) -> Draft:
     """Check the inputs and plan the table."""
     results = read_table(spark, data_dir, "election_results", NEEDED_COLUMNS)
     families = scan_lookup(spark, data_dir, FAMILIES)
-    rows = label_candidacies(distinct_rows(candidacies(results)), families)
+    rows = label_candidacies(distinct_candidacies(results), families)
     return Draft(NAME, as_stored(rows), undated_rows(results))
 
 
 def candidacies(results: DataFrame) -> DataFrame:
     """The department, year, round and name as spelt of every presidential result row."""
-    presidential = results.where(is_presidential()).withColumns(ballot_columns())
     year = shift_year("election_year").alias("annee")
-    return presidential.select(CODE, year, "tour", "nom", "prenom")
+    return presidential_rows(results).select(CODE, year, "tour", "nom", "prenom")
 
 
-def label_candidacies(distinct_candidacies: DataFrame, families: Lookup) -> DataFrame:
+def distinct_candidacies(results: DataFrame) -> DataFrame:
+    """Each candidacy once. Stations are merged first, so that few ids need parsing."""
+    return distinct_rows(candidacies(distinct_rows(results, NEEDED_COLUMNS)))
+
+
+def label_candidacies(rows: DataFrame, families: Lookup) -> DataFrame:
     """Join the two parts of each name, and look up its political family."""
-    named = distinct_candidacies.select(
+    named = rows.select(
         *DEPARTMENT_YEAR,
         F.col("tour").alias("president_sortant_tour"),
         full_name().alias("president_sortant_candidat"),
@@ -69,5 +73,6 @@ def as_stored(candidates: DataFrame) -> DataFrame:
 
 def undated_rows(results: DataFrame) -> DataFrame:
     """The rows of presidential rounds whose id has no year."""
-    undated = filter_regex(results, "id_election", "pres_t[12]").where(~is_presidential())
+    undated = filter_regex(results, "id_election", "pres_t[12](?<![0-9]{4}_pres_t.)")
+    undated = undated.where(~is_presidential())
     return undated.select(F.lit("no_year").alias("reason"), "*")

@@ -6,12 +6,12 @@ if that page holds it twice there is no telling which is meant, so the cell is r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.functions.codes import geo_code, geo_level, period_year
+from territory_stats.functions.codes import geo_code, period_year
 from territory_stats.functions.numbers import cast_lenient
 from territory_stats.operators.cubes import MEASURE, CubeRequest, flatten_observations, in_slice
 from territory_stats.operators.reshape import stack
@@ -35,18 +35,18 @@ def requested_observations(
     so that one pass over the JSON serves both a table and its quarantine.
     """
     pages = pages.where(F.col("dataset") == request.dataset)
-    observations = explode_observations(pages, keep_unreadable=True)
+    columns = ["GEO", "TIME_PERIOD", *fields]
+    needed = sorted({*columns, *request.filters})
+    observations = explode_observations(pages, needed, keep_unreadable=True)
     wanted = observations.where(F.col("page_problem").isNotNull() | in_slice(request.filters))
     year = period_year("TIME_PERIOD")
-    return flatten_observations(wanted, ["GEO", "TIME_PERIOD", *fields]).select(
+    return flatten_observations(wanted, columns).select(
         F.coalesce("page_problem", F.when(year.isNull(), "bad_period")).alias("reason"),
         *PAGE_RECENCY,
         "obs_idx",
-        geo_level("GEO").alias("level"),
         geo_code("GEO").alias(CODE),
         year.alias("annee"),
-        "TIME_PERIOD",
-        *fields,
+        *columns,
         cast_lenient(MEASURE).alias("value"),
     )
 
@@ -80,9 +80,16 @@ def decide_cells(observations: DataFrame, fields: Sequence[str]) -> DataFrame:
     return decided.select(*cell, "newest.*")
 
 
+def newest_values(field: str, columns: Mapping[str, str]) -> list[Column]:
+    """Aggregates that decide cells and pivot them at once; ``columns`` names each code's column."""
+    return [
+        newest_reading(F.col(field) == code)["value"].alias(name) for code, name in columns.items()
+    ]
+
+
 def cube_rejects(observations: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Unreadable pages, observations with a bad period and, if given ``cells``, repeated ones."""
-    rejects = observations.where(F.col("reason").isNotNull()).drop("fetched_at", "level")
+    rejects = observations.where(F.col("reason").isNotNull()).drop("fetched_at")
     if cells is None:
         return rejects
     repeats = cells.where("repeated").drop("repeated").withColumn("reason", F.lit("repeated_cell"))

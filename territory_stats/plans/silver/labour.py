@@ -14,9 +14,14 @@ from territory_stats.operators.columns import (
 from territory_stats.operators.cubes import CubeRequest
 from territory_stats.operators.joins import Lookup, lookup_join
 from territory_stats.operators.ordering import sort_rows
-from territory_stats.operators.reshape import pivot_unique
 from territory_stats.plans.keys import DEPARTMENT_YEAR
-from territory_stats.plans.silver.cube_cells import cube_rejects, decide_cells, read_requested
+from territory_stats.plans.silver.cube_cells import (
+    accepted,
+    cube_rejects,
+    decide_cells,
+    newest_values,
+    read_requested,
+)
 from territory_stats.plans.silver.naming import plain_names
 from territory_stats.sources.metadata import STATUSES, scan_lookup
 from territory_stats.storage.publishing import Draft, publish
@@ -65,7 +70,7 @@ def draft(spark: SparkSession, data_dir: str) -> Draft:
     statuses = scan_lookup(spark, data_dir, STATUSES)
     observations = read_requested(spark, data_dir, REQUEST, FIELDS)
     cells = decide_cells(observations, FIELDS)
-    rows = sort_rows(label_statuses(labour_bands(cells), statuses), ROW_KEY)
+    rows = sort_rows(label_statuses(labour_bands(observations), statuses), ROW_KEY)
     stored = rename_columns(drop_columns(rows, [STATUS]), STORED_COLUMNS)
     return Draft(NAME, stored, cube_rejects(observations, cells), observations)
 
@@ -82,9 +87,10 @@ def under_previous_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("annee", shift_year("annee"))
 
 
-def labour_bands(cells: DataFrame) -> DataFrame:
+def labour_bands(observations: DataFrame) -> DataFrame:
     """One column per band, 0 where the cell is absent, rejected or not a number."""
-    return fill_nulls(under_previous_year(pivot_unique(cells, ROW_KEY, "AGE", "value", BANDS)))
+    bands = accepted(observations).groupBy(*ROW_KEY).agg(*newest_values("AGE", BANDS))
+    return fill_nulls(under_previous_year(bands))
 
 
 def label_statuses(bands: DataFrame, statuses: Lookup) -> DataFrame:

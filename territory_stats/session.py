@@ -43,4 +43,9 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk the default manager starts several processes for every checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
     }

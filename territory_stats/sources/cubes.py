@@ -19,12 +19,6 @@ from territory_stats.sources import tables
 
 PAGE_COLUMNS = ["page_id", "dataset", "fetched_at", "body"]
 
-# The value is a variant, because the service sends numbers and text in the same place.
-OBSERVATION_SCHEMA = f"""struct<
-    dimensions: map<string, string>,
-    attributes: map<string, string>,
-    measures: struct<{MEASURE}: struct<value: variant>>
->"""
 RESPONSE_SCHEMA = "struct<identifier: string, title: string, observations: array<{}>>"
 
 
@@ -49,14 +43,28 @@ def read_pages(
     return tables.spread(pages.select(*PAGE_COLUMNS), "page_id")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def observation_schema(fields: Sequence[str] | None = None) -> str:
+    """The declared type of an observation. Naming the wanted fields makes them quicker to reach.
+
+    The value is a variant, because the service sends numbers and text in the same place.
+    """
+    any_fields = "map<string, string>"
+    known_fields = f"struct<{', '.join(f'`{name}`: string' for name in fields or ())}>"
+    return f"""struct<
+        dimensions: {known_fields if fields else any_fields},
+        attributes: {any_fields},
+        measures: struct<{MEASURE}: struct<value: variant>>
+    >"""
+
+
+def parse_pages(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Add the parsed ``response`` and, for a page that cannot be used, its ``page_problem``.
 
     The problems are 'empty', 'malformed' (not one complete JSON object) and 'no_observations'.
     """
-    body = F.col("body")
-    parsed = parse_enveloped(body, RESPONSE_SCHEMA.format(OBSERVATION_SCHEMA))
-    response = F.coalesce(enveloped_value(F.col("_parsed")), _parse_piecewise(body))
+    body, schema = F.col("body"), observation_schema(fields)
+    parsed = parse_enveloped(body, RESPONSE_SCHEMA.format(schema))
+    response = F.coalesce(enveloped_value(F.col("_parsed")), _parse_piecewise(body, schema))
     problem = (
         F.when(F.col("response.observations").isNotNull(), None)
         .when(F.col("response").isNotNull(), "no_observations")
@@ -71,12 +79,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def explode_observations(pages: DataFrame, keep_unreadable: bool = False) -> DataFrame:
-    """One row per observation, with its position, its two maps of fields and its value.
+def explode_observations(
+    pages: DataFrame, fields: Sequence[str] | None = None, keep_unreadable: bool = False
+) -> DataFrame:
+    """One row per observation, with its position, its dimensions, attributes and value.
 
     With ``keep_unreadable``, a page that cannot be used gives one row with its ``page_problem``.
     """
-    exploded = parse_pages(pages).select(
+    exploded = parse_pages(pages, fields).select(
         "page_id",
         "dataset",
         "fetched_at",
@@ -101,10 +111,10 @@ def scan_observations(
     return explode_observations(read_pages(spark, data_dir, datasets))
 
 
-def _parse_piecewise(body: Column) -> Column:
+def _parse_piecewise(body: Column, schema: str) -> Column:
     """Parse observations one by one, so that one of a wrong shape doesn't cost its whole page."""
     response = F.from_json(body, RESPONSE_SCHEMA.format("string"), STANDARD_JSON)
     observations = F.transform(
-        response["observations"], lambda text: F.from_json(text, OBSERVATION_SCHEMA, STANDARD_JSON)
+        response["observations"], lambda text: F.from_json(text, schema, STANDARD_JSON)
     )
     return F.when(is_json_object(body), response.withField("observations", observations))

@@ -76,9 +76,9 @@ class Table:
         matching = versions.join(wanted.select(*on), on, "left_semi").select(versions["*"])
         return self._current(matching) if state["patches"] else matching.drop(_PATCH_NO, _DELETED)
 
-    def replace(self, rows: DataFrame, mark: int | None = None) -> Table:
-        """Make ``rows`` the whole table."""
-        return self._commit(rows.schema.jsonValue(), [self._write(rows)], [], mark)
+    def replace(self, rows: DataFrame, mark: int | None = None, rows_per_file: int = 0) -> Table:
+        """Make ``rows`` the whole table, optionally in files of a limited number of rows."""
+        return self._commit(rows.schema.jsonValue(), [self._write(rows, rows_per_file)], [], mark)
 
     def append(self, rows: DataFrame, mark: int | None = None) -> Table:
         """Add rows without reading the stored ones. On a keyed table their keys must be new."""
@@ -130,9 +130,10 @@ class Table:
         newest = newest_rows(versions, self.key, [_PATCH_NO])
         return newest.where(~F.col(_DELETED).eqNullSafe(True)).drop(_PATCH_NO, _DELETED)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, rows_per_file: int = 0) -> str:
         name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{name}")
+        limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        rows.write.options(**limit).parquet(f"{self.path}/data/{name}")
         return name
 
     def _commit(self, schema: dict, base: list[str], patches: list[str], mark: int | None) -> Table:

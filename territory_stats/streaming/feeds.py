@@ -51,12 +51,11 @@ def replay_feed(
     A table of enough files is read where it is. A smaller one is first split into a copy, which a
     resumed run finds and reuses.
     """
-    archive = read_table(spark, data_dir, name)
-    file_count = len(archive.inputFiles())
-    if file_count >= max(batches, 2):
-        return Feed(table_path(data_dir, name), math.ceil(file_count / batches))
-    files_per_batch = spark.sparkContext.defaultParallelism
-    copy = Table(spark, f"{output_dir}/replay/{name}")
-    if not copy.exists:
-        copy.replace(archive.repartition(batches * files_per_batch))
-    return Feed(copy.folders()[0], files_per_batch)
+    rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if len(rows.inputFiles()) <= batches:
+        copy = Table(spark, f"{output_dir}/replay/{name}")
+        if not copy.exists:
+            file_count = batches * spark.sparkContext.defaultParallelism
+            copy.replace(rows, rows_per_file=math.ceil(rows.count() / file_count))
+        rows, [folder] = copy.read(), copy.folders()
+    return Feed(folder, math.ceil(len(rows.inputFiles()) / batches))

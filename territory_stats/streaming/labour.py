@@ -11,7 +11,7 @@ from territory_stats.concurrency import run_together
 from territory_stats.operators.joins import Lookup
 from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver import labour
-from territory_stats.plans.silver.cube_cells import newest_reading, requested_observations
+from territory_stats.plans.silver.cube_cells import newest_values, requested_observations
 from territory_stats.sources.metadata import STATUSES, scan_lookup
 from territory_stats.storage.publishing import quarantine_of
 from territory_stats.storage.scratch import output_folder
@@ -44,10 +44,7 @@ def follow_labour_status(
     )
     reject = F.when(F.isnotnull("reason"), F.struct("reason", "page_id", "obs_idx", "TIME_PERIOD"))
     changes = observations.groupBy(*labour.ROW_KEY, reject.alias("reject")).agg(
-        *[
-            newest_reading(F.col("AGE") == band)["value"].alias(name)
-            for band, name in labour.BANDS.items()
-        ]
+        *newest_values("AGE", labour.BANDS)
     )
     table = Table(spark, f"{output_dir}/{TABLE}", [*DEPARTMENT_YEAR, "status_code"])
     quarantine = quarantine_of(spark, output_dir, TABLE)

@@ -1,24 +1,23 @@
-"""Comparing results with expected rows and with their SQL statements."""
+"""Comparing results with expected rows, SQL statements and brute force."""
 
 from __future__ import annotations
 
 import math
+import os
+import unicodedata
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from territory_stats import sql_specs
+from territory_stats.storage.table import Table
+from tests.inputs import SCHEMAS
 
-INPUT_TABLES = [
-    "crime_revisions",
-    "crime_stats",
-    "cube_pages",
-    "election_results",
-    "metadata_files",
-    "report_sheets",
-]
 SQL_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -32,7 +31,7 @@ SQL_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees the input tables as views."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 
@@ -43,13 +42,15 @@ def stated(data_dir: str, name: str) -> pd.DataFrame:
         return connection.sql(sql_specs.statement(name)).df()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
-    """The result has the columns, types and rows of the named SQL statement."""
+def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> int:
+    """The result has the columns, types and rows of the named statement; returns their number."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql_specs.statement(name))
         schema = [(column, SQL_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes]
         assert schema == list(zip(expected.columns, map(str, expected.types)))
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
 
 
 def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -73,3 +74,31 @@ def _same(got: object, wanted: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def fold(text: str) -> str:
+    """Text folding by Python's own Unicode rules."""
+    decomposed = unicodedata.normalize("NFD", text.lower())
+    return decomposed.translate({ord(c): None for c in decomposed if unicodedata.category(c) == "Mn"})
+
+
+def one_edit_apart(first: str, second: str) -> bool:
+    """Whether one insertion, deletion or substitution turns one text into the other."""
+    shared = len(os.path.commonprefix([first, second]))
+    first, second = first[shared:], second[shared:]
+    return first != second and (first[1:] in (second, second[1:]) or first == second[1:])
+
+
+def components(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
+    """The connected components, by merging sets."""
+    component = {node: frozenset([node]) for node in nodes}
+    for first, second in links:
+        merged = component[first] | component[second]
+        component.update(dict.fromkeys(merged, merged))
+    return set(component.values())
+
+
+def stored_in_order(table: Table) -> pa.Table:
+    """A table's rows as they lie in its files, read without Spark."""
+    [folder] = table.folders()
+    return pa.concat_tables(map(pq.read_table, sorted(Path(folder).glob("part-*"))))

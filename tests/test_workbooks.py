@@ -1,0 +1,140 @@
+"""Binary workbooks, assembled here by hand. They are made up for the tests."""
+
+from __future__ import annotations
+
+import io
+from struct import pack
+from zipfile import ZipFile
+
+import pytest
+
+from territory_stats.plans import raw, silver
+from territory_stats.sources import xls
+from territory_stats.storage.publishing import quarantine_of
+from tests.comparing import assert_rows
+
+GRID = [
+    ["Taux de chômage, Île-de-Bœuf"],
+    [None],
+    [None],
+    ["Code", None, "T1_2020", "T2_2020", "T3_2020"],
+    ["1", None, "6.5", "7", "7.5"],
+    ["2A", None, "9.25"],
+    [None],
+    [None],
+    [None],
+    ["Source"],
+]
+END = 0xFFFFFFFE
+
+
+def record(kind: int, data: bytes = b"") -> bytes:
+    return pack("<HH", kind, len(data)) + data
+
+
+def cell(kind: int, row: int, column: int, value: bytes) -> bytes:
+    return record(kind, pack("<HHH", row, column, 0) + value)
+
+
+def narrow(text: str) -> bytes:
+    return pack("<HB", len(text), 0) + text.encode("latin-1")
+
+
+def xls_file() -> bytes:
+    """The title is a formatted text that changes width where it runs into the next record."""
+    title = pack("<HBH", len(GRID[0][0]), 8, 1) + "Taux de chômage, Île".encode("latin-1")
+    rest = b"\x01" + "-de-Bœuf".encode("utf-16-le") + bytes(4) + narrow("Code")
+    strings = record(xls.SST, pack("<II", 3, 3) + title) + record(xls.CONTINUE, rest)
+    strings += record(xls.CONTINUE, narrow("Source"))
+    hundredths, whole, cut_double = pack("<i", 650 << 2 | 3), pack("<i", 7 << 2 | 2), pack("<d", 7.5)[4:]
+    cells = [
+        cell(xls.LABELSST, 0, 0, pack("<I", 0)),
+        cell(xls.LABELSST, 3, 0, pack("<I", 1)),
+        *(cell(xls.LABEL, 3, column, narrow(GRID[3][column])) for column in (2, 3, 4)),
+        cell(xls.NUMBER, 4, 0, pack("<d", 1)),
+        cell(xls.MULRK, 4, 2, bytes(2).join([hundredths, whole, cut_double]) + pack("<H", 4)),
+        cell(xls.FORMULA, 5, 0, bytes(6) + b"\xff\xff" + bytes(8)),
+        record(xls.STRING, narrow("2A")),
+        cell(xls.FORMULA, 5, 2, pack("<d8x", 9.25)),
+        cell(xls.LABELSST, 9, 0, pack("<I", 2)),
+    ]
+
+    def head(offset: int) -> bytes:
+        listing = pack("<IHBB", offset, 0, 11, 0) + "Département".encode("latin-1")
+        return record(xls.BOF) + record(xls.BOUNDSHEET, listing) + strings + record(xls.EOF)
+
+    return compound_file(head(len(head(0))) + record(xls.BOF) + b"".join(cells) + record(xls.EOF))
+
+
+def compound_file(stream: bytes) -> bytes:
+    """Five sectors: links, directory, links of the small sectors, and two of small sectors."""
+
+    def entry(name: str, start: int, size: int) -> bytes:
+        return pack("<116sIQ", name.encode("utf-16-le"), start, size)
+
+    header = pack("<30sH12x9I", xls.SIGNATURE, 9, 1, 1, 0, 4096, 2, 1, END, 0, 0)
+    directory = entry("Root Entry", 3, 1024) + entry("Workbook", 0, len(stream))
+    parts = [header, pack("<5I", END, END, END, 4, END), directory, pack("<16I", *range(1, 16), END)]
+    return b"".join(part.ljust(512, b"\xff") for part in parts) + stream.ljust(1024, b"\0")
+
+
+def xlsx_file(sheet_name: str = "Département") -> bytes:
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    parts = {
+        "xl/workbook.xml": f"""<workbook {main} {links}>
+            <sheets><sheet name="{sheet_name}" sheetId="1" r:id="rId7"/></sheets></workbook>""",
+        "xl/_rels/workbook.xml.rels": """<Relationships>
+            <Relationship Id="rId7" Target="worksheets/sheet1.xml"/></Relationships>""",
+        "xl/sharedStrings.xml": f"""<sst {main}>
+            <si><r><t>Taux de chômage, </t></r><r><t>Île-de-Bœuf</t></r></si>
+            <si><t>Code</t></si><si><t>T1_2020</t></si><si><t>T2_2020</t></si></sst>""",
+        "xl/worksheets/sheet1.xml": f"""<worksheet {main}><sheetData>
+            <row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1" s="3"/></row>
+            <row r="4"><c r="A4" t="s"><v>1</v></c><c r="C4" t="s"><v>2</v></c>
+                <c t="s"><v>3</v></c><c t="inlineStr"><is><t>T3_2020</t></is></c></row>
+            <row><c><v>1</v></c><c r="C5"><v>6.5</v></c><c><v>7.0</v></c><c><v>7.5</v></c></row>
+            <row><c t="str"><v>2A</v></c><c r="C6"><f>37/4</f><v>9.25</v></c></row>
+            <row r="10"><c t="str"><v>Source</v></c></row></sheetData></worksheet>""",
+    }
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for name, text in parts.items():
+            archive.writestr(name, text)
+    return content.getvalue()
+
+
+@pytest.fixture
+def data_dir(tmp_path):
+    folder = tmp_path / "report_workbooks" / "2020"
+    folder.mkdir(parents=True)
+    workbooks = {
+        "old.xls": xls_file(),
+        "new.xlsx": xlsx_file(),
+        "regions.xlsx": xlsx_file("Région"),
+        "cut.xls": xls_file()[:1500],
+        "cut.xlsx": xlsx_file()[:200],
+        "error.xls": b"<html>",
+        "notes.txt": b"no workbook",
+    }
+    for name, content in workbooks.items():
+        (folder / name).write_bytes(content)
+    return str(tmp_path)
+
+
+def test_both_formats_give_the_same_grid_and_bad_files_are_quarantined(spark, data_dir, output_dir):
+    grid = raw.raw_workbook_ingest(spark, data_dir, output_dir)
+    assert_rows(
+        grid.select("file_name", "row_idx", "cells"),
+        [(name, *record) for name in ("old.xls", "new.xlsx") for record in enumerate(GRID)],
+    )
+    rejects = quarantine_of(spark, output_dir, "raw/workbook_grid").read().collect()
+    assert {row.file_name: row.reason.split(":")[0] for row in rejects} == {
+        "regions.xlsx": "no_such_sheet",
+        **dict.fromkeys(["cut.xls", "cut.xlsx", "error.xls"], "unreadable"),
+    }
+
+
+def test_the_unemployment_job_runs_straight_on_workbooks(spark, data_dir):
+    rates = silver.unemployment_by_department(spark, data_dir)
+    assert_rows(rates, [("01", 2020, 7.0), ("2A", 2020, 9.25)])
