@@ -18,6 +18,7 @@ from territory_stats.functions.names import ColumnOrName, as_column
 # The Latin alphabets with their combining accents, and every block that has decompositions.
 _LATIN = range(0x41, 0x370)
 _DECOMPOSABLE = range(0xC0, 0x30000)
+_ONLY_LATIN_AND_PUNCTUATION = r"\A[\x00-\u036f\u2010-\u2027]*+\z"
 
 # Hangul syllables decompose by arithmetic into a lead, a vowel and an optional tail.
 _SYLLABLES = range(0xAC00, 0xD7A4)
@@ -29,9 +30,12 @@ _TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
 def normalize_text(text: ColumnOrName) -> Column:
     """Lowercase, decompose (NFD) and drop non-spacing marks. Spaces, hyphens, œ, ø, ß stay."""
     text = as_column(text).cast("string")
-    # One pass folds nearly every French name to ASCII; only the rest needs the general rules.
-    latin = _translate(text, _foldings(_LATIN))
-    return F.when(F.octet_length(latin) == F.length(latin), latin).otherwise(_fold_any(text))
+    # Latin letters fold one by one, in a single pass; only other scripts need the general rules.
+    return (
+        F.when(F.octet_length(text) == F.length(text), F.lower(text))
+        .when(text.rlike(_ONLY_LATIN_AND_PUNCTUATION), _translate(text, _foldings(_LATIN)))
+        .otherwise(_fold_any(text))
+    )
 
 
 def _fold_any(text: Column) -> Column:

@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.plans.ballots import folded_name, full_name, may_be_presidential, presidential_rows
 from territory_stats.operators.aggregates import distinct_rows, has_key, top_per_key
 from territory_stats.operators.joins import Lookup, lookup_join, with_group_totals
+from territory_stats.plans.ballots import (
+    folded_name,
+    full_name,
+    may_be_presidential,
+    presidential_rows,
+)
 from territory_stats.plans.keys import CODE, CONTEST
 from territory_stats.sources.metadata import FAMILIES, scan_lookup
 from territory_stats.sources.tables import read_table

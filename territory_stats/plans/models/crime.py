@@ -12,7 +12,12 @@ from territory_stats.operators.joins import join_per_key
 from territory_stats.operators.moments import covariance
 from territory_stats.operators.reshape import discover_columns
 from territory_stats.operators.scaling import standardise
-from territory_stats.plans.indicators.crime import INDICATOR_YEAR, SERIES, read_figures, usable_figures
+from territory_stats.plans.indicators.crime import (
+    INDICATOR_YEAR,
+    SERIES,
+    read_figures,
+    usable_figures,
+)
 from territory_stats.plans.keys import CRIME_FIGURE, DEPARTMENT_YEAR
 from territory_stats.storage.scratch import cut_lineage
 

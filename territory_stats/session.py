@@ -42,6 +42,7 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.showConsoleProgress": "false",
         # On a local disk the default manager starts several processes for every checkpoint file.
         "spark.sql.streaming.checkpointFileManagerClass": (

@@ -14,6 +14,7 @@ from territory_stats.errors import InputError
 from territory_stats.functions.json_text import STANDARD_JSON, is_json_array
 from territory_stats.functions.names import as_column
 from territory_stats.operators.joins import Lookup
+from territory_stats.sources import schemas
 from territory_stats.sources.tables import has_table, landed_text, read_landed_texts, table_path
 from territory_stats.storage import files
 
@@ -38,7 +39,7 @@ STATUSES = LookupFile("statuses.json", "EMPSTA_ENQ", "Statut_emploi")
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name`` and ``body`` of each document, from the table or the folder of files."""
     if has_table(spark, data_dir, "metadata_files"):
-        reader = spark.read.schema("file_name string, body string")
+        reader = spark.read.schema(schemas.METADATA_FILES)
         return reader.parquet(table_path(data_dir, "metadata_files"))
     return read_landed_texts(spark, f"{data_dir}/metadata_files").select(
         F.col("_metadata.file_name").alias("file_name"), landed_text().alias("body")

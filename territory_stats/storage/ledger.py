@@ -15,19 +15,24 @@ Entry = dict[str, Any]
 
 
 class Ledger:
-    """A folder of numbered one-line JSON files, written by one application at a time."""
+    """A folder of numbered one-line JSON files, as it stood when it was opened.
+
+    Recording fails if someone else has recorded since, so that two writers cannot lose an update.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._count = sum(name.endswith(".json") for name in files.list_names(spark, folder))
         self._lock = Lock()
 
     def record(self, entry: Entry) -> None:
         """Add an entry, atomically."""
         with self._lock:
-            number = len(self._paths()) + 1
+            number = self._count + 1
             text = json.dumps({**entry, "entry_no": number})
-            files.create_text(self._spark, f"{self._folder}/{number:010d}.json", text)
+            files.create_text(self._spark, self._path(number), text)
+            self._count = number
 
     def entries(self) -> list[Entry]:
         """Every entry, oldest first."""
@@ -35,8 +40,7 @@ class Ledger:
 
     def last(self) -> Entry | None:
         """The newest entry, if any."""
-        paths = self._paths()
-        return self._load(paths[-1]) if paths else None
+        return self._load(self._path(self._count)) if self._count else None
 
     def read(self, schema: str, key: list[str]) -> DataFrame:
         """The newest entry of each key."""
@@ -44,8 +48,10 @@ class Ledger:
         return last_per_key(entries, key, ["entry_no"]).drop("entry_no")
 
     def _paths(self) -> list[str]:
-        names = files.list_names(self._spark, self._folder)
-        return [f"{self._folder}/{name}" for name in names if name.endswith(".json")]
+        return [self._path(number) for number in range(1, self._count + 1)]
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
 
     def _load(self, path: str) -> Entry:
         return json.loads(files.read_text(self._spark, path))

@@ -19,7 +19,8 @@ from territory_stats.operators.aggregates import newest_rows
 from territory_stats.storage import files
 from territory_stats.storage.ledger import Entry, Ledger
 
-MAX_PATCHES = 16
+# A table is rewritten as one folder when it has grown to this many.
+MAX_FOLDERS = 32
 
 _PATCH_NO = "_patch_no"
 _DELETED = "_deleted"
@@ -69,10 +70,17 @@ class Table:
         return untouched.unionByName(self._current(patches))
 
     def rows_for(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The current rows that share their key, or the part ``on`` of it, with ``wanted``."""
+        """The current rows that share their key, or the part ``on`` of it, with ``wanted``.
+
+        ``wanted`` should be cached. The range of its keys lets Parquet skip unrelated files.
+        """
         state = self._published()
         on = list(on or self.key)
         versions = self._scan(state["base"] + state["patches"])
+        ranges = wanted.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in on])
+        for name, (low, high) in zip(on, ranges.first()):
+            if isinstance(low, (str, int)):
+                versions = versions.where(F.col(name).between(low, high))
         matching = versions.join(wanted.select(*on), on, "left_semi").select(versions["*"])
         return self._current(matching) if state["patches"] else matching.drop(_PATCH_NO, _DELETED)
 
@@ -86,6 +94,7 @@ class Table:
             return self.replace(rows, mark)
         if self._reached(mark):
             return self
+        self._compact_if_due()
         base = [*self._state["base"], self._write(rows)]
         return self._commit(self._state["schema"], base, self._state["patches"], mark)
 
@@ -94,7 +103,7 @@ class Table:
     ) -> Table:
         """Replace the stored rows of each key in ``rows``, or delete them where told to.
 
-        Only ``rows`` are written, as a patch; every ``MAX_PATCHES`` patches are folded in.
+        Only ``rows`` are written, as a patch that readers lay over the stored rows.
         """
         if not self.key:
             raise ValueError(f"The table {self.path} has no key to upsert on")
@@ -103,8 +112,7 @@ class Table:
             return self.replace(rows.where(~deleted), mark)
         if self._reached(mark):
             return self
-        if len(self._state["patches"]) >= MAX_PATCHES:
-            self.replace(self.read(), self.mark)
+        self._compact_if_due()
         patches = self._state["patches"]
         patch = rows.withColumns({_PATCH_NO: F.lit(len(patches) + 1), _DELETED: deleted})
         patches = [*patches, self._write(patch)]
@@ -118,6 +126,10 @@ class Table:
     def _reached(self, mark: int | None) -> bool:
         return mark is not None and self.mark is not None and mark <= self.mark
 
+    def _compact_if_due(self) -> None:
+        if len(self.folders()) >= MAX_FOLDERS:
+            self.replace(self.read())
+
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [f"{self.path}/data/{name}" for name in names]
 

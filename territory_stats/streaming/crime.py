@@ -11,9 +11,10 @@ from territory_stats.operators.reshape import stack
 from territory_stats.plans.keys import DEPARTMENT_YEAR, PAGE_RECENCY
 from territory_stats.plans.silver import income
 from territory_stats.plans.silver.cube_cells import accepted, requested_observations
+from territory_stats.sources import schemas
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
-from territory_stats.streaming.feeds import CRIME_SCHEMA, PAGE_SCHEMA, Feed, replay_feed
+from territory_stats.streaming.feeds import Feed, replay_feed
 from territory_stats.streaming.runner import StreamJob, start_job
 
 
@@ -31,7 +32,7 @@ def follow_crime_totals(
 ) -> StreamJob:
     """Aggregate in Spark's state store, and upsert the department-years that a batch changes."""
     totals = (
-        _crime_measures(figures.read(spark, CRIME_SCHEMA))
+        _crime_measures(figures.read(spark, schemas.CRIME_STATS))
         .groupBy(*DEPARTMENT_YEAR)
         .agg(
             F.sum("offences").alias("delinquance_nombre"),
@@ -62,10 +63,10 @@ def follow_crime_income_panel(
     An outer join of two streams would hold a row back until a watermark passed. Their union needs
     none: each stored row keeps the sums and the page stamp that let it absorb either side.
     """
-    incomes = accepted(requested_observations(pages.read(spark, PAGE_SCHEMA), income.REQUEST))
+    incomes = accepted(requested_observations(pages.read(spark, schemas.CUBE_PAGES), income.REQUEST))
     arrivals = stack(
         [
-            _crime_measures(figures.read(spark, CRIME_SCHEMA)),
+            _crime_measures(figures.read(spark, schemas.CRIME_STATS)),
             incomes.select(*DEPARTMENT_YEAR, *PAGE_RECENCY, "value"),
         ]
     )

@@ -13,10 +13,11 @@ from territory_stats.operators.scans import fits_in_windows, scan_groups
 from territory_stats.plans.elections.votes import add_votes, is_countable, with_ballot_and_candidate
 from territory_stats.plans.keys import CODE, CONTEST
 from territory_stats.plans.silver.candidates import candidacies, label_candidacies
+from territory_stats.sources import schemas
 from territory_stats.sources.metadata import FAMILIES, scan_lookup
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
-from territory_stats.streaming.feeds import RESULT_SCHEMA, Feed, replay_feed
+from territory_stats.streaming.feeds import Feed, replay_feed
 from territory_stats.streaming.runner import StreamJob, first_sightings, start_job
 
 DEPARTMENT_COUNT = ["id_election", CODE]
@@ -41,7 +42,7 @@ def follow_new_candidates(
     interval: str | None = None,
 ) -> StreamJob:
     """Remember the candidacies in Spark's state store, and append only the unseen ones."""
-    unseen = first_sightings(candidacies(results.read(spark, RESULT_SCHEMA)))
+    unseen = first_sightings(candidacies(results.read(spark, schemas.ELECTION_RESULTS)))
     table = Table(spark, f"{output_dir}/live/candidates")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +64,7 @@ def follow_election_night(
     spark: SparkSession, results: Feed, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Rewrite the windows of every department that a batch brings new lines for."""
-    rows = results.read(spark, RESULT_SCHEMA).where(has_key(DEPARTMENT_COUNT) & (F.col("voix") >= 0))
+    rows = results.read(spark, schemas.ELECTION_RESULTS).where(has_key(DEPARTMENT_COUNT) & (F.col("voix") >= 0))
     window_start = F.window("reported_at", WINDOW_LENGTH)["start"].alias("window_start")
     lines = first_sightings(rows).select(*DEPARTMENT_COUNT, window_start, "id_brut_miom", "voix")
     table = Table(spark, f"{output_dir}/live/election_night", DEPARTMENT_COUNT)
@@ -93,7 +94,7 @@ def follow_lead_changes(
     spark: SparkSession, results: Feed, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Recount, in event time, every contest that a batch brings new lines for."""
-    rows = first_sightings(results.read(spark, RESULT_SCHEMA).where(is_countable()))
+    rows = first_sightings(results.read(spark, schemas.ELECTION_RESULTS).where(is_countable()))
     lines = with_ballot_and_candidate(rows).select(*CONTEST, "candidate", "reported_at", "voix")
     table = Table(spark, f"{output_dir}/live/leaders", CONTEST)
     return _follow_count(lines, table, lead_history, interval)

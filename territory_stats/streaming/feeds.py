@@ -1,4 +1,4 @@
-"""Folders of arriving files, with their declared schemas."""
+"""Folders of arriving files."""
 
 from __future__ import annotations
 
@@ -11,24 +11,6 @@ from territory_stats.sources.tables import read_table, table_path
 from territory_stats.storage.merging import DEFAULT_BATCHES
 from territory_stats.storage.table import Table
 
-CRIME_SCHEMA = """
-    code_departement string, code_region string, annee int, indicateur string,
-    unite_de_compte string, nombre bigint, taux_pour_mille double, insee_pop bigint,
-    insee_pop_millesime int, insee_log bigint, insee_log_millesime int
-"""
-RESULT_SCHEMA = """
-    id_election string, id_brut_miom string, code_departement string, code_commune string,
-    code_bv string, no_panneau int, voix bigint, ratio_voix_inscrits double,
-    ratio_voix_exprimes double, nuance string, sexe string, nom string, prenom string,
-    liste string, libelle_abrege_liste string, libelle_etendu_liste string,
-    nom_tete_liste string, binome string, reported_at timestamp_ntz
-"""
-PAGE_SCHEMA = "page_id bigint, dataset string, fetched_at timestamp_ntz, body string"
-SHEET_SCHEMA = """
-    sheet_id bigint, file_name string, sheet_name string, published_at timestamp_ntz,
-    csv_text string
-"""
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -38,9 +20,9 @@ class Feed:
     files_per_batch: int = 1000
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The files as a stream."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        """The files as a stream. By default Spark would skip one with a week-old time stamp."""
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.schema(schema).options(**options).parquet(self.folder)
 
 
 def replay_feed(

@@ -12,11 +12,12 @@ from territory_stats.operators.joins import Lookup
 from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver import labour
 from territory_stats.plans.silver.cube_cells import newest_values, requested_observations
+from territory_stats.sources import schemas
 from territory_stats.sources.metadata import STATUSES, scan_lookup
 from territory_stats.storage.publishing import quarantine_of
 from territory_stats.storage.scratch import output_folder
 from territory_stats.storage.table import Table
-from territory_stats.streaming.feeds import PAGE_SCHEMA, Feed, replay_feed
+from territory_stats.streaming.feeds import Feed, replay_feed
 from territory_stats.streaming.runner import StreamJob, start_job
 
 TABLE = "live/labour_status"
@@ -40,7 +41,7 @@ def follow_labour_status(
     A reject forms a group of its own, so that one pass over the JSON also feeds the quarantine.
     """
     observations = requested_observations(
-        pages.read(spark, PAGE_SCHEMA), labour.REQUEST, labour.FIELDS
+        pages.read(spark, schemas.CUBE_PAGES), labour.REQUEST, labour.FIELDS
     )
     reject = F.when(F.isnotnull("reason"), F.struct("reason", "page_id", "obs_idx", "TIME_PERIOD"))
     changes = observations.groupBy(*labour.ROW_KEY, reject.alias("reject")).agg(

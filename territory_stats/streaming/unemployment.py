@@ -11,12 +11,13 @@ from territory_stats.concurrency import run_together
 from territory_stats.plans.incremental.unemployment import SERIES_KEY, released_rates
 from territory_stats.plans.keys import DEPARTMENT_YEAR, SHEET_RECENCY
 from territory_stats.plans.silver.unemployment import DEPARTMENT_SHEET, sheet_rejects
+from territory_stats.sources import schemas
 from territory_stats.sources.sheets import parse_sheets
 from territory_stats.storage.merging import merge_newest
 from territory_stats.storage.publishing import quarantine_of
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
-from territory_stats.streaming.feeds import SHEET_SCHEMA, Feed, replay_feed
+from territory_stats.streaming.feeds import Feed, replay_feed
 from territory_stats.streaming.runner import StreamJob, start_job
 
 TABLE = "live/unemployment"
@@ -35,7 +36,7 @@ def follow_unemployment_releases(
     spark: SparkSession, sheets: Feed, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Merge each batch into stored quarterly series, then recompute the years that it holds."""
-    texts = sheets.read(spark, SHEET_SCHEMA).where(F.col("sheet_name") == DEPARTMENT_SHEET)
+    texts = sheets.read(spark, schemas.REPORT_SHEETS).where(F.col("sheet_name") == DEPARTMENT_SHEET)
     table = Table(spark, f"{output_dir}/{TABLE}", DEPARTMENT_YEAR)
     quarters = Table(spark, f"{table.path}/quarters", SERIES_KEY)
     quarantine = quarantine_of(spark, output_dir, TABLE)

@@ -10,17 +10,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from territory_stats.streaming import feeds
+from territory_stats.sources import schemas
 
 SCHEMAS = {
-    "crime_stats": feeds.CRIME_SCHEMA,
-    "crime_revisions": (
-        f"revision_id bigint, published_at timestamp_ntz, withdrawn boolean, {feeds.CRIME_SCHEMA}"
-    ),
-    "cube_pages": feeds.PAGE_SCHEMA,
-    "election_results": feeds.RESULT_SCHEMA,
-    "metadata_files": "file_name string, body string",
-    "report_sheets": feeds.SHEET_SCHEMA,
+    "crime_revisions": schemas.CRIME_REVISIONS,
+    "crime_stats": schemas.CRIME_STATS,
+    "cube_pages": schemas.CUBE_PAGES,
+    "election_results": schemas.ELECTION_RESULTS,
+    "metadata_files": schemas.METADATA_FILES,
+    "report_sheets": schemas.REPORT_SHEETS,
 }
 ARROW_TYPES = {
     "string": pa.string(),

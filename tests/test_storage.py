@@ -51,9 +51,9 @@ def test_a_failed_write_leaves_the_previous_state(spark, table, rows, interrupt)
     assert_rows(Table(spark, table.path).read(), [(1, "a")])
 
 
-@pytest.mark.parametrize("max_patches", [1, 16])
-def test_upserts_replace_and_delete_whole_keys(spark, table, rows, monkeypatch, max_patches):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", max_patches)
+@pytest.mark.parametrize("max_folders", [2, 32])
+def test_upserts_replace_and_delete_whole_keys(spark, table, rows, monkeypatch, max_folders):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", max_folders)
     gone = F.col("v") < 0
     table.upsert(rows((1, "a"), (2, "a"), (3, "b"), (4, "c"), (-1, "x")), delete_where=gone)
     table.upsert(rows((5, "a"), (-1, "b"), (-1, "c"), (None, "d")), delete_where=gone)
@@ -70,6 +70,14 @@ def test_a_replayed_mark_changes_nothing(spark, table, rows):
     assert_rows(reopened.read(), [(1, "a"), (2, "b")])
 
 
+def test_a_writer_with_a_stale_view_cannot_undo_another(spark, table, rows):
+    table.replace(rows((1, "a")))
+    Table(spark, table.path).append(rows((2, "b")))
+    with pytest.raises(FileExistsError):
+        table.append(rows((3, "c")))
+    assert_rows(Table(spark, table.path).read(), [(1, "a"), (2, "b")])
+
+
 def test_merging_keeps_the_newer_row(table, rows):
     merge_newest(table, rows((5, "a"), (None, "b")), ["v"])
     merge_newest(table, rows((4, "a"), (1, "b"), (2, "c")), ["v"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import count
 
 import pytest
@@ -32,11 +33,14 @@ from tests.inputs import (
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Drop one more file of an input table into its feed."""
+    """Drop one more file of an input table into its feed, dated a year before the last one."""
     numbers = count()
 
     def drop(name: str, *rows: dict) -> Feed:
-        write_table(tmp_path / name / f"{next(numbers)}.parquet", name, rows)
+        number = next(numbers)
+        path, written = tmp_path / name / f"{number}.parquet", day(-365 * number).timestamp()
+        write_table(path, name, rows)
+        os.utime(path, (written, written))
         return Feed(str(tmp_path / name))
 
     return drop
