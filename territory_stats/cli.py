@@ -9,14 +9,13 @@ from collections.abc import Callable, Sequence
 
 from territory_stats.catalog import JOBS
 from territory_stats.errors import InputError, RejectedRowsError
-from territory_stats.session import build_session
+from territory_stats.session import build_session, local_settings
 
 # A job gets the options that its function has as parameters.
 OPTIONS = {
     "output_dir": {"help": "where to store the job's tables; without it they are not kept"},
     "strict": {"action": "store_true", "help": "stop on any reject before writing"},
     "jobs": {"nargs": "+", "help": "the silver jobs to run"},
-    "run_id": {"help": "jobs that finished under this id are not redone"},
     "sheets": {"nargs": "+", "help": "the names of the sheets to read"},
     "reload": {"nargs": "+", "help": "finished elections to load again, such as 2022_pres_t1"},
     "batches": {"type": int, "help": "the number of batches to merge the arrivals in"},
@@ -30,8 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, show, save = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("territory_stats").setLevel(logging.INFO)
+    cores = options.pop("cores")
+    spark = build_session(settings=local_settings(cores) if cores else None)
     try:
-        result = job(build_session(), **options)
+        result = job(spark, **options)
     except (InputError, RejectedRowsError) as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
     if save:
@@ -49,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder that holds the raw inputs")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        command.add_argument("--save", help="write the result as Parquet to this new folder instead")
+        command.add_argument("--save", help="write the result as Parquet to this new folder")
+        command.add_argument("--cores", type=int, help="run on this machine, with so many cores")
         for option in inspect.signature(job).parameters:
             if option in OPTIONS:
                 flag = "--" + option.replace("_", "-")

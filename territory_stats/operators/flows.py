@@ -16,51 +16,54 @@ from pyspark.sql import functions as F
 
 from territory_stats.operators.moments import as_matrix, cross_products
 
-MAX_STEPS = 200_000
-RELATIVE_GAP = 1e-7
+MAX_STEPS = 5000
+RELATIVE_GAP = 1e-8
 
-_FIT_COLUMNS = "source_idx int, target_idx int, rate double, squared_error double"
+_FIT_COLUMNS = "source_idx int, target_idx int, rate double"
 
 
 def fit_flows(areas: DataFrame, group: Sequence[str], target_count: int) -> DataFrame:
     """Fit each group's areas, which have the arrays ``sources`` and ``targets``.
 
-    Returns ``source_idx``, ``target_idx`` and ``rate``, with the group's ``squared_error``.
+    Returns ``source_idx``, ``target_idx`` and ``rate`` for each group.
     """
 
     def solve(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         products = as_matrix(cells)
-        rates, error = _least_squares(products, len(products) - target_count)
+        rates = _least_squares(products, len(products) - target_count)
         sources, targets = np.indices(rates.shape).reshape(2, -1)
         fitted = {"source_idx": sources, "target_idx": targets, "rate": rates.ravel()}
-        return pd.DataFrame({**dict(zip(group, key)), **fitted, "squared_error": error})
+        return pd.DataFrame({**dict(zip(group, key)), **fitted})
 
     schema = f"{areas.select(*group).schema.toDDL()}, {_FIT_COLUMNS}"
     products = cross_products(areas, group, F.concat("sources", "targets"))
     return products.groupBy(*group).applyInPandas(solve, schema)
 
 
-def _least_squares(products: np.ndarray, source_count: int) -> tuple[np.ndarray, float]:
-    """Accelerated projected gradient steps, until the duality gap proves the fit near the best."""
+def _least_squares(products: np.ndarray, source_count: int) -> np.ndarray:
+    """A barrier method with damped Newton steps, which one area of huge weight doesn't slow down.
+
+    At the barrier's centre, the error is above the least by at most its weight per constraint.
+    """
     gram, cross = products[:source_count, :source_count], products[:source_count, source_count:]
-    unexplained = np.trace(products[source_count:, source_count:])
-    step_sizes = 1 / np.maximum(np.abs(gram).sum(axis=1, keepdims=True), 1e-300)
-    rates = ahead = np.zeros_like(cross)
-    streak = 0
+    # A ridge just above rounding error keeps the steps solvable when sources are collinear.
+    gram = gram + 1e-14 * np.diag(gram.diagonal())
+    squares = np.trace(products[source_count:, source_count:])
+    targets = np.eye(cross.shape[1])
+    rates = np.full(cross.shape, 1 / (len(targets) + 1))
+    rest = rates[:, :1].copy()
+    weight = scale = np.trace(products) or 1.0
     for _ in range(MAX_STEPS):
-        moved = _project(ahead - step_sizes * (gram @ ahead - cross))
-        slope = gram @ moved - cross
-        streak = streak + 1 if np.vdot(slope, moved - rates) <= 0 else 0
-        rates, ahead = moved, moved + streak / (streak + 3) * (moved - rates)
-        error = max(unexplained + np.vdot(rates, slope - cross), 0.0)
-        gap = 2 * (np.vdot(slope, rates) - slope.min(axis=1, initial=0).sum())
-        if gap <= RELATIVE_GAP * error + 1e-14 * unexplained:
-            break
-    return rates, error
-
-
-def _project(rates: np.ndarray) -> np.ndarray:
-    """The nearest rows that have no negative entry and add up to at most 1."""
-    largest_first = -np.sort(-rates, axis=1)
-    levels = (largest_first.cumsum(axis=1) - 1) / np.arange(1, rates.shape[1] + 1)
-    return np.maximum(rates - levels.max(axis=1, keepdims=True, initial=0), 0)
+        slope = (2 * (gram @ rates - cross) / weight - 1 / rates + 1 / rest).ravel()
+        curvature = np.kron(2 * gram / weight, targets) + np.diagflat(rates**-2)
+        curvature += np.kron(np.diagflat(rest**-2), np.ones_like(targets))
+        step = np.linalg.solve(curvature, -slope)
+        distance = np.sqrt(abs(slope @ step))
+        step = step.reshape(rates.shape) / (1 + distance)
+        rates, rest = rates + step, rest - step.sum(axis=1, keepdims=True)
+        error = max(squares + np.vdot(rates, gram @ rates - 2 * cross), 0.0)
+        if distance < 0.25:
+            if weight * (rates.size + rest.size) <= RELATIVE_GAP * error + 1e-16 * scale:
+                break
+            weight /= 4
+    return rates / np.maximum(rates.sum(axis=1, keepdims=True) + 1e-15, 1)

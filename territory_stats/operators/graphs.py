@@ -20,9 +20,11 @@ def one_edit_links(texts: DataFrame, group: Sequence[str], text: str) -> DataFra
     """
     node, gap = F.col("node"), F.col("gap")
     shortened = F.concat(F.left(node, gap - 1), F.substr(node, gap + 1))
-    variants = texts.select(
-        *group, F.col(text).alias("node"), F.explode(F.sequence(F.lit(0), F.length(text))).alias("gap")
-    ).withColumn("remainder", F.when(gap == 0, node).otherwise(shortened))
+    variants = (
+        texts.select(*group, F.col(text).alias("node"))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(node))))
+        .withColumn("remainder", F.when(gap == 0, node).otherwise(shortened))
+    )
     # A remainder gathers at most one text per position and character of the alphabet.
     alike = Window.partitionBy(*group, "remainder").orderBy("gap")
     intact = F.first(F.when(gap == 0, node)).over(alike)
@@ -39,7 +41,9 @@ def connected_components(links: DataFrame, group: Sequence[str] = ()) -> DataFra
     """
     key = [*group, "node"]
     downhill = links.select(
-        *group, F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+        *group,
+        F.greatest("node", "parent").alias("node"),
+        F.least("node", "parent").alias("parent"),
     )
     links = cut_lineage(downhill.where(F.col("node") != F.col("parent")).distinct())
     while not _are_stars(links, key):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from territory_stats.functions.folding import normalize_text
 from territory_stats.functions.names import ColumnOrName
 from territory_stats.operators.aggregates import last_per_key
+from territory_stats.storage.scratch import cut_lineage
 
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -28,18 +29,28 @@ class Lookup:
         keyed = self.entries.where(F.col("key").isNotNull())
         return keyed.withColumn("lookup_key", normalize_text("key"))
 
-    def broadcast_if_small(self, derived: DataFrame) -> DataFrame:
+    def as_join_side(self, derived: DataFrame) -> DataFrame:
         """Mark a table no larger than the entries for broadcast, if their size allows it."""
         return F.broadcast(derived) if self.size_in_bytes <= MAX_BROADCAST_BYTES else derived
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure a table that is usually small, and mark it for broadcast if it is.
+
+    Adaptive execution would find out too, but only after shuffling the join's large side.
+    """
+    rows = cut_lineage(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def lookup_join(rows: DataFrame, lookup: Lookup, on: ColumnOrName, label: str) -> DataFrame:
     """Add the label of the last entry whose key equals ``on`` but for case and accents.
 
     No row is added or dropped; without a match the label is null.
     """
     labels = last_per_key(lookup.folded(), ["lookup_key"], ["entry_idx"])
-    labels = lookup.broadcast_if_small(labels.select("lookup_key", "label").toDF("_folded", label))
+    labels = lookup.as_join_side(labels.select("lookup_key", "label").toDF("_folded", label))
     keyed = rows.withColumn("_folded", normalize_text(on))
     return join_per_key(keyed, labels, ["_folded"]).drop("_folded")
 

@@ -70,7 +70,8 @@ def _search_cells(points: DataFrame, count: int) -> DataFrame:
     at_rest = points.select("id", "vector", F.lit(0.0).alias("radius"))
     homes = at_rest.mapInPandas(to_cells, placed)
     near_home = cut_lineage(homes.groupBy("cell").applyInPandas(search_at_home, found))
-    reach = near_home.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance")).alias("reach"))
+    farthest = F.when(F.count("*") == count, F.max("distance"))
+    reach = near_home.groupBy("id").agg(farthest.alias("reach"))
     travellers = homes.join(reach, "id", "left").select(
         "id",
         "vector",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from territory_stats.operators.joins import with_group_totals
+from territory_stats.operators.joins import broadcast_if_small, join_per_key
 
 
 def standardise(rows: DataFrame, measures: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +25,8 @@ def standardise(rows: DataFrame, measures: Sequence[str], within: Sequence[str]
         ]
     )
     if within:
-        rows = with_group_totals(rows, within, _moments=moments)
+        per_group = rows.groupBy(*within).agg(moments.alias("_moments"))
+        rows = join_per_key(rows, broadcast_if_small(per_group), within)
     else:
         rows = rows.withColumn("_moments", rows.agg(moments).scalar())
     scores = {}

@@ -86,10 +86,12 @@ def fold_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold every name and label in the results, and show which spellings fall together."""
     texts = (
         read_results(spark, data_dir)
-        .select(F.explode(F.array(*NAME_COLUMNS)).alias("original"))
+        .groupBy(*NAME_COLUMNS)
+        .count()
+        .select(F.explode(F.array(*NAME_COLUMNS)).alias("original"), "count")
         .where(F.col("original").isNotNull())
         .groupBy("original")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("count").alias("occurrences"))
         .select("original", normalize_text("original").alias("folded"), "occurrences")
     )
     return with_group_totals(texts, ["folded"], spellings=F.count("*"))

@@ -42,7 +42,8 @@ def flat_income_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of women and of men, all social groups together, by department."""
     request = age.REQUEST.with_filters(SEX=["F", "M"])
-    wanted = slice_dimensions(scan_observations(spark, data_dir, [request.dataset]), request.filters)
+    observations = scan_observations(spark, data_dir, [request.dataset])
+    wanted = slice_dimensions(observations, request.filters)
     return _with_number(flatten_observations(wanted, ["GEO", "TIME_PERIOD", "SEX", "AGE"]))
 
 

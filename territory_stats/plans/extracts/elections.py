@@ -49,9 +49,11 @@ def candidate_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every election's lists, ignoring case and accents, with their spellings and rows."""
-    lists = read_results(spark, data_dir).where(F.isnotnull("liste")).groupBy("id_election", "liste")
     return (
-        lists.count()
+        read_results(spark, data_dir)
+        .where(F.isnotnull("liste"))
+        .groupBy("id_election", "liste")
+        .count()
         .groupBy("id_election", normalize_text("liste").alias("list_name"))
         .agg(F.count("*").alias("spellings"), F.sum("count").alias("result_rows"))
     )

@@ -41,7 +41,8 @@ def candidates_backfill(
 
     def load(election: str, annee: int, tour: str, source_rows: int) -> None:
         # The substring lets Parquet skip other elections; the year and round decide.
-        rows = candidates.distinct_candidacies(results.where(F.contains("id_election", F.lit(election))))
+        sieved = results.where(F.col("id_election").contains(election))
+        rows = candidates.distinct_candidacies(sieved)
         rows = rows.where((F.col("annee") == annee) & (F.col("tour") == tour))
         table = election_table(spark, folder, annee, tour)
         table.replace(candidates.as_stored(candidates.label_candidacies(rows, families)))

@@ -33,7 +33,7 @@ def crime_revision_upsert(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Merge the revisions into a stored table of single crime figures, and return those in force."""
+    """Merge the revisions into a stored table of crime figures, and return those in force."""
     folder = output_folder(spark, output_dir)
     table = Table(spark, f"{folder}/{FIGURES_TABLE}", CRIME_FIGURE)
     figures = read_table(spark, data_dir, "crime_stats")

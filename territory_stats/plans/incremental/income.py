@@ -10,7 +10,8 @@ from territory_stats.operators.scans import fits_in_windows, scan_groups
 from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver.cube_cells import accepted, requested_observations
 from territory_stats.plans.silver.income import REQUEST
-from territory_stats.sources.cubes import read_pages
+from territory_stats.sources.cubes import PAGE_COLUMNS
+from territory_stats.sources.tables import read_table, spread
 from territory_stats.storage.merging import DEFAULT_BATCHES, merge_newest, pending_batches
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
@@ -26,9 +27,10 @@ def income_history(
 ) -> DataFrame:
     """Store every version of each income figure, with the period during which it was current."""
     history = IncomeHistory(spark, output_folder(spark, output_dir))
-    pages = read_pages(spark, data_dir, [REQUEST.dataset])
+    pages = read_table(spark, data_dir, "cube_pages", PAGE_COLUMNS)
+    pages = pages.where(F.col("dataset") == REQUEST.dataset)
     for batch, mark in pending_batches(history.versions, pages, "page_id", batches):
-        history.merge(batch, mark)
+        history.merge(spread(batch, "page_id"), mark)
     return history.versions.read()
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from territory_stats.plans.indicators.unemployment import calendar_quarter, current_rates
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR, SHEET_RECENCY
 from territory_stats.plans.silver.unemployment import DEPARTMENT_SHEET, quarter_cells
-from territory_stats.sources.sheets import parse_sheets, read_sheet_texts
+from territory_stats.sources.sheets import SHEET_COLUMNS, parse_sheets
+from territory_stats.sources.tables import read_table, spread
 from territory_stats.storage.merging import DEFAULT_BATCHES, merge_newest, pending_batches
 from territory_stats.storage.scratch import output_folder
 from territory_stats.storage.table import Table
@@ -23,9 +25,11 @@ def unemployment_release_merge(
 ) -> DataFrame:
     """Merge report releases into stored quarterly series, newer ones overriding older ones."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/unemployment_quarters", SERIES_KEY)
-    texts = read_sheet_texts(spark, data_dir, [DEPARTMENT_SHEET])
+    texts = read_table(spark, data_dir, "report_sheets", SHEET_COLUMNS)
+    texts = texts.where(F.col("sheet_name") == DEPARTMENT_SHEET)
     for batch, mark in pending_batches(table, texts, "sheet_id", batches):
-        merge_newest(table, released_rates(parse_sheets(batch)), SHEET_RECENCY, mark)
+        sheets = parse_sheets(spread(batch, "sheet_id"))
+        merge_newest(table, released_rates(sheets), SHEET_RECENCY, mark)
     return table.read().select(*SERIES_KEY, "rate", "sheet_id")
 
 

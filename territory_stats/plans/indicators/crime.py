@@ -54,7 +54,7 @@ def per_thousand(count: ColumnOrName = "nombre", population: ColumnOrName = "ins
 
 
 def crime_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll each indicator up from departments to regions and the nation, weighting by population."""
+    """Roll each indicator up to regions and the nation, with rates weighted by population."""
     raw = read_figures(spark, data_dir)
     figures = usable_figures(raw)
     departments = figures.select(
@@ -77,7 +77,8 @@ def crime_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("insee_pop").alias("population"),
         )
     )
-    return stack([departments, larger_areas]).withColumn("rate", per_thousand("nombre", "population"))
+    rate = per_thousand("nombre", "population")
+    return stack([departments, larger_areas]).withColumn("rate", rate)
 
 
 def crime_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver import age, crime, income, labour, unemployment
 from territory_stats.plans.silver.cube_cells import requested_observations
 from territory_stats.sources.cubes import read_pages
-from territory_stats.sources.tables import read_table
+from territory_stats.sources.tables import has_table, read_table
 from territory_stats.storage.publishing import Draft, publish
 from territory_stats.storage.scratch import cut_lineage
+from territory_stats.storage.table import Table
 
+TABLE = "department_year_panel"
 INDICATORS = ["crime_rate", "unemployment_rate", "income", "senior_share", "employed_share"]
 AGE_COLUMNS = ["age_15_24", "age_25_54", "age_55_plus"]
 
@@ -27,7 +31,22 @@ def department_year_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish crime, unemployment, age, income and employment side by side."""
-    return publish(Draft("department_year_panel", build_panel(spark, data_dir)), output_dir).read()
+    return publish(Draft(TABLE, build_panel(spark, data_dir)), output_dir).read()
+
+
+def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of a folder that holds either the raw inputs or the published table."""
+    return built_or_published(spark, data_dir, build_panel, TABLE)
+
+
+def built_or_published(
+    spark: SparkSession, data_dir: str, build: Callable[[SparkSession, str], DataFrame], name: str
+) -> DataFrame:
+    """Build a table from a folder of raw inputs, or read it from an earlier run's output folder."""
+    published = Table(spark, f"{data_dir}/{name}")
+    if published.exists and not has_table(spark, data_dir, "crime_stats"):
+        return published.read()
+    return build(spark, data_dir)
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +106,7 @@ def long_indicators(panel: DataFrame) -> DataFrame:
 def indicator_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the departments on each indicator, year by year. Equal values share a place."""
     value, peer_group = F.col("indicator_value"), ["annee", "indicator"]
-    values = long_indicators(cut_lineage(build_panel(spark, data_dir))).where(value.isNotNull())
+    values = long_indicators(cut_lineage(read_panel(spark, data_dir))).where(value.isNotNull())
     values = values.withColumn("descending", -F.round(value, RANK_DECIMALS))
     ties = values.groupBy(*peer_group, "descending").agg(
         F.count("*").alias("tied"), F.sum(value).alias("amount")

@@ -5,6 +5,7 @@ WITH rising AS (
     SELECT *, tick - row_number() OVER (PARTITION BY code_departement ORDER BY tick) AS spell
     FROM rising
 )
-SELECT code_departement, arg_min(label, tick) AS first_quarter, arg_max(label, tick) AS last_quarter,
+SELECT code_departement,
+       arg_min(label, tick) AS first_quarter, arg_max(label, tick) AS last_quarter,
        count(*)::INT AS quarters, max(rate) AS peak_rate, max(rate - year_ago_rate) AS largest_rise
 FROM runs GROUP BY code_departement, spell HAVING count(*) >= 4

@@ -88,7 +88,8 @@ def _year_ago_rate() -> Column:
 def unemployment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the quarterly rates that changed from one release to the next."""
     numbers = read_quarter_cells(spark, data_dir).where(F.col("rate").isNotNull())
-    steps = scan_groups(sheet_rates(numbers), DEPARTMENT_QUARTER, SHEET_RECENCY, neighbours=["rate"])
+    releases = sheet_rates(numbers)
+    steps = scan_groups(releases, DEPARTMENT_QUARTER, SHEET_RECENCY, neighbours=["rate"])
     rate = F.col("rate")
     changed = F.abs(rate - F.col("previous_rate")) > RATE_TOLERANCE
     quarters = steps.groupBy(*DEPARTMENT_QUARTER).agg(

@@ -17,11 +17,12 @@ from territory_stats.plans.elections.votes import (
     family_shares,
     read_family_votes,
 )
-from territory_stats.plans.indicators.panel import INDICATORS, build_panel
+from territory_stats.plans.indicators.panel import INDICATORS, build_panel, built_or_published
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR
 from territory_stats.plans.silver.income import read_known_incomes
 from territory_stats.storage.publishing import Draft, publish
 
+TABLE = "election_feature_table"
 MIN_CORRELATION_ROWS = 3
 
 
@@ -29,8 +30,12 @@ def election_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each department's first-round result with its indicators of the year before."""
-    features = build_features(spark, data_dir)
-    return publish(Draft("election_feature_table", features), output_dir).read()
+    return publish(Draft(TABLE, build_features(spark, data_dir)), output_dir).read()
+
+
+def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of a folder that holds either the raw inputs or the published table."""
+    return built_or_published(spark, data_dir, build_features, TABLE)
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +64,15 @@ def indicator_vote_correlations(spark: SparkSession, data_dir: str) -> DataFrame
         for a, b in combinations(sorted(INDICATORS + SHARES), 2)
     ]
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    enough_rows = F.count("x") >= MIN_CORRELATION_ROWS
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        build_features(spark, data_dir)
+        read_features(spark, data_dir)
         .select("election_year", F.inline(F.array(*pairs)))
         .groupBy("election_year", "measure_a", "measure_b")
         .agg(
             F.count("x").alias("departments"),
-            F.when(both_vary & (F.count("x") >= MIN_CORRELATION_ROWS), pearson).alias("correlation"),
+            F.when(both_vary & enough_rows, pearson).alias("correlation"),
         )
     )
 

@@ -53,7 +53,8 @@ def crime_expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             beside(series, maps, ["indicateur"]), lambda year: F.col("by_year")[year]
         )
     fitted = beside(figures, _year_factors(figures), INDICATOR_YEAR)
-    return fitted.select(*CRIME_FIGURE, "nombre", (F.col("scaled") * F.col("factor")).alias("expected"))
+    expected = F.col("scaled") * F.col("factor")
+    return fitted.select(*CRIME_FIGURE, "nombre", expected.alias("expected"))
 
 
 def _scale_departments(series: DataFrame, year_factor: Callable[[Column], Column]) -> DataFrame:
@@ -90,10 +91,11 @@ def crime_profile_components(spark: SparkSession, data_dir: str, count: int = 3)
         return spark.createDataFrame([], COMPONENT_SCHEMA)
 
     scores = F.map_from_entries(F.collect_list(F.struct("indicateur", "rate")))
+    entries = [F.coalesce(scores[name], F.lit(0.0)) for name in indicators]
     vectors = (
         standardise(rates, ["rate"], within=["indicateur"])
         .groupBy(*DEPARTMENT_YEAR)
-        .agg(F.array(*[F.coalesce(scores[name], F.lit(0.0)) for name in indicators]).alias("vector"))
+        .agg(F.array(*entries).alias("vector"))
     )
     matrix = covariance(vectors, "vector").matrix
     variances, axes = np.linalg.eigh(matrix)

@@ -15,7 +15,7 @@ from territory_stats.operators.moments import covariance
 from territory_stats.operators.scaling import standardise
 from territory_stats.plans.elections.votes import MAIN_FAMILIES, SHARES
 from territory_stats.plans.indicators.panel import INDICATORS
-from territory_stats.plans.indicators.voting import build_features
+from territory_stats.plans.indicators.voting import read_features
 from territory_stats.plans.keys import CODE
 from territory_stats.storage.ledger import Ledger
 from territory_stats.storage.scratch import cut_lineage, output_folder
@@ -37,7 +37,7 @@ PREDICTION_SCHEMA = (
 
 def family_share_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each standardised indicator weighs in each family's first-round share."""
-    return regress_shares(build_features(spark, data_dir))
+    return regress_shares(read_features(spark, data_dir))
 
 
 def regress_shares(features: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def leading_family_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict each department's leading family at the latest election, from the earlier ones."""
-    return predict_leading_family(build_features(spark, data_dir), output_folder(spark, output_dir))
+    return predict_leading_family(read_features(spark, data_dir), output_folder(spark, output_dir))
 
 
 def model_reports(spark: SparkSession, output_dir: str) -> Ledger:

@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.operators.joins import join_per_key
-from territory_stats.plans.indicators.panel import build_panel
+from territory_stats.operators.joins import broadcast_if_small, join_per_key
+from territory_stats.plans.indicators.panel import read_panel
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR
 from territory_stats.plans.silver import labour
 from territory_stats.storage.scratch import cut_lineage
@@ -29,9 +29,10 @@ def labour_gap_raking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rake_gaps(cells: DataFrame) -> DataFrame:
-    """Fit the gaps of each complete grid of statuses and bands by iterative proportional fitting."""
+    """Fill the gaps of each grid that has all its totals, by iterative proportional fitting."""
     entry = F.struct(F.concat_ws("/", labour.STATUS, "AGE"), "value")
-    is_gap = F.isnull("value") & F.col(labour.STATUS).isin(GRID_STATUSES) & F.col("AGE").isin(GRID_BANDS)
+    in_grid = F.col(labour.STATUS).isin(GRID_STATUSES) & F.col("AGE").isin(GRID_BANDS)
+    is_gap = in_grid & F.isnull("value")
     gap = F.struct(
         F.array_position(F.lit(GRID_STATUSES), F.col(labour.STATUS)).alias("status_no"),
         F.array_position(F.lit(GRID_BANDS), F.col("AGE")).alias("band_no"),
@@ -84,7 +85,7 @@ def _rake(status_nos: pd.Series, band_nos: pd.Series, rests: pd.Series) -> pd.Se
 
 def income_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every income without looking at it, so that known ones show the true error."""
-    return impute_incomes(build_panel(spark, data_dir))
+    return impute_incomes(read_panel(spark, data_dir))
 
 
 def impute_incomes(panel: DataFrame) -> DataFrame:
@@ -116,10 +117,13 @@ def _with_usual_income(rows: DataFrame) -> DataFrame:
     """The rows of years that have any income, with the other departments' mean as ``usual``."""
     # Decimals add up exactly, so taking a row's own income out again leaves no trace of it.
     exact = F.col("income").try_cast("decimal(20, 4)")
-    years = rows.groupBy("annee").agg(F.sum(exact).alias("amount"), F.count(exact).alias("known"))
+    years = rows.groupBy("annee").agg(
+        F.sum(exact).alias("amount"), F.count("income").alias("known")
+    )
+    years = broadcast_if_small(years.where(F.col("known") > 0))
     amount = (F.col("amount") - F.coalesce(exact, F.lit(0))).cast("double")
-    usual = F.try_divide(amount, F.col("known") - exact.isNotNull().cast("int"))
-    return join_per_key(rows, years.where("known > 0"), ["annee"], "inner").withColumn("usual", usual)
+    usual = F.try_divide(amount, F.col("known") - F.isnotnull("income").cast("int"))
+    return join_per_key(rows, years, ["annee"], "inner").withColumn("usual", usual)
 
 
 def _nearby_sum(years: Column, field: str | None = None) -> Column:

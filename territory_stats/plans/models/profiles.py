@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from territory_stats.concurrency import run_together
 from territory_stats.operators.neighbours import nearest_neighbours
 from territory_stats.operators.scaling import standardise
-from territory_stats.plans.indicators.panel import INDICATORS, build_panel
+from territory_stats.plans.indicators.panel import INDICATORS, read_panel
 from territory_stats.plans.keys import CODE
 from territory_stats.storage.scratch import cached, cut_lineage
 
@@ -23,20 +23,25 @@ PROFILES_PER_TASK = 200_000
 
 def similar_departments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find each department's five closest peers on all five indicators."""
-    profiles = standard_profiles(build_panel(spark, data_dir))
+    profiles = standard_profiles(read_panel(spark, data_dir))
     pairs = nearest_neighbours(profiles.withColumnRenamed(CODE, "id"), count)
-    return pairs.select(F.col("id").alias(CODE), "place", F.col("peer").alias("peer_code"), "distance")
+    return pairs.select(
+        F.col("id").alias(CODE), "place", F.col("peer").alias("peer_code"), "distance"
+    )
 
 
 def department_typology(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
     """Group the departments into four types by their social and economic profile."""
-    return cluster_profiles(standard_profiles(build_panel(spark, data_dir)), count)
+    return cluster_profiles(standard_profiles(read_panel(spark, data_dir)), count)
 
 
 def standard_profiles(panel: DataFrame) -> DataFrame:
-    """The z-scores, as ``vector``, of the latest indicators of each department that has all five."""
+    """The z-scores, as ``vector``, of the latest indicators of each department that has all."""
     latest = panel.groupBy(CODE).agg(
-        *[F.max_by(name, F.when(F.isnotnull(name), F.col("annee"))).alias(name) for name in INDICATORS]
+        *[
+            F.max_by(name, F.when(F.isnotnull(name), F.col("annee"))).alias(name)
+            for name in INDICATORS
+        ]
     )
     scores = standardise(cut_lineage(latest.dropna()), INDICATORS)
     # Stored once more, so that every later pass sees the same bits.
@@ -67,10 +72,12 @@ def _assign_clusters(profiles: DataFrame, count: int) -> DataFrame:
 
     # Seeding samples by position, so reruns agree only if the layout depends on the data alone.
     laid_out = profiles.repartition(math.ceil(total / PROFILES_PER_TASK), CODE)
-    features = laid_out.sortWithinPartitions(CODE).select(array_to_vector("vector").alias("features"))
+    as_features = array_to_vector("vector").alias("features")
+    features = laid_out.sortWithinPartitions(CODE).select(as_features)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster").fit(features)
+        k_means = KMeans(k=count, initSteps=count, maxIter=200, tol=1e-3, seed=seed)
+        return k_means.setPredictionCol("cluster").fit(features)
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)
@@ -79,4 +86,4 @@ def _assign_clusters(profiles: DataFrame, count: int) -> DataFrame:
     with cached(features):
         starts = [partial(fit, seed) for seed in range(K_MEANS_STARTS)]
         best = max(run_together(profiles.sparkSession, starts), key=quality)
-    return best.transform(profiles.withColumn("features", array_to_vector("vector"))).drop("features")
+    return best.transform(profiles.select("*", as_features)).drop("features")

@@ -18,6 +18,7 @@ from territory_stats.plans.elections.votes import (
     read_family_votes,
     read_results,
     runoff_leaders,
+    votes_where,
 )
 from territory_stats.plans.indicators.voting import with_year_before
 from territory_stats.plans.keys import BALLOT, CODE, DEPARTMENT_YEAR
@@ -38,26 +39,18 @@ def runoff_vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = counted_lines(read_results(spark, data_dir))
     lines = cut_lineage(lines.select(*STATION, *BALLOT, "candidate", "voix"))
     line_ups = F.broadcast(cut_lineage(_line_ups(lines)))
-
-    # Other candidates only show that a station reported, so they share one slot per round.
-    source_no = F.array_position("source_names", F.col("candidate"))
-    finalist_no = F.array_position("finalists", F.col("candidate"))
-    slot = F.when(F.col("tour") == "t1", source_no).otherwise(-1 - finalist_no).cast("int")
-    slotted = lines.where(has_key(STATION)).join(line_ups, "election_year").withColumn("slot", slot)
-    stations = (
-        add_votes(slotted, [*STATION, *BALLOT, "slot"], "voix")
+    most_sources = line_ups.agg(F.max(F.size("source_names"))).first()[0] or 1
+    areas = (
+        lines.where(has_key(STATION))
+        .join(line_ups, "election_year")
         .groupBy(*STATION, "election_year")
         .agg(
             in_both_rounds().alias("paired"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "votes"))).alias("by_slot"),
+            _votes_for("source_names", "t1", most_sources).alias("sources"),
+            _votes_for("finalists", "t2", 2).alias("targets"),
         )
         .where("paired")
     )
-    areas = stations.join(line_ups, "election_year").select(
-        "election_year",
-        F.transform("source_names", lambda _, idx: _votes_in(idx + 1)).alias("sources"),
-        F.transform("finalists", lambda _, idx: _votes_in(-2 - idx)).alias("targets"),
-    )
     return (
         fit_flows(areas, ["election_year"], target_count=2)
         .join(line_ups, "election_year")
@@ -70,8 +63,11 @@ def runoff_vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _votes_in(slot: Column) -> Column:
-    return F.coalesce(F.try_element_at("by_slot", slot), F.lit(0))
+def _votes_for(names: str, tour: str, longest: int) -> Column:
+    """Aggregate a station's lines into the votes, in one round, of each listed candidate."""
+    slot = F.when(F.col("tour") == tour, F.array_position(names, F.col("candidate")))
+    sums = F.array(*[votes_where(slot == number + 1, "voix") for number in range(longest)])
+    return F.slice(sums, 1, F.max(F.size(names)))
 
 
 def _line_ups(lines: DataFrame) -> DataFrame:
@@ -133,7 +129,8 @@ def group_support(departments: DataFrame) -> DataFrame:
 def _composition(cells: DataFrame, field: str, breakdown: str) -> DataFrame:
     """The groups' shares of each department, for the censuses that give all of them."""
     columns = {code: f"group_{code}" for code in BREAKDOWNS[breakdown]}
-    counts = pivot_unique(cells.where(F.col("value") >= 0), DEPARTMENT_YEAR, field, "value", columns)
+    known = cells.where(F.col("value") >= 0)
+    counts = pivot_unique(known, DEPARTMENT_YEAR, field, "value", columns)
     everyone = sum(F.col(name) for name in columns.values())
     shares = F.array(*[F.col(name) / everyone for name in columns.values()])
     return counts.where(everyone > 0).select(*DEPARTMENT_YEAR, shares.alias(breakdown))

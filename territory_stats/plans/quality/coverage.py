@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.plans.indicators.panel import build_panel, long_indicators
+from territory_stats.plans.indicators.panel import long_indicators, read_panel
 from territory_stats.plans.keys import CODE
 from territory_stats.storage.scratch import cut_lineage
 
 
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each indicator's years per department, and the years that only other departments have."""
-    values = long_indicators(build_panel(spark, data_dir))
+    """Show each indicator's years per department, and those that only other departments have."""
+    values = long_indicators(read_panel(spark, data_dir))
     filled_year = F.when(F.col("indicator_value").isNotNull(), F.col("annee"))
     series = cut_lineage(
         values.groupBy(CODE, "indicator").agg(F.collect_set(filled_year).alias("years"))

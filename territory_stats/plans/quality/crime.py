@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from territory_stats.functions.numbers import nan_to_null
 from territory_stats.operators.aggregates import has_key
-from territory_stats.operators.joins import join_per_key
+from territory_stats.operators.joins import broadcast_if_small, join_per_key
 from territory_stats.operators.reshape import stack, unpivot_columns
 from territory_stats.plans.indicators.crime import per_thousand
 from territory_stats.plans.keys import CODE, CRIME_FIGURE
@@ -46,7 +46,7 @@ def with_broken_rules(figures: DataFrame) -> DataFrame:
     copies = figures.where(has_key(CRIME_FIGURE)).groupBy(*CRIME_FIGURE).count()
     repeated = copies.where(F.col("count") > 1).withColumnRenamed("count", "_copies")
     names = F.array(*[F.when(broken, name) for name, broken in _rules().items()])
-    judged = join_per_key(figures, repeated, CRIME_FIGURE)
+    judged = join_per_key(figures, broadcast_if_small(repeated), CRIME_FIGURE)
     return judged.withColumn("rule_names", F.array_compact(names)).drop("_copies")
 
 

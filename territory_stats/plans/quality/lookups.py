@@ -61,7 +61,7 @@ def with_nearest_key(names: DataFrame, name: str, lookup: Lookup) -> DataFrame:
     )
     searches = names.withColumn("block", F.explode(every_block))
     return (
-        join_per_key(searches, lookup.broadcast_if_small(blocks), ["block"])
+        join_per_key(searches, lookup.as_join_side(blocks), ["block"])
         .groupBy(*names.columns)
         .agg(F.min(F.array_min(distances)).alias("best"))
         .select(*names.columns, "best.nearest_key", "best.edit_distance")

@@ -4,7 +4,7 @@ WITH indicators(indicator) AS (
 SELECT code_departement, indicator, count(indicator_value)::INT AS filled_years,
        min(annee) FILTER (indicator_value IS NOT NULL) AS first_year,
        max(annee) FILTER (indicator_value IS NOT NULL) AS last_year,
-       coalesce(list(annee ORDER BY annee) FILTER (indicator_value IS NULL AND annee IS NOT NULL), [])
+       coalesce(list(annee ORDER BY annee) FILTER (indicator_value IS NULL AND annee NOTNULL), [])
            AS missing_years
 FROM (SELECT code_departement, unnest((SELECT list(indicator) FROM indicators)) AS indicator
       FROM (SELECT DISTINCT code_departement FROM department_year_panel))

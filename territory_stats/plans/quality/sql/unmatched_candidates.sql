@@ -10,7 +10,8 @@ WITH missed AS (
     FROM missed LEFT JOIN family_labels ON true
 )
 SELECT candidate, result_rows, departments, nearest_key,
-       levenshtein(translate(candidate, letters, bytes), translate(nearest_key, letters, bytes))::INT
+       levenshtein(translate(candidate, letters, bytes),
+                   translate(nearest_key, letters, bytes))::INT
            AS edit_distance
 FROM compared
 QUALIFY row_number() OVER (PARTITION BY candidate ORDER BY edit_distance, nearest_key) = 1

@@ -52,7 +52,8 @@ def raw_cube_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     parsed = parsed.withColumn(MEASURE, F.col(MEASURE).cast("string"))
     problem = F.col("page_problem")
     observations = parsed.where(problem.isNull()).drop("page_problem")
-    rejects = parsed.where(problem.isNotNull()).select(problem.alias("reason"), "page_id", "dataset")
+    unreadable = parsed.where(problem.isNotNull())
+    rejects = unreadable.select(problem.alias("reason"), "page_id", "dataset")
 
     def store(dataset: str, fields: list[str]) -> Table:
         rows = flatten_observations(observations.where(F.col("dataset") == dataset), fields)

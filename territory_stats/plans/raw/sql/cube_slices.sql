@@ -15,4 +15,5 @@ LEFT JOIN conditions USING (slice_name)
 GROUP BY ALL
 HAVING count(field) = count(*) FILTER (list_contains(accepted, CASE
     WHEN field <> 'GEO' THEN fields ->> field
-    WHEN len(string_split(fields ->> 'GEO', '-')) = 3 THEN split_part(fields ->> 'GEO', '-', 2) END))
+    WHEN len(string_split(fields ->> 'GEO', '-')) = 3 THEN split_part(fields ->> 'GEO', '-', 2)
+    END))

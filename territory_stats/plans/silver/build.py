@@ -30,29 +30,30 @@ def silver_build_all(
     output_dir: str | None = None,
     jobs: Sequence[str] = tuple(JOBS),
     strict: bool = False,
-    run_id: str = "initial",
 ) -> DataFrame:
     """Publish the silver tables, by default all six, and return their manifest.
 
-    A job that the manifest shows as finished under this ``run_id`` is not redone, so a stopped
-    run resumes when it is started again. Pass a new ``run_id`` to rebuild from newer input.
+    If the last run in ``output_dir`` stopped early, this one resumes it and leaves out the jobs
+    that the manifest shows as finished. Otherwise it is a new run and rebuilds every table.
     """
     unknown = sorted(set(jobs) - set(JOBS))
     if unknown or not jobs:
         raise ValueError(f"Choose jobs among {', '.join(JOBS)}, not {unknown}")
     folder = output_folder(spark, output_dir)
-    manifest = Ledger(spark, f"{folder}/manifest")
-    finished = {entry["job_name"] for entry in manifest.entries() if entry["run_id"] == run_id}
+    manifest, runs = Ledger(spark, f"{folder}/manifest"), Ledger(spark, f"{folder}/finished_runs")
+    run_no = (runs.last() or {"run_no": 0})["run_no"] + 1
+    finished = {entry["job_name"] for entry in manifest.entries() if entry["run_no"] == run_no}
     pending = [name for name in JOBS if name in jobs and name not in finished]
 
     def build(draft: Draft) -> None:
         summary = _describe(publish(draft, folder, strict).read())
-        manifest.record({"job_name": draft.name, "run_id": run_id, **summary})
+        manifest.record({"job_name": draft.name, "run_no": run_no, **summary})
         log.info("Published %s: %s", draft.name, summary)
 
     # Drafting checks a job's inputs, so nothing is written unless all of them are in order.
     drafts = run_together(spark, [partial(JOBS[name], spark, data_dir) for name in pending])
     run_together(spark, [partial(build, draft) for draft in drafts])
+    runs.record({"run_no": run_no})
     return manifest.read(MANIFEST_SCHEMA, ["job_name"]).where(F.col("job_name").isin(list(jobs)))
 
 

@@ -6,10 +6,10 @@ Spark shares the files among its tasks, and each task decodes its own, one at a
 from __future__ import annotations
 
 import struct
-import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from xml.etree.ElementTree import ParseError
+from zipfile import BadZipFile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ SHEET_SCHEMA = (
     "records array<array<string>>, problem string"
 )
 
-_DAMAGE = (ValueError, LookupError, EOFError, struct.error, zipfile.BadZipFile, zlib.error, ParseError)
+_DAMAGE = (ValueError, LookupError, EOFError, BadZipFile, ParseError, struct.error, zlib.error)
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The cell values of one Excel 97-2003 workbook, after the open specifications MS-CFB and MS-XLS."""
+"""The cell values of one Excel 97-2003 workbook, as published in MS-CFB and MS-XLS."""
 
 from __future__ import annotations
 
@@ -130,8 +130,8 @@ def _cells(stream: bytes, start: int, strings: Sequence[str]) -> Iterator[Cell]:
         elif kind == NUMBER or (kind == FORMULA and data[12:14] != b"\xff\xff"):
             yield row, column, unpack_from("<d", data, 6)[0]
         elif kind in (RK, MULRK):
-            for offset in range((len(data) - 4) // 6):
-                yield row, column + offset, _short_number(unpack_from("<i", data, 6 + 6 * offset)[0])
+            for offset, position in enumerate(range(6, len(data) - 3, 6)):
+                yield row, column + offset, _short_number(unpack_from("<i", data, position)[0])
 
 
 def _short_number(bits: int) -> float:

@@ -63,11 +63,11 @@ def follow_crime_income_panel(
     An outer join of two streams would hold a row back until a watermark passed. Their union needs
     none: each stored row keeps the sums and the page stamp that let it absorb either side.
     """
-    incomes = accepted(requested_observations(pages.read(spark, schemas.CUBE_PAGES), income.REQUEST))
+    observations = requested_observations(pages.read(spark, schemas.CUBE_PAGES), income.REQUEST)
     arrivals = stack(
         [
             _crime_measures(figures.read(spark, schemas.CRIME_STATS)),
-            incomes.select(*DEPARTMENT_YEAR, *PAGE_RECENCY, "value"),
+            accepted(observations).select(*DEPARTMENT_YEAR, *PAGE_RECENCY, "value"),
         ]
     )
     table = Table(spark, f"{output_dir}/live/crime_income_panel", DEPARTMENT_YEAR)

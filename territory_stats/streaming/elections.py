@@ -64,7 +64,8 @@ def follow_election_night(
     spark: SparkSession, results: Feed, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Rewrite the windows of every department that a batch brings new lines for."""
-    rows = results.read(spark, schemas.ELECTION_RESULTS).where(has_key(DEPARTMENT_COUNT) & (F.col("voix") >= 0))
+    counts = has_key(DEPARTMENT_COUNT) & (F.col("voix") >= 0)
+    rows = results.read(spark, schemas.ELECTION_RESULTS).where(counts)
     window_start = F.window("reported_at", WINDOW_LENGTH)["start"].alias("window_start")
     lines = first_sightings(rows).select(*DEPARTMENT_COUNT, window_start, "id_brut_miom", "voix")
     table = Table(spark, f"{output_dir}/live/election_night", DEPARTMENT_COUNT)

@@ -53,7 +53,8 @@ def follow_labour_status(
     def store(batch: DataFrame, batch_id: int) -> None:
         rejects = batch.where(F.isnotnull("reject")).select("reject.*")
         bands = labour.under_previous_year(batch.where(F.isnull("reject")))
-        rows = labour.label_statuses(bands, statuses).withColumnRenamed(labour.STATUS, "status_code")
+        rows = labour.label_statuses(bands, statuses)
+        rows = rows.withColumnRenamed(labour.STATUS, "status_code")
         run_together(
             spark,
             [partial(quarantine.append, rejects, batch_id), partial(table.upsert, rows, batch_id)],

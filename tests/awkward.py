@@ -56,9 +56,9 @@ def _figure(random: Random, end_year: int) -> dict:
 def _result(random: Random) -> dict:
     pick = random.choice
     usual = [f"{year}_pres_{tour}" for year, tour in product((2017, 2021, 2022), ("t1", "t2"))]
-    unusual = ["2019_pres_t1", "2022_pres_t1_bis", "2022_PRES_T1", "x_pres_t2", "2022_legi_t1", None]
+    unusual = ["2019_pres_t1", "2022_pres_t1_bis", "2022_PRES_T1", "x_pres_t2", "2022_legi_t1"]
     row = inputs.result(
-        pick([*usual * 3, *unusual, "2017_pres_t2_2021_pres_t1"]),
+        pick([*usual * 3, *unusual, None, "2017_pres_t2_2021_pres_t1"]),
         pick([*CODES, None]),
         pick(NAMES),
         pick([None, -1, 0, 0, 0, 1, 1, 2, 5]),
@@ -120,11 +120,13 @@ def _observation(random: Random, dataset: str) -> dict:
         },
     }.get(dataset, {"geo": "lower case", "a.b": "dotted"})
     if random.random() < 0.2:
-        fields["GEO"] = pick(["2025-REG-01", "2025-REG-11", "2025-REG-7", "DEP-01", "1-DEP-2-3", None])
+        regions = ["2025-REG-01", "2025-REG-11", "2025-REG-7"]
+        fields["GEO"] = pick([*regions, "DEP-01", "1-DEP-2-3", None])
     if random.random() < 0.05:
         fields["SEX"] = "F"
     period = pick(["2016", "2020", "2021"] * 4 + [2021, "2021\n", "n.d.", None])
-    value = pick([0, 1, 1, 2, 2.5, 3, 4, 7, " 12.5 ", "1.2e+01", None, "1,5", "NaN", "1d", "", True])
+    numbers = [0, 1, 1, 2, 2.5, 3, 4, 7, " 12.5 ", "1.2e+01"]
+    value = pick([*numbers, None, "1,5", "NaN", "1d", "", True])
     item = inputs.observation(pick(CODES[:6]), period, value, **fields)
     overlays = [None, {"TIME_PERIOD": "2016"}, {"OBS_STATUS": "M"}, {"SEX": None}]
     overlays.append({"OBS_VALUE_NIVEAU": "9"})
@@ -148,7 +150,8 @@ def _sheet(random: Random, sheet_id: int) -> dict:
 
     records = [",".join(map(cell, header[: pick([8, 13, 13, 13])])) for _ in range(pick([0, 4, 6]))]
     name = pick(["Département"] * 4 + ["Région", "département "])
-    sheet = inputs.sheet(sheet_id, ",".join(header), *records, published=pick([1, 2, 900]), name=name)
+    published = pick([1, 2, 900])
+    sheet = inputs.sheet(sheet_id, ",".join(header), *records, published=published, name=name)
     text = sheet["csv_text"]
     variants = [None, "", "\n", f"Extra\n{text}", text[:-7], text[:-1], text.replace("\n", "\r\n")]
     return {**sheet, "csv_text": pick([text] * 10 + variants)}

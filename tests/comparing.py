@@ -56,7 +56,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> int:
 def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal but for rounding."""
     found = result.collect() if isinstance(result, DataFrame) else result
-    found, expected = sorted(map(tuple, found), key=_order), sorted(map(tuple, expected), key=_order)
+    found, expected = (sorted(map(tuple, rows), key=_order) for rows in (found, expected))
     for got, wanted in zip(found, expected):
         assert _same(got, wanted), f"{got} != {wanted}"
     assert len(found) == len(expected), f"{len(found)} rows, not {len(expected)}"
@@ -79,7 +79,8 @@ def _same(got: object, wanted: object) -> bool:
 def fold(text: str) -> str:
     """Text folding by Python's own Unicode rules."""
     decomposed = unicodedata.normalize("NFD", text.lower())
-    return decomposed.translate({ord(c): None for c in decomposed if unicodedata.category(c) == "Mn"})
+    marks = [ord(letter) for letter in decomposed if unicodedata.category(letter) == "Mn"]
+    return decomposed.translate(dict.fromkeys(marks))
 
 
 def one_edit_apart(first: str, second: str) -> bool:

@@ -104,7 +104,8 @@ def revision(revision_id: int, published: int, row: dict, withdrawn: bool = Fals
 def result(election, code, name: str, voix=1, station="S1", at: float = 0, **others) -> dict:
     nom, prenom = name.split(" ", 1)
     place = {"id_election": election, "code_departement": code, "id_brut_miom": station}
-    return {**place, "nom": nom, "prenom": prenom, "voix": voix, "reported_at": minute(at), **others}
+    line = {"nom": nom, "prenom": prenom, "voix": voix, "reported_at": minute(at)}
+    return {**place, **line, **others}
 
 
 def observation(code: str, period, value, **fields) -> dict:
@@ -119,7 +120,8 @@ def page(page_id: int, dataset: str, content: list[dict] | str | None, fetched:
     if isinstance(content, list):
         defaults = WHOLE_POPULATION.get(dataset, {})
         items = [{**item, "dimensions": {**defaults, **item["dimensions"]}} for item in content]
-        content = json.dumps({"identifier": dataset, "title": {"fr": "Démo"}, "observations": items})
+        heading = {"identifier": dataset, "title": {"fr": "Démo"}}
+        content = json.dumps({**heading, "observations": items})
     return {"page_id": page_id, "dataset": dataset, "fetched_at": day(fetched), "body": content}
 
 

@@ -19,7 +19,8 @@ def test_help_lists_every_job(capsys):
 
 def test_a_job_stores_its_tables_and_shows_its_result(spark, inputs, output_dir, capsys):
     data_dir = inputs(crime_stats=[figure("01", 2020, 3, 1.5)])
-    main(["silver_build_all", data_dir, "--output-dir", output_dir, "--jobs", "crime_by_department"])
+    options = ["--output-dir", output_dir, "--jobs", "crime_by_department"]
+    main(["silver_build_all", data_dir, *options])
     assert "crime_by_department" in capsys.readouterr().out
     assert_rows(Table(spark, f"{output_dir}/crime_by_department").read(), [("01", 2020, 3, 1.5)])
 

@@ -70,7 +70,8 @@ def test_folding_is_right_and_idempotent_on_mixed_text(evaluate, texts):
 
 
 def test_split_token_gives_null_out_of_range(check):
-    check(text.split_token("x", "-", 2), {"2025-DEP-01": "01", "DEP-01": None, "a-b-": "", None: None})
+    third = text.split_token("x", "-", 2)
+    check(third, {"2025-DEP-01": "01", "DEP-01": None, "a-b-": "", None: None})
     check(text.split_token("x", ".", -1), {"a.b.c": "c", "abc": "abc"})
 
 
@@ -89,7 +90,8 @@ def test_concat_text_is_null_with_a_null_part(check):
 
 
 def test_replace_values_recodes_whole_values_in_one_step(check):
-    check(text.replace_values("x", {"a": "b", "b": "a"}), {"a": "b", "b": "a", "ab": "ab", None: None})
+    swapped = text.replace_values("x", {"a": "b", "b": "a"})
+    check(swapped, {"a": "b", "b": "a", "ab": "ab", None: None})
 
 
 def test_lenient_cast_accepts_decimal_numbers_only(check):
@@ -115,7 +117,8 @@ def test_geo_ids_need_exactly_three_tokens(check):
 
 
 def test_years_need_exactly_four_digits(check):
-    check(codes.period_year("x"), {"2021": 2021, **dict.fromkeys(["2021\n", "+202", "21", "2021-S1"])})
+    refused = ["2021\n", "+202", "21", "2021-S1"]
+    check(codes.period_year("x"), {"2021": 2021, **dict.fromkeys(refused)})
 
 
 def test_quarters_count_across_year_ends_and_round_trip(check, evaluate):

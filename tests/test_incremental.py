@@ -119,7 +119,11 @@ def test_a_history_too_long_for_one_task_gives_the_same_versions(spark, awkward_
 
 
 def test_a_backfill_resumes_and_reloads_one_election(spark, inputs, output_dir, interrupt):
-    elections = {"2017_pres_t1": (2016, "t1"), "2022_pres_t1": (2021, "t1"), "2022_pres_t2": (2021, "t2")}
+    elections = {
+        "2017_pres_t1": (2016, "t1"),
+        "2022_pres_t1": (2021, "t1"),
+        "2022_pres_t2": (2021, "t2"),
+    }
     rows = [result(election, "01", "ROUX Jean") for election in elections]
 
     def folders() -> list[list[str] | None]:

@@ -246,17 +246,17 @@ def test_the_forecast_follows_the_season_and_ignores_held_out_rates(spark):
     rows += [("falling", quarter, 115.0 - quarter) for quarter in range(100, 116)]
     rows += [("short", quarter, 1.0) for quarter in range(105, 120)]
     series = spark.createDataFrame(rows, f"{CODE} string, quarter int, rate double")
-    expected = [("seasonal", 29, no, 77.0 if no == 4 else None, 8.0, 4.0 + no) for no in (1, 2, 3, 4)]
+    expected = [("seasonal", 29, no, {4: 77.0}.get(no), 8.0, 4.0 + no) for no in (1, 2, 3, 4)]
     expected += [("yearly", 29, no, None, 3.0, 3.0) for no in (1, 2, 3, 4)]
     expected += [("falling", 29, no, None, 0.0, 0.0) for no in (1, 2, 3, 4)]
     assert_rows(backtest_forecast(series), expected)
 
 
-def test_raking_matches_a_plain_loop(spark, sample_dir):
+def test_raking_matches_a_plain_loop(spark, data_dir):
     statuses, bands = ["1", "2", "31", "33", "35", "36"], ["Y15T24", "Y25T54", "Y55T64"]
     margins = {(status, "Y15T64"): [(status, band) for band in bands] for status in statuses}
     margins |= {("_T", band): [(status, band) for status in statuses] for band in bands}
-    cells = stated(sample_dir, "decided_cells").query("geo_level == 'DEP'").dropna(subset="status_code")
+    cells = stated(data_dir, "decided_cells").query("geo_level == 'DEP' and status_code.notna()")
     expected = []
     for (code, year), rows in cells.groupby([CODE, "annee"]):
         grid = rows.set_index(["status_code", "age_band"])["value"]
@@ -268,10 +268,11 @@ def test_raking_matches_a_plain_loop(spark, sample_dir):
         for total, parts in list(margins.items()) * 50:
             rest = max(round(known[total] - sum(known.get(part, 0) for part in parts), 3), 0)
             current = sum(gaps.get(part, 0) for part in parts)
-            gaps |= {part: gaps[part] * rest / current for part in parts if part in gaps and current}
+            if current:
+                gaps |= {part: gaps[part] * rest / current for part in parts if part in gaps}
         expected += [(code, int(year) - 1, *cell, value) for cell, value in gaps.items()]
     assert expected
-    assert_rows(models.labour_gap_raking(spark, sample_dir), expected)
+    assert_rows(models.labour_gap_raking(spark, data_dir), expected)
 
 
 def test_imputation_beats_yearly_means_without_seeing_its_own_row(spark, sample_dir, panel):
@@ -285,11 +286,14 @@ def test_imputation_beats_yearly_means_without_seeing_its_own_row(spark, sample_
 
     known = rows.dropna().iloc[0]
     own = (F.col(CODE) == known[CODE]) & (F.col("annee") == int(known["annee"]))
-    altered = impute_incomes(panel.withColumn("income", F.when(own, 1e9).otherwise(F.col("income"))))
+    inflated = F.when(own, 1e9).otherwise(F.col("income"))
+    altered = impute_incomes(panel.withColumn("income", inflated))
     assert altered.where(own).first().predicted_income == known["predicted_income"]
 
 
 def test_imputation_falls_back_when_little_is_known(spark):
     rows = [("01", 2020, 100.0), ("02", 2020, None), ("02", 2021, None)]
     filled = impute_incomes(spark.createDataFrame(rows, f"{CODE} string, annee int, income double"))
-    assert_rows(filled, [("01", 2020, 100.0, 0.0, 100.0, False), ("02", 2020, None, 100.0, 100.0, True)])
+    assert_rows(
+        filled, [("01", 2020, 100.0, 0.0, 100.0, False), ("02", 2020, None, 100.0, 100.0, True)]
+    )

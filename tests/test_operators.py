@@ -92,7 +92,8 @@ def test_as_of_join_picks_each_measure_separately_and_never_looks_ahead(spark):
 
 def test_unpivot_undoes_a_pivot_with_discovered_columns(spark):
     cells = [(1, "a.b", 1.0), (1, "c", 2.0), (2, "c", 3.0)]
-    wide = reshape.pivot_unique(spark.createDataFrame(cells, "k int, c string, v double"), ["k"], "c", "v")
+    long = spark.createDataFrame(cells, "k int, c string, v double")
+    wide = reshape.pivot_unique(long, ["k"], "c", "v")
     assert wide.columns == ["k", "a.b", "c"]
     assert_rows(reshape.unpivot_columns(wide, ["k"], "name", "v"), [*cells, (2, "a.b", None)])
 
@@ -155,13 +156,26 @@ def test_covariance_agrees_with_numpy(spark):
     assert np.allclose(moments.matrix, np.cov(vectors.T, bias=True))
 
 
-def test_flows_recover_exact_rates(spark):
+@pytest.mark.parametrize("largest_area", [1, 10_000])
+def test_flows_recover_exact_rates(spark, largest_area):
     rates = np.array([[1.0, 0.0], [0.2, 0.5], [0.0, 0.0], [0.6, 0.4]])
     sources = np.random.default_rng(0).uniform(0, 500, size=(60, 4))
+    sources[0] *= largest_area
     areas = [("g", row.tolist(), (row @ rates).tolist()) for row in sources]
     areas = spark.createDataFrame(areas, "g string, sources array<double>, targets array<double>")
     fitted = fit_flows(areas, ["g"], 2).orderBy("source_idx", "target_idx").toPandas()
-    assert np.allclose(fitted["rate"], rates.ravel(), atol=1e-6)
+    assert np.allclose(fitted["rate"], rates.ravel(), atol=1e-7 * largest_area)
+
+
+def test_flows_stay_feasible_with_fewer_areas_than_sources(spark):
+    random = np.random.default_rng(0)
+    sources = random.integers(1, 500, size=(20, 6)).astype(float)
+    areas = [(idx, row, [row[0], sum(row[1:])]) for idx, row in enumerate(sources.tolist())]
+    areas = spark.createDataFrame(areas, "g int, sources array<double>, targets array<double>")
+    fitted = fit_flows(areas, ["g"], 2).orderBy("g", "source_idx", "target_idx").toPandas()
+    rates = fitted["rate"].to_numpy().reshape(20, 6, 2)
+    assert (rates >= 0).all() and (rates.sum(axis=2) <= 1).all()
+    assert np.allclose((sources * rates[:, :, 0]).sum(axis=1), sources[:, 0], atol=1e-3)
 
 
 def test_a_long_shuffled_chain_is_one_component(spark):
@@ -175,7 +189,7 @@ def test_one_edit_links_connect_exactly_what_all_pairs_would(spark):
     words = ["".join(word) for size in range(7) for word in product("aœ😀", repeat=size)]
     words = Random(0).sample(words, 120)
     texts = spark.createDataFrame([("g", word) for word in words], "g string, text string")
-    links = [(row.node, row.parent) for row in graphs.one_edit_links(texts, ["g"], "text").collect()]
+    links = graphs.one_edit_links(texts, ["g"], "text").select("node", "parent").collect()
     pairs = [pair for pair in combinations(words, 2) if one_edit_apart(*pair)]
     assert all(one_edit_apart(*link) for link in links)
     assert components(words, links) == components(words, pairs)
@@ -194,7 +208,7 @@ def test_nearest_neighbours_are_exact_despite_copies_and_ties(spark, monkeypatch
         ranked = sorted(zip(np.linalg.norm(vectors - vector, axis=1).tolist(), ids))
         others = [(peer, distance) for distance, peer in ranked if peer != own][:5]
         expected += [(own, *other, place) for place, other in enumerate(others, start=1)]
-    points = spark.createDataFrame(list(zip(ids, vectors.tolist())), "id string, vector array<double>")
+    points = spark.createDataFrame(zip(ids, vectors.tolist()), "id string, vector array<double>")
     assert_rows(neighbours.nearest_neighbours(points, 5), expected)
 
 

@@ -59,8 +59,8 @@ def test_an_empty_lookup_leaves_every_name_unmatched(spark, inputs):
 
 def test_the_crime_pivot_refuses_repeated_cells(spark, inputs, output_dir):
     repeated = figure("01", 2020, 1, 3.0, "Vols")
-    rows = [repeated, repeated, figure("01", 2020, 1, 2.0, "vols"), figure("02", 2020, 1, 1.0, "É.")]
-    data_dir = inputs(crime_stats=rows)
+    others = [figure("01", 2020, 1, 2.0, "vols"), figure("02", 2020, 1, 1.0, "É.")]
+    data_dir = inputs(crime_stats=[repeated, repeated, *others])
     with pytest.raises(RejectedRowsError):
         indicators.crime_indicator_pivot(spark, data_dir, output_dir, strict=True)
     assert not Path(output_dir).exists()

@@ -169,7 +169,11 @@ REJECTS = {
 @pytest.fixture
 def data_dir(tmp_path):
     return write_inputs(
-        tmp_path, crime_stats=FIGURES, report_sheets=SHEETS, cube_pages=PAGES, election_results=RESULTS
+        tmp_path,
+        crime_stats=FIGURES,
+        report_sheets=SHEETS,
+        cube_pages=PAGES,
+        election_results=RESULTS,
     )
 
 
@@ -233,8 +237,8 @@ def test_a_stopped_build_redoes_only_the_unfinished_job(spark, data_dir, output_
     assert {name: tables()[name].folders() for name in finished} == finished
 
 
-def test_a_new_run_id_rebuilds_the_chosen_jobs(spark, data_dir, inputs, output_dir):
+def test_after_a_finished_build_the_next_one_starts_anew(spark, data_dir, inputs, output_dir):
     jobs, newer = ["crime_by_department"], inputs(crime_stats=[figure("01", 2024, 1)])
     silver.silver_build_all(spark, data_dir, output_dir, jobs)
-    manifest = silver.silver_build_all(spark, newer, output_dir, jobs, run_id="2024")
+    manifest = silver.silver_build_all(spark, newer, output_dir, jobs)
     assert_rows(manifest, [("crime_by_department", 1, 1, 2024, 2024)])

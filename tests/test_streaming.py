@@ -89,7 +89,8 @@ def test_either_side_of_the_panel_comes_first_and_keeps_the_other(spark, deliver
         return panel.select("crime_count", "crime_rate", "income")
 
     def incomes(page_id: int, fetched: int, *values: float) -> dict:
-        return page(page_id, INCOME, [observation("01", "2020", value) for value in values], fetched)
+        observations = [observation("01", "2020", value) for value in values]
+        return page(page_id, INCOME, observations, fetched)
 
     assert_rows(panel_after([], [incomes(1, 5, 10, 20)]), [(None, None, 15.0)])
     assert_rows(panel_after([figure("01", 2020, 3, 1.0)], [incomes(2, 4, 99)]), [(3, 1.0, 15.0)])
@@ -101,7 +102,8 @@ def test_a_page_with_one_band_leaves_the_others(spark, deliver, empty_dir, outpu
         cells = [observation("01", "2022", values[age], EMPSTA_ENQ="1", AGE=age) for age in values]
         pages = page(page_id, LABOUR, cells, fetched), page(-page_id, LABOUR, "<html>")
         statuses = scan_lookup(spark, empty_dir, STATUSES)
-        rows = follow_labour_status(spark, deliver("cube_pages", *pages), statuses, output_dir).result()
+        feed = deliver("cube_pages", *pages)
+        rows = follow_labour_status(spark, feed, statuses, output_dir).result()
         return rows.select(rows.columns[-3:])
 
     assert_rows(bands_after(1, 5, Y15T24=1, Y55T64=3), [(1.0, 0.0, 3.0)])
@@ -131,15 +133,17 @@ def test_a_late_line_counts_in_its_own_window_and_a_repeat_not_at_all(spark, del
     same_station = result("2022_pres_t1", "01", "NOIR Paul", 1, at=29)
     feed = deliver("election_results", line, late, same_station)
     windows = follow_election_night(spark, feed, output_dir).result()
-    assert_rows(windows.select(windows.columns[2:]), [(minute(0), 1, 3, 3), (minute(15), 1, 11, 14)])
+    counts = windows.drop("id_election", "code_departement")
+    assert_rows(counts, [(minute(0), 1, 3, 3), (minute(15), 1, 11, 14)])
 
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("limit", [2, 1000], ids=["sliced", "whole"])
-def test_a_late_line_rewrites_the_history_of_the_lead(spark, deliver, output_dir, monkeypatch, limit):
+def test_a_late_line_rewrites_the_lead(spark, deliver, output_dir, monkeypatch, limit):
     def leader_after(*lines: tuple[str, int, int]):
         rows = [result("2022_pres_t1", "01", name, votes, at=at) for name, votes, at in lines]
-        leaders = follow_lead_changes(spark, deliver("election_results", *rows), output_dir).result()
+        feed = deliver("election_results", *rows)
+        leaders = follow_lead_changes(spark, feed, output_dir).result()
         return leaders.select(leaders.columns[3:])
 
     monkeypatch.setattr(scans, "MAX_WINDOW_ROWS", limit)

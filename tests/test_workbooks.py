@@ -46,7 +46,8 @@ def xls_file() -> bytes:
     rest = b"\x01" + "-de-Bœuf".encode("utf-16-le") + bytes(4) + narrow("Code")
     strings = record(xls.SST, pack("<II", 3, 3) + title) + record(xls.CONTINUE, rest)
     strings += record(xls.CONTINUE, narrow("Source"))
-    hundredths, whole, cut_double = pack("<i", 650 << 2 | 3), pack("<i", 7 << 2 | 2), pack("<d", 7.5)[4:]
+    hundredths, whole = pack("<i", 650 << 2 | 3), pack("<i", 7 << 2 | 2)
+    cut_double = pack("<d", 7.5)[4:]
     cells = [
         cell(xls.LABELSST, 0, 0, pack("<I", 0)),
         cell(xls.LABELSST, 3, 0, pack("<I", 1)),
@@ -74,7 +75,8 @@ def compound_file(stream: bytes) -> bytes:
 
     header = pack("<30sH12x9I", xls.SIGNATURE, 9, 1, 1, 0, 4096, 2, 1, END, 0, 0)
     directory = entry("Root Entry", 3, 1024) + entry("Workbook", 0, len(stream))
-    parts = [header, pack("<5I", END, END, END, 4, END), directory, pack("<16I", *range(1, 16), END)]
+    links, small_links = pack("<5I", END, END, END, 4, END), pack("<16I", *range(1, 16), END)
+    parts = [header, links, directory, small_links]
     return b"".join(part.ljust(512, b"\xff") for part in parts) + stream.ljust(1024, b"\0")
 
 
