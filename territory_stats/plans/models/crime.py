@@ -19,6 +19,7 @@ from territory_stats.plans.indicators.crime import (
     usable_figures,
 )
 from territory_stats.plans.keys import CRIME_FIGURE, DEPARTMENT_YEAR
+from territory_stats.sources.tables import small_table
 from territory_stats.storage.scratch import cut_lineage
 
 FITTING_PASSES = 10
@@ -88,7 +89,7 @@ def crime_profile_components(spark: SparkSession, data_dir: str, count: int = 3)
     )
     indicators = [row[0] for row in discover_columns(rates.select("indicateur"))]
     if not indicators:
-        return spark.createDataFrame([], COMPONENT_SCHEMA)
+        return small_table(spark, [], COMPONENT_SCHEMA)
 
     scores = F.map_from_entries(F.collect_list(F.struct("indicateur", "rate")))
     entries = [F.coalesce(scores[name], F.lit(0.0)) for name in indicators]
@@ -104,4 +105,4 @@ def crime_profile_components(spark: SparkSession, data_dir: str, count: int = 3)
         loadings = axis * np.sign(axis[np.abs(axis).argmax()])
         share = float(max(variance, 0) / matrix.trace()) if matrix.trace() > 0 else None
         rows += [(number, name, float(value), share) for name, value in zip(indicators, loadings)]
-    return spark.createDataFrame(rows, COMPONENT_SCHEMA)
+    return small_table(spark, rows, COMPONENT_SCHEMA)

@@ -17,6 +17,7 @@ from territory_stats.plans.elections.votes import MAIN_FAMILIES, SHARES
 from territory_stats.plans.indicators.panel import INDICATORS
 from territory_stats.plans.indicators.voting import read_features
 from territory_stats.plans.keys import CODE
+from territory_stats.sources.tables import small_table
 from territory_stats.storage.ledger import Ledger
 from territory_stats.storage.scratch import cut_lineage, output_folder
 
@@ -53,7 +54,7 @@ def regress_shares(features: DataFrame) -> DataFrame:
         rmse = float(np.sqrt(max(squared_error, 0)))
         terms = zip(["intercept", *INDICATORS], [moments.means[target], *slopes])
         rows += [(family, term, float(value), rmse, moments.count) for term, value in terms]
-    return features.sparkSession.createDataFrame(rows, REGRESSION_SCHEMA)
+    return small_table(features.sparkSession, rows, REGRESSION_SCHEMA)
 
 
 def leading_family_prediction(
@@ -74,7 +75,7 @@ def predict_leading_family(features: DataFrame, output_dir: str) -> DataFrame:
     examples = _examples(features)
     first, latest = examples.agg(F.min("election_year"), F.max("election_year")).first()
     if first == latest:
-        return spark.createDataFrame([], PREDICTION_SCHEMA)
+        return small_table(spark, [], PREDICTION_SCHEMA)
 
     training = examples.where(F.col("election_year") < latest)
     path = f"{output_dir}/leading_family/models/{uuid.uuid4().hex}"

@@ -88,7 +88,9 @@ def _line_ups(lines: DataFrame) -> DataFrame:
 def vote_by_age_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each age band's and employment status's first-round support for each family.
 
-    This assumes that a group votes alike in every department, so read it as a tendency.
+    Totals cannot settle this, so there are two estimates from opposite assumptions. ``support``
+    takes a group to vote alike everywhere, and tends to overstate the differences between groups.
+    ``neighbourhood_support`` takes all groups of a department to vote alike, and understates them.
     """
     request = labour.REQUEST.with_filters(EMPSTA_ENQ=BREAKDOWNS["status"], AGE=[labour.TOTAL_BAND])
     statuses = labour.under_previous_year(labour.read_labour_cells(spark, data_dir, request))
@@ -103,26 +105,43 @@ def vote_by_age_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_support(departments: DataFrame) -> DataFrame:
-    """Fit family votes on the population shares of each breakdown, weighting by votes."""
-    shares = F.create_map(*[part for name in BREAKDOWNS for part in (F.lit(name), F.col(name))])
-    weight = F.sqrt("votes")
-    areas = (
-        departments.select("*", F.explode(shares).alias("breakdown", "shares"))
-        .where(F.isnotnull("shares"))
-        .select(
-            "election_year",
-            "breakdown",
-            F.transform("shares", lambda share: share * weight).alias("sources"),
-            F.array(*[F.col(family) / weight for family in MAIN_FAMILIES]).alias("targets"),
+    """Both estimates, from each department's family votes and its shares of each breakdown."""
+    key = ["election_year", "breakdown"]
+    by_name = F.create_map(*[part for name in BREAKDOWNS for part in (F.lit(name), F.col(name))])
+    areas = departments.select(
+        "election_year",
+        "votes",
+        F.array(*MAIN_FAMILIES).alias("won"),
+        F.explode(by_name).alias("breakdown", "shares"),
+    )
+    areas = cut_lineage(areas.where(F.isnotnull("shares")))
+
+    # Scaled like this, least squares weighs each department's shares by its votes.
+    weighted = areas.select(
+        *key,
+        F.transform("shares", lambda share: share * F.sqrt("votes")).alias("sources"),
+        F.transform("won", lambda won: won / F.sqrt("votes")).alias("targets"),
+    )
+    members = F.sum(F.col("share") * F.col("votes"))
+    supporters = F.sum(F.col("share") * F.col("family_votes"))
+    neighbourhoods = (
+        areas.select("*", F.posexplode("shares").alias("source_idx", "share"))
+        .select("*", F.posexplode("won").alias("target_idx", "family_votes"))
+        .groupBy(*key, "source_idx", "target_idx")
+        .agg(
+            (members / F.sum("votes")).alias("group_share"),
+            F.try_divide(supporters, members).alias("neighbourhood_support"),
         )
     )
+    fitted = fit_flows(weighted, key, len(MAIN_FAMILIES))
     groups = F.create_map(*[F.lit(part) for entry in BREAKDOWNS.items() for part in entry])
-    return fit_flows(areas, ["election_year", "breakdown"], len(MAIN_FAMILIES)).select(
-        "election_year",
-        "breakdown",
+    return fitted.join(neighbourhoods, [*key, "source_idx", "target_idx"]).select(
+        *key,
         F.get(groups[F.col("breakdown")], "source_idx").alias("group_code"),
         F.get(F.lit(MAIN_FAMILIES), "target_idx").alias(FAMILY),
+        "group_share",
         F.col("rate").alias("support"),
+        "neighbourhood_support",
     )
 
 

@@ -1,7 +1,9 @@
-"""Trend, season and forecast of each department's unemployment, by closed-form least squares."""
+"""Trend, season and forecast of each department's unemployment, by least squares."""
 
 from __future__ import annotations
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,21 +11,22 @@ from territory_stats.functions.codes import quarter_number
 from territory_stats.plans.indicators.unemployment import calendar_quarter, read_series
 from territory_stats.plans.keys import CODE
 from territory_stats.plans.silver.unemployment import DEPARTMENT_QUARTER
+from territory_stats.sources.tables import small_table
 from territory_stats.storage.scratch import cut_lineage
 
+SEASONS = [1, 2, 3, 4]
 MIN_RATES_PER_SEASON = 2
 MIN_TRAINING_RATES = 12
 HORIZON = 4
 
-# Per quarter: how much weight an older rate keeps, and how much of the trend carries on. Chosen
-# by backtests on years before the held-out one.
-DISCOUNT = 0.4
-DAMPING = 0.8
+# The national autoregression, as chosen by backtests on years before the held-out one.
+MAX_LAGS = 16
+RIDGE_PENALTY = 0.001
 
 
 def unemployment_trend_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each department's rate as a straight trend plus one level per quarter of the year."""
-    scarcest_season = F.least(*[F.count_if(F.col("season") == season) for season in (1, 2, 3, 4)])
+    scarcest_season = F.least(*[F.count_if(F.col("season") == season) for season in SEASONS])
     fits = (
         with_seasonal_fit(read_series(spark, data_dir))
         .groupBy(CODE)
@@ -68,50 +71,68 @@ def unemployment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_forecast(series: DataFrame) -> DataFrame:
-    """Hold out the last four quarters, and extend each earlier series with a damped local trend."""
+    """Hold out the last four quarters and forecast them from the earlier ones.
+
+    Departments move with a national course, which is what gets forecast. Each keeps its latest
+    distance from that course, and its own seasonal pattern.
+    """
     series = cut_lineage(series)
     origin = (series.agg(F.max("quarter")).first()[0] or 0) - HORIZON
-    models = _local_trends(with_seasonal_fit(series.where(F.col("quarter") <= origin)))
+    history = series.where(F.col("quarter") <= origin)
+    course = F.broadcast(_national_course(history, origin))
+    distances = history.join(course, "quarter").withColumns(
+        {"own_rate": F.col("rate"), "rate": F.col("rate") - F.col("national")}
+    )
+    levels = [F.max(F.when(F.col("season") == season, F.col("level"))) for season in SEASONS]
+    departments = (
+        with_seasonal_fit(distances)
+        .groupBy(CODE)
+        .agg(
+            F.count("*").alias("rates"),
+            F.max_by("own_rate", "quarter").alias("baseline_rate"),
+            F.max_by(F.col("rate") - F.col("level"), "quarter").alias("distance"),
+            F.array(*[F.coalesce(level, F.avg("level")) for level in levels]).alias("levels"),
+        )
+        .where(F.col("rates") >= MIN_TRAINING_RATES)
+    )
 
-    steps = F.col("quarter") - F.col("last_quarter")
-    drift = F.col("trend") * DAMPING * (1 - F.pow(DAMPING, steps)) / (1 - DAMPING)
-    level = F.coalesce(F.get("levels", quarter_number("quarter") - 1), "mean_level")
-    forecast = F.least(F.greatest(F.col("adjusted") + drift + level, F.lit(0.0)), F.lit(100.0))
     held_out = F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + HORIZON)))
+    level = F.element_at("levels", quarter_number("quarter"))
+    forecast = F.col("national") + F.col("distance") + level
     return (
-        models.withColumn("quarter", held_out)
+        departments.withColumn("quarter", held_out)
+        .join(course, "quarter")
         .join(series.where(F.col("quarter") > origin), DEPARTMENT_QUARTER, "left")
         .select(
             CODE,
             *calendar_quarter(),
             F.col("rate").alias("actual_rate"),
             "baseline_rate",
-            forecast.alias("forecast_rate"),
+            F.least(F.greatest(F.round(forecast, 4), F.lit(0)), F.lit(100)).alias("forecast_rate"),
         )
     )
 
 
-def _local_trends(fitted: DataFrame) -> DataFrame:
-    """A line through each department's seasonally adjusted rates, in which old rates fade."""
-    age = F.col("age")
-    weight, adjusted = F.pow(DISCOUNT, age), F.col("rate") - F.col("level")
-    mean_age, mean_rate, mean_square, mean_product = (
-        F.sum(weight * term) / F.sum(weight) for term in (age, adjusted, age * age, age * adjusted)
-    )
-    ageing = F.try_divide(mean_product - mean_age * mean_rate, mean_square - mean_age * mean_age)
-    trend = -F.coalesce(ageing, F.lit(0.0))
-    levels = [F.max(F.when(F.col("season") == season, F.col("level"))) for season in (1, 2, 3, 4)]
-    return (
-        fitted.withColumn("age", F.max("quarter").over(Window.partitionBy(CODE)) - F.col("quarter"))
-        .groupBy(CODE)
-        .agg(
-            F.count("*").alias("rates"),
-            F.max("quarter").alias("last_quarter"),
-            F.max_by("rate", "quarter").alias("baseline_rate"),
-            trend.alias("trend"),
-            (mean_rate + trend * mean_age).alias("adjusted"),
-            F.array(*levels).alias("levels"),
-            F.avg("level").alias("mean_level"),
-        )
-        .where(F.col("rates") >= MIN_TRAINING_RATES)
-    )
+def _national_course(history: DataFrame, origin: int) -> DataFrame:
+    """The departments' mean changes, added up and extended: one row per calendar quarter."""
+    last_quarter = Window.partitionBy(CODE).orderBy("quarter").rangeBetween(-1, -1)
+    steps = history.withColumn("change", F.col("rate") - F.max("rate").over(last_quarter))
+    means = dict(steps.groupBy("quarter").avg("change").collect())
+    first = min(means, default=origin)
+    changes = _extend([means.get(quarter) or 0.0 for quarter in range(first + 1, origin + 1)])
+    course = enumerate(np.cumsum([0.0, *changes]).tolist(), start=first)
+    return small_table(history.sparkSession, course, "quarter int, national double")
+
+
+def _extend(changes: list[float]) -> list[float]:
+    """Append the forecasts of a ridge autoregression, kept within the range seen so far."""
+    lags = min(MAX_LAGS, len(changes) // 3)
+    if lags == 0:
+        return changes + [0.0] * HORIZON
+    earlier = sliding_window_view(changes[:-1], lags)
+    gram = earlier.T @ earlier
+    ridge = RIDGE_PENALTY * gram.diagonal().mean() * np.eye(lags)
+    weights = np.linalg.lstsq(gram + ridge, earlier.T @ changes[lags:], rcond=None)[0]
+    for _ in range(HORIZON):
+        changes = [*changes, np.clip(weights @ changes[-lags:], min(changes), max(changes))]
+    return changes

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from territory_stats.errors import InputError
 from territory_stats.operators.columns import require_columns
@@ -59,6 +62,13 @@ def landed_at() -> Column:
     return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A model's few fitted values as a table. Sent as Arrow, they need no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+
+
 def spread(documents: DataFrame, id_column: str) -> DataFrame:
     """Share the parsing of a few dense files among all cores. Many files need no shuffle."""
     cores = documents.sparkSession.sparkContext.defaultParallelism

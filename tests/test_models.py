@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import cache
 from itertools import combinations
 
@@ -33,13 +34,18 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def panel(spark, sample_dir):
-    return indicators.department_year_panel(spark, sample_dir)
+def published_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("published"))
 
 
 @pytest.fixture(scope="module")
-def features(spark, sample_dir):
-    return indicators.election_feature_table(spark, sample_dir)
+def panel(spark, sample_dir, published_dir):
+    return indicators.department_year_panel(spark, sample_dir, published_dir)
+
+
+@pytest.fixture(scope="module")
+def features(spark, sample_dir, published_dir):
+    return indicators.election_feature_table(spark, sample_dir, published_dir)
 
 
 def z_scores(values):
@@ -67,8 +73,8 @@ def test_similar_departments_are_the_true_nearest(spark, data_dir):
     assert_rows(models.similar_departments(spark, data_dir), expected)
 
 
-def test_typology_is_converged_tight_and_repeatable(spark, sample_dir, panel):
-    result = models.department_typology(spark, sample_dir)
+def test_typology_is_converged_tight_and_repeatable(spark, sample_dir, published_dir, panel):
+    result = models.department_typology(spark, published_dir)
     profiles = profiles_of(sample_dir)
     types = result.toPandas().set_index(CODE).loc[profiles.index]
     centres = profiles.groupby(types["cluster_no"]).mean()
@@ -173,6 +179,9 @@ def test_group_support_is_a_share_of_each_group(spark, sample_dir):
     found = models.vote_by_age_and_status(spark, sample_dir).toPandas()
     assert set(found["breakdown"]) == set(BREAKDOWNS)
     assert (found["support"] >= 0).all()
+    assert found["neighbourhood_support"].between(0, 1).all()
+    populations = found.groupby(["election_year", "breakdown", "famille_politique"])
+    assert np.allclose(populations["group_share"].sum(), 1)
     assert (found.groupby(["election_year", "group_code"])["support"].sum() <= 1 + 1e-12).all()
 
 
@@ -194,9 +203,9 @@ def test_share_regression_matches_augmented_least_squares(features, constant):
 
 
 def test_prediction_beats_the_baseline_without_seeing_the_latest_votes(
-    spark, sample_dir, features, output_dir
+    spark, published_dir, features, output_dir
 ):
-    result = models.leading_family_prediction(spark, sample_dir, output_dir)
+    result = models.leading_family_prediction(spark, published_dir, output_dir)
     rows, report = result.toPandas(), model_reports(spark, output_dir).last()
     chances = rows[["p_centre", "p_droite", "p_gauche"]]
     assert np.allclose(chances.sum(axis=1), 1, rtol=0, atol=1e-12)
@@ -239,17 +248,30 @@ def test_the_forecast_beats_repeating_the_last_rate(spark, sample_dir):
     assert errors["forecast_rate"] < errors["baseline_rate"]
 
 
-def test_the_forecast_follows_the_season_and_ignores_held_out_rates(spark):
-    rows = [("seasonal", quarter, 5.0 + quarter % 4) for quarter in range(100, 116)]
-    rows += [("seasonal", 119, 77.0)]
+def test_the_forecast_follows_cycle_and_season_and_ignores_held_out_rates(spark):
+    def rate(size: int, quarter: int) -> float:
+        return 8 + size + math.sin(quarter / 5) + size * (quarter % 4) / 4
+
+    def forecasts(held_out_rate: float):
+        rows = [(str(size), q, rate(size, q)) for size in (0, 1, 2) for q in range(80 - 3 * size)]
+        rows += [("0", 83, held_out_rate), *(("short", q, rate(1, q)) for q in range(69, 84))]
+        series = spark.createDataFrame(rows, f"{CODE} string, quarter int, rate double")
+        return backtest_forecast(series).orderBy(CODE, "quarter_no").toPandas()
+
+    found = forecasts(77.0)
+    assert found[CODE].tolist() == list("000011112222")
+    assert found["actual_rate"].dropna().to_dict() == {3: 77.0}
+    assert found["baseline_rate"][::4].tolist() == [rate(0, 79), rate(1, 76), rate(2, 73)]
+    truth = [rate(size, quarter) for size in (0, 1, 2) for quarter in range(80, 84)]
+    assert np.abs(found["forecast_rate"] - truth).mean() < 0.2
+    assert found["forecast_rate"].equals(forecasts(1.0)["forecast_rate"])
+
+
+def test_the_forecast_is_never_negative_or_missing(spark):
+    rows = [("falling", quarter, 115.0 - quarter) for quarter in range(100, 120)]
     rows += [("yearly", quarter, 3.0) for quarter in range(0, 48, 4)]
-    rows += [("falling", quarter, 115.0 - quarter) for quarter in range(100, 116)]
-    rows += [("short", quarter, 1.0) for quarter in range(105, 120)]
     series = spark.createDataFrame(rows, f"{CODE} string, quarter int, rate double")
-    expected = [("seasonal", 29, no, {4: 77.0}.get(no), 8.0, 4.0 + no) for no in (1, 2, 3, 4)]
-    expected += [("yearly", 29, no, None, 3.0, 3.0) for no in (1, 2, 3, 4)]
-    expected += [("falling", 29, no, None, 0.0, 0.0) for no in (1, 2, 3, 4)]
-    assert_rows(backtest_forecast(series), expected)
+    assert_rows(backtest_forecast(series).select("forecast_rate"), [(0.0,)] * 8)
 
 
 def test_raking_matches_a_plain_loop(spark, data_dir):
