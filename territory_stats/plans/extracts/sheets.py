@@ -8,31 +8,39 @@ from pyspark.sql import functions as F
 from territory_stats.functions.text import is_blank, zero_pad
 from territory_stats.operators.sheets import column_index, promote_header, sheet_grid, trim_footer
 from territory_stats.plans.keys import CODE
-from territory_stats.plans.silver import unemployment as report
+from territory_stats.plans.silver.sheet_cells import (
+    CODE_HEADING,
+    FOOTER_RECORDS,
+    HEADER_IDX,
+    LABEL_HEADING,
+    REGION_SHEET,
+    quarter_cells,
+)
+from territory_stats.plans.silver.unemployment import annual_rates
 from territory_stats.sources.sheets import scan_sheet
 
 
 def regional_sheet_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the regional sheets."""
-    grid = sheet_grid(scan_sheet(spark, data_dir, [report.REGION_SHEET]))
+    grid = sheet_grid(scan_sheet(spark, data_dir, [REGION_SHEET]))
     return grid.select("sheet_id", "row_idx", "cells")
 
 
 def sheets_without_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every sheet but its footer."""
-    sheets = trim_footer(scan_sheet(spark, data_dir), report.FOOTER_RECORDS)
+    sheets = trim_footer(scan_sheet(spark, data_dir), FOOTER_RECORDS)
     return sheet_grid(sheets).select("sheet_id", "row_idx", "cells")
 
 
 def area_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code and label of every data record, read under its own sheet's header."""
-    sheets = trim_footer(scan_sheet(spark, data_dir), report.FOOTER_RECORDS)
-    return promote_header(sheets, report.HEADER_IDX).select(
+    sheets = trim_footer(scan_sheet(spark, data_dir), FOOTER_RECORDS)
+    return promote_header(sheets, HEADER_IDX).select(
         "sheet_id",
         "row_idx",
         "sheet_name",
-        F.get("cells", column_index(report.CODE_HEADING)).alias("written_code"),
-        F.get("cells", column_index(report.LABEL_HEADING)).alias("area_label"),
+        F.get("cells", column_index(CODE_HEADING)).alias("written_code"),
+        F.get("cells", column_index(LABEL_HEADING)).alias("area_label"),
     )
 
 
@@ -48,5 +56,5 @@ def area_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unemployment_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean unemployment rate per region and year, by the rules of the department table."""
-    cells = report.quarter_cells(scan_sheet(spark, data_dir, [report.REGION_SHEET]))
-    return report.annual_rates(cells).withColumnRenamed(CODE, "code_region")
+    cells = quarter_cells(scan_sheet(spark, data_dir, [REGION_SHEET]))
+    return annual_rates(cells).withColumnRenamed(CODE, "code_region")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.plans.indicators.unemployment import calendar_quarter, current_rates
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR, SHEET_RECENCY
-from territory_stats.plans.silver.unemployment import DEPARTMENT_SHEET, quarter_cells
+from territory_stats.plans.silver.sheet_cells import (
+    DEPARTMENT_SHEET,
+    calendar_quarter,
+    current_rates,
+    quarter_cells,
+)
 from territory_stats.sources.sheets import SHEET_COLUMNS, parse_sheets
 from territory_stats.sources.tables import read_table, spread
 from territory_stats.storage.merging import DEFAULT_BATCHES, merge_newest, pending_batches

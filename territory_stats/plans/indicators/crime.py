@@ -10,12 +10,13 @@ from territory_stats.functions.names import ColumnOrName, as_column, distinct_na
 from territory_stats.functions.numbers import nan_to_null
 from territory_stats.operators.aggregates import distinct_rows, has_key, last_per_key, top_per_key
 from territory_stats.operators.columns import evaluate_once
-from territory_stats.operators.joins import join_per_key
+from territory_stats.operators.joins import broadcast_if_small, join_per_key
 from territory_stats.operators.ordering import number_rows, sort_rows
 from territory_stats.operators.reshape import discover_columns, pivot_unique, stack
 from territory_stats.plans.keys import CODE, CRIME_FIGURE, DEPARTMENT_YEAR
 from territory_stats.sources.tables import read_table
 from territory_stats.storage.publishing import Draft, publish
+from territory_stats.storage.scratch import cut_lineage
 
 SERIES = [CODE, "indicateur"]
 INDICATOR_YEAR = ["annee", "indicateur"]
@@ -154,13 +155,14 @@ def crime_indicator_pivot(
     The result packs those columns into ``rates``, ordered by indicator, so its schema is fixed.
     """
     figures = read_figures(spark, data_dir).where(has_key(CRIME_FIGURE))
-    indicators = [row[0] for row in discover_columns(figures.select("indicateur"))]
-    names = distinct_names(f"[taux_pour_mille]{indicator}" for indicator in indicators)
-
-    cells = figures.groupBy(*CRIME_FIGURE).agg(
-        (F.count("*") > 1).alias("repeated"),
-        F.when(F.count("*") == 1, F.max(nan_to_null("taux_pour_mille"))).alias("rate"),
+    cells = cut_lineage(
+        figures.groupBy(*CRIME_FIGURE).agg(
+            (F.count("*") > 1).alias("repeated"),
+            F.when(F.count("*") == 1, F.max(nan_to_null("taux_pour_mille"))).alias("rate"),
+        )
     )
+    indicators = [row[0] for row in discover_columns(cells.select("indicateur"))]
+    names = distinct_names(f"[taux_pour_mille]{indicator}" for indicator in indicators)
     wide = pivot_unique(
         cells,
         DEPARTMENT_YEAR,
@@ -169,8 +171,9 @@ def crime_indicator_pivot(
         dict(zip(indicators, names)),
         rejected_cells=F.count_if("repeated").cast("int"),
     )
-    rejects = join_per_key(figures, cells.where("repeated"), CRIME_FIGURE, "left_semi")
-    stored = publish(Draft("crime_rates_wide", wide, rejects, cells), output_dir, strict).read()
+    repeated = broadcast_if_small(cells.where("repeated"))
+    rejects = join_per_key(figures, repeated, CRIME_FIGURE, "left_semi")
+    stored = publish(Draft("crime_rates_wide", wide, rejects), output_dir, strict).read()
     rates = F.array(*map(as_column, names)).cast("array<double>")
     return stored.select(*DEPARTMENT_YEAR, rates.alias("rates"), "rejected_cells")
 

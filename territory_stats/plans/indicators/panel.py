@@ -13,6 +13,7 @@ from territory_stats.operators.scans import scan_groups
 from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver import age, crime, income, labour, unemployment
 from territory_stats.plans.silver.cube_cells import requested_observations
+from territory_stats.plans.silver.sheet_cells import read_quarter_cells
 from territory_stats.sources.cubes import read_pages
 from territory_stats.sources.tables import has_table, read_table
 from territory_stats.storage.publishing import Draft, publish
@@ -54,7 +55,7 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_pages(spark, data_dir)
     return combine_indicators(
         crime.crime_totals(read_table(spark, data_dir, "crime_stats", crime.NEEDED_COLUMNS)),
-        unemployment.annual_rates(unemployment.read_quarter_cells(spark, data_dir)),
+        unemployment.annual_rates(read_quarter_cells(spark, data_dir)),
         age.age_bands(requested_observations(pages, age.REQUEST, ["AGE"])),
         income.income_values(requested_observations(pages, income.REQUEST)),
         labour.labour_bands(requested_observations(pages, labour.REQUEST, labour.FIELDS)),

@@ -10,6 +10,7 @@ from territory_stats.operators.scans import scan_groups
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR
 from territory_stats.plans.silver import age, labour, unemployment
 from territory_stats.plans.silver.income import read_known_incomes
+from territory_stats.plans.silver.sheet_cells import read_quarter_cells
 from territory_stats.sources.tables import read_table
 
 
@@ -45,7 +46,7 @@ def census_employment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     request = labour.REQUEST.with_filters(EMPSTA_ENQ=list(statuses), AGE=[labour.TOTAL_BAND])
     cells = labour.read_labour_cells(spark, data_dir, request)
     census = pivot_unique(cells, DEPARTMENT_YEAR, labour.STATUS, "value", statuses)
-    reported = unemployment.annual_rates(unemployment.read_quarter_cells(spark, data_dir))
+    reported = unemployment.annual_rates(read_quarter_cells(spark, data_dir))
     employed, seeking = F.col("employed"), F.col("seeking")
     return census.join(reported, DEPARTMENT_YEAR, "left").select(
         CODE,

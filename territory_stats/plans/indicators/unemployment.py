@@ -5,43 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from territory_stats.functions.codes import quarter_label, quarter_number, quarter_year
+from territory_stats.functions.codes import quarter_label
 from territory_stats.functions.text import extract_groups
 from territory_stats.operators.aggregates import has_key, newest_rows
 from territory_stats.operators.joins import join_per_key
 from territory_stats.operators.scans import scan_groups
 from territory_stats.plans.elections.votes import read_results
 from territory_stats.plans.keys import CODE, SHEET_RECENCY
-from territory_stats.plans.silver.unemployment import DEPARTMENT_QUARTER, read_quarter_cells
+from territory_stats.plans.silver.sheet_cells import (
+    DEPARTMENT_QUARTER,
+    calendar_quarter,
+    read_quarter_cells,
+    read_series,
+    sheet_rates,
+)
 
 # Two rates that differ by no more than this are the same rate.
 RATE_TOLERANCE = 0.000001
 MIN_SPELL_QUARTERS = 4
 
 
-def sheet_rates(cells: DataFrame) -> DataFrame:
-    """Each sheet's ``rate`` per department and quarter: the mean of its numbers, null if none."""
-    return cells.groupBy(*DEPARTMENT_QUARTER, *SHEET_RECENCY).agg(
-        F.avg("rate").alias("rate"), F.count("rate").alias("numbers")
-    )
-
-
-def current_rates(cells: DataFrame) -> DataFrame:
-    """The ``sheet_rates`` of the newest sheet that holds each department and quarter."""
-    return sheet_rates(newest_rows(cells, DEPARTMENT_QUARTER, SHEET_RECENCY))
-
-
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known current ``rate`` of each department and ``quarter``."""
-    rates = current_rates(read_quarter_cells(spark, data_dir))
-    return rates.where(F.col("rate").isNotNull()).select(*DEPARTMENT_QUARTER, "rate")
-
-
-def calendar_quarter(year: str = "annee") -> list[Column]:
-    """The ``quarter`` index as a year and a ``quarter_no``."""
-    return [quarter_year("quarter").alias(year), quarter_number("quarter").alias("quarter_no")]
-
-
 def unemployment_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each department's rate over four quarters and compare it with a year earlier."""
     past_year = _timeline().rangeBetween(-3, 0)

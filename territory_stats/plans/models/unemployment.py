@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from territory_stats.functions.codes import quarter_number
-from territory_stats.plans.indicators.unemployment import calendar_quarter, read_series
 from territory_stats.plans.keys import CODE
-from territory_stats.plans.silver.unemployment import DEPARTMENT_QUARTER
+from territory_stats.plans.silver.sheet_cells import (
+    DEPARTMENT_QUARTER,
+    calendar_quarter,
+    read_series,
+)
 from territory_stats.sources.tables import small_table
 from territory_stats.storage.scratch import cut_lineage
 

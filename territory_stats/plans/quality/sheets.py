@@ -9,7 +9,7 @@ from territory_stats.functions.codes import parse_quarter
 from territory_stats.functions.numbers import is_decimal
 from territory_stats.functions.text import is_blank
 from territory_stats.operators.columns import evaluate_once
-from territory_stats.plans.silver.unemployment import CODE_HEADING, FOOTER_RECORDS, HEADER_IDX
+from territory_stats.plans.silver.sheet_cells import CODE_HEADING, FOOTER_RECORDS, HEADER_IDX
 from territory_stats.sources.sheets import scan_sheet
 
 

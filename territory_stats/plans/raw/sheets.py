@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from territory_stats.functions.text import zero_pad
 from territory_stats.operators.sheets import column_index, promote_header, sheet_grid, trim_footer
-from territory_stats.plans.silver.unemployment import (
+from territory_stats.plans.silver.sheet_cells import (
     CODE_HEADING,
     DEPARTMENT_SHEET,
     FOOTER_RECORDS,

@@ -1,40 +1,26 @@
-"""Annual unemployment rates from quarterly report sheets.
-
-A sheet has three records of preamble, a header, one record per area and four records of notes.
-Releases overlap and revise each other, so the newest sheet that holds a quarter decides it.
-"""
+"""Annual unemployment rates from quarterly report sheets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from territory_stats.functions.codes import parse_quarter, quarter_label
-from territory_stats.functions.numbers import cast_lenient
-from territory_stats.functions.text import is_blank, zero_pad
 from territory_stats.operators.aggregates import annual_mean, newest_rows
 from territory_stats.operators.columns import rename_columns
 from territory_stats.operators.ordering import sort_rows
-from territory_stats.operators.reshape import stack
-from territory_stats.operators.sheets import column_index, promote_header, trim_footer
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR, SHEET_RECENCY
 from territory_stats.plans.silver.naming import plain_names
+from territory_stats.plans.silver.sheet_cells import (
+    DEPARTMENT_QUARTER,
+    DEPARTMENT_SHEET,
+    quarter_cells,
+    sheet_rejects,
+)
 from territory_stats.sources.sheets import scan_sheet
 from territory_stats.storage.publishing import Draft, publish
 
 NAME = "unemployment_by_department"
 STORED_COLUMNS = ["Code_departement", "annee", "[taux_chomage]Taux_moyen"]
 
-# The layout of the report.
-DEPARTMENT_SHEET = "Département"
-REGION_SHEET = "Région"
-HEADER_IDX = 3
-FOOTER_RECORDS = 4
-CODE_HEADING = "Code"
-LABEL_HEADING = "Libellé"
-
-DEPARTMENT_QUARTER = [CODE, "quarter"]
-
 
 def unemployment_by_department(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
@@ -50,58 +36,8 @@ def draft(spark: SparkSession, data_dir: str) -> Draft:
     return Draft(NAME, rename_columns(rows, STORED_COLUMNS), sheet_rejects(sheets), sheets)
 
 
-def read_quarter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``quarter_cells`` of every department sheet."""
-    return quarter_cells(scan_sheet(spark, data_dir, [DEPARTMENT_SHEET]))
-
-
-def quarter_cells(sheets: DataFrame) -> DataFrame:
-    """One row per data record with a code and per quarter column, blank cells included."""
-    records = promote_header(
-        trim_footer(sheets, FOOTER_RECORDS),
-        HEADER_IDX,
-        code_idx=column_index(CODE_HEADING),
-        quarters=F.transform("header", parse_quarter),
-    )
-    code = F.get("cells", "code_idx")
-    cells = records.where(~is_blank(code)).select(
-        *SHEET_RECENCY,
-        "row_idx",
-        "cells",
-        zero_pad(code).alias(CODE),
-        F.posexplode("quarters").alias("col_idx", "quarter"),
-    )
-    text = F.get("cells", "col_idx")
-    return cells.where(F.col("quarter").isNotNull()).select(
-        *SHEET_RECENCY,
-        "row_idx",
-        *DEPARTMENT_QUARTER,
-        text.alias("cell_text"),
-        cast_lenient(text).alias("rate"),
-    )
-
-
 def annual_rates(cells: DataFrame) -> DataFrame:
     """Average each year's numbers. A newer sheet's blank cell hides an older sheet's number."""
     current = newest_rows(cells, DEPARTMENT_QUARTER, SHEET_RECENCY)
     means = annual_mean(current, [CODE], "quarter", "rate")
     return means.withColumnRenamed("rate", "taux_chomage_taux_moyen")
-
-
-def sheet_rejects(sheets: DataFrame) -> DataFrame:
-    """Sheets without a code column, and rate cells that are neither blank nor numbers."""
-    headless = sheets.where(column_index(CODE_HEADING, F.get("records", HEADER_IDX)).isNull())
-    texts = quarter_cells(sheets).where(F.col("rate").isNull() & ~is_blank("cell_text"))
-    return stack(
-        [
-            headless.select(F.lit("no_code_column").alias("reason"), "sheet_id"),
-            texts.select(
-                F.lit("not_a_number").alias("reason"),
-                "sheet_id",
-                "row_idx",
-                CODE,
-                quarter_label("quarter").alias("column_name"),
-                "cell_text",
-            ),
-        ]
-    )

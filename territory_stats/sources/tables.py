@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,8 @@ from territory_stats.errors import InputError
 from territory_stats.operators.columns import require_columns
 from territory_stats.storage import files
 
+SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+
 
 def scan_parquet(spark: SparkSession, *paths: str, required: Sequence[str] = ()) -> DataFrame:
     """Read Parquet files or folders with their stored schema, which must have ``required``."""
@@ -70,8 +74,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(documents: DataFrame, id_column: str) -> DataFrame:
-    """Share the parsing of a few dense files among all cores. Many files need no shuffle."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) >= cores:
+    """Share the parsing of a small but dense input among all cores.
+
+    Spark splits a larger input well enough by itself, so that is never shuffled.
+    """
+    spark, paths = documents.sparkSession, documents.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    totals = accumulate(files.size(spark, unquote(path)) for path in paths)
+    if len(paths) >= cores or any(total > cores * SMALL_BYTES_PER_CORE for total in totals):
         return documents
     return documents.repartition(cores, id_column)

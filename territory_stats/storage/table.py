@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from territory_stats.errors import InputError
 from territory_stats.operators.aggregates import newest_rows
+from territory_stats.operators.joins import join_per_key
 from territory_stats.storage import files
 from territory_stats.storage.ledger import Entry, Ledger
 
@@ -75,13 +76,14 @@ class Table:
         ``wanted`` should be cached. The range of its keys lets Parquet skip unrelated files.
         """
         state = self._published()
-        on = list(on or self.key)
+        keys = wanted.select(*on).distinct() if on else wanted.select(*self.key)
+        on = keys.columns
         versions = self._scan(state["base"] + state["patches"])
         ranges = wanted.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in on])
         for name, (low, high) in zip(on, ranges.first()):
             if isinstance(low, (str, int)):
                 versions = versions.where(F.col(name).between(low, high))
-        matching = versions.join(wanted.select(*on), on, "left_semi").select(versions["*"])
+        matching = join_per_key(versions, keys, on, "left_semi")
         return self._current(matching) if state["patches"] else matching.drop(_PATCH_NO, _DELETED)
 
     def replace(self, rows: DataFrame, mark: int | None = None, rows_per_file: int = 0) -> Table:

@@ -15,7 +15,7 @@ from territory_stats.sources import schemas
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
 from territory_stats.streaming.feeds import Feed, replay_feed
-from territory_stats.streaming.runner import StreamJob, start_job
+from territory_stats.streaming.runner import StreamJob, computed_once, start_job
 
 
 def stream_crime_totals(
@@ -41,7 +41,7 @@ def follow_crime_totals(
         )
     )
     table = Table(spark, f"{output_dir}/live/crime_totals", DEPARTMENT_YEAR)
-    return start_job(totals, table, table.upsert, interval)
+    return start_job(totals, table, computed_once(table.upsert), interval)
 
 
 def stream_crime_income_panel(

@@ -18,7 +18,7 @@ from territory_stats.sources.metadata import FAMILIES, scan_lookup
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
 from territory_stats.streaming.feeds import Feed, replay_feed
-from territory_stats.streaming.runner import StreamJob, first_sightings, start_job
+from territory_stats.streaming.runner import StreamJob, computed_once, first_sightings, start_job
 
 DEPARTMENT_COUNT = ["id_election", CODE]
 WINDOW_LENGTH = "15 minutes"
@@ -48,7 +48,7 @@ def follow_new_candidates(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.append(label_candidacies(batch, families), batch_id)
 
-    return start_job(unseen, table, store, interval)
+    return start_job(unseen, table, computed_once(store), interval)
 
 
 def stream_election_night(
@@ -66,16 +66,15 @@ def follow_election_night(
     """Rewrite the windows of every department that a batch brings new lines for."""
     counts = has_key(DEPARTMENT_COUNT) & (F.col("voix") >= 0)
     rows = results.read(spark, schemas.ELECTION_RESULTS).where(counts)
-    window_start = F.window("reported_at", WINDOW_LENGTH)["start"].alias("window_start")
-    lines = first_sightings(rows).select(*DEPARTMENT_COUNT, window_start, "id_brut_miom", "voix")
     table = Table(spark, f"{output_dir}/live/election_night", DEPARTMENT_COUNT)
-    return _follow_count(lines, table, count_progress, interval)
+    return _follow_count(rows, table, count_progress, interval)
 
 
-def count_progress(tallies: DataFrame) -> DataFrame:
+def count_progress(lines: DataFrame) -> DataFrame:
     """Stations, votes and the running total for each window of each department's count."""
-    windows = tallies.groupBy(*DEPARTMENT_COUNT, "window_start").agg(
-        F.count_distinct("id_brut_miom").alias("stations"), F.sum("votes").alias("votes")
+    window_start = F.window("reported_at", WINDOW_LENGTH)["start"].alias("window_start")
+    windows = lines.groupBy(*DEPARTMENT_COUNT, window_start).agg(
+        F.count_distinct("id_brut_miom").alias("stations"), F.sum("voix").alias("votes")
     )
     # A department's count has one row per quarter hour, however many stations it has.
     so_far = Window.partitionBy(*DEPARTMENT_COUNT).orderBy("window_start")
@@ -95,26 +94,25 @@ def follow_lead_changes(
     spark: SparkSession, results: Feed, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Recount, in event time, every contest that a batch brings new lines for."""
-    rows = first_sightings(results.read(spark, schemas.ELECTION_RESULTS).where(is_countable()))
-    lines = with_ballot_and_candidate(rows).select(*CONTEST, "candidate", "reported_at", "voix")
+    rows = results.read(spark, schemas.ELECTION_RESULTS).where(is_countable())
     table = Table(spark, f"{output_dir}/live/leaders", CONTEST)
-    return _follow_count(lines, table, lead_history, interval)
+    return _follow_count(with_ballot_and_candidate(rows), table, lead_history, interval)
 
 
-def lead_history(tallies: DataFrame) -> DataFrame:
+def lead_history(lines: DataFrame) -> DataFrame:
     """The last leader of each contest, and how often and when the lead changed.
 
     Totals never fall, so the leader at any time holds the best total that anyone has reached by
     then. That needs no grid of all times and candidates.
     """
-    fits = fits_in_windows(tallies, CONTEST)
+    fits = fits_in_windows(lines, CONTEST)
     if fits:
-        tallies = tallies.repartition(*CONTEST)
+        lines = lines.repartition(*CONTEST)
 
     def over_time(rows: DataFrame, group: Sequence[str], **measures: list[str]) -> DataFrame:
         return scan_groups(rows, group, ["reported_at"], fits=fits, **measures)
 
-    reports = add_votes(tallies, [*CONTEST, "candidate", "reported_at"])
+    reports = add_votes(lines, [*CONTEST, "candidate", "reported_at"], "voix")
     standing = F.struct((-F.col("running_votes")).alias("shortfall"), "candidate")
     moments = (
         over_time(reports, [*CONTEST, "candidate"], sums=["votes"])
@@ -138,20 +136,26 @@ def lead_history(tallies: DataFrame) -> DataFrame:
 
 
 def _follow_count(
-    lines: DataFrame,
+    rows: DataFrame,
     table: Table,
     summarise: Callable[[DataFrame], DataFrame],
     interval: str | None,
 ) -> StreamJob:
-    """Log the votes of new lines, and summarise anew the keys of ``table`` that they belong to.
+    """Log the unseen lines, and summarise anew the keys of ``table`` that they belong to.
 
-    A late line changes everything after it, so a key is recomputed from all its logged tallies.
+    There are as many lines as input rows, so they are remembered in Parquet, not in the state
+    store. A repeat has the time stamp of its original, so a batch is compared with few of them.
+    A late line changes everything after it, so its key is recomputed from the log.
     """
-    log = Table(table.spark, f"{table.path}/tallies")
+    log = Table(table.spark, f"{table.path}/lines")
+    moment = [*table.key, "reported_at"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(add_votes(batch, batch.drop("voix").columns, "voix"), batch_id)
-        with cached(batch.select(*table.key).distinct()) as touched:
+        if not log.exists:
+            log.replace(batch.limit(0))
+        with cached(batch.select(*moment).distinct()) as touched:
+            with cached(log.rows_for(touched, on=moment)) as seen:
+                log.append(batch.subtract(seen), batch_id)
             table.upsert(summarise(log.rows_for(touched, on=table.key)), batch_id)
 
-    return start_job(lines, table, store, interval)
+    return start_job(rows, table, store, interval)

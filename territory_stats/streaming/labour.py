@@ -18,7 +18,7 @@ from territory_stats.storage.publishing import quarantine_of
 from territory_stats.storage.scratch import output_folder
 from territory_stats.storage.table import Table
 from territory_stats.streaming.feeds import Feed, replay_feed
-from territory_stats.streaming.runner import StreamJob, start_job
+from territory_stats.streaming.runner import StreamJob, computed_once, start_job
 
 TABLE = "live/labour_status"
 
@@ -60,4 +60,4 @@ def follow_labour_status(
             [partial(quarantine.append, rejects, batch_id), partial(table.upsert, rows, batch_id)],
         )
 
-    return start_job(changes, table, store, interval)
+    return start_job(changes, table, computed_once(store), interval)

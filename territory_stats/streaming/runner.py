@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from territory_stats.storage.scratch import cached
 from territory_stats.storage.table import Table
 
+Store = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -27,32 +29,37 @@ class StreamJob:
 
 
 def start_job(
-    changes: DataFrame,
-    table: Table,
-    store: Callable[[DataFrame, int], object],
-    interval: str | None = None,
+    changes: DataFrame, table: Table, store: Store, interval: str | None = None
 ) -> StreamJob:
     """Hand each batch to ``store`` every ``interval`` or, by default, until the feed is drained.
 
     After a stop, Spark delivers the unfinished batch again under the same id. ``store`` passes
     that id to its tables as their mark, so each batch takes effect exactly once.
     """
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        # A batch must be computed in full even if the tables skip it, or its state is not saved.
-        with cached(batch):
-            store(batch, batch_id)
-
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(store_batch)
+        .foreachBatch(store)
     )
     return StreamJob(writer.start(), table)
 
 
+def computed_once(store: Store) -> Store:
+    """Compute each batch in full, once, however often ``store`` reads it.
+
+    A stateful query needs this even if it reads a batch once: were a table to skip a replayed
+    batch unread, Spark would not save that batch's state.
+    """
+
+    def compute_and_store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            store(batch, batch_id)
+
+    return compute_and_store
+
+
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from territory_stats.concurrency import run_together
 from territory_stats.plans.incremental.unemployment import SERIES_KEY, released_rates
 from territory_stats.plans.keys import DEPARTMENT_YEAR, SHEET_RECENCY
-from territory_stats.plans.silver.unemployment import DEPARTMENT_SHEET, sheet_rejects
+from territory_stats.plans.silver.sheet_cells import DEPARTMENT_SHEET, sheet_rejects
 from territory_stats.sources import schemas
 from territory_stats.sources.sheets import parse_sheets
 from territory_stats.storage.merging import merge_newest
@@ -18,7 +18,7 @@ from territory_stats.storage.publishing import quarantine_of
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
 from territory_stats.streaming.feeds import Feed, replay_feed
-from territory_stats.streaming.runner import StreamJob, start_job
+from territory_stats.streaming.runner import StreamJob, computed_once, start_job
 
 TABLE = "live/unemployment"
 
@@ -50,7 +50,7 @@ def follow_unemployment_releases(
         reject = partial(quarantine.append, sheet_rejects(batch), batch_id)
         run_together(spark, [partial(update_years, batch, batch_id), reject])
 
-    return start_job(parse_sheets(texts), table, store, interval)
+    return start_job(parse_sheets(texts), table, computed_once(store), interval)
 
 
 def _annual_summary(quarters: DataFrame) -> DataFrame:

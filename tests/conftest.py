@@ -16,7 +16,8 @@ from tests.inputs import write_inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", local_settings(4, memory="4g"))
+    few_tasks = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "2"}
+    session = build_session("tests", {**local_settings(4, memory="4g"), **few_tasks})
     session.sparkContext.setLogLevel("OFF")
     return session
 
