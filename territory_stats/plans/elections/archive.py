@@ -31,7 +31,11 @@ SKETCH_LOG_BUCKETS = 14
 
 
 def election_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the elections in the raw results, with year, kind, round, size and reporting times."""
+    """List the elections in the raw results, with year, kind, round, size and reporting times.
+
+    There is one row per id as written. An id that doesn't follow the pattern has a null year, kind
+    and round, which makes it easy to find.
+    """
     elections = (
         read_results(spark, data_dir)
         .groupBy("id_election")
@@ -83,7 +87,11 @@ def approx_election_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold every name and label in the results, and show which spellings fall together."""
+    """Fold every name and label in the results, and show which spellings fall together.
+
+    There is one row per distinct text, with the number of cells that hold it and the number of
+    ``spellings`` that share its folded form.
+    """
     texts = (
         read_results(spark, data_dir)
         .groupBy(*NAME_COLUMNS)
@@ -98,7 +106,11 @@ def fold_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the political family to every result row, ignoring case and accents in names."""
+    """Attach the political family to every result row, ignoring case and accents in names.
+
+    Rows of every kind of election stay, repeats included. The family is null where the name is
+    missing or not in the lookup.
+    """
     rows = read_results(spark, data_dir).select(
         "id_election", "id_brut_miom", CODE, "voix", full_name().alias("candidat")
     )

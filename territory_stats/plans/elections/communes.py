@@ -22,7 +22,11 @@ COMMUNE = [CODE, "code_commune"]
 
 
 def commune_family_swing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each family's first-round swing in every commune since its previous election."""
+    """Measure each family's first-round swing in every commune since its previous election.
+
+    Shares are of all the commune's votes. The previous election is the last one in which the
+    commune itself had votes, so a missed election widens the step.
+    """
     lines = counted_lines(read_results(spark, data_dir), "t1").where(F.isnotnull("code_commune"))
     families = scan_lookup(spark, data_dir, FAMILIES)
     totals = family_votes(lines, families, [*COMMUNE, "election_year"])
@@ -43,7 +47,12 @@ def commune_family_swing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bellwether_communes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every commune by how closely its second-round vote follows the national result."""
+    """Score every commune by how closely its second-round vote follows the national result.
+
+    ``matches`` counts the elections in which the national winner came first outright, and
+    ``mean_gap`` is how far their local share lay from the national one. A bellwether matched at
+    every election.
+    """
     lines = counted_lines(read_results(spark, data_dir), "t2")
     totals = cut_lineage(add_votes(lines, [*COMMUNE, "election_year", "candidate"], "voix"))
 

@@ -22,7 +22,11 @@ from territory_stats.storage.scratch import cut_lineage
 
 
 def department_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find who came first in each department and presidential round, and by what margin."""
+    """Find who came first in each department and presidential round, and by what margin.
+
+    The margin is the lead over the runner-up as a share of all votes. A tie goes to the first name
+    in the alphabet, with a margin of 0.
+    """
     families = scan_lookup(spark, data_dir, FAMILIES)
     totals = cut_lineage(candidate_votes(read_results(spark, data_dir)))
     first, second = F.col("place") == 1, F.col("place") == 2
@@ -44,7 +48,11 @@ def department_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each presidential round's candidates and count the departments that each carried."""
+    """Rank each presidential round's candidates and count the departments that each carried.
+
+    Places have no ties: equal votes are ordered by name. A department where nobody got a vote is
+    carried by no one.
+    """
     families = scan_lookup(spark, data_dir, FAMILIES)
     totals = cut_lineage(candidate_votes(read_results(spark, data_dir)))
     candidacy = [*BALLOT, "candidate"]
@@ -68,7 +76,11 @@ def national_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outgoing_president_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how each outgoing president, and their family, fared at the next first round."""
+    """Measure how each outgoing president, and their family, fared at the next first round.
+
+    The outgoing president is the national winner of the previous second round. Each department
+    shows their share now, null if they didn't stand, beside the share that elected them.
+    """
     families = scan_lookup(spark, data_dir, FAMILIES)
     totals = candidate_votes(read_results(spark, data_dir))
     totals = cut_lineage(lookup_join(totals, families, "candidate", FAMILY))

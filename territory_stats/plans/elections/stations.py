@@ -23,7 +23,11 @@ QUANTILE_ACCURACY = 2000
 
 
 def runoff_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two rounds station by station: where each finalist gained or took the lead."""
+    """Compare the two rounds station by station: where each finalist gained or took the lead.
+
+    Only stations that reported in both rounds count, so that the totals are comparable. A station
+    is turned if the finalist trailed the other in the first round and led in the second.
+    """
     results = read_results(spark, data_dir)
     finalists = (
         runoff_leaders(counted_lines(results, "t2"), 2, "voix")
@@ -70,7 +74,11 @@ def _gains(side: str, rival: str) -> Column:
 
 
 def turnout_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover registered voters and turnout from the percentages in the station rows."""
+    """Recover registered voters and turnout from the percentages in the station rows.
+
+    The results give no electorate, but each row's votes as a percentage of it. Turnout here counts
+    valid votes only, and a station without any cannot be used.
+    """
     station_return = ["id_election", *STATION]
     usable = (F.col("voix") >= 0) & (nan_to_null("ratio_voix_inscrits") >= 0)
     lines = distinct_rows(read_results(spark, data_dir).where(has_key(station_return) & usable))
@@ -88,7 +96,10 @@ def turnout_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_station_score_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the 5th, 50th and 95th percentile of each candidate's score across stations."""
+    """Estimate the 5th, 50th and 95th percentile of each candidate's score across stations.
+
+    Each estimate is a real score whose rank is within 0.05% of the exact one.
+    """
     score = F.col("ratio_voix_exprimes")
     scored = has_key(["nom", "prenom", "ratio_voix_exprimes"]) & ~F.isnan(score)
     lines = read_results(spark, data_dir).where(scored)

@@ -25,7 +25,11 @@ SHARES = [f"share_{family}" for family in MAIN_FAMILIES]
 
 
 def presidential_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up each candidate's votes and share per department and round, merging spellings."""
+    """Add up each candidate's votes and share per department and round, merging spellings.
+
+    Names are merged only if they differ in case or accents; ``candidate_spelling_clusters`` finds
+    typing errors. Unlike the silver table, this uses the year of the vote itself.
+    """
     totals = candidate_votes(read_results(spark, data_dir))
     totals = with_group_totals(totals, CONTEST, all_votes=F.sum("votes"))
     labelled = lookup_join(totals, scan_lookup(spark, data_dir, FAMILIES), "candidate", FAMILY)
@@ -34,7 +38,11 @@ def presidential_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the left, centre and right shares per department and round, and the leading family."""
+    """Give the left, centre and right shares per department and round, and the leading family.
+
+    ``share_other`` holds the candidates without one of those families, so the four shares add up to
+    1. A tie for the lead goes to the family that is first in the alphabet.
+    """
     return as_shares(read_family_votes(spark, data_dir))
 
 

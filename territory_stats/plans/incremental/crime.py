@@ -33,7 +33,12 @@ def crime_revision_upsert(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Merge the revisions into a stored table of crime figures, and return those in force."""
+    """Merge the revisions into a stored table of crime figures, and return those in force.
+
+    The revision published last decides a figure, in whatever order revisions arrive.
+    ``revision_id`` is null for a figure that was never revised. Rows without a full key go to the
+    quarantine.
+    """
     folder = output_folder(spark, output_dir)
     table = Table(spark, f"{folder}/{FIGURES_TABLE}", CRIME_FIGURE)
     figures = read_table(spark, data_dir, "crime_stats")
@@ -78,7 +83,11 @@ def _starting_figures(figures: DataFrame) -> DataFrame:
 def crime_silver_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recompute only the revised department-years of the crime table, and report what changed."""
+    """Recompute only the revised department-years of the crime table, and report what changed.
+
+    The table ends up as a full rebuild would leave it. Each department-year is reported as
+    'inserted', 'deleted', 'recomputed' or 'untouched', with its count before and after.
+    """
     folder = output_folder(spark, output_dir)
     figures = read_table(spark, data_dir, "crime_stats", crime.NEEDED_COLUMNS)
     revisions = read_table(spark, data_dir, "crime_revisions")

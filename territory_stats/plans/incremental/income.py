@@ -25,7 +25,11 @@ def income_history(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Store every version of each income figure, with the period during which it was current."""
+    """Store every version of each income figure, with the period during which it was current.
+
+    A version lasts from the download that first showed its value to the one that changed it; the
+    current one has no ``valid_to``. A value that comes back is a new version.
+    """
     history = IncomeHistory(spark, output_folder(spark, output_dir))
     pages = read_table(spark, data_dir, "cube_pages", PAGE_COLUMNS)
     pages = pages.where(F.col("dataset") == REQUEST.dataset)

@@ -27,7 +27,11 @@ def unemployment_release_merge(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Merge report releases into stored quarterly series, newer ones overriding older ones."""
+    """Merge report releases into stored quarterly series, newer ones overriding older ones.
+
+    Each rate keeps the sheet that it came from, so an older release that arrives late changes only
+    the quarters that no newer one holds.
+    """
     table = Table(spark, f"{output_folder(spark, output_dir)}/unemployment_quarters", SERIES_KEY)
     texts = read_table(spark, data_dir, "report_sheets", SHEET_COLUMNS)
     texts = texts.where(F.col("sheet_name") == DEPARTMENT_SHEET)

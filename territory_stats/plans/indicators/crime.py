@@ -55,7 +55,11 @@ def per_thousand(count: ColumnOrName = "nombre", population: ColumnOrName = "ins
 
 
 def crime_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll each indicator up to regions and the nation, with rates weighted by population."""
+    """Roll each indicator up to regions and the nation, with rates weighted by population.
+
+    Each figure counts once, so every level adds up to the same number. A department whose rows name
+    no region falls under 'unknown'.
+    """
     raw = read_figures(spark, data_dir)
     figures = usable_figures(raw)
     departments = figures.select(
@@ -83,7 +87,11 @@ def crime_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each indicator's yearly change per department, and its record years."""
+    """Track each indicator's yearly change per department, and its record years.
+
+    ``growth`` needs the very year before, so it is null after a hole in the series. A record is a
+    count above that of every earlier year.
+    """
     series = Window.partitionBy(*SERIES).orderBy("annee")
     follows_on = F.lag("annee").over(series) + 1 == F.col("annee")
     previous = F.when(follows_on, F.lag("nombre").over(series))
@@ -99,14 +107,21 @@ def crime_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_top_departments(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the ten departments with the highest rate for each indicator and year."""
+    """List the ten departments with the highest rate for each indicator and year.
+
+    Rates are recomputed from count and population, because the stored ones are sometimes wrong.
+    """
     rates = usable_figures(read_figures(spark, data_dir)).withColumn("rate", per_thousand())
     top = top_per_key(rates, INDICATOR_YEAR, [F.desc("rate"), CODE], count, "place")
     return top.select(*INDICATOR_YEAR, "place", CODE, "nombre", "rate")
 
 
 def crime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the years in which a rate departs sharply from the department's own history."""
+    """Flag the years in which a rate departs sharply from the department's own history.
+
+    The yardstick is the series' median and its median absolute deviation, which a spike cannot
+    inflate. Short or flat series give no verdict.
+    """
     # After deduplication a series holds one entry per calendar year.
     series = (
         usable_figures(read_figures(spark, data_dir))
@@ -131,7 +146,11 @@ def _median(values: Column) -> Column:
 
 
 def approx_crime_rate_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quintile breaks of each rate across departments, as classes for maps."""
+    """Estimate the quintile breaks of each rate across departments, as classes for maps.
+
+    Each break is a real rate whose rank is within 0.1% of the exact one. The count and the extremes
+    are exact.
+    """
     rate, percents = F.col("taux_pour_mille"), [20, 40, 60, 80]
     breaks = F.percentile_approx(rate, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
@@ -179,7 +198,10 @@ def crime_indicator_pivot(
 
 
 def department_sort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the crime figures in both global orders: by code as text, and by department number."""
+    """Number the crime figures in both global orders: by code as text, and by department number.
+
+    As text, 2A and 2B lie between 29 and 30. By number they follow the overseas departments.
+    """
     figures = distinct_rows(read_figures(spark, data_dir), CRIME_FIGURE)
     as_text = number_rows(sort_rows(figures, CRIME_FIGURE), "text_position")
     by_number = sort_rows(as_text, [*department_sort_key(CODE), "text_position"])

@@ -31,7 +31,12 @@ RANK_DECIMALS = 9
 def department_year_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish crime, unemployment, age, income and employment side by side."""
+    """Publish crime, unemployment, age, income and employment side by side.
+
+    A department and year that any source has gets a row, with null for what the others lack.
+    ``senior_share`` is the share of those aged 55 or more among adults, and ``employed_share`` that
+    of the employed among the employed and inactive.
+    """
     return publish(Draft(TABLE, build_panel(spark, data_dir)), output_dir).read()
 
 
@@ -105,7 +110,11 @@ def long_indicators(panel: DataFrame) -> DataFrame:
 
 
 def indicator_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the departments on each indicator, year by year. Equal values share a place."""
+    """Rank the departments on each indicator, year by year. Equal values share a place.
+
+    Place 1 is the highest value. ``peers`` and ``peer_mean`` describe all the departments that have
+    the indicator that year.
+    """
     value, peer_group = F.col("indicator_value"), ["annee", "indicator"]
     values = long_indicators(cut_lineage(read_panel(spark, data_dir))).where(value.isNotNull())
     values = values.withColumn("descending", -F.round(value, RANK_DECIMALS))

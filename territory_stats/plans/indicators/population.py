@@ -15,7 +15,10 @@ from territory_stats.sources.tables import read_table
 
 
 def age_between_censuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the years between censuses on a straight line, so that age joins annual indicators."""
+    """Fill the years between censuses on a straight line, so that age joins annual indicators.
+
+    Nothing is estimated before a band's first known year or after its last.
+    """
     cells = age.read_age_cells(spark, data_dir)
     known = cells.where(F.col("AGE").isin(*age.BANDS) & F.col("value").isNotNull())
     series = Window.partitionBy(CODE, "AGE").orderBy("annee")
@@ -37,7 +40,11 @@ def age_between_censuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_employment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive employment and unemployment rates from the census, beside the report sheets' rate."""
+    """Derive employment and unemployment rates from the census, beside the report sheets' rate.
+
+    Rates are percentages for the ages 15 to 64, under the year of the census itself. A missing cell
+    gives null rather than the 0 of the labour table.
+    """
     statuses = {
         labour.EMPLOYED: "employed",
         labour.SEEKING_WORK: "seeking",

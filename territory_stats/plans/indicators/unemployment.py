@@ -26,7 +26,11 @@ MIN_SPELL_QUARTERS = 4
 
 
 def unemployment_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each department's rate over four quarters and compare it with a year earlier."""
+    """Smooth each department's rate over four quarters and compare it with a year earlier.
+
+    The window is the calendar quarter and the three before it. A missing quarter lowers
+    ``quarters_used`` and doesn't pull in an older one.
+    """
     past_year = _timeline().rangeBetween(-3, 0)
     return read_series(spark, data_dir).select(
         CODE,
@@ -39,7 +43,11 @@ def unemployment_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unemployment_rising_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spells of a year or more during which the rate stayed above its year-ago level."""
+    """Find the spells of a year or more during which the rate stayed above its year-ago level.
+
+    Comparing with a year earlier cancels the season. A quarter that is missing, then or now, ends a
+    spell.
+    """
     rises = read_series(spark, data_dir).withColumn("rise", F.col("rate") - _year_ago_rate())
     rising = rises.where(F.col("rise") > RATE_TOLERANCE)
     # Consecutive quarters keep the same distance from their row number.
@@ -69,7 +77,11 @@ def _year_ago_rate() -> Column:
 
 
 def unemployment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the quarterly rates that changed from one release to the next."""
+    """Show the quarterly rates that changed from one release to the next.
+
+    Releases are taken in the order of their publication, and one that has no number for the quarter
+    is passed over.
+    """
     numbers = read_quarter_cells(spark, data_dir).where(F.col("rate").isNotNull())
     releases = sheet_rates(numbers)
     steps = scan_groups(releases, DEPARTMENT_QUARTER, SHEET_RECENCY, neighbours=["rate"])
@@ -87,7 +99,11 @@ def unemployment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unemployment_known_at_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the latest rate as it had been published when each department voted."""
+    """Give the latest rate as it had been published when each department voted.
+
+    Only sheets published before the department's first reported result count, so later revisions
+    cannot leak into a study of the vote.
+    """
     vote = [CODE, "election_year"]
     year = extract_groups("id_election", "([0-9]{4})_pres_t1", ["year"])["year"].cast("int")
     results = read_results(spark, data_dir).where(F.col("id_election").contains("_pres_t1"))

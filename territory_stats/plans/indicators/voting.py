@@ -29,7 +29,11 @@ MIN_CORRELATION_ROWS = 3
 def election_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each department's first-round result with its indicators of the year before."""
+    """Publish each department's first-round result with its indicators of the year before.
+
+    An indicator that lacks that year takes the department's latest earlier value, never a later
+    one, so the table is fit for training models.
+    """
     return publish(Draft(TABLE, build_features(spark, data_dir)), output_dir).read()
 
 
@@ -39,7 +43,7 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the feature table. An indicator that lacks the year takes its latest earlier value."""
+    """Plan the feature table from the raw inputs."""
     votes = with_year_before(as_shares(read_family_votes(spark, data_dir, "t1")))
     history = build_panel(spark, data_dir).select(*DEPARTMENT_YEAR, *INDICATORS)
     return as_of_join(votes, history, [CODE], "annee").select(
@@ -53,7 +57,11 @@ def with_year_before(contests: DataFrame) -> DataFrame:
 
 
 def indicator_vote_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate indicators and family shares with each other, election by election."""
+    """Correlate indicators and family shares with each other, election by election.
+
+    Each pair uses the departments that have both measures. The correlation is null if there are
+    fewer than three, or if either measure doesn't vary.
+    """
     pairs = [
         F.struct(
             F.lit(a).alias("measure_a"),
@@ -78,7 +86,11 @@ def indicator_vote_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def vote_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare first-round family shares across tenths of departments, from poorest to richest."""
+    """Compare first-round family shares across tenths of departments, from poorest to richest.
+
+    Departments are ranked by their income in the year before the vote. Each tenth pools its votes,
+    so a large department weighs more than a small one.
+    """
     votes = with_year_before(read_family_votes(spark, data_dir, "t1"))
     departments = votes.join(read_known_incomes(spark, data_dir), DEPARTMENT_YEAR)
     ranked = scan_groups(

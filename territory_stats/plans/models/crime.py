@@ -82,7 +82,11 @@ def _factor(total: Column, exposure: Column) -> Column:
 
 
 def crime_profile_components(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Reduce the standardised crime rates to three principal components."""
+    """Reduce the standardised crime rates to three principal components.
+
+    Each department and year is one observation, and a missing rate counts as average. A component
+    is signed so that its largest loading is positive.
+    """
     figures = usable_figures(read_figures(spark, data_dir))
     rates = cut_lineage(
         figures.select(*CRIME_FIGURE, (F.col("nombre") / F.col("insee_pop")).alias("rate"))

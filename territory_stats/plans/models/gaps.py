@@ -21,7 +21,11 @@ RAKING_PASSES = 50
 
 
 def labour_gap_raking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate withheld labour cells from what their status and age totals leave over."""
+    """Estimate withheld labour cells from what their status and age totals leave over.
+
+    The labour table fills such cells with 0, which understates them. There is one row per gap, in
+    the departments and years whose totals are all known.
+    """
     request = labour.REQUEST.with_filters(
         EMPSTA_ENQ=[*GRID_STATUSES, labour.EVERYONE], AGE=[*GRID_BANDS, labour.TOTAL_BAND]
     )
@@ -84,7 +88,11 @@ def _rake(status_nos: pd.Series, band_nos: pd.Series, rests: pd.Series) -> pd.Se
 
 
 def income_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every income without looking at it, so that known ones show the true error."""
+    """Estimate every income without looking at it, so that known ones show the true error.
+
+    ``filled_income`` keeps the published value where there is one. Years for which no department
+    has an income are left out.
+    """
     return impute_incomes(read_panel(spark, data_dir))
 
 

@@ -22,7 +22,11 @@ PROFILES_PER_TASK = 200_000
 
 
 def similar_departments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find each department's five closest peers on all five indicators."""
+    """Find each department's five closest peers on all five indicators.
+
+    The distance is Euclidean, between the z-scores of the latest values, and the search is exact. A
+    department that lacks an indicator is left out.
+    """
     profiles = standard_profiles(read_panel(spark, data_dir))
     pairs = nearest_neighbours(profiles.withColumnRenamed(CODE, "id"), count)
     return pairs.select(
@@ -31,7 +35,11 @@ def similar_departments(spark: SparkSession, data_dir: str, count: int = 5) -> D
 
 
 def department_typology(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
-    """Group the departments into four types by their social and economic profile."""
+    """Group the departments into four types by their social and economic profile.
+
+    The types are the best of several seeded k-means runs on the z-scores of the latest indicators.
+    ``distance`` shows how far a department lies from the centre of its type.
+    """
     return cluster_profiles(standard_profiles(read_panel(spark, data_dir)), count)
 
 

@@ -15,7 +15,11 @@ from territory_stats.storage.scratch import cut_lineage
 
 
 def candidate_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each department's names that chains of single edits connect; pick the commonest."""
+    """Group each department's names that chains of single edits connect; pick the commonest.
+
+    Names are folded first. ``canonical`` is the spelling with the most rows in its cluster, and a
+    name without any near spelling is a cluster of one.
+    """
     results = read_results(spark, data_dir).where(has_key([CODE, "nom", "prenom"]))
     names = cut_lineage(
         results.groupBy(CODE, "nom", "prenom")

@@ -35,7 +35,12 @@ BREAKDOWNS = {
 
 
 def runoff_vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what fraction of each first-round candidate's voters went to each finalist."""
+    """Estimate what fraction of each first-round candidate's voters went to each finalist.
+
+    The rates are those that best reproduce the second round from the first, station by station.
+    What a candidate's two rates leave over is taken to have abstained. Candidates below 1% are left
+    out.
+    """
     lines = counted_lines(read_results(spark, data_dir))
     lines = cut_lineage(lines.select(*STATION, *BALLOT, "candidate", "voix"))
     line_ups = F.broadcast(cut_lineage(_line_ups(lines)))

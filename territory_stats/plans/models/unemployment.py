@@ -28,7 +28,11 @@ RIDGE_PENALTY = 0.001
 
 
 def unemployment_trend_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each department's rate as a straight trend plus one level per quarter of the year."""
+    """Fit each department's rate as a straight trend plus one level per quarter of the year.
+
+    ``seasonal_range`` is the gap between the highest and the lowest of the four levels. A
+    department needs two rates in each season to be fitted.
+    """
     scarcest_season = F.least(*[F.count_if(F.col("season") == season) for season in SEASONS])
     fits = (
         with_seasonal_fit(read_series(spark, data_dir))
@@ -69,7 +73,11 @@ def with_seasonal_fit(series: DataFrame) -> DataFrame:
 
 
 def unemployment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each department's rate four quarters ahead, held against the latest year of data."""
+    """Forecast each department's rate four quarters ahead, held against the latest year of data.
+
+    Each row puts the forecast beside the rate that was held out and a baseline, which repeats the
+    department's last earlier rate.
+    """
     return backtest_forecast(read_series(spark, data_dir))
 
 

@@ -22,7 +22,11 @@ RATE_TOLERANCE = 0.001
 
 
 def crime_row_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split crime figures into clean and quarantined rows; count broken rules per department."""
+    """Split crime figures into clean and quarantined rows; count broken rules per department.
+
+    A row may break several rules, and all the rows of a repeated key are quarantined, since none is
+    known to be the right one.
+    """
     folder = output_folder(spark, output_dir)
     judged = with_broken_rules(read_table(spark, data_dir, "crime_stats"))
     is_clean = F.size("rule_names") == 0

@@ -15,7 +15,11 @@ from territory_stats.storage.publishing import Draft, publish
 
 
 def cube_page_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each page a verdict, quarantine failed downloads and point out repeated deliveries."""
+    """Give each page a verdict, quarantine failed downloads and point out repeated deliveries.
+
+    'empty', 'malformed' and 'no_observations' are failures; a page with 'no_heading' is still
+    usable. ``copy_of`` is the first page of the dataset with the very same body.
+    """
     pages = judge_pages(read_pages(spark, data_dir))
     deliveries = with_group_totals(pages, ["dataset", "digest"], first_page=F.min("page_id"))
     is_copy = F.col("digest").isNotNull() & (F.col("first_page") < F.col("page_id"))
@@ -53,7 +57,11 @@ def judge_pages(pages: DataFrame) -> DataFrame:
 
 
 def cube_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields that a strict cast would stop on or a lenient one would turn into null."""
+    """List the fields that a strict cast would stop on or a lenient one would turn into null.
+
+    These are periods that are not a year, area ids without three tokens, and values sent as text
+    that is not a number. A value that is simply absent is no failure.
+    """
     period, geo, value = cube_field("TIME_PERIOD"), cube_field("GEO"), F.col(MEASURE).cast("string")
     is_text = F.schema_of_variant(MEASURE) == "STRING"
     failures = F.array(
@@ -74,7 +82,11 @@ def _failure(field: str, text: Column, fails: Column) -> Column:
 
 
 def cube_repeated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cells that one page gives more than once, whether or not the values agree."""
+    """Find the cells that one page gives more than once, whether or not the values agree.
+
+    A pivot cannot place such a cell. The same cell in two pages is just a newer download, and is
+    not listed.
+    """
     observations = flatten_observations(scan_observations(spark, data_dir), CELL_FIELDS)
     cells = (
         observations.withColumn("value", cast_lenient(MEASURE))

@@ -18,7 +18,11 @@ RATIO_TOLERANCE = 0.011
 
 
 def election_station_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the returns that are repeated, lack votes or contradict their own percentages."""
+    """Find the returns that are repeated, lack votes or contradict their own percentages.
+
+    A return is one station's rows for one round. Its percentages are checked against the sum of its
+    valid votes after exact repeats are removed. Sound returns are not listed.
+    """
     results = read_table(spark, data_dir, "election_results").where(has_key(STATION_RETURN))
     lines = results.groupBy(*results.columns).agg(F.count("*").alias("copies"))
     lines = cut_lineage(

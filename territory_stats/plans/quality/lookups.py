@@ -16,7 +16,11 @@ KEYS_PER_BLOCK = 1000
 
 
 def lookup_last_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the label that each lookup key resolves to, and the keys whose entries conflict."""
+    """Show the label that each lookup key resolves to, and the keys whose entries conflict.
+
+    Keys are compared without case and accents and the last entry wins, so a later spelling can
+    silently overrule an earlier one.
+    """
     entries = stack(
         scan_lookup(spark, data_dir, file).folded().withColumn("file_name", F.lit(file.file_name))
         for file in (FAMILIES, STATUSES)
@@ -30,7 +34,11 @@ def lookup_last_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the presidential names that the family lookup misses, with the nearest listed name."""
+    """List the presidential names that the family lookup misses, with the nearest listed name.
+
+    A small ``edit_distance`` points to a typing error in the results, and a large one to a
+    candidate who should be added to the lookup.
+    """
     families = scan_lookup(spark, data_dir, FAMILIES)
     results = read_table(spark, data_dir, "election_results")
     named = results.where(is_presidential() & F.isnotnull("nom") & F.isnotnull("prenom"))

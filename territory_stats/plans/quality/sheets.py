@@ -14,7 +14,11 @@ from territory_stats.sources.sheets import scan_sheet
 
 
 def sheet_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sheets whose header or footer is not where the unemployment job cuts it off."""
+    """Find the sheets whose header or footer is not where the unemployment job cuts it off.
+
+    The header is looked for anywhere, and a data record is one below it with a number in a quarter
+    column. ``lost_rows`` are data records that would be cut off as notes.
+    """
     is_header = F.transform("records", lambda cells: F.array_contains(cells, CODE_HEADING))
     header_idx = (F.nullif(F.array_position(is_header, True), F.lit(0)) - 1).cast("int")
     sheets = scan_sheet(spark, data_dir).withColumn("header_idx", header_idx)

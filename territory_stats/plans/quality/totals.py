@@ -22,7 +22,11 @@ TOLERANCE = 1
 
 
 def cube_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that age bands add up to the totals that the age and labour jobs drop."""
+    """Check that age bands add up to the totals that the age and labour jobs drop.
+
+    There is one row per row of those tables. A sum that misses its total is 'incomplete' if a band
+    is missing too, and a 'mismatch' otherwise.
+    """
     age_cells = age.read_age_cells(spark, data_dir).withColumn(
         "status_code", F.lit(labour.EVERYONE)
     )
@@ -54,7 +58,11 @@ def _compare_bands(cube: str, cells: DataFrame, bands: Sequence[str], total_band
 
 
 def region_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each region's published population with the sum of its departments."""
+    """Compare each region's published population with the sum of its departments.
+
+    The cube doesn't say which departments form a region, so that comes from the crime figures. A
+    ``coverage`` below 1 is expected where fewer departments are ``reporting`` than the region has.
+    """
     request = age.REQUEST.with_filters(GEO=["DEP", "REG"])
     observations = read_requested(spark, data_dir, request, ["AGE"])
     cells = decide_cells(observations.withColumn("level", geo_level("GEO")), ["level", "AGE"])

@@ -46,14 +46,18 @@ USUAL_FIELDS = [*CELL_FIELDS, "OBS_STATUS"]
 
 
 def raw_cube_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one flat table per dataset, with all its fields; return the usual fields of all."""
+    """Store one flat table per dataset, with all its fields; return the usual fields of all.
+
+    Every observation stays, under its page and its position there. A page that cannot be read goes
+    to the quarantine whole; no part of it is loaded.
+    """
     folder = output_folder(spark, output_dir)
     parsed = explode_observations(read_pages(spark, data_dir), keep_unreadable=True)
     parsed = parsed.withColumn(MEASURE, F.col(MEASURE).cast("string"))
     problem = F.col("page_problem")
-    observations = parsed.where(problem.isNull()).drop("page_problem")
+    observations = parsed.where(problem.isNull()).drop("page_problem", "body")
     unreadable = parsed.where(problem.isNotNull())
-    rejects = unreadable.select(problem.alias("reason"), "page_id", "dataset")
+    rejects = unreadable.select(problem.alias("reason"), "page_id", "dataset", "body")
 
     def store(dataset: str, fields: list[str]) -> Table:
         rows = flatten_observations(observations.where(F.col("dataset") == dataset), fields)
@@ -122,7 +126,11 @@ def cube_slices(
 
 
 def cube_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the fields and codes of each cube, with how often and since when they occur."""
+    """Discover the fields and codes of each cube, with how often and since when they occur.
+
+    There is one row per dataset, field and code. A dimension that an attribute overrides is not
+    counted, and ``from_attributes`` tells how often the code came from an attribute.
+    """
     attributes = F.coalesce(F.map_entries("attributes"), F.array())
     dimensions = F.coalesce(F.map_entries("dimensions"), F.array())
     entries = scan_observations(spark, data_dir).select(

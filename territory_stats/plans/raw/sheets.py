@@ -29,7 +29,11 @@ def raw_sheet_ingest(
     output_dir: str | None = None,
     sheets: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store every record of the exported sheets with these names, by default all, in order."""
+    """Store every record of the exported sheets with these names, by default all, in order.
+
+    Preamble, blank lines and notes all stay, so that positions can be trusted. An empty cell is
+    null, and short records are not padded.
+    """
     grid = sheet_grid(scan_sheet(spark, data_dir, sheets)).select(*GRID_COLUMNS)
     return publish(Draft("raw/sheet_grid", grid), output_dir).read()
 
@@ -40,7 +44,11 @@ def raw_workbook_ingest(
     output_dir: str | None = None,
     sheets: Sequence[str] = (DEPARTMENT_SHEET,),
 ) -> DataFrame:
-    """Store every record of the named sheets of the .xls and .xlsx files in report_workbooks."""
+    """Store every record of the named sheets of the .xls and .xlsx files in report_workbooks.
+
+    The grid has the columns of ``raw_sheet_ingest``. A workbook that is damaged or lacks the sheet
+    goes to the quarantine.
+    """
     workbooks = read_workbooks(spark, f"{data_dir}/{WORKBOOK_FOLDER}")
     return ingest_workbooks(workbooks, sheets, output_dir)
 
@@ -58,7 +66,11 @@ def ingest_workbooks(
 
 
 def sheet_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each wide sheet into one row per cell, keeping empty cells and unknown columns."""
+    """Turn each wide sheet into one row per cell, keeping empty cells and unknown columns.
+
+    Sheets of any name are read, each under its own header. Cells stay as text and no release
+    overrides another, so this shows what was published before any cleaning.
+    """
     records = promote_header(
         trim_footer(scan_sheet(spark, data_dir), FOOTER_RECORDS),
         HEADER_IDX,

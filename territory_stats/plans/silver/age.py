@@ -40,7 +40,11 @@ STORED_COLUMNS = [
 def age_structure(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the population aged 15-24, 25-54 and 55 or more per department and year."""
+    """Publish the population aged 15-24, 25-54 and 55 or more per department and year.
+
+    Unreadable pages, malformed periods and cells that a page gives twice go to the quarantine. The
+    published total is dropped; ``cube_total_check`` compares it with the bands.
+    """
     return plain_names(publish(draft(spark, data_dir), output_dir, strict).read())
 
 

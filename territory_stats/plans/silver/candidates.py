@@ -31,7 +31,11 @@ STORED_COLUMNS = [
 def presidential_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the presidential candidates per department, year and round, with their family."""
+    """Publish the presidential candidates per department, year and round, with their family.
+
+    Each spelling of a name keeps a row of its own, and a name that the lookup misses has a null
+    family. Presidential rows whose id has no year go to the quarantine.
+    """
     return plain_names(publish(draft(spark, data_dir), output_dir, strict).read())
 
 

@@ -26,7 +26,11 @@ STORED_COLUMNS = [
 def crime_by_department(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the total count and mean rate of all offences per department and year."""
+    """Publish the total count and mean rate of all offences per department and year.
+
+    Every raw row with a department and a year counts as published, repeats and negative counts
+    included. Run ``crime_row_check`` to see what that lets in.
+    """
     return plain_names(publish(draft(spark, data_dir), output_dir).read())
 
 

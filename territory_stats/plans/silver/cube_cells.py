@@ -48,6 +48,7 @@ def requested_observations(
         year.alias("annee"),
         *columns,
         cast_lenient(MEASURE).alias("value"),
+        "body",
     )
 
 

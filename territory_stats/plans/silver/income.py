@@ -32,7 +32,11 @@ STORED_COLUMNS = ["Code_departement", "annee", "[revenu]moyen"]
 def income_by_department(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the median income per department and year, in numeric code order."""
+    """Publish the median income per department and year, in numeric code order.
+
+    Nothing is grouped: a value that its page repeats gives two rows, and a withheld one gives null.
+    Unreadable pages and malformed periods go to the quarantine.
+    """
     return plain_names(publish(draft(spark, data_dir), output_dir, strict).read())
 
 

@@ -61,7 +61,11 @@ STORED_COLUMNS = [
 def labour_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the population per department, year, employment status and age band."""
+    """Publish the population per department, year, employment status and age band.
+
+    It covers the employed and the four kinds of inactive people. Every gap is filled with 0, so a
+    status that the lookup misses is labelled '0'. Rejects are those of the age job.
+    """
     return plain_names(publish(draft(spark, data_dir), output_dir, strict).read())
 
 

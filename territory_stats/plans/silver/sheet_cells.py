@@ -50,6 +50,7 @@ def quarter_cells(sheets: DataFrame) -> DataFrame:
     code = F.get("cells", "code_idx")
     cells = records.where(~is_blank(code)).select(
         *SHEET_RECENCY,
+        "file_name",
         "row_idx",
         "cells",
         zero_pad(code).alias(CODE),
@@ -58,6 +59,7 @@ def quarter_cells(sheets: DataFrame) -> DataFrame:
     text = F.get("cells", "col_idx")
     return cells.where(F.col("quarter").isNotNull()).select(
         *SHEET_RECENCY,
+        "file_name",
         "row_idx",
         *DEPARTMENT_QUARTER,
         text.alias("cell_text"),
@@ -94,10 +96,11 @@ def sheet_rejects(sheets: DataFrame) -> DataFrame:
     texts = quarter_cells(sheets).where(F.col("rate").isNull() & ~is_blank("cell_text"))
     return stack(
         [
-            headless.select(F.lit("no_code_column").alias("reason"), "sheet_id"),
+            headless.select(F.lit("no_code_column").alias("reason"), "sheet_id", "file_name"),
             texts.select(
                 F.lit("not_a_number").alias("reason"),
                 "sheet_id",
+                "file_name",
                 "row_idx",
                 CODE,
                 quarter_label("quarter").alias("column_name"),

@@ -25,7 +25,11 @@ STORED_COLUMNS = ["Code_departement", "annee", "[taux_chomage]Taux_moyen"]
 def unemployment_by_department(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the mean unemployment rate per department and year."""
+    """Publish the mean unemployment rate per department and year.
+
+    Sheets without a code column and rate cells that are not numbers go to the quarantine. A year
+    whose cells are all blank keeps its row, with a null rate.
+    """
     return plain_names(publish(draft(spark, data_dir), output_dir, strict).read())
 
 

@@ -84,13 +84,15 @@ def explode_observations(
 ) -> DataFrame:
     """One row per observation, with its position, its dimensions, attributes and value.
 
-    With ``keep_unreadable``, a page that cannot be used gives one row with its ``page_problem``.
+    With ``keep_unreadable``, a page that cannot be used gives one row, with its ``page_problem``
+    and its ``body``.
     """
     exploded = parse_pages(pages, fields).select(
         "page_id",
         "dataset",
         "fetched_at",
         "page_problem",
+        F.when(F.isnotnull("page_problem"), F.col("body")).alias("body"),
         F.posexplode_outer("response.observations").alias("obs_idx", "observation"),
     )
     rows = exploded.select(
@@ -101,7 +103,7 @@ def explode_observations(
     ).drop("observation")
     if keep_unreadable:
         return rows.where(F.col("obs_idx").isNotNull() | F.col("page_problem").isNotNull())
-    return rows.where(F.col("obs_idx").isNotNull()).drop("page_problem")
+    return rows.where(F.col("obs_idx").isNotNull()).drop("page_problem", "body")
 
 
 def scan_observations(

@@ -47,8 +47,11 @@ def read_landed_texts(spark: SparkSession, folder: str, partition: str | None =
     """One row per UTF-8 file, with its text in ``value`` and the name of its partition folder."""
     if not files.exists(spark, folder):
         raise InputError(f"There is neither a table nor a folder of files at {folder}")
-    schema = "value string" if partition is None else f"value string, {partition} string"
-    return spark.read.schema(schema).text(folder, wholetext=True)
+    if partition is None:
+        return spark.read.text(folder, wholetext=True)
+    if not any(name.startswith(f"{partition}=") for name in files.list_names(spark, folder)):
+        raise InputError(f"The files in {folder} must lie in subfolders {partition}=<name>")
+    return spark.read.schema(f"value string, {partition} string").text(folder, wholetext=True)
 
 
 def landed_text() -> Column:

@@ -21,7 +21,10 @@ from territory_stats.streaming.runner import StreamJob, computed_once, start_job
 def stream_crime_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the crime totals per department and year current while the figures are replayed."""
+    """Keep the crime totals per department and year current while the figures are replayed.
+
+    The final table has the figures of ``crime_by_department``, with the number of rows behind each.
+    """
     folder = output_folder(spark, output_dir)
     figures = replay_feed(spark, data_dir, "crime_stats", folder)
     return follow_crime_totals(spark, figures, folder).result()
@@ -47,7 +50,11 @@ def follow_crime_totals(
 def stream_crime_income_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep crime and income side by side while both sources are replayed."""
+    """Keep crime and income side by side while both sources are replayed.
+
+    A row appears as soon as either source has it. Crime figures add up as they arrive, while a
+    newer income page replaces an older one's value.
+    """
     folder = output_folder(spark, output_dir)
     figures = replay_feed(spark, data_dir, "crime_stats", folder)
     pages = replay_feed(spark, data_dir, "cube_pages", folder)

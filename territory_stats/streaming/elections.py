@@ -27,7 +27,10 @@ WINDOW_LENGTH = "15 minutes"
 def stream_new_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each presidential candidate when first seen, while the results are replayed."""
+    """Append each presidential candidate when first seen, while the results are replayed.
+
+    The final table has the rows of ``presidential_candidates``.
+    """
     folder = output_folder(spark, output_dir)
     families = scan_lookup(spark, data_dir, FAMILIES)
     results = replay_feed(spark, data_dir, "election_results", folder)
@@ -54,7 +57,11 @@ def follow_new_candidates(
 def stream_election_night(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count stations and votes per department and quarter hour, while the results are replayed."""
+    """Count stations and votes per department and quarter hour, while the results are replayed.
+
+    A row belongs to the window in which it was reported, whenever it arrives, and a row delivered
+    twice counts once.
+    """
     folder = output_folder(spark, output_dir)
     results = replay_feed(spark, data_dir, "election_results", folder)
     return follow_election_night(spark, results, folder).result()
@@ -84,7 +91,11 @@ def count_progress(lines: DataFrame) -> DataFrame:
 def stream_lead_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track who leads each department, and since when, while the results are replayed."""
+    """Track who leads each department, and since when, while the results are replayed.
+
+    The lead is judged at every reporting time, in the order of those times and not of arrival. A
+    tie goes to the first name in the alphabet.
+    """
     folder = output_folder(spark, output_dir)
     results = replay_feed(spark, data_dir, "election_results", folder)
     return follow_lead_changes(spark, results, folder).result()

@@ -26,7 +26,11 @@ TABLE = "live/labour_status"
 def stream_labour_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the labour table current while the cube pages are replayed."""
+    """Keep the labour table current while the cube pages are replayed.
+
+    The bands of one row may come in different pages, and each follows the page that was fetched
+    last, not the one that arrived last.
+    """
     folder = output_folder(spark, output_dir)
     statuses = scan_lookup(spark, data_dir, STATUSES)
     pages = replay_feed(spark, data_dir, "cube_pages", folder)

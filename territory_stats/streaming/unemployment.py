@@ -26,7 +26,11 @@ TABLE = "live/unemployment"
 def stream_unemployment_releases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the annual unemployment means current while the report sheets are replayed."""
+    """Keep the annual unemployment means current while the report sheets are replayed.
+
+    ``quarters_known`` tells how many quarters a mean rests on, and ``last_published`` how fresh it
+    is. Rejects go to a quarantine and don't stop the stream.
+    """
     folder = output_folder(spark, output_dir)
     sheets = replay_feed(spark, data_dir, "report_sheets", folder)
     return follow_unemployment_releases(spark, sheets, folder).result()

@@ -120,7 +120,8 @@ def test_each_dataset_gets_a_table_with_all_its_fields(spark, inputs, output_dir
     assert_rows(result.select("page_id", "geo"), [(1, "2025-DEP-01"), (2, None)])
     stored = raw_cube_table(spark, output_dir, "../odd name").read()
     assert stored.columns[4:] == ["GEO", "TIME_PERIOD", "geo_2", "page_id_2", "OBS_VALUE_NIVEAU"]
-    assert_rows(quarantine_of(spark, output_dir, "raw/cubes").read(), [("malformed", 3, "C")])
+    rejects = quarantine_of(spark, output_dir, "raw/cubes").read()
+    assert_rows(rejects, [("malformed", 3, "C", "<html>")])
 
 
 def test_jobs_run_on_folders_of_landed_files(spark, tmp_path):
@@ -141,6 +142,12 @@ def test_jobs_run_on_folders_of_landed_files(spark, tmp_path):
         silver.crime_by_department(spark, data_dir)
 
 
+def test_landed_files_must_lie_in_named_subfolders(spark, tmp_path):
+    land(tmp_path / "report_sheets/report.csv", "a,b")
+    with pytest.raises(InputError, match="sheet=<name>"):
+        raw.raw_sheet_ingest(spark, str(tmp_path))
+
+
 def test_dictionaries_survive_storage_and_change_no_row(spark, awkward_dir, tmp_path, output_dir):
     entry = {"nom": "Voix", "type": "int", "description": "Suffrages exprimés"}
     (tmp_path / "results.json").write_text(json.dumps({"voix": entry}))
