@@ -12,7 +12,7 @@ from territory_stats.plans.silver.cube_cells import accepted, requested_observat
 from territory_stats.plans.silver.income import REQUEST
 from territory_stats.sources.cubes import PAGE_COLUMNS
 from territory_stats.sources.tables import read_table, spread
-from territory_stats.storage.merging import DEFAULT_BATCHES, merge_newest, pending_batches
+from territory_stats.storage.merging import DEFAULT_BATCHES, pending_batches
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
 
@@ -46,22 +46,28 @@ class IncomeHistory:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.readings = Table(spark, f"{output_dir}/income_readings", READING)
+        self.readings = Table(spark, f"{output_dir}/income_readings")
         self.versions = Table(spark, f"{output_dir}/income_history", DEPARTMENT_YEAR)
 
     def merge(self, pages: DataFrame, mark: int | None = None) -> None:
         """Add the readings of some pages, and rewrite the versions of the figures they hold."""
         values = accepted(requested_observations(pages, REQUEST))
         values = values.select(*READING, "page_id", F.col("value").alias("income"))
-        with cached(last_per_key(values, READING, ["page_id", "income"])) as incoming:
-            merge_newest(self.readings, incoming, ["page_id"], mark)
+        with cached(one_per_download(values)) as incoming:
+            self.readings.append(incoming, mark)
             affected = self.readings.rows_for(incoming, on=DEPARTMENT_YEAR)
             self.versions.upsert(versions_of(affected), mark)
 
 
+def one_per_download(readings: DataFrame) -> DataFrame:
+    """A figure's reading at each time: the greatest value in the last page fetched then."""
+    return last_per_key(readings, READING, ["page_id", "income"])
+
+
 def versions_of(readings: DataFrame) -> DataFrame:
     """Collapse each figure's runs of equal readings into versions."""
     fits = fits_in_windows(readings, DEPARTMENT_YEAR)
+    readings = one_per_download(readings)
     steps = scan_groups(
         readings, DEPARTMENT_YEAR, ["fetched_at"], neighbours=["income", "page_id"], fits=fits
     )

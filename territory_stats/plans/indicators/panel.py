@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from territory_stats.concurrency import run_together
 from territory_stats.operators.joins import join_per_key
 from territory_stats.operators.reshape import stack, unpivot_columns
 from territory_stats.operators.scans import scan_groups
@@ -56,15 +58,17 @@ def built_or_published(
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the panel from the raw inputs."""
-    pages = read_pages(spark, data_dir)
-    return combine_indicators(
-        crime.crime_totals(read_table(spark, data_dir, "crime_stats", crime.NEEDED_COLUMNS)),
-        unemployment.annual_rates(read_quarter_cells(spark, data_dir)),
-        age.age_bands(requested_observations(pages, age.REQUEST, ["AGE"])),
-        income.income_values(requested_observations(pages, income.REQUEST)),
-        labour.labour_bands(requested_observations(pages, labour.REQUEST, labour.FIELDS)),
-    )
+    """Plan the panel from the raw inputs, whose files are listed and checked side by side."""
+    figures = partial(read_table, spark, data_dir, "crime_stats", crime.NEEDED_COLUMNS)
+    requested = partial(requested_observations, read_pages(spark, data_dir))
+    sources = [
+        lambda: crime.crime_totals(figures()),
+        lambda: unemployment.annual_rates(read_quarter_cells(spark, data_dir)),
+        lambda: age.age_bands(requested(age.REQUEST, ["AGE"])),
+        lambda: income.income_values(requested(income.REQUEST)),
+        lambda: labour.labour_bands(requested(labour.REQUEST, labour.FIELDS)),
+    ]
+    return combine_indicators(*run_together(spark, sources))
 
 
 def combine_indicators(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from territory_stats.concurrency import run_together
 from territory_stats.functions.numbers import shift_year
 from territory_stats.operators.joins import as_of_join
 from territory_stats.operators.scans import scan_groups
@@ -44,8 +46,10 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the feature table from the raw inputs."""
-    votes = with_year_before(as_shares(read_family_votes(spark, data_dir, "t1")))
-    history = build_panel(spark, data_dir).select(*DEPARTMENT_YEAR, *INDICATORS)
+    first_rounds = partial(read_family_votes, spark, data_dir, "t1")
+    totals, panel = run_together(spark, [first_rounds, partial(build_panel, spark, data_dir)])
+    votes = with_year_before(as_shares(totals))
+    history = panel.select(*DEPARTMENT_YEAR, *INDICATORS)
     return as_of_join(votes, history, [CODE], "annee").select(
         CODE, "election_year", "annee", *INDICATORS, *SHARES, "leading_family"
     )

@@ -166,7 +166,8 @@ def _follow_count(
             log.replace(batch.limit(0))
         with cached(batch.select(*moment).distinct()) as touched:
             with cached(log.rows_for(touched, on=moment)) as seen:
-                log.append(batch.subtract(seen), batch_id)
+                # Copies within the batch are merged first, so that they don't meet in one task.
+                log.append(batch.distinct().subtract(seen), batch_id)
             table.upsert(summarise(log.rows_for(touched, on=table.key)), batch_id)
 
     return start_job(rows, table, store, interval)
