@@ -22,7 +22,18 @@ SHEET_SCHEMA = (
     "records array<array<string>>, problem string"
 )
 
-_DAMAGE = (ValueError, LookupError, EOFError, BadZipFile, ParseError, struct.error, zlib.error)
+# What decoding a damaged or encrypted file can raise.
+_DAMAGE = (
+    BadZipFile,
+    EOFError,
+    LookupError,
+    OSError,
+    ParseError,
+    RuntimeError,
+    ValueError,
+    struct.error,
+    zlib.error,
+)
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from random import Random
 from struct import pack
 from zipfile import ZipFile
 
@@ -10,6 +11,7 @@ import pytest
 
 from territory_stats.plans import raw, silver
 from territory_stats.sources import xls
+from territory_stats.sources.workbooks import decode_workbooks
 from territory_stats.storage.publishing import quarantine_of
 from tests.comparing import assert_rows
 
@@ -137,6 +139,17 @@ def test_both_formats_give_the_same_grid_and_bad_files_are_quarantined(spark, da
     }
 
 
+def test_no_damaged_byte_stops_the_reader(spark):
+    random, workbooks = Random(0), []
+    for content in (xls_file(), xlsx_file()):
+        for position in range(len(content)):
+            damaged = bytearray(content)
+            damaged[position] = random.randrange(256)
+            workbooks.append((len(workbooks), "damaged", None, damaged))
+    schema = "workbook_id bigint, file_name string, published_at timestamp_ntz, content binary"
+    assert decode_workbooks(spark.createDataFrame(workbooks, schema)).count() >= len(workbooks)
+
+
 def test_the_unemployment_job_runs_straight_on_workbooks(spark, data_dir):
     rates = silver.unemployment_by_department(spark, data_dir)
     assert_rows(rates, [("01", 2020, 7.0), ("2A", 2020, 9.25)])
