@@ -8,14 +8,13 @@ deleted, so a running reader keeps its snapshot.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from territory_stats.errors import InputError
-from territory_stats.operators.aggregates import newest_rows
 from territory_stats.operators.joins import join_per_key
 from territory_stats.storage import files
 from territory_stats.storage.ledger import Entry, Ledger
@@ -25,6 +24,7 @@ MAX_FOLDERS = 32
 
 _PATCH_NO = "_patch_no"
 _DELETED = "_deleted"
+_LAST = "_last_patch_no"
 
 
 class Table:
@@ -62,29 +62,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        state = self._published()
-        base = self._scan(state["base"]).drop(_PATCH_NO, _DELETED)
-        if not state["patches"]:
-            return base
-        patches = self._scan(state["patches"])
-        untouched = base.join(patches, self.key, "left_anti").select(base["*"])
-        return untouched.unionByName(self._current(patches))
+        return self._current(lambda rows: rows)
 
     def rows_for(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The current rows that share their key, or the part ``on`` of it, with ``wanted``.
 
         ``wanted`` should be cached. The range of its keys lets Parquet skip unrelated files.
         """
-        state = self._published()
         keys = wanted.select(*on).distinct() if on else wanted.select(*self.key)
-        on = keys.columns
-        versions = self._scan(state["base"] + state["patches"])
-        ranges = wanted.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in on])
-        for name, (low, high) in zip(on, ranges.first()):
+        ranges = wanted.agg(*[F.array(F.min(name), F.max(name)) for name in keys.columns]).first()
+        in_range = F.lit(True)
+        for name, (low, high) in zip(keys.columns, ranges):
             if isinstance(low, (str, int)):
-                versions = versions.where(F.col(name).between(low, high))
-        matching = join_per_key(versions, keys, on, "left_semi")
-        return self._current(matching) if state["patches"] else matching.drop(_PATCH_NO, _DELETED)
+                in_range &= F.col(name).between(low, high)
+        return self._current(
+            lambda rows: join_per_key(rows.where(in_range), keys, keys.columns, "left_semi")
+        )
 
     def replace(self, rows: DataFrame, mark: int | None = None, rows_per_file: int = 0) -> Table:
         """Make ``rows`` the whole table, optionally in files of a limited number of rows."""
@@ -140,9 +133,15 @@ class Table:
         schema = schema.add(_PATCH_NO, "integer").add(_DELETED, "boolean")
         return self.spark.read.schema(schema).parquet(*self._paths(names))
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        newest = newest_rows(versions, self.key, [_PATCH_NO])
-        return newest.where(~F.col(_DELETED).eqNullSafe(True)).drop(_PATCH_NO, _DELETED)
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's rows from its last patch or, if it has none, from the base."""
+        state = self._published()
+        rows = narrow(self._scan(state["base"] + state["patches"]))
+        if state["patches"]:
+            patched = narrow(self._scan(state["patches"])).groupBy(*self.key)
+            rows = join_per_key(rows, patched.agg(F.max(_PATCH_NO).alias(_LAST)), self.key)
+            rows = rows.where(F.equal_null(_PATCH_NO, _LAST) & ~F.col(_DELETED).eqNullSafe(True))
+        return rows.drop(_PATCH_NO, _DELETED, _LAST)
 
     def _write(self, rows: DataFrame, rows_per_file: int = 0) -> str:
         name = uuid.uuid4().hex

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from territory_stats.errors import InputError
+from territory_stats.storage import files
 from territory_stats.storage.scratch import cached
 from territory_stats.storage.table import Table
 
@@ -36,10 +38,13 @@ def start_job(
     After a stop, Spark delivers the unfinished batch again under the same id. ``store`` passes
     that id to its tables as their mark, so each batch takes effect exactly once.
     """
+    checkpoint = f"{table.path}/checkpoint"
+    if table.mark is not None and not files.exists(table.spark, checkpoint):
+        raise InputError(f"{table.path} has no checkpoint to resume from; use a new output folder")
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = (
         changes.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(store)
     )

@@ -8,9 +8,11 @@ from itertools import count
 import pytest
 
 from territory_stats import streaming
+from territory_stats.errors import InputError
 from territory_stats.operators import scans
 from territory_stats.sources.metadata import STATUSES, scan_lookup
 from territory_stats.storage.publishing import quarantine_of
+from territory_stats.storage.table import Table
 from territory_stats.streaming.crime import follow_crime_income_panel, follow_crime_totals
 from territory_stats.streaming.elections import follow_election_night, follow_lead_changes
 from territory_stats.streaming.feeds import Feed
@@ -82,6 +84,12 @@ def test_a_running_job_picks_up_new_files(spark, deliver, output_dir):
         job.query.stop()
 
 
+def test_a_table_without_its_checkpoint_is_not_resumed(spark, deliver, output_dir):
+    Table(spark, f"{output_dir}/live/crime_totals").replace(spark.range(1), mark=5)
+    with pytest.raises(InputError, match="no checkpoint"):
+        follow_crime_totals(spark, deliver("crime_stats"), output_dir)
+
+
 def test_either_side_of_the_panel_comes_first_and_keeps_the_other(spark, deliver, output_dir):
     def panel_after(figures: list[dict], pages: list[dict]):
         feeds = deliver("crime_stats", *figures), deliver("cube_pages", *pages)
