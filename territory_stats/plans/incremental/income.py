@@ -54,7 +54,7 @@ class IncomeHistory:
         values = accepted(requested_observations(pages, REQUEST))
         values = values.select(*READING, "page_id", F.col("value").alias("income"))
         with cached(one_per_download(values)) as incoming:
-            self.readings.append(incoming, mark)
+            self.readings.append(incoming.hint("rebalance"), mark)
             affected = self.readings.rows_for(incoming, on=DEPARTMENT_YEAR)
             self.versions.upsert(versions_of(affected), mark)
 

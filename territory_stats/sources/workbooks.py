@@ -15,7 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from territory_stats.errors import InputError
 from territory_stats.sources import tables, xls, xlsx
+from territory_stats.storage import files
 
 SHEET_SCHEMA = (
     "sheet_id bigint, file_name string, sheet_name string, published_at timestamp_ntz, "
@@ -38,6 +40,8 @@ _DAMAGE = (
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per .xls or .xlsx file anywhere under a folder, with its ``content``."""
+    if not files.exists(spark, folder):
+        raise InputError(f"There is no folder of workbooks at {folder}")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(folder, pathGlobFilter="*.{xls,xlsx}").select(
         tables.landed_id().alias("workbook_id"),

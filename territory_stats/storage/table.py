@@ -102,6 +102,8 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"The table {self.path} has no key to upsert on")
+        # Changes are often few but come in many partitions, which would each become a file.
+        rows = rows.hint("rebalance")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         if self._state is None:
             return self.replace(rows.where(~deleted), mark)

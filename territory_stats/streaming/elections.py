@@ -49,7 +49,7 @@ def follow_new_candidates(
     table = Table(spark, f"{output_dir}/live/candidates")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(label_candidacies(batch, families), batch_id)
+        table.append(label_candidacies(batch.hint("rebalance"), families), batch_id)
 
     return start_job(unseen, table, computed_once(store), interval)
 

@@ -92,6 +92,14 @@ def test_few_distinct_profiles_give_one_type_each(spark):
     assert_rows(types, [("01", 1, 1, 0.0), ("02", 2, 2, 0.0), ("03", 2, 2, 0.0)])
 
 
+def test_many_copies_of_one_profile_leave_no_type_empty(spark):
+    values = [0.0] * 500 + [1e-6, 1e-3, 1.0, 1e3]
+    rows = [(f"{number:03d}", [value] * 5) for number, value in enumerate(values)]
+    types = cluster_profiles(spark.createDataFrame(rows, f"{CODE} string, vector array<double>"), 4)
+    sizes = types.select("cluster_no", "cluster_size").distinct()
+    assert_rows(sizes, [(1, 501), (2, 1), (3, 1), (4, 1)])
+
+
 def test_spelling_clusters_match_comparing_all_pairs(spark, data_dir):
     rows = stated(data_dir, "label_result_rows").dropna(subset=[CODE, "candidat"])
     expected = []
@@ -120,6 +128,12 @@ def test_expected_crime_counts_match_a_plain_loop(spark, data_dir):
     assert_rows(result, rows[result.columns].itertuples(index=False))
 
 
+def test_expected_counts_are_the_same_without_broadcasts(spark, awkward_dir, monkeypatch):
+    broadcast = models.crime_expected_counts(spark, awkward_dir).collect()
+    monkeypatch.setattr(models.crime, "MAX_BROADCAST_FACTORS", 0)
+    assert_rows(models.crime_expected_counts(spark, awkward_dir), broadcast)
+
+
 def test_crime_components_match_a_singular_value_decomposition(spark, data_dir):
     rates = stated(data_dir, "usable_figures")
     scores = z_scores(rates.pivot(index=[CODE, "annee"], columns="indicateur", values="rate"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from territory_stats.operators import joins
 from territory_stats.plans import elections, indicators, raw
 from territory_stats.plans.silver.build import JOBS
+from territory_stats.sources import tables
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -56,6 +57,22 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, sample_dir, configu
     assert "Broadcast" not in plan_of(elections.label_result_rows(spark, sample_dir))
 
 
+def test_a_measured_table_is_broadcast_only_while_it_is_small(spark, configure, monkeypatch):
+    def join_plan(size: int) -> str:
+        return plan_of(spark.range(9).join(joins.broadcast_if_small(spark.range(size)), "id"))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert "BroadcastHashJoin" in join_plan(10)
+    assert "Broadcast" not in join_plan(1000)
+
+
+def test_only_a_small_input_is_shuffled_before_parsing(spark, sample_dir, monkeypatch):
+    assert "Exchange" in plan_of(raw.sheet_unpivot(spark, sample_dir))
+    monkeypatch.setattr(tables, "SMALL_BYTES_PER_CORE", 1000)
+    assert "Exchange" not in plan_of(raw.sheet_unpivot(spark, sample_dir))
+
+
 def test_a_hot_key_is_split_when_totals_are_joined_back(spark, configure):
     configure(
         {
