@@ -121,7 +121,7 @@ class _Finder:
             low, high = bounds[owner : owner + 2]
             own_starts = [start - low for _, _, start in group]
             for start, end, edits in self._verify(item, letters[low:high], own_starts):
-                first, last = places[[low + start, low + end - 1]] - origins[owner]
+                first, last = places[[low + start, low + end - 1]] - (origins[owner] + 1)
                 matches[owner].append((first, last + 1, item_id, edits))
         return [[sorted(own, key=lambda match: match[:2]) for own in matches]]
 
