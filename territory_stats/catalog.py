@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -21,5 +22,8 @@ from territory_stats.plans import (
 TOPICS = [silver, raw, quality, incremental, streaming, elections, indicators, models, extracts]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(topic, name) for topic in TOPICS for name in topic.__all__
+    name: getattr(topic, name)
+    for topic in TOPICS
+    for name in topic.__all__
+    if "data_dir" in inspect.signature(getattr(topic, name)).parameters
 }

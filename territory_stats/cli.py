@@ -17,6 +17,11 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "stop on any reject before writing"},
     "jobs": {"nargs": "+", "help": "the silver jobs to run"},
     "sheets": {"nargs": "+", "help": "the names of the sheets to read"},
+    "sheet_name": {"help": "the name of the sheets that hold the departments"},
+    "families": {"help": "the name or path of the lookup of political families"},
+    "statuses": {"help": "the name or path of the lookup of employment statuses"},
+    "dictionary": {"help": "the name or path of the crime data dictionary"},
+    "published": {"action": "store_true", "help": "data_dir holds the published panel or features"},
     "reload": {"nargs": "+", "help": "finished elections to load again, such as 2022_pres_t1"},
     "batches": {"type": int, "help": "the number of batches to merge the arrivals in"},
     "count": {"type": int, "help": "how many peers, types, components or places to return"},

@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class RejectedRowsError(RuntimeError):
     """A strict run met input that a normal run would have quarantined."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit used up its steps before it settled."""

@@ -21,6 +21,14 @@ def require_columns(rows: DataFrame, names: Iterable[str], source: str = "The in
     return rows
 
 
+def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
+    """Add those of these columns that are absent. Case is ignored."""
+    present = {name.lower() for name in rows.columns}
+    return rows.withColumns(
+        {name: value for name, value in defaults.items() if name.lower() not in present}
+    )
+
+
 def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep these columns, in this order."""
     return require_columns(rows, names).select(*map(as_column, names))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import parse_qs
 
@@ -51,11 +51,11 @@ def field_names() -> Column:
     )
 
 
-def in_slice(filters: Filters) -> Column:
+def in_slice(filters: Filters, read_field: Callable[[str], Column] = cube_field) -> Column:
     """Whether every filtered field has one of its accepted values."""
     matches = F.lit(True)
     for name, values in filters.items():
-        field = geo_level(cube_field(name)) if name == "GEO" else cube_field(name)
+        field = geo_level(read_field(name)) if name == "GEO" else read_field(name)
         matches &= field.isin(list(values))
     return matches
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from territory_stats.errors import ConvergenceError
 from territory_stats.operators.moments import as_matrix, cross_products
 
 MAX_STEPS = 5000
@@ -64,6 +65,6 @@ def _least_squares(products: np.ndarray, source_count: int) -> np.ndarray:
         error = max(squares + np.vdot(rates, gram @ rates - 2 * cross), 0.0)
         if distance < 0.25:
             if weight * (rates.size + rest.size) <= RELATIVE_GAP * error + 1e-16 * scale:
-                break
+                return rates / np.maximum(rates.sum(axis=1, keepdims=True) + 1e-15, 1)
             weight /= 4
-    return rates / np.maximum(rates.sum(axis=1, keepdims=True) + 1e-15, 1)
+    raise ConvergenceError(f"The flows did not converge in {MAX_STEPS} steps")

@@ -21,7 +21,7 @@ from territory_stats.operators.reshape import stack
 from territory_stats.storage.scratch import cut_lineage
 
 CELL_POINTS = 256
-MAX_DEPTH = 14
+CELLS_PER_ROOT = 8
 SAMPLE_PER_CELL = 16
 BLOCK_POINTS = 128
 
@@ -84,9 +84,14 @@ def _search_cells(points: DataFrame, count: int) -> DataFrame:
 
 
 def _choose_cuts(points: DataFrame) -> Cuts:
-    """Halve a sample of bounded size again and again."""
+    """Halve a sample again and again.
+
+    With millions of points, both the number of cells and their size grow as the square root of
+    the total, so that neither the sample nor a task's share of the points keeps pace with it.
+    """
     total = max(points.count(), 1)
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(total / CELL_POINTS))))
+    cells = min(total / CELL_POINTS, CELLS_PER_ROOT * math.sqrt(total))
+    depth = max(0, math.ceil(math.log2(cells)))
     wanted = SAMPLE_PER_CELL << depth
     sample = points.select("vector").sample(min(1.0, wanted / total), seed=0).limit(2 * wanted)
     parts, cuts = {1: np.array([row[0] for row in sample.collect()])}, {}

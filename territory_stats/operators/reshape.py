@@ -14,11 +14,16 @@ from territory_stats.functions.names import as_column, distinct_names
 MAX_DISCOVERED_COLUMNS = 10_000
 
 
+def check_width(columns: int) -> None:
+    """Stop before the data makes one table wider than Spark can plan."""
+    if columns > MAX_DISCOVERED_COLUMNS:
+        raise InputError(f"The data would make more than {MAX_DISCOVERED_COLUMNS} columns")
+
+
 def discover_columns(names: DataFrame) -> list[Row]:
     """The sorted distinct rows of ``names``, which are about to become column names."""
     found = names.distinct().limit(MAX_DISCOVERED_COLUMNS + 1).collect()
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise InputError(f"The data would make more than {MAX_DISCOVERED_COLUMNS} columns")
+    check_width(len(found))
     return sorted(found)
 
 

@@ -12,6 +12,7 @@ from territory_stats.plans.ballots import folded_name, full_name
 from territory_stats.plans.elections.votes import FAMILY, read_results
 from territory_stats.plans.keys import CODE
 from territory_stats.sources.metadata import FAMILIES, scan_lookup
+from territory_stats.storage.scratch import cut_lineage
 
 # The year, kind and round of an election of any kind.
 ELECTION_ID = r"([0-9]{4})_([a-z]+)_(t[12])"
@@ -102,7 +103,7 @@ def fold_text(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("count").alias("occurrences"))
         .select("original", normalize_text("original").alias("folded"), "occurrences")
     )
-    return with_group_totals(texts, ["folded"], spellings=F.count("*"))
+    return with_group_totals(cut_lineage(texts), ["folded"], spellings=F.count("*"))
 
 
 def label_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:

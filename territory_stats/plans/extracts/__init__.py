@@ -16,17 +16,17 @@ from territory_stats.plans.extracts.crime import (
 from territory_stats.plans.extracts.cubes import (
     cube_value_ranges,
     downloads_per_day,
-    flat_income_cube,
+    flat_cubes,
     geography_vintages,
     income_spread,
-    labelled_labour_cube,
     population_by_sex,
 )
 from territory_stats.plans.extracts.elections import (
     candidate_directory,
+    contender_directory,
+    families_by_spelling,
     family_entry_usage,
     legislative_results,
-    list_directory,
     results_without_names,
     rows_by_election_kind,
     station_directory,
@@ -36,15 +36,16 @@ from territory_stats.plans.extracts.elections import (
 from territory_stats.plans.extracts.sheets import (
     area_code_spellings,
     area_labels,
-    regional_sheet_grid,
+    named_sheet_grid,
     sheets_without_notes,
-    unemployment_by_region,
+    unemployment_by_area,
 )
 
 __all__ = [
     "area_code_spellings",
     "area_labels",
     "candidate_directory",
+    "contender_directory",
     "crime_by_region",
     "crime_figures_in_english",
     "crime_figures_without_nulls",
@@ -56,22 +57,21 @@ __all__ = [
     "cube_value_ranges",
     "described_crime_revisions",
     "downloads_per_day",
+    "families_by_spelling",
     "family_entry_usage",
-    "flat_income_cube",
+    "flat_cubes",
     "geography_vintages",
     "income_spread",
-    "labelled_labour_cube",
     "latest_crime_revisions",
     "legislative_results",
-    "list_directory",
+    "named_sheet_grid",
     "population_by_sex",
     "raw_crime_figures",
-    "regional_sheet_grid",
     "results_without_names",
     "rows_by_election_kind",
     "sheets_without_notes",
     "station_directory",
     "station_lifetimes",
     "station_scores",
-    "unemployment_by_region",
+    "unemployment_by_area",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from territory_stats.functions.numbers import shift_year
@@ -57,8 +57,8 @@ def crime_figures_in_english(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_figures_without_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed figures with 0 for whatever is missing, for tools that cannot read nulls."""
-    return fill_nulls(read_figures(spark, data_dir).where(has_key(CRIME_FIGURE)))
+    """The figures with 0 for whatever is missing, for tools that cannot read nulls."""
+    return fill_nulls(read_figures(spark, data_dir))
 
 
 def crime_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,8 @@ def crime_totals_with_one_corsica(spark: SparkSession, data_dir: str) -> DataFra
 def crime_totals_with_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crime totals beside the following year's count, as a target for forecasts."""
     totals = crime_totals(read_figures(spark, data_dir))
-    following = totals.select(
-        CODE, shift_year("annee").alias("annee"), F.col("delinquance_nombre").alias("next_nombre")
-    )
-    return totals.join(following, DEPARTMENT_YEAR, "left")
+    # A department has one row per year.
+    years = Window.partitionBy(CODE).orderBy("annee")
+    follows = shift_year(F.coalesce(F.lead("annee").over(years), "annee")) == F.col("annee")
+    next_count = F.when(follows, F.lead("delinquance_nombre").over(years))
+    return totals.withColumn("next_nombre", next_count)

@@ -13,13 +13,11 @@ from territory_stats.operators.cubes import (
     flatten_observations,
     slice_dimensions,
 )
-from territory_stats.operators.joins import lookup_join
 from territory_stats.operators.reshape import pivot_unique
 from territory_stats.plans.keys import DEPARTMENT_YEAR
-from territory_stats.plans.silver import age, income, labour
+from territory_stats.plans.silver import age, income
 from territory_stats.plans.silver.cube_cells import decide_cells, read_requested
 from territory_stats.sources.cubes import scan_observations
-from territory_stats.sources.metadata import STATUSES, scan_lookup
 
 INCOME_MEASURES = {"D1_SL": "first_decile", "MED_SL": "median_income", "D9_SL": "ninth_decile"}
 
@@ -32,11 +30,11 @@ def downloads_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.agg(F.count("*").alias("observations"), F.count_distinct("page_id").alias("pages"))
 
 
-def flat_income_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every income observation, with one column per field of that cube."""
-    observations = scan_observations(spark, data_dir, [income.REQUEST.dataset])
-    fields = [*income.REQUEST.filters, "TIME_PERIOD", "OBS_STATUS"]
-    return _with_number(flatten_observations(observations, fields))
+def flat_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation of every cube, with one column per field that occurs anywhere."""
+    flat = flatten_observations(scan_observations(spark, data_dir))
+    numbered = flat.withColumn(MEASURE, cast_lenient(MEASURE))
+    return numbered.toDF(*[name.lower() for name in flat.columns])
 
 
 def population_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +45,6 @@ def population_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_number(flatten_observations(wanted, ["GEO", "TIME_PERIOD", "SEX", "AGE"]))
 
 
-def labelled_labour_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labour observation with the label of its employment status, null if it has none."""
-    observations = scan_observations(spark, data_dir, [labour.REQUEST.dataset])
-    flat = flatten_observations(observations, ["GEO", "TIME_PERIOD", *labour.FIELDS])
-    statuses = scan_lookup(spark, data_dir, STATUSES)
-    return lookup_join(_with_number(flat), statuses, labour.STATUS.lower(), "statut_emploi")
-
-
 def income_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first decile, median and ninth decile of income per department and year."""
     field = "FILOSOFI_MEASURE"

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from territory_stats.functions.folding import normalize_text
 from territory_stats.functions.numbers import cast_strict
 from territory_stats.functions.text import concat_text, extract_groups
-from territory_stats.operators.aggregates import distinct_rows, has_key
+from territory_stats.operators.aggregates import distinct_rows
 from territory_stats.operators.columns import drop_columns, filter_regex, select_columns
-from territory_stats.plans.ballots import PRESIDENTIAL_ID, folded_name, is_presidential
+from territory_stats.operators.joins import lookup_join
+from territory_stats.plans.ballots import folded_name, full_name
 from territory_stats.plans.elections.archive import ELECTION_ID, NAME_COLUMNS
 from territory_stats.plans.elections.stations import STATION
-from territory_stats.plans.elections.votes import read_results
+from territory_stats.plans.elections.votes import FAMILY, read_results
 from territory_stats.plans.keys import CODE
 from territory_stats.sources.metadata import FAMILIES, scan_lookup
 
@@ -47,18 +48,25 @@ def candidate_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.agg(F.count("*").alias("result_rows"))
 
 
-def list_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every election's lists, ignoring case and accents, with their spellings and rows."""
+def contender_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every election's lists, pairs and people, ignoring case and accents, with their spellings."""
+    written = F.coalesce("liste", "binome", full_name()).alias("written")
     return (
         read_results(spark, data_dir)
-        .where(F.isnotnull("liste"))
-        .groupBy("id_election", "liste")
+        .groupBy("id_election", written)
         .count()
-        .groupBy("id_election", normalize_text("liste").alias("list_name"))
-        .agg(F.count("*").alias("spellings"), F.sum("count").alias("result_rows"))
+        .groupBy("id_election", normalize_text("written").alias("contender"))
+        .agg(F.count("written").alias("spellings"), F.sum("count").alias("result_rows"))
     )
 
 
+def families_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a name in the results, with its rows and its family, if it has one."""
+    spellings = read_results(spark, data_dir).groupBy(full_name().alias("candidat"))
+    counted = spellings.agg(F.count("*").alias("result_rows"))
+    return lookup_join(counted, scan_lookup(spark, data_dir, FAMILIES), "candidat", FAMILY)
+
+
 def rows_by_election_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each department holds of each kind of election and round."""
     elections = read_results(spark, data_dir).groupBy(CODE, "id_election").count()
@@ -68,11 +76,14 @@ def rows_by_election_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and last presidential election at which each station reported."""
-    year = cast_strict(F.regexp_extract("id_election", PRESIDENTIAL_ID, 1))
-    results = read_results(spark, data_dir).where(is_presidential() & has_key(STATION))
-    return results.groupBy(*STATION).agg(
-        F.min(year).alias("first_year"), F.max(year).alias("last_year")
+    """The first and last election year of each station, and its rows whose id gives no year."""
+    written = extract_groups("id_election", ELECTION_ID, ["year"])["year"]
+    year = F.when(written.isNotNull(), cast_strict(written))
+    stations = read_results(spark, data_dir).groupBy(*STATION)
+    return stations.agg(
+        F.min(year).alias("first_year"),
+        F.max(year).alias("last_year"),
+        F.count_if(written.isNull()).alias("undated_rows"),
     )
 
 

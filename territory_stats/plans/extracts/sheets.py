@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,18 @@ from territory_stats.plans.silver.sheet_cells import (
     FOOTER_RECORDS,
     HEADER_IDX,
     LABEL_HEADING,
-    REGION_SHEET,
     quarter_cells,
 )
 from territory_stats.plans.silver.unemployment import annual_rates
 from territory_stats.sources.sheets import scan_sheet
 
 
-def regional_sheet_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the regional sheets."""
-    grid = sheet_grid(scan_sheet(spark, data_dir, [REGION_SHEET]))
-    return grid.select("sheet_id", "row_idx", "cells")
+def named_sheet_grid(
+    spark: SparkSession, data_dir: str, sheets: Sequence[str] | None = None
+) -> DataFrame:
+    """Every record of the sheets with these names, by default all."""
+    grid = sheet_grid(scan_sheet(spark, data_dir, sheets))
+    return grid.select("sheet_id", "sheet_name", "row_idx", "cells")
 
 
 def sheets_without_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,9 @@ def area_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unemployment_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean unemployment rate per region and year, by the rules of the department table."""
-    cells = quarter_cells(scan_sheet(spark, data_dir, [REGION_SHEET]))
-    return annual_rates(cells).withColumnRenamed(CODE, "code_region")
+def unemployment_by_area(
+    spark: SparkSession, data_dir: str, sheets: Sequence[str] | None = None
+) -> DataFrame:
+    """The mean unemployment rate per sheet name, area and year: regions as well as departments."""
+    cells = quarter_cells(scan_sheet(spark, data_dir, sheets))
+    return annual_rates(cells, apart=["sheet_name"]).withColumnRenamed(CODE, "area_code")

@@ -1,3 +1,5 @@
-SELECT code_departement, id_brut_miom, min(election_year) AS first_year,
-       max(election_year) AS last_year
-FROM presidential_rows WHERE code_departement IS NOT NULL AND id_brut_miom IS NOT NULL GROUP BY ALL
+SELECT code_departement, id_brut_miom, min(held) AS first_year, max(held) AS last_year,
+       count(*) - count(held) AS undated_rows
+FROM (SELECT *, try_cast(regexp_extract(id_election, '(\d{4})_[a-z]+_t[12]', 1) AS INT) AS held
+      FROM election_results)
+GROUP BY ALL

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from territory_stats.concurrency import run_together
+from territory_stats.errors import InputError
 from territory_stats.functions.numbers import shift_year
-from territory_stats.plans.ballots import presidential_rows
 from territory_stats.plans.keys import CODE
 from territory_stats.plans.silver import candidates
 from territory_stats.sources.metadata import FAMILIES, scan_lookup
 from territory_stats.sources.tables import read_table
 from territory_stats.storage.ledger import Ledger
-from territory_stats.storage.scratch import output_folder
+from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
 
 TABLE = "candidates_by_election"
@@ -31,27 +31,32 @@ def candidates_backfill(
 ) -> DataFrame:
     """Load the elections that the ledger lacks, one folder each, and return the ledger.
 
-    ``reload`` names finished elections, such as '2022_pres_t1', to load again.
+    ``reload`` names finished elections, such as '2022_pres_t1', to load again. One that has left
+    the source then leaves the table and the ledger too. The source is scanned once in all.
     """
     folder = output_folder(spark, output_dir)
     results = read_table(spark, data_dir, "election_results", candidates.NEEDED_COLUMNS)
     families = scan_lookup(spark, data_dir, FAMILIES)
     ledger = _ledger(spark, folder)
-    finished = {entry["election"] for entry in ledger.entries()} - set(reload)
+    recorded = {entry["election"]: entry for entry in ledger.entries()}
+    finished = {name for name, entry in recorded.items() if entry["source_rows"]} - set(reload)
+    counted = _counted_candidacies(results)
 
     def load(election: str, annee: int, tour: str, source_rows: int) -> None:
-        # The substring lets Parquet skip other elections; the year and round decide.
-        sieved = results.where(F.col("id_election").contains(election))
-        rows = candidates.distinct_candidacies(sieved)
-        rows = rows.where((F.col("annee") == annee) & (F.col("tour") == tour))
+        rows = counted.where((F.col("annee") == annee) & (F.col("tour") == tour))
         table = election_table(spark, folder, annee, tour)
         table.replace(candidates.as_stored(candidates.label_candidacies(rows, families)))
         entry = {"election": election, "annee": annee, "tour": tour, "source_rows": source_rows}
         ledger.record({**entry, **_describe(table.read())})
 
-    missing = [row for row in _list_elections(results) if row["election"] not in finished]
-    run_together(spark, [partial(load, **row) for row in missing])
-    return ledger.read(LEDGER_SCHEMA, ["annee", "tour"])
+    with cached(counted):
+        work = {row["election"]: tuple(row) for row in _list_elections(counted)}
+        for name in set(reload) - set(work):
+            if name not in recorded:
+                raise InputError(f"There is no election {name} to reload")
+            work[name] = name, recorded[name]["annee"], recorded[name]["tour"], 0
+        run_together(spark, [partial(load, *work[name]) for name in work if name not in finished])
+    return ledger.read(LEDGER_SCHEMA, ["annee", "tour"]).where(F.col("source_rows") > 0)
 
 
 def election_table(spark: SparkSession, output_dir: str, annee: int, tour: str) -> Table:
@@ -70,18 +75,16 @@ def _ledger(spark: SparkSession, output_dir: str) -> Ledger:
     return Ledger(spark, f"{output_dir}/{TABLE}/ledger")
 
 
-def _list_elections(results: DataFrame) -> list[dict]:
+def _counted_candidacies(results: DataFrame) -> DataFrame:
+    spellings = results.groupBy(*candidates.NEEDED_COLUMNS).count()
+    rows = candidates.candidacies(spellings, keep=["count"])
+    return rows.groupBy(*rows.drop("count").columns).agg(F.sum("count").alias("count"))
+
+
+def _list_elections(counted: DataFrame) -> list[Row]:
     """The work list: at most two rounds per four-digit year."""
-    elections = (
-        presidential_rows(results.groupBy("id_election").count())
-        .groupBy(
-            F.format_string("%04d_pres_%s", "election_year", "tour").alias("election"),
-            shift_year("election_year").alias("annee"),
-            "tour",
-        )
-        .agg(F.sum("count").alias("source_rows"))
-    )
-    return [row.asDict() for row in sorted(elections.collect())]
+    name = F.format_string("%04d_pres_%s", shift_year("annee", 1), "tour").alias("election")
+    return sorted(counted.groupBy(name, "annee", "tour").agg(F.sum("count")).collect())
 
 
 def _describe(stored: DataFrame) -> dict[str, int]:

@@ -17,9 +17,9 @@ from territory_stats.plans.keys import CRIME_FIGURE, DEPARTMENT_YEAR, REVISION_R
 from territory_stats.plans.silver import crime
 from territory_stats.plans.silver.naming import plain_names
 from territory_stats.sources.tables import read_table
-from territory_stats.storage.merging import DEFAULT_BATCHES, merge_newest, pending_batches
+from territory_stats.storage.merging import DEFAULT_BATCHES, merge_in_batches, merge_newest
 from territory_stats.storage.publishing import quarantine_of
-from territory_stats.storage.scratch import output_folder
+from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
 
 FIGURES_TABLE = "crime_figures"
@@ -47,8 +47,7 @@ def crime_revision_upsert(
     def merge_all() -> None:
         if not table.exists:
             table.replace(_starting_figures(figures))
-        for batch, mark in pending_batches(table, revisions, "revision_id", batches):
-            merge_revisions(table, batch, mark)
+        merge_in_batches(table, revisions, "revision_id", partial(merge_revisions, table), batches)
 
     keyless = stack([figures, revisions]).where(~has_key(CRIME_FIGURE))
     quarantine = quarantine_of(spark, folder, FIGURES_TABLE)
@@ -57,10 +56,10 @@ def crime_revision_upsert(
     return in_force.select(*CRIME_FIGURE, "nombre", "taux_pour_mille", "revision_id")
 
 
-def merge_revisions(table: Table, revisions: DataFrame, mark: int | None = None) -> None:
+def merge_revisions(table: Table, revisions: DataFrame) -> None:
     """Merge one batch. A withdrawal stays in the table, so no older revision revives its figure."""
     newest = last_per_key(_keyed(revisions), CRIME_FIGURE, REVISION_RECENCY)
-    merge_newest(table, newest, REVISION_RECENCY, mark)
+    merge_newest(table, newest, REVISION_RECENCY)
 
 
 def _keyed(figures: DataFrame) -> DataFrame:
@@ -94,24 +93,30 @@ def crime_silver_refresh(
     silver = Table(spark, f"{folder}/{crime.NAME}", crime.STORED_COLUMNS[:2])
     change_list = Table(spark, f"{folder}/{CHANGES_TABLE}")
 
-    writes = [partial(change_list.replace, revised_totals(figures, revisions))]
     if not silver.exists:
-        writes.append(partial(silver.replace, crime.as_stored(crime.crime_totals(figures))))
-    run_together(spark, writes)
-
-    changes = change_list.read()
-    patch = rename_columns(changes.select(*DEPARTMENT_YEAR, *TOTALS), crime.STORED_COLUMNS)
-    silver.upsert(patch, delete_where=F.col("[delinquance]nombre").isNull())
+        silver.replace(rename_columns(crime.crime_totals(figures), crime.STORED_COLUMNS))
+    changed_before = change_list.read() if change_list.exists else None
+    with cached(revised_totals(figures, revisions, changed_before)) as totals:
+        rows = rename_columns(totals.select(*DEPARTMENT_YEAR, *TOTALS), crime.STORED_COLUMNS)
+        silver.upsert(rows, delete_where=F.col("[delinquance]nombre").isNull())
+        changes = change_list.replace(totals.where(F.isnotnull("change_kind"))).read()
 
     untouched = plain_names(silver.read()).join(changes, DEPARTMENT_YEAR, "left_anti")
     as_before = {"previous_nombre": F.col("delinquance_nombre"), "change_kind": F.lit("untouched")}
     return stack([changes, untouched.withColumns(as_before)])
 
 
-def revised_totals(figures: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The totals before and after the revisions, for each department-year that they name."""
+def revised_totals(
+    figures: DataFrame, revisions: DataFrame, changed_before: DataFrame | None = None
+) -> DataFrame:
+    """The totals before and after the revisions, for each department-year that they name.
+
+    One without rows on either side stays, with a null ``change_kind``, since an earlier refresh may
+    have stored it. So does one that was ``changed_before`` but is no longer named.
+    """
     newest = last_per_key(revisions.where(has_key(CRIME_FIGURE)), CRIME_FIGURE, REVISION_RECENCY)
-    named = newest.select(*DEPARTMENT_YEAR).distinct()
+    former = [] if changed_before is None else [changed_before.select(*DEPARTMENT_YEAR)]
+    named = stack([newest.select(*DEPARTMENT_YEAR), *former]).distinct()
     originals = join_per_key(
         join_per_key(figures, named, DEPARTMENT_YEAR, "left_semi"),
         newest.select(*CRIME_FIGURE, "revision_id"),
@@ -120,7 +125,8 @@ def revised_totals(figures: DataFrame, revisions: DataFrame) -> DataFrame:
     rows = stack(
         [
             originals.withColumns({"before": F.lit(True), "after": F.isnull("revision_id")}),
-            newest.where(~F.col("withdrawn")).withColumn("after", F.lit(True)),
+            newest.withColumn("after", ~F.col("withdrawn")),
+            *former,
         ]
     )
     count = F.coalesce("nombre", F.lit(0))
@@ -128,10 +134,12 @@ def revised_totals(figures: DataFrame, revisions: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("before"), count)).alias("previous_nombre"),
         F.sum(F.when(F.col("after"), count)).alias("delinquance_nombre"),
         F.avg(F.when(F.col("after"), nan_to_null("taux_pour_mille"))).alias(TOTALS[1]),
+        (F.count("revision_id") > 0).alias("named"),
     )
+    had_rows, has_rows = F.isnotnull("previous_nombre"), F.isnotnull("delinquance_nombre")
     kind = (
-        F.when(F.col("previous_nombre").isNull(), "inserted")
-        .when(F.col("delinquance_nombre").isNull(), "deleted")
-        .otherwise("recomputed")
+        F.when(had_rows & has_rows, "recomputed")
+        .when(has_rows, "inserted")
+        .when(had_rows, "deleted")
     )
-    return totals.withColumn("change_kind", kind)
+    return totals.withColumn("change_kind", F.when(F.col("named"), kind)).drop("named")

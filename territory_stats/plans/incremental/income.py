@@ -12,7 +12,7 @@ from territory_stats.plans.silver.cube_cells import accepted, requested_observat
 from territory_stats.plans.silver.income import REQUEST
 from territory_stats.sources.cubes import PAGE_COLUMNS
 from territory_stats.sources.tables import read_table, spread
-from territory_stats.storage.merging import DEFAULT_BATCHES, pending_batches
+from territory_stats.storage.merging import DEFAULT_BATCHES, merge_in_batches
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
 
@@ -33,8 +33,7 @@ def income_history(
     history = IncomeHistory(spark, output_folder(spark, output_dir))
     pages = read_table(spark, data_dir, "cube_pages", PAGE_COLUMNS)
     pages = pages.where(F.col("dataset") == REQUEST.dataset)
-    for batch, mark in pending_batches(history.versions, pages, "page_id", batches):
-        history.merge(spread(batch, "page_id"), mark)
+    merge_in_batches(history.versions, pages, "page_id", history.merge, batches)
     return history.versions.read()
 
 
@@ -46,17 +45,17 @@ class IncomeHistory:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.readings = Table(spark, f"{output_dir}/income_readings")
+        self.readings = Table(spark, f"{output_dir}/income_readings", READING)
         self.versions = Table(spark, f"{output_dir}/income_history", DEPARTMENT_YEAR)
 
-    def merge(self, pages: DataFrame, mark: int | None = None) -> None:
+    def merge(self, pages: DataFrame) -> None:
         """Add the readings of some pages, and rewrite the versions of the figures they hold."""
-        values = accepted(requested_observations(pages, REQUEST))
+        values = accepted(requested_observations(spread(pages, "page_id"), REQUEST))
         values = values.select(*READING, "page_id", F.col("value").alias("income"))
         with cached(one_per_download(values)) as incoming:
-            self.readings.append(incoming.hint("rebalance"), mark)
-            affected = self.readings.rows_for(incoming, on=DEPARTMENT_YEAR)
-            self.versions.upsert(versions_of(affected), mark)
+            self.readings.append(incoming)
+            with cached(self.readings.rows_for(incoming, on=DEPARTMENT_YEAR)) as affected:
+                self.versions.upsert(versions_of(affected))
 
 
 def one_per_download(readings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from territory_stats.plans.silver.sheet_cells import (
 )
 from territory_stats.sources.sheets import SHEET_COLUMNS, parse_sheets
 from territory_stats.sources.tables import read_table, spread
-from territory_stats.storage.merging import DEFAULT_BATCHES, merge_newest, pending_batches
+from territory_stats.storage.merging import DEFAULT_BATCHES, merge_in_batches, merge_newest
 from territory_stats.storage.scratch import output_folder
 from territory_stats.storage.table import Table
 
@@ -35,9 +35,11 @@ def unemployment_release_merge(
     table = Table(spark, f"{output_folder(spark, output_dir)}/unemployment_quarters", SERIES_KEY)
     texts = read_table(spark, data_dir, "report_sheets", SHEET_COLUMNS)
     texts = texts.where(F.col("sheet_name") == DEPARTMENT_SHEET)
-    for batch, mark in pending_batches(table, texts, "sheet_id", batches):
-        sheets = parse_sheets(spread(batch, "sheet_id"))
-        merge_newest(table, released_rates(sheets), SHEET_RECENCY, mark)
+
+    def merge(batch: DataFrame) -> None:
+        merge_newest(table, released_rates(parse_sheets(spread(batch, "sheet_id"))), SHEET_RECENCY)
+
+    merge_in_batches(table, texts, "sheet_id", merge, batches)
     return table.read().select(*SERIES_KEY, "rate", "sheet_id")
 
 

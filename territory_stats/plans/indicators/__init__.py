@@ -9,6 +9,7 @@ from territory_stats.plans.indicators.crime import (
     crime_year_over_year,
     department_sort_orders,
 )
+from territory_stats.plans.indicators.directory import department_directory
 from territory_stats.plans.indicators.panel import department_year_panel, indicator_ranks
 from territory_stats.plans.indicators.population import (
     age_between_censuses,
@@ -36,6 +37,7 @@ __all__ = [
     "crime_region_rollup",
     "crime_top_departments",
     "crime_year_over_year",
+    "department_directory",
     "department_sort_orders",
     "department_year_panel",
     "election_feature_table",

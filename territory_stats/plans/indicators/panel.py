@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from territory_stats.plans.silver import age, crime, income, labour, unemploymen
 from territory_stats.plans.silver.cube_cells import requested_observations
 from territory_stats.plans.silver.sheet_cells import read_quarter_cells
 from territory_stats.sources.cubes import read_pages
-from territory_stats.sources.tables import has_table, read_table
+from territory_stats.sources.tables import read_table
 from territory_stats.storage.publishing import Draft, publish
 from territory_stats.storage.scratch import cut_lineage
 from territory_stats.storage.table import Table
@@ -42,19 +41,9 @@ def department_year_panel(
     return publish(Draft(TABLE, build_panel(spark, data_dir)), output_dir).read()
 
 
-def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel of a folder that holds either the raw inputs or the published table."""
-    return built_or_published(spark, data_dir, build_panel, TABLE)
-
-
-def built_or_published(
-    spark: SparkSession, data_dir: str, build: Callable[[SparkSession, str], DataFrame], name: str
-) -> DataFrame:
-    """Build a table from a folder of raw inputs, or read it from an earlier run's output folder."""
-    published = Table(spark, f"{data_dir}/{name}")
-    if published.exists and not has_table(spark, data_dir, "crime_stats"):
-        return published.read()
-    return build(spark, data_dir)
+def read_panel(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
+    """The panel of a folder of raw inputs or, if ``published``, of an earlier run's output."""
+    return Table(spark, f"{data_dir}/{TABLE}").read() if published else build_panel(spark, data_dir)
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +102,15 @@ def long_indicators(panel: DataFrame) -> DataFrame:
     return unpivot_columns(wide, DEPARTMENT_YEAR, "indicator", "indicator_value")
 
 
-def indicator_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_ranks(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Rank the departments on each indicator, year by year. Equal values share a place.
 
     Place 1 is the highest value. ``peers`` and ``peer_mean`` describe all the departments that have
     the indicator that year.
     """
     value, peer_group = F.col("indicator_value"), ["annee", "indicator"]
-    values = long_indicators(cut_lineage(read_panel(spark, data_dir))).where(value.isNotNull())
+    panel = cut_lineage(read_panel(spark, data_dir, published))
+    values = long_indicators(panel).where(value.isNotNull())
     values = values.withColumn("descending", -F.round(value, RANK_DECIMALS))
     ties = values.groupBy(*peer_group, "descending").agg(
         F.count("*").alias("tied"), F.sum(value).alias("amount")

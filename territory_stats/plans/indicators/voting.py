@@ -19,10 +19,11 @@ from territory_stats.plans.elections.votes import (
     family_shares,
     read_family_votes,
 )
-from territory_stats.plans.indicators.panel import INDICATORS, build_panel, built_or_published
+from territory_stats.plans.indicators.panel import INDICATORS, build_panel
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR
 from territory_stats.plans.silver.income import read_known_incomes
 from territory_stats.storage.publishing import Draft, publish
+from territory_stats.storage.table import Table
 
 TABLE = "election_feature_table"
 MIN_CORRELATION_ROWS = 3
@@ -39,9 +40,11 @@ def election_feature_table(
     return publish(Draft(TABLE, build_features(spark, data_dir)), output_dir).read()
 
 
-def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of a folder that holds either the raw inputs or the published table."""
-    return built_or_published(spark, data_dir, build_features, TABLE)
+def read_features(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
+    """The features of a folder of raw inputs or, if ``published``, of an earlier run's output."""
+    if published:
+        return Table(spark, f"{data_dir}/{TABLE}").read()
+    return build_features(spark, data_dir)
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,9 @@ def with_year_before(contests: DataFrame) -> DataFrame:
     return contests.withColumn("annee", shift_year("election_year"))
 
 
-def indicator_vote_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_vote_correlations(
+    spark: SparkSession, data_dir: str, published: bool = False
+) -> DataFrame:
     """Correlate indicators and family shares with each other, election by election.
 
     Each pair uses the departments that have both measures. The correlation is null if there are
@@ -79,7 +84,7 @@ def indicator_vote_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     enough_rows = F.count("x") >= MIN_CORRELATION_ROWS
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        read_features(spark, data_dir)
+        read_features(spark, data_dir, published)
         .select("election_year", F.inline(F.array(*pairs)))
         .groupBy("election_year", "measure_a", "measure_b")
         .agg(

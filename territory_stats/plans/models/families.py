@@ -36,13 +36,15 @@ PREDICTION_SCHEMA = (
 )
 
 
-def family_share_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_share_regression(
+    spark: SparkSession, data_dir: str, published: bool = False
+) -> DataFrame:
     """Measure how much each standardised indicator weighs in each family's first-round share.
 
     A coefficient is the change in share for one standard deviation of the indicator. Only
     departments and elections that have all five indicators are used.
     """
-    return regress_shares(read_features(spark, data_dir))
+    return regress_shares(read_features(spark, data_dir, published))
 
 
 def regress_shares(features: DataFrame) -> DataFrame:
@@ -62,14 +64,15 @@ def regress_shares(features: DataFrame) -> DataFrame:
 
 
 def leading_family_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, published: bool = False
 ) -> DataFrame:
     """Predict each department's leading family at the latest election, from the earlier ones.
 
     The latest election is held out. The model is stored, and ``model_reports`` gives its accuracy
     beside that of always answering the commonest family.
     """
-    return predict_leading_family(read_features(spark, data_dir), output_folder(spark, output_dir))
+    features = read_features(spark, data_dir, published)
+    return predict_leading_family(features, output_folder(spark, output_dir))
 
 
 def model_reports(spark: SparkSession, output_dir: str) -> Ledger:

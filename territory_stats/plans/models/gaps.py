@@ -87,13 +87,13 @@ def _rake(status_nos: pd.Series, band_nos: pd.Series, rests: pd.Series) -> pd.Se
     return pd.Series(np.split(gaps, sizes.cumsum()[:-1]))
 
 
-def income_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_gap_imputation(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Estimate every income without looking at it, so that known ones show the true error.
 
     ``filled_income`` keeps the published value where there is one. Years for which no department
     has an income are left out.
     """
-    return impute_incomes(read_panel(spark, data_dir))
+    return impute_incomes(read_panel(spark, data_dir, published))
 
 
 def impute_incomes(panel: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from territory_stats.concurrency import run_together
+from territory_stats.errors import ConvergenceError
 from territory_stats.operators.neighbours import nearest_neighbours
 from territory_stats.operators.scaling import standardise
 from territory_stats.plans.indicators.panel import INDICATORS, read_panel
@@ -18,29 +19,34 @@ from territory_stats.plans.keys import CODE
 from territory_stats.storage.scratch import cached, cut_lineage
 
 K_MEANS_STARTS = 3
-PROFILES_PER_TASK = 200_000
+K_MEANS_STEPS = 1000
+MIN_TASKS, PROFILES_PER_TASK = 4, 10_000
 
 
-def similar_departments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def similar_departments(
+    spark: SparkSession, data_dir: str, count: int = 5, published: bool = False
+) -> DataFrame:
     """Find each department's five closest peers on all five indicators.
 
     The distance is Euclidean, between the z-scores of the latest values, and the search is exact. A
     department that lacks an indicator is left out.
     """
-    profiles = standard_profiles(read_panel(spark, data_dir))
+    profiles = standard_profiles(read_panel(spark, data_dir, published))
     pairs = nearest_neighbours(profiles.withColumnRenamed(CODE, "id"), count)
     return pairs.select(
         F.col("id").alias(CODE), "place", F.col("peer").alias("peer_code"), "distance"
     )
 
 
-def department_typology(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
+def department_typology(
+    spark: SparkSession, data_dir: str, count: int = 4, published: bool = False
+) -> DataFrame:
     """Group the departments into four types by their social and economic profile.
 
     The types are the best of several seeded k-means runs on the z-scores of the latest indicators.
     ``distance`` shows how far a department lies from the centre of its type.
     """
-    return cluster_profiles(standard_profiles(read_panel(spark, data_dir)), count)
+    return cluster_profiles(standard_profiles(read_panel(spark, data_dir, published)), count)
 
 
 def standard_profiles(panel: DataFrame) -> DataFrame:
@@ -79,13 +85,16 @@ def _assign_clusters(profiles: DataFrame, count: int) -> DataFrame:
         return profiles.withColumn("cluster", F.col("vector"))
 
     # Seeding samples by position, so reruns agree only if the layout depends on the data alone.
-    laid_out = profiles.repartition(math.ceil(total / PROFILES_PER_TASK), CODE)
+    laid_out = profiles.repartition(max(MIN_TASKS, math.ceil(total / PROFILES_PER_TASK)), CODE)
     as_features = array_to_vector("vector").alias("features")
     features = laid_out.sortWithinPartitions(CODE).select(as_features)
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=count, initSteps=count, maxIter=200, tol=1e-3, seed=seed)
-        return k_means.setPredictionCol("cluster").fit(features)
+        k_means = KMeans(k=count, initSteps=count, maxIter=K_MEANS_STEPS, tol=1e-3, seed=seed)
+        model = k_means.setPredictionCol("cluster").fit(features)
+        if model.summary.numIter >= K_MEANS_STEPS:
+            raise ConvergenceError(f"The types did not converge in {K_MEANS_STEPS} steps")
+        return model
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)

@@ -10,13 +10,13 @@ from territory_stats.plans.keys import CODE
 from territory_stats.storage.scratch import cut_lineage
 
 
-def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_coverage(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Show each indicator's years per department, and those that only other departments have.
 
     Every department has a row for each of the five indicators. A year that no department has, such
     as one between censuses, is not counted as missing.
     """
-    values = long_indicators(read_panel(spark, data_dir))
+    values = long_indicators(read_panel(spark, data_dir, published))
     filled_year = F.when(F.col("indicator_value").isNotNull(), F.col("annee"))
     series = cut_lineage(
         values.groupBy(CODE, "indicator").agg(F.collect_set(filled_year).alias("years"))

@@ -46,8 +46,9 @@ def unmatched_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     names = spellings.groupBy("candidate").agg(
         F.sum("count").alias("result_rows"), F.count_distinct(CODE).alias("departments")
     )
-    nearest = with_nearest_key(names, "candidate", families)
-    return nearest.where(~F.col("edit_distance").eqNullSafe(0))
+    listed = families.folded().select(F.col("lookup_key").alias("candidate"))
+    missed = names.join(families.as_join_side(listed), "candidate", "left_anti")
+    return with_nearest_key(missed, "candidate", families)
 
 
 def with_nearest_key(names: DataFrame, name: str, lookup: Lookup) -> DataFrame:

@@ -1,7 +1,7 @@
 """The raw layer: landed files as tables, with nothing cleaned away."""
 
 from territory_stats.plans.raw.cubes import cube_field_catalog, cube_slices, raw_cube_ingest
-from territory_stats.plans.raw.sheets import raw_sheet_ingest, raw_workbook_ingest, sheet_unpivot
+from territory_stats.plans.raw.sheets import raw_sheet_ingest, sheet_unpivot
 from territory_stats.plans.raw.tables import raw_parquet_ingest
 
 __all__ = [
@@ -10,6 +10,5 @@ __all__ = [
     "raw_cube_ingest",
     "raw_parquet_ingest",
     "raw_sheet_ingest",
-    "raw_workbook_ingest",
     "sheet_unpivot",
 ]

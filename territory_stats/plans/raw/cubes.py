@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from territory_stats.concurrency import run_together
@@ -20,7 +19,7 @@ from territory_stats.operators.cubes import (
     flatten_observations,
     in_slice,
 )
-from territory_stats.operators.reshape import discover_columns, stack
+from territory_stats.operators.reshape import check_width
 from territory_stats.sources.cubes import explode_observations, read_pages, scan_observations
 from territory_stats.sources.metadata import read_settings
 from territory_stats.storage.publishing import quarantine_of
@@ -55,20 +54,31 @@ def raw_cube_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     parsed = explode_observations(read_pages(spark, data_dir), keep_unreadable=True)
     parsed = parsed.withColumn(MEASURE, F.col(MEASURE).cast("string"))
     problem = F.col("page_problem")
-    observations = parsed.where(problem.isNull()).drop("page_problem", "body")
-    unreadable = parsed.where(problem.isNotNull())
+
+    # The pages are parsed once, into a partition per dataset. A digest makes any name a safe path.
+    staging = f"{output_folder(spark, None)}/observations"
+    part = F.when(problem.isNull(), F.md5("dataset")).otherwise("unreadable")
+    parsed = parsed.withColumn("part", part)
+    parsed.write.partitionBy("part").parquet(staging)
+    staged = spark.read.schema(parsed.schema).parquet(staging)
+    observations = staged.where(F.col("part") != "unreadable").drop("page_problem", "body")
+    unreadable = staged.where(F.col("part") == "unreadable")
     rejects = unreadable.select(problem.alias("reason"), "page_id", "dataset", "body")
 
-    def store(dataset: str, fields: list[str]) -> Table:
-        rows = flatten_observations(observations.where(F.col("dataset") == dataset), fields)
-        return raw_cube_table(spark, folder, dataset).replace(rows)
+    def store(part: str, dataset: str, fields: list[str]) -> None:
+        rows = flatten_observations(observations.where(F.col("part") == part).drop("part"), fields)
+        raw_cube_table(spark, folder, dataset).replace(rows)
 
-    with cached(parsed):
-        writes = [partial(store, *found) for found in fields_by_dataset(observations).items()]
-        quarantine = partial(quarantine_of(spark, folder, "raw/cubes").replace, rejects)
-        *tables, _ = run_together(spark, [*writes, quarantine])
-    stored = [table.read() for table in tables] or [flatten_observations(observations, [])]
-    return stack(map(_usual_fields, stored))
+    writes = [partial(store, *found) for found in _fields_by_dataset(observations)]
+    quarantine = partial(quarantine_of(spark, folder, "raw/cubes").replace, rejects)
+    run_together(spark, [*writes, quarantine])
+    return observations.select(
+        "page_id",
+        "obs_idx",
+        "dataset",
+        *[cube_field(field).alias(field.lower()) for field in USUAL_FIELDS],
+        cast_lenient(MEASURE).alias(MEASURE.lower()),
+    )
 
 
 def raw_cube_table(spark: SparkSession, output_dir: str, dataset: str) -> Table:
@@ -76,26 +86,14 @@ def raw_cube_table(spark: SparkSession, output_dir: str, dataset: str) -> Table:
     return Table(spark, f"{output_dir}/raw/cube_{quote(dataset, safe='')}")
 
 
-def fields_by_dataset(observations: DataFrame) -> dict[str, list[str]]:
-    """The sorted names of the fields found in each dataset."""
+def _fields_by_dataset(observations: DataFrame) -> list[Row]:
+    """Each dataset's partition, name and sorted fields. Only a table too wide stops the job."""
     # Adding the measure keeps a dataset whose observations have no field at all.
-    names = F.explode(F.array_append(field_names(), MEASURE))
-    fields = defaultdict(list)
-    for dataset, name in discover_columns(observations.select("dataset", names)):
-        fields[dataset].append(name)
-    return fields
-
-
-def _usual_fields(flat: DataFrame) -> DataFrame:
-    columns = {column.metadata.get("field"): F.col(column.name) for column in flat.schema}
-    absent = F.lit(None).cast("string")
-    return flat.select(
-        "page_id",
-        "obs_idx",
-        "dataset",
-        *[columns.get(field, absent).alias(field.lower()) for field in USUAL_FIELDS],
-        cast_lenient(MEASURE).alias(MEASURE.lower()),
-    )
+    names = F.explode(F.array_append(field_names(), MEASURE)).alias("name")
+    with cached(observations.select("part", "dataset", names).distinct()) as fields:
+        datasets = fields.groupBy("part", "dataset")
+        check_width(datasets.count().agg(F.max("count")).first()[0] or 0)
+        return datasets.agg(F.array_sort(F.collect_list("name"))).collect()
 
 
 def cube_slices(

@@ -10,10 +10,13 @@ from territory_stats.operators.ordering import sort_rows
 from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver.cube_cells import (
     accepted,
-    cube_rejects,
     decide_cells,
+    flat_observations,
     newest_values,
     read_requested,
+    settle,
+    settled_rejects,
+    settled_values,
 )
 from territory_stats.plans.silver.naming import plain_names
 from territory_stats.storage.publishing import Draft, publish
@@ -50,10 +53,18 @@ def age_structure(
 
 def draft(spark: SparkSession, data_dir: str) -> Draft:
     """Check the inputs and plan the table."""
-    observations = read_requested(spark, data_dir, REQUEST, ["AGE"])
-    cells = decide_cells(observations, ["AGE"])
-    rows = rename_columns(sort_rows(age_bands(observations), DEPARTMENT_YEAR), STORED_COLUMNS)
-    return Draft(NAME, rows, cube_rejects(observations, cells), observations)
+    cells = settle(read_requested(spark, data_dir, REQUEST, ["AGE"]), ["AGE"])
+    return Draft(NAME, _as_stored(cells), settled_rejects(cells), cells)
+
+
+def clean_age_structure(cube: DataFrame) -> DataFrame:
+    """The silver table of a flat population cube, which without page columns is one response."""
+    return _as_stored(settle(flat_observations(cube, REQUEST, ["AGE"]), ["AGE"]))
+
+
+def _as_stored(cells: DataFrame) -> DataFrame:
+    bands = settled_values(cells, DEPARTMENT_YEAR, "AGE", BANDS)
+    return rename_columns(sort_rows(bands, DEPARTMENT_YEAR), STORED_COLUMNS)
 
 
 def read_age_cells(spark: SparkSession, data_dir: str) -> DataFrame:

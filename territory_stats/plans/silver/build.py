@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from territory_stats.concurrency import run_together
 from territory_stats.plans.keys import CODE
 from territory_stats.plans.silver import age, candidates, crime, income, labour, unemployment
+from territory_stats.plans.silver.sheet_cells import DEPARTMENT_SHEET
+from territory_stats.sources.metadata import Dictionary
 from territory_stats.storage.ledger import Ledger
 from territory_stats.storage.publishing import Draft, publish
 from territory_stats.storage.scratch import output_folder
@@ -30,11 +32,16 @@ def silver_build_all(
     output_dir: str | None = None,
     jobs: Sequence[str] = tuple(JOBS),
     strict: bool = False,
+    families: str | None = None,
+    statuses: str | None = None,
+    dictionary: Dictionary | str = crime.DICTIONARY,
+    sheet_name: str = DEPARTMENT_SHEET,
 ) -> DataFrame:
     """Publish the silver tables, by default all six, and return their manifest.
 
     If the last run in ``output_dir`` stopped early, this one resumes it and leaves out the jobs
-    that the manifest shows as finished. Otherwise it is a new run and rebuilds every table.
+    that the manifest shows as finished. Otherwise it is a new run and rebuilds every table. A
+    strict run writes nothing if any job has a reject. The other arguments are those of the jobs.
     """
     unknown = sorted(set(jobs) - set(JOBS))
     if unknown or not jobs:
@@ -46,12 +53,22 @@ def silver_build_all(
     pending = [name for name in JOBS if name in jobs and name not in finished]
 
     def build(draft: Draft) -> None:
-        summary = _describe(publish(draft, folder, strict).read())
+        summary = _describe(publish(draft, folder).read())
         manifest.record({"job_name": draft.name, "run_no": run_no, **summary})
         log.info("Published %s: %s", draft.name, summary)
 
+    options = {
+        crime.NAME: [dictionary],
+        unemployment.NAME: [sheet_name],
+        candidates.NAME: [families],
+        labour.NAME: [statuses],
+    }
     # Drafting checks a job's inputs, so nothing is written unless all of them are in order.
-    drafts = run_together(spark, [partial(JOBS[name], spark, data_dir) for name in pending])
+    drafts = run_together(
+        spark, [partial(JOBS[name], spark, data_dir, *options.get(name, [])) for name in pending]
+    )
+    if strict:
+        run_together(spark, [draft.refuse_rejects for draft in drafts])
     run_together(spark, [partial(build, draft) for draft in drafts])
     runs.record({"run_no": run_no})
     return manifest.read(MANIFEST_SCHEMA, ["job_name"]).where(F.col("job_name").isin(list(jobs)))

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from territory_stats.functions.numbers import shift_year
 from territory_stats.operators.aggregates import distinct_rows
-from territory_stats.operators.columns import filter_regex, rename_columns
+from territory_stats.operators.columns import filter_regex, rename_columns, require_columns
 from territory_stats.operators.joins import Lookup, lookup_join
 from territory_stats.operators.ordering import sort_rows
 from territory_stats.plans.ballots import full_name, is_presidential, presidential_rows
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR
 from territory_stats.plans.silver.naming import plain_names
-from territory_stats.sources.metadata import FAMILIES, scan_lookup
+from territory_stats.sources.metadata import (
+    FAMILIES,
+    Dictionary,
+    attach_metadata,
+    load_lookup,
+    scan_lookup,
+)
 from territory_stats.sources.tables import read_table
 from territory_stats.storage.publishing import Draft, publish
 
 NAME = "presidential_candidates"
+ANY_PRESIDENTIAL_ROUND = "pres_t[12]"
 NEEDED_COLUMNS = ["id_election", CODE, "nom", "prenom"]
 STORED_COLUMNS = [
     "code_departement",
@@ -29,28 +38,42 @@ STORED_COLUMNS = [
 
 
 def presidential_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    families: str | None = None,
 ) -> DataFrame:
     """Publish the presidential candidates per department, year and round, with their family.
 
     Each spelling of a name keeps a row of its own, and a name that the lookup misses has a null
-    family. Presidential rows whose id has no year go to the quarantine.
+    family. Presidential rows whose id has no year go to the quarantine. ``families`` is the name
+    or path of another lookup than families.json.
     """
-    return plain_names(publish(draft(spark, data_dir), output_dir, strict).read())
+    return plain_names(publish(draft(spark, data_dir, families), output_dir, strict).read())
 
 
-def draft(spark: SparkSession, data_dir: str) -> Draft:
+def draft(spark: SparkSession, data_dir: str, families: str | None = None) -> Draft:
     """Check the inputs and plan the table."""
     results = read_table(spark, data_dir, "election_results", NEEDED_COLUMNS)
-    families = scan_lookup(spark, data_dir, FAMILIES)
-    rows = label_candidacies(distinct_candidacies(results), families)
-    return Draft(NAME, as_stored(rows), undated_rows(results))
+    rows = clean_candidates(results, scan_lookup(spark, data_dir, FAMILIES, families))
+    return Draft(NAME, rows, undated_rows(results))
+
+
+def clean_candidates(
+    results: DataFrame, families: Lookup | str, dictionary: Dictionary | str | None = None
+) -> DataFrame:
+    """The silver table of raw results, given the family lookup or the path of its file."""
+    require_columns(results, NEEDED_COLUMNS, "The table of election results")
+    described = attach_metadata(results, dictionary) if dictionary else results
+    lookup = load_lookup(results.sparkSession, FAMILIES, families)
+    return as_stored(label_candidacies(distinct_candidacies(described), lookup))
 
 
-def candidacies(results: DataFrame) -> DataFrame:
+def candidacies(results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The department, year, round and name as spelt of every presidential result row."""
     year = shift_year("election_year").alias("annee")
-    return presidential_rows(results).select(CODE, year, "tour", "nom", "prenom")
+    return presidential_rows(results).select(CODE, year, "tour", "nom", "prenom", *keep)
 
 
 def distinct_candidacies(results: DataFrame) -> DataFrame:
@@ -58,12 +81,13 @@ def distinct_candidacies(results: DataFrame) -> DataFrame:
     return distinct_rows(candidacies(distinct_rows(results, NEEDED_COLUMNS)))
 
 
-def label_candidacies(rows: DataFrame, families: Lookup) -> DataFrame:
+def label_candidacies(rows: DataFrame, families: Lookup, keep: Sequence[str] = ()) -> DataFrame:
     """Join the two parts of each name, and look up its political family."""
     named = rows.select(
         *DEPARTMENT_YEAR,
         F.col("tour").alias("president_sortant_tour"),
         full_name().alias("president_sortant_candidat"),
+        *keep,
     )
     return lookup_join(
         named, families, "president_sortant_candidat", "president_sortant_famille_politique"
@@ -77,5 +101,5 @@ def as_stored(candidates: DataFrame) -> DataFrame:
 
 def undated_rows(results: DataFrame) -> DataFrame:
     """The rows of presidential rounds whose id has no year."""
-    undated = filter_regex(results, "id_election", "pres_t[12]").where(~is_presidential())
+    undated = filter_regex(results, "id_election", ANY_PRESIDENTIAL_ROUND).where(~is_presidential())
     return undated.select(F.lit("no_year").alias("reason"), "*")

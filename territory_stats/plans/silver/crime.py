@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from territory_stats.operators.aggregates import group_aggregate
-from territory_stats.operators.columns import rename_columns
+from territory_stats.operators.columns import rename_columns, require_columns
 from territory_stats.operators.ordering import sort_rows
 from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver.naming import plain_names
-from territory_stats.sources.metadata import attach_metadata, read_settings
+from territory_stats.sources.metadata import Dictionary, attach_metadata, read_settings
 from territory_stats.sources.tables import read_table
 from territory_stats.storage.publishing import Draft, publish
 
 NAME = "crime_by_department"
+DICTIONARY = "crime_stats.json"
 NEEDED_COLUMNS = [*DEPARTMENT_YEAR, "nombre", "taux_pour_mille"]
 STORED_COLUMNS = [
     "Code_departement",
@@ -24,21 +25,30 @@ STORED_COLUMNS = [
 
 
 def crime_by_department(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dictionary: Dictionary | str = DICTIONARY,
 ) -> DataFrame:
     """Publish the total count and mean rate of all offences per department and year.
 
     Every raw row with a department and a year counts as published, repeats and negative counts
-    included. Run ``crime_row_check`` to see what that lets in.
+    included. Run ``crime_row_check`` to see what that lets in. The data ``dictionary`` is a
+    document's name, a path or a value, which may be empty.
     """
-    return plain_names(publish(draft(spark, data_dir), output_dir).read())
+    return plain_names(publish(draft(spark, data_dir, dictionary), output_dir).read())
 
 
-def draft(spark: SparkSession, data_dir: str) -> Draft:
+def draft(spark: SparkSession, data_dir: str, dictionary: Dictionary | str = DICTIONARY) -> Draft:
     """Check the inputs and plan the table."""
     figures = read_table(spark, data_dir, "crime_stats", NEEDED_COLUMNS)
-    figures = attach_metadata(figures, read_settings(spark, data_dir, "crime_stats.json"))
-    return Draft(NAME, as_stored(crime_totals(figures)))
+    return Draft(NAME, clean_crime(figures, read_settings(spark, data_dir, dictionary)))
+
+
+def clean_crime(figures: DataFrame, dictionary: Dictionary | str | None = None) -> DataFrame:
+    """The silver table of raw crime figures, whose dictionary is a value or a path."""
+    require_columns(figures, NEEDED_COLUMNS, "The table of crime figures")
+    return as_stored(crime_totals(attach_metadata(figures, dictionary or {})))
 
 
 def crime_totals(figures: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from territory_stats.functions.codes import geo_code, period_year
 from territory_stats.functions.numbers import cast_lenient
+from territory_stats.operators.columns import require_columns, with_defaults
 from territory_stats.operators.cubes import MEASURE, CubeRequest, flatten_observations, in_slice
 from territory_stats.operators.reshape import stack
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR, PAGE_RECENCY
@@ -39,8 +40,41 @@ def requested_observations(
     needed = sorted({*columns, *request.filters})
     observations = explode_observations(pages, needed, keep_unreadable=True)
     wanted = observations.where(F.col("page_problem").isNotNull() | in_slice(request.filters))
+    return _typed(flatten_observations(wanted, columns), columns)
+
+
+def answers(flat: DataFrame, request: CubeRequest) -> Column:
+    """Whether a row of a flat cube table answers a request.
+
+    A table without the column of a filter, or without ``dataset``, counts as selected on it.
+    """
+    present = {name.lower() for name in flat.columns}
+    filters = {"dataset": [request.dataset], **request.filters}
+    applicable = {name: values for name, values in filters.items() if name.lower() in present}
+    return in_slice(applicable, lambda name: F.col(name).cast("string")).eqNullSafe(True)
+
+
+def flat_observations(flat: DataFrame, request: CubeRequest, fields: Sequence[str]) -> DataFrame:
+    """``requested_observations`` of a table with a column per field, such as a raw cube table.
+
+    A table without page columns is taken as one response.
+    """
+    columns = ["GEO", "TIME_PERIOD", *fields]
+    require_columns(flat, [*columns, MEASURE], f"The table of {request.dataset}")
+    one_page = {
+        "page_id": F.lit(0).cast("long"),
+        "fetched_at": F.lit(None).cast("timestamp_ntz"),
+        "obs_idx": F.monotonically_increasing_id(),
+    }
+    as_text = {name: F.col(name).cast("string") for name in columns}
+    readable = dict.fromkeys(["page_problem", "body"], F.lit(None).cast("string"))
+    wanted = with_defaults(flat.where(answers(flat, request)), one_page)
+    return _typed(wanted.withColumns(as_text | readable), columns)
+
+
+def _typed(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
     year = period_year("TIME_PERIOD")
-    return flatten_observations(wanted, columns).select(
+    return flat.select(
         F.coalesce("page_problem", F.when(year.isNull(), "bad_period")).alias("reason"),
         *PAGE_RECENCY,
         "obs_idx",
@@ -88,10 +122,35 @@ def newest_values(field: str, columns: Mapping[str, str]) -> list[Column]:
     ]
 
 
-def cube_rejects(observations: DataFrame, cells: DataFrame | None = None) -> DataFrame:
-    """Unreadable pages, observations with a bad period and, if given ``cells``, repeated ones."""
-    rejects = observations.where(F.col("reason").isNotNull()).drop("fetched_at")
-    if cells is None:
-        return rejects
-    repeats = cells.where("repeated").drop("repeated").withColumn("reason", F.lit("repeated_cell"))
-    return stack([rejects, repeats])
+def cube_rejects(observations: DataFrame) -> DataFrame:
+    """Unreadable pages, and observations with a bad period."""
+    return observations.where(F.col("reason").isNotNull()).drop("fetched_at")
+
+
+def settle(observations: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The decided cells and, each as a ``reject`` of its own, the ``cube_rejects``.
+
+    This one aggregate serves both ``settled_values`` and ``settled_rejects``.
+    """
+    reject = F.when(F.isnotnull("reason"), F.struct(*cube_rejects(observations).columns))
+    cells = observations.groupBy(*DEPARTMENT_YEAR, *fields, reject.alias("reject"))
+    decided = cells.agg(newest_reading(F.lit(True)).alias("newest"))
+    return decided.select(*DEPARTMENT_YEAR, *fields, "reject", "newest.*")
+
+
+def settled_values(
+    settled: DataFrame, key: Sequence[str], field: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """One row per ``key``; ``columns`` names the column for each code of ``field``."""
+    values = [
+        F.max(F.when(F.col(field) == code, F.col("value"))).alias(name)
+        for code, name in columns.items()
+    ]
+    return settled.where(F.isnull("reject")).groupBy(*key).agg(*values)
+
+
+def settled_rejects(settled: DataFrame) -> DataFrame:
+    """The ``cube_rejects``, and the cells that their newest page repeats."""
+    repeats = settled.where(F.isnull("reject") & F.col("repeated")).drop("reject", "repeated")
+    rejects = settled.where(F.isnotnull("reject")).select("reject.*")
+    return stack([rejects, repeats.withColumn("reason", F.lit("repeated_cell"))])

@@ -10,7 +10,12 @@ from territory_stats.operators.columns import rename_columns
 from territory_stats.operators.cubes import CubeRequest
 from territory_stats.operators.ordering import sort_departments
 from territory_stats.plans.keys import CODE, DEPARTMENT_YEAR, PAGE_RECENCY
-from territory_stats.plans.silver.cube_cells import accepted, cube_rejects, read_requested
+from territory_stats.plans.silver.cube_cells import (
+    accepted,
+    cube_rejects,
+    flat_observations,
+    read_requested,
+)
 from territory_stats.plans.silver.naming import plain_names
 from territory_stats.storage.publishing import Draft, publish
 
@@ -43,9 +48,17 @@ def income_by_department(
 def draft(spark: SparkSession, data_dir: str) -> Draft:
     """Check the inputs and plan the table."""
     observations = read_requested(spark, data_dir, REQUEST)
+    return Draft(NAME, _as_stored(observations), cube_rejects(observations), observations)
+
+
+def clean_income(cube: DataFrame) -> DataFrame:
+    """The silver table of a flat income cube, which without page columns is one response."""
+    return _as_stored(flat_observations(cube, REQUEST, []))
+
+
+def _as_stored(observations: DataFrame) -> DataFrame:
     rows = sort_departments(income_values(observations), CODE, ["annee", "revenu_moyen"])
-    stored = rename_columns(rows, STORED_COLUMNS)
-    return Draft(NAME, stored, cube_rejects(observations), observations)
+    return rename_columns(rows, STORED_COLUMNS)
 
 
 def income_values(observations: DataFrame) -> DataFrame:

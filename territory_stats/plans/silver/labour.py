@@ -17,13 +17,16 @@ from territory_stats.operators.ordering import sort_rows
 from territory_stats.plans.keys import DEPARTMENT_YEAR
 from territory_stats.plans.silver.cube_cells import (
     accepted,
-    cube_rejects,
     decide_cells,
+    flat_observations,
     newest_values,
     read_requested,
+    settle,
+    settled_rejects,
+    settled_values,
 )
 from territory_stats.plans.silver.naming import plain_names
-from territory_stats.sources.metadata import STATUSES, scan_lookup
+from territory_stats.sources.metadata import STATUSES, load_lookup, scan_lookup
 from territory_stats.storage.publishing import Draft, publish
 
 NAME = "labour_status"
@@ -59,24 +62,38 @@ STORED_COLUMNS = [
 
 
 def labour_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    statuses: str | None = None,
 ) -> DataFrame:
     """Publish the population per department, year, employment status and age band.
 
     It covers the employed and the four kinds of inactive people. Every gap is filled with 0, so a
-    status that the lookup misses is labelled '0'. Rejects are those of the age job.
+    status that the lookup misses is labelled '0'. Rejects are those of the age job. ``statuses``
+    is the name or path of another lookup than statuses.json.
     """
-    return plain_names(publish(draft(spark, data_dir), output_dir, strict).read())
+    return plain_names(publish(draft(spark, data_dir, statuses), output_dir, strict).read())
 
 
-def draft(spark: SparkSession, data_dir: str) -> Draft:
+def draft(spark: SparkSession, data_dir: str, statuses: str | None = None) -> Draft:
     """Check the inputs and plan the table."""
-    statuses = scan_lookup(spark, data_dir, STATUSES)
-    observations = read_requested(spark, data_dir, REQUEST, FIELDS)
-    cells = decide_cells(observations, FIELDS)
-    rows = sort_rows(label_statuses(labour_bands(observations), statuses), ROW_KEY)
-    stored = rename_columns(drop_columns(rows, [STATUS]), STORED_COLUMNS)
-    return Draft(NAME, stored, cube_rejects(observations, cells), observations)
+    lookup = scan_lookup(spark, data_dir, STATUSES, statuses)
+    cells = settle(read_requested(spark, data_dir, REQUEST, FIELDS), FIELDS)
+    return Draft(NAME, _as_stored(cells, lookup), settled_rejects(cells), cells)
+
+
+def clean_labour_status(cube: DataFrame, statuses: Lookup | str) -> DataFrame:
+    """The silver table of a flat labour cube, given the status lookup or the path of its file."""
+    cells = settle(flat_observations(cube, REQUEST, FIELDS), FIELDS)
+    return _as_stored(cells, load_lookup(cube.sparkSession, STATUSES, statuses))
+
+
+def _as_stored(cells: DataFrame, statuses: Lookup) -> DataFrame:
+    bands = under_previous_year(settled_values(cells, ROW_KEY, "AGE", BANDS))
+    rows = sort_rows(label_statuses(bands, statuses), ROW_KEY)
+    return rename_columns(drop_columns(rows, [STATUS]), STORED_COLUMNS)
 
 
 def read_labour_cells(

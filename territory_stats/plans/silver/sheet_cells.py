@@ -51,6 +51,7 @@ def quarter_cells(sheets: DataFrame) -> DataFrame:
     cells = records.where(~is_blank(code)).select(
         *SHEET_RECENCY,
         "file_name",
+        "sheet_name",
         "row_idx",
         "cells",
         zero_pad(code).alias(CODE),
@@ -60,6 +61,7 @@ def quarter_cells(sheets: DataFrame) -> DataFrame:
     return cells.where(F.col("quarter").isNotNull()).select(
         *SHEET_RECENCY,
         "file_name",
+        "sheet_name",
         "row_idx",
         *DEPARTMENT_QUARTER,
         text.alias("cell_text"),

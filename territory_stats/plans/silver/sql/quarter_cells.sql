@@ -1,5 +1,5 @@
 -- The quarter cells of every accepted sheet, and whether theirs is the newest sheet to hold them.
-SELECT sheet_name, sheet_id, published_at, area_code AS code_departement,
+SELECT sheet_name, sheet_id, row_idx, published_at, area_code AS code_departement,
        column_name[4:]::INT AS annee, column_name[2]::INT AS quarter_no,
        CASE WHEN regexp_full_match(cell_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             THEN try_cast(cell_text AS DOUBLE) END AS rate,

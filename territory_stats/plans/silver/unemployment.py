@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from territory_stats.operators.aggregates import annual_mean, newest_rows
@@ -15,7 +17,7 @@ from territory_stats.plans.silver.sheet_cells import (
     quarter_cells,
     sheet_rejects,
 )
-from territory_stats.sources.sheets import scan_sheet
+from territory_stats.sources.sheets import as_sheets, scan_sheet
 from territory_stats.storage.publishing import Draft, publish
 
 NAME = "unemployment_by_department"
@@ -23,25 +25,41 @@ STORED_COLUMNS = ["Code_departement", "annee", "[taux_chomage]Taux_moyen"]
 
 
 def unemployment_by_department(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    sheet_name: str = DEPARTMENT_SHEET,
 ) -> DataFrame:
-    """Publish the mean unemployment rate per department and year.
+    """Publish the mean unemployment rate per department and year, from the sheets of a name.
 
     Sheets without a code column and rate cells that are not numbers go to the quarantine. A year
     whose cells are all blank keeps its row, with a null rate.
     """
-    return plain_names(publish(draft(spark, data_dir), output_dir, strict).read())
+    return plain_names(publish(draft(spark, data_dir, sheet_name), output_dir, strict).read())
 
 
-def draft(spark: SparkSession, data_dir: str) -> Draft:
+def draft(spark: SparkSession, data_dir: str, sheet_name: str = DEPARTMENT_SHEET) -> Draft:
     """Check the inputs and plan the table."""
-    sheets = scan_sheet(spark, data_dir, [DEPARTMENT_SHEET])
+    sheets = scan_sheet(spark, data_dir, [sheet_name])
+    return Draft(NAME, _as_stored(sheets), sheet_rejects(sheets), sheets)
+
+
+def clean_unemployment(sheets: DataFrame, sheet_name: str = DEPARTMENT_SHEET) -> DataFrame:
+    """The silver table of report sheets, given as CSV texts or as a grid of records."""
+    return _as_stored(as_sheets(sheets, sheet_name))
+
+
+def _as_stored(sheets: DataFrame) -> DataFrame:
     rows = sort_rows(annual_rates(quarter_cells(sheets)), DEPARTMENT_YEAR)
-    return Draft(NAME, rename_columns(rows, STORED_COLUMNS), sheet_rejects(sheets), sheets)
+    return rename_columns(rows, STORED_COLUMNS)
+
 
+def annual_rates(cells: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Average each year's numbers. A newer sheet's blank cell hides an older sheet's number.
 
-def annual_rates(cells: DataFrame) -> DataFrame:
-    """Average each year's numbers. A newer sheet's blank cell hides an older sheet's number."""
-    current = newest_rows(cells, DEPARTMENT_QUARTER, SHEET_RECENCY)
-    means = annual_mean(current, [CODE], "quarter", "rate")
+    Cells that differ in the columns ``apart`` form separate series.
+    """
+    current = newest_rows(cells, [*apart, *DEPARTMENT_QUARTER], SHEET_RECENCY)
+    means = annual_mean(current, [*apart, CODE], "quarter", "rate")
     return means.withColumnRenamed("rate", "taux_chomage_taux_moyen")

@@ -29,7 +29,7 @@ def read_pages(
 
     They come from the table ``cube_pages`` or from files ``cube_pages/dataset=<name>/<file>``.
     """
-    if tables.has_table(spark, data_dir, "cube_pages"):
+    if tables.comes_as_table(spark, data_dir, "cube_pages"):
         pages = tables.read_table(spark, data_dir, "cube_pages", PAGE_COLUMNS)
     else:
         pages = tables.read_landed_texts(spark, f"{data_dir}/cube_pages", "dataset").select(

@@ -14,12 +14,9 @@ from territory_stats.errors import InputError
 from territory_stats.functions.json_text import STANDARD_JSON, is_json_array
 from territory_stats.functions.names import as_column
 from territory_stats.operators.joins import Lookup
-from territory_stats.sources import schemas
-from territory_stats.sources.tables import has_table, landed_text, read_landed_texts, table_path
+from territory_stats.sources import schemas, tables
 from territory_stats.storage import files
 
-MAX_SETTINGS_BYTES = 8 * 1024 * 1024
-
 Dictionary = Mapping[str, Mapping[str, Any]]
 
 
@@ -38,22 +35,37 @@ STATUSES = LookupFile("statuses.json", "EMPSTA_ENQ", "Statut_emploi")
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name`` and ``body`` of each document, from the table or the folder of files."""
-    if has_table(spark, data_dir, "metadata_files"):
+    if tables.comes_as_table(spark, data_dir, "metadata_files"):
         reader = spark.read.schema(schemas.METADATA_FILES)
-        return reader.parquet(table_path(data_dir, "metadata_files"))
-    return read_landed_texts(spark, f"{data_dir}/metadata_files").select(
-        F.col("_metadata.file_name").alias("file_name"), landed_text().alias("body")
+        return reader.parquet(tables.table_path(data_dir, "metadata_files"))
+    return tables.read_landed_texts(spark, f"{data_dir}/metadata_files").select(
+        F.col("_metadata.file_name").alias("file_name"), tables.landed_text().alias("body")
     )
 
 
-def scan_lookup(spark: SparkSession, data_dir: str, lookup: LookupFile) -> Lookup:
-    """Load a lookup's entries in order, and stop if it is missing or unreadable."""
-    document = read_documents(spark, data_dir).where(F.col("file_name") == lookup.file_name)
+def read_document(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The ``body`` of the data folder's document of this name or, given a path, of that file."""
+    if "/" not in source:
+        return read_documents(spark, data_dir).where(F.col("file_name") == source).select("body")
+    if not files.exists(spark, source):
+        raise InputError(f"There is no file {source}")
+    return tables.read_landed_texts(spark, source).select(tables.landed_text().alias("body"))
+
+
+def scan_lookup(
+    spark: SparkSession, data_dir: str, lookup: LookupFile, source: str | None = None
+) -> Lookup:
+    """Load a lookup's entries in order, and stop if it is missing or unreadable.
+
+    ``source`` is another name or a path to read it from, as for ``read_document``.
+    """
+    source = source or lookup.file_name
+    document = read_document(spark, data_dir, source)
     records = F.from_json("body", "array<map<string, string>>", STANDARD_JSON)
     readable = document.where(is_json_array(F.col("body")) & records.isNotNull())
     sizes = readable.select(F.size(records), F.octet_length("body")).first()
     if sizes is None:
-        raise InputError(f"{lookup.file_name} is missing or is not a JSON array of records")
+        raise InputError(f"{source} is missing or is not a JSON array of records")
     entries = document.select(F.posexplode(records).alias("entry_idx", "record")).select(
         "entry_idx",
         F.col("record")[lookup.key_field].alias("key"),
@@ -62,13 +74,21 @@ def scan_lookup(spark: SparkSession, data_dir: str, lookup: LookupFile) -> Looku
     return Lookup(entries, *sizes)
 
 
-def read_settings(spark: SparkSession, data_dir: str, file_name: str) -> dict[str, Any]:
-    """Load a small JSON object that shapes a plan, such as a data dictionary."""
-    small = F.octet_length("body") <= MAX_SETTINGS_BYTES
-    found = read_documents(spark, data_dir).where((F.col("file_name") == file_name) & small).first()
+def load_lookup(spark: SparkSession, lookup: LookupFile, given: Lookup | str) -> Lookup:
+    """A lookup that is given either as loaded or as the path of a JSON file."""
+    if isinstance(given, Lookup):
+        return given
+    return scan_lookup(spark, "", lookup, given if "/" in given else f"./{given}")
+
+
+def read_settings(spark: SparkSession, data_dir: str, source: Mapping | str) -> Mapping[str, Any]:
+    """A JSON object that shapes a plan, such as a data dictionary: a value, a name or a path."""
+    if not isinstance(source, str):
+        return source
+    found = read_document(spark, data_dir, source).first()
     if found is None:
-        raise InputError(f"{file_name} is missing or larger than {MAX_SETTINGS_BYTES} bytes")
-    return _parse_object(found["body"], file_name)
+        raise InputError(f"{source} is missing")
+    return _parse_object(found["body"], source)
 
 
 def load_dictionary(spark: SparkSession, dictionary: Dictionary | str) -> Dictionary:

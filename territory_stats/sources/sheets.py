@@ -11,12 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territory_stats.operators.columns import evaluate_once
+from territory_stats.operators.columns import evaluate_once, require_columns, with_defaults
 from territory_stats.sources import tables
-from territory_stats.sources.workbooks import decode_workbooks, read_workbooks
-from territory_stats.storage import files
 
-WORKBOOK_FOLDER = "report_workbooks"
 SHEET_COLUMNS = ["sheet_id", "file_name", "sheet_name", "published_at", "csv_text"]
 
 # A quote opens a quoted stretch only at the start of a cell. Possessive repeats keep matching
@@ -33,7 +30,7 @@ def read_sheet_texts(
 
     They come from the table ``report_sheets`` or from files ``report_sheets/sheet=<name>/<file>``.
     """
-    if tables.has_table(spark, data_dir, "report_sheets"):
+    if tables.comes_as_table(spark, data_dir, "report_sheets"):
         texts = tables.read_table(spark, data_dir, "report_sheets", SHEET_COLUMNS)
     else:
         texts = tables.read_landed_texts(spark, f"{data_dir}/report_sheets", "sheet").select(
@@ -55,14 +52,30 @@ def parse_sheets(texts: DataFrame) -> DataFrame:
 
 
 def scan_sheet(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> DataFrame:
-    """One row per sheet with one of these names, by default all, with its ordered ``records``.
+    """One row per sheet with one of these names, by default all, with its ordered ``records``."""
+    return parse_sheets(read_sheet_texts(spark, data_dir, names))
+
 
-    If the data folder has a folder ``report_workbooks``, the sheets come from its binary files.
+def as_sheets(raw: DataFrame, name: str) -> DataFrame:
+    """A caller's sheets of this name, in the form that ``scan_sheet`` gives.
+
+    ``raw`` has ``csv_text``, or ``records``, or is a grid of ``row_idx`` and ``cells``. Without
+    the columns that tell sheets apart, it is taken as one release of the wanted sheet.
     """
-    workbooks = f"{data_dir}/{WORKBOOK_FOLDER}"
-    if files.exists(spark, workbooks):
-        return decode_workbooks(read_workbooks(spark, workbooks), names).drop("problem")
-    return parse_sheets(read_sheet_texts(spark, data_dir, names))
+    defaults = {
+        "sheet_id": F.lit(0).cast("long"),
+        "file_name": F.lit(""),
+        "sheet_name": F.lit(name),
+        "published_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    sheets = with_defaults(raw, defaults).where(F.col("sheet_name") == name)
+    if "records" in raw.columns:
+        return sheets
+    if "csv_text" in raw.columns:
+        return parse_sheets(sheets)
+    grid = require_columns(sheets, ["row_idx", "cells"], "A table of sheets without csv_text")
+    in_order = F.array_sort(F.collect_list(F.struct("row_idx", "cells")))
+    return grid.groupBy(*defaults).agg(in_order["cells"].alias("records"))
 
 
 def _cells(record: Column) -> Column:

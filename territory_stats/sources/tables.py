@@ -34,6 +34,14 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return files.exists(spark, table_path(data_dir, name))
 
 
+def comes_as_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether to read an input from its table rather than from landed files. Both is an error."""
+    is_table = has_table(spark, data_dir, name)
+    if is_table and files.list_names(spark, f"{data_dir}/{name}"):
+        raise InputError(f"{data_dir} has {name} both as a table and as files; keep one of them")
+    return is_table
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()
 ) -> DataFrame:

@@ -21,6 +21,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def file_version(spark: SparkSession, path: str) -> list[int] | None:
+    """The length and modification time of a file; None for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return None if status.isDirectory() else [status.getLen(), status.getModificationTime()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     system, location = _locate(spark, folder)
@@ -37,7 +44,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. An existing file is never replaced."""
+    """Create a file that appears whole or not at all. An existing file is never replaced.
+
+    That holds against a simultaneous writer only where renaming is atomic, as on HDFS.
+    """
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
     with closing(system.create(draft, False)) as stream:

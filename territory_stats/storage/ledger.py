@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from threading import Lock
 from typing import Any
 
@@ -38,9 +39,13 @@ class Ledger:
         """Every entry, oldest first."""
         return [self._load(path) for path in self._paths()]
 
+    def newest_first(self) -> Iterator[Entry]:
+        """The entries backwards, each read only when it is asked for."""
+        return (self._load(self._path(number)) for number in range(self._count, 0, -1))
+
     def last(self) -> Entry | None:
         """The newest entry, if any."""
-        return self._load(self._path(self._count)) if self._count else None
+        return next(self.newest_first(), None)
 
     def read(self, schema: str, key: list[str]) -> DataFrame:
         """The newest entry of each key."""

@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from territory_stats.operators.joins import broadcast_if_small
 from territory_stats.storage.scratch import cached
 from territory_stats.storage.table import Table
 
 DEFAULT_BATCHES = 3
 
 
-def pending_batches(
-    table: Table, arrivals: DataFrame, id_column: str, count: int = DEFAULT_BATCHES
-) -> Iterator[tuple[DataFrame, int | None]]:
-    """Cut the arrivals beyond the table's mark into batches of similar size, in id order.
+def merge_in_batches(
+    table: Table,
+    arrivals: DataFrame,
+    id_column: str,
+    merge: Callable[[DataFrame], object],
+    count: int = DEFAULT_BATCHES,
+) -> None:
+    """Hand ``merge`` the arrivals that the table has not absorbed, in batches of similar size.
 
-    Ids must rise with arrival. Each batch comes with its last id, to commit as the new mark.
+    The absorbed ids are stored beside the table, so an arrival counts however low its id is. They
+    are recorded after their batch, which a stop may therefore repeat; ``merge`` must allow that.
     """
-    ids, done = F.col(id_column), table.mark
-
-    def after(last_id: int | None) -> DataFrame:
-        return arrivals if last_id is None else arrivals.where(ids > last_id)
-
-    fractions = [step / count for step in range(1, count + 1)]
-    cuts, last = after(done).agg(F.percentile_approx(ids, fractions), F.max(ids)).first()
+    absorbed = Table(table.spark, f"{table.path}/absorbed")
+    ids, fresh = F.col(id_column), arrivals.select(id_column).distinct()
+    if absorbed.exists:
+        fresh = broadcast_if_small(fresh.join(absorbed.read(), id_column, "left_anti"))
+        arrivals = arrivals.join(fresh, id_column, "left_semi")
+
+    quantiles = F.percentile_approx(ids, [step / count for step in range(1, count + 1)])
+    first, cuts, last = fresh.agg(F.min(ids), quantiles, F.max(ids)).first()
     if last is None:
         if not table.exists:
-            yield after(done), None
+            merge(arrivals)
         return
     for cut in sorted({min(cut, last) for cut in cuts[:-1]} | {last}):
-        yield after(done).where(ids <= cut), cut
-        done = cut
+        merge(arrivals.where(ids.between(first, cut)))
+        absorbed.append(fresh.where(ids.between(first, cut)))
+        first = cut + 1
 
 
 def merge_newest(

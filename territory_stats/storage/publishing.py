@@ -26,6 +26,11 @@ class Draft:
     rejects: DataFrame | None = None
     shared: DataFrame | None = None
 
+    def refuse_rejects(self) -> None:
+        """Stop if any input would go to the quarantine."""
+        if self.rejects is not None and (example := self.rejects.first()) is not None:
+            raise RejectedRowsError(f"{self.name} rejects input such as {example}")
+
 
 def quarantine_of(spark: SparkSession, output_dir: str, name: str) -> Table:
     """The table that holds what the table ``name`` rejected."""
@@ -39,9 +44,9 @@ def publish(draft: Draft, output_dir: str | None = None, strict: bool = False) -
     table = Table(spark, f"{folder}/{draft.name}")
     writes = [partial(table.replace, draft.rows)]
     with nullcontext() if draft.shared is None else cached(draft.shared):
+        if strict:
+            draft.refuse_rejects()
         if draft.rejects is not None:
-            if strict and (example := draft.rejects.first()) is not None:
-                raise RejectedRowsError(f"{draft.name} rejects input such as {example}")
             writes.append(partial(quarantine_of(spark, folder, draft.name).replace, draft.rejects))
         run_together(spark, writes)
     return table

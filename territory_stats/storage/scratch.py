@@ -15,13 +15,19 @@ from territory_stats.storage import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder.
+
+    A cluster must name it. A session in one process that doesn't gets a temporary one, which is
+    removed when the application ends.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="territory-stats-"))
+        if not folder:
+            if context.master.split("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            folder = files.new_temporary_folder(spark, f"file:{tempfile.gettempdir()}", "scratch")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -1,14 +1,15 @@
 """Published Parquet tables that a reader never sees half written.
 
-Every write goes to a new folder, and a ledger entry then names the folders that make up the
-table. A stop before that entry leaves the previous state in force. Nothing is overwritten or
-deleted, so a running reader keeps its snapshot.
+Every write goes to a new folder and counts once a ledger entry names it. A stop before that entry
+leaves the previous state in force. Nothing is overwritten or deleted, so a running reader keeps its
+snapshot. A table with a key is partitioned into buckets, and an update replaces only those that it
+touches. The current folders always hold exactly the table's rows, as plain Parquet.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,142 +19,160 @@ from territory_stats.errors import InputError
 from territory_stats.operators.joins import join_per_key
 from territory_stats.storage import files
 from territory_stats.storage.ledger import Entry, Ledger
+from territory_stats.storage.scratch import cached
 
-# A table is rewritten as one folder when it has grown to this many.
-MAX_FOLDERS = 32
+BUCKETS_SETTING = "spark.territory_stats.buckets"
 
-_PATCH_NO = "_patch_no"
-_DELETED = "_deleted"
-_LAST = "_last_patch_no"
+_BUCKET = "_bucket"
 
 
 class Table:
-    """A table at ``path``, with one writer at a time. Upserts need a ``key`` without nulls.
+    """A table at ``path``, with one writer at a time.
 
-    A write may carry a ``mark``: a rising number, such as a stream's batch id, that says how much
-    input the table has absorbed. It is committed with the rows, and an append or upsert whose
-    mark was already reached is skipped, so a replayed batch changes nothing.
+    Rows are bucketed by ``bucket_by``, by default the first column of ``key``. A new table gets as
+    many buckets as ``BUCKETS_SETTING`` says, by default one per core of the cluster.
+
+    A write may carry a ``mark``: a rising number, such as a stream's batch id. It is committed with
+    the rows, and an append or upsert whose mark was already reached is skipped, so a replayed batch
+    changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self._commits = Ledger(spark, f"{path}/commits")
-        self._state = self._commits.last()
-        self.key = list(key or (self._state["key"] if self._state else ()))
+        self._last = self._commits.last()
+        stored = self._last["layout"] if self._last else {"key": (), "bucket_by": ()}
+        self.key = list(key or stored["key"])
+        self._bucket_by = list(stored["bucket_by"] or bucket_by or self.key[:1])
+        self._parts = self._current_parts() if self._last else []
 
     @property
     def exists(self) -> bool:
-        return self._state is not None
+        return self._last is not None
 
     @property
     def mark(self) -> int | None:
-        return self._state["mark"] if self._state else None
+        return self._last["mark"] if self._last else None
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that hold the current rows."""
-        state = self._published()
-        return self._paths(state["base"] + state["patches"])
+    def folders(self, buckets: Iterable[int] | None = None) -> list[str]:
+        """The Parquet folders that hold the current rows of these buckets, by default all."""
+        wanted = set(range(self._layout["buckets"]) if buckets is None else buckets)
+        return [f"{self.path}/data/{name}" for bucket, name in self._parts if bucket in wanted]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and unfinished writes, for a retention policy to clear."""
-        written = self._paths(files.list_names(self.spark, f"{self.path}/data"))
-        return sorted(set(written) - set(self.folders()))
+        writes = files.list_names(self.spark, f"{self.path}/data")
+        parts = [part for name in writes for part in self._bucket_parts(name) or [[0, name]]]
+        return sorted({f"{self.path}/data/{name}" for _, name in parts} - set(self.folders()))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(lambda rows: rows)
+        return self._scan(self.folders())
+
+    def last_written(self) -> DataFrame:
+        """The rows of the last write, from which a stopped batch can carry on."""
+        return self._scan([f"{self.path}/data/{name}" for _, name in self._last["parts"]])
 
     def rows_for(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The current rows that share their key, or the part ``on`` of it, with ``wanted``.
+        """The current rows that share their key, or the columns ``on``, with ``wanted``.
 
-        ``wanted`` should be cached. The range of its keys lets Parquet skip unrelated files.
+        Only the buckets of ``wanted``, which should be cached, are read.
         """
-        keys = wanted.select(*on).distinct() if on else wanted.select(*self.key)
-        ranges = wanted.agg(*[F.array(F.min(name), F.max(name)) for name in keys.columns]).first()
-        in_range = F.lit(True)
-        for name, (low, high) in zip(keys.columns, ranges):
-            if isinstance(low, (str, int)):
-                in_range &= F.col(name).between(low, high)
-        return self._current(
-            lambda rows: join_per_key(rows.where(in_range), keys, keys.columns, "left_semi")
-        )
-
-    def replace(self, rows: DataFrame, mark: int | None = None, rows_per_file: int = 0) -> Table:
-        """Make ``rows`` the whole table, optionally in files of a limited number of rows."""
-        return self._commit(rows.schema.jsonValue(), [self._write(rows, rows_per_file)], [], mark)
+        keys = wanted.select(*(on or self.key))
+        rows = self._scan(self.folders(self._buckets_of(keys)))
+        return join_per_key(rows, keys.distinct(), keys.columns, "left_semi")
+
+    def replace(self, rows: DataFrame, mark: int | None = None) -> Table:
+        """Make ``rows`` the whole table."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, cores)) if self._bucket_by else 1
+        layout = {"key": self.key, "bucket_by": self._bucket_by, "buckets": buckets}
+        return self._write(rows, {**layout, "schema": rows.schema.jsonValue()}, None, mark)
 
     def append(self, rows: DataFrame, mark: int | None = None) -> Table:
-        """Add rows without reading the stored ones. On a keyed table their keys must be new."""
-        if self._state is None:
+        """Add rows, neither reading nor rewriting the stored ones."""
+        if not self.exists:
             return self.replace(rows, mark)
-        if self._reached(mark):
-            return self
-        self._compact_if_due()
-        base = [*self._state["base"], self._write(rows)]
-        return self._commit(self._state["schema"], base, self._state["patches"], mark)
+        return self if self._reached(mark) else self._write(rows, self._layout, [], mark)
 
     def upsert(
         self, rows: DataFrame, mark: int | None = None, delete_where: Column | None = None
     ) -> Table:
-        """Replace the stored rows of each key in ``rows``, or delete them where told to.
-
-        Only ``rows`` are written, as a patch that readers lay over the stored rows.
-        """
+        """Replace the stored rows of each key in ``rows``, or delete them where told to."""
         if not self.key:
             raise ValueError(f"The table {self.path} has no key to upsert on")
-        # Changes are often few but come in many partitions, which would each become a file.
-        rows = rows.hint("rebalance")
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        if self._state is None:
-            return self.replace(rows.where(~deleted), mark)
+        added = rows if delete_where is None else rows.where(~delete_where.eqNullSafe(True))
+        if not self.exists:
+            return self.replace(added, mark)
         if self._reached(mark):
             return self
-        self._compact_if_due()
-        patches = self._state["patches"]
-        patch = rows.withColumns({_PATCH_NO: F.lit(len(patches) + 1), _DELETED: deleted})
-        patches = [*patches, self._write(patch)]
-        return self._commit(self._state["schema"], self._state["base"], patches, mark)
-
-    def _published(self) -> Entry:
-        if self._state is None:
+        with cached(rows):
+            keys = rows.select(*self.key)
+            touched = self._buckets_of(keys)
+            stored = self._scan(self.folders(touched))
+            merged = join_per_key(stored, keys.distinct(), self.key, "left_anti").unionByName(added)
+            if not self._layout["bucket_by"]:
+                return self.replace(merged, mark)
+            return self._write(merged, self._layout, touched, mark)
+
+    @property
+    def _layout(self) -> Entry:
+        if self._last is None:
             raise InputError(f"No table has been published at {self.path}")
-        return self._state
+        return self._last["layout"]
 
     def _reached(self, mark: int | None) -> bool:
         return mark is not None and self.mark is not None and mark <= self.mark
 
-    def _compact_if_due(self) -> None:
-        if len(self.folders()) >= MAX_FOLDERS:
-            self.replace(self.read())
-
-    def _paths(self, names: Sequence[str]) -> list[str]:
-        return [f"{self.path}/data/{name}" for name in names]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._published()["schema"])
-        schema = schema.add(_PATCH_NO, "integer").add(_DELETED, "boolean")
-        return self.spark.read.schema(schema).parquet(*self._paths(names))
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Each key's rows from its last patch or, if it has none, from the base."""
-        state = self._published()
-        rows = narrow(self._scan(state["base"] + state["patches"]))
-        if state["patches"]:
-            patched = narrow(self._scan(state["patches"])).groupBy(*self.key)
-            rows = join_per_key(rows, patched.agg(F.max(_PATCH_NO).alias(_LAST)), self.key)
-            rows = rows.where(F.equal_null(_PATCH_NO, _LAST) & ~F.col(_DELETED).eqNullSafe(True))
-        return rows.drop(_PATCH_NO, _DELETED, _LAST)
-
-    def _write(self, rows: DataFrame, rows_per_file: int = 0) -> str:
+    def _current_parts(self) -> list[list]:
+        """Each bucket's folders since it was last replaced, as pairs of bucket and name."""
+        parts, unsettled = [], set(range(self._layout["buckets"]))
+        for commit in self._commits.newest_first():
+            parts[:0] = [part for part in commit["parts"] if part[0] in unsettled]
+            unsettled -= set(unsettled if commit["replaced"] is None else commit["replaced"])
+            if not unsettled:
+                break
+        return parts
+
+    def _bucket_parts(self, write: str) -> list[list]:
+        names = files.list_names(self.spark, f"{self.path}/data/{write}")
+        buckets = [name for name in names if name.startswith(_BUCKET)]
+        return [[int(name.partition("=")[2]), f"{write}/{name}"] for name in buckets]
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        if not self._layout["bucket_by"]:
+            return [0]
+        return [row[0] for row in rows.select(_bucket(self._layout)).distinct().collect()]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._layout["schema"])).parquet(*folders)
+
+    def _write(
+        self, rows: DataFrame, layout: Entry, replaced: list[int] | None, mark: int | None
+    ) -> Table:
+        """Write and commit rows in place of the ``replaced`` buckets; None stands for all."""
         name = uuid.uuid4().hex
-        limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        rows.write.options(**limit).parquet(f"{self.path}/data/{name}")
-        return name
-
-    def _commit(self, schema: dict, base: list[str], patches: list[str], mark: int | None) -> Table:
+        folder, parts = f"{self.path}/data/{name}", [[0, name]]
+        if layout["bucket_by"]:
+            # Rebalancing gathers a small bucket in one file, and splits a hot one among tasks.
+            bucketed = rows.withColumn(_BUCKET, _bucket(layout)).hint("rebalance", _BUCKET)
+            ordered = bucketed.sortWithinPartitions(_BUCKET, *layout["key"])
+            ordered.write.partitionBy(_BUCKET).parquet(folder)
+            parts = self._bucket_parts(name)
+        else:
+            rows.write.parquet(folder)
         mark = self.mark if mark is None else mark
-        state = {"schema": schema, "key": self.key, "base": base, "patches": patches, "mark": mark}
-        self._commits.record(state)
-        self._state = state
+        commit = {"layout": layout, "parts": parts, "replaced": replaced, "mark": mark}
+        self._commits.record(commit)
+        kept = [] if replaced is None else [part for part in self._parts if part[0] not in replaced]
+        self._last, self._parts = commit, kept + parts
         return self
+
+
+def _bucket(layout: Entry) -> Column:
+    """Hashing the text makes a key's bucket independent of the width of its integers."""
+    texts = [F.col(name).cast("string") for name in layout["bucket_by"]]
+    return F.pmod(F.xxhash64(*texts), F.lit(layout["buckets"]))

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from territory_stats.operators.aggregates import has_key
-from territory_stats.operators.joins import Lookup
+from territory_stats.operators.joins import Lookup, join_per_key
+from territory_stats.operators.reshape import stack
 from territory_stats.operators.scans import fits_in_windows, scan_groups
-from territory_stats.plans.elections.votes import add_votes, is_countable, with_ballot_and_candidate
-from territory_stats.plans.keys import CODE, CONTEST
-from territory_stats.plans.silver.candidates import candidacies, label_candidacies
+from territory_stats.plans.ballots import folded_name, may_be_presidential, presidential_rows
+from territory_stats.plans.elections.votes import add_votes, is_countable
+from territory_stats.plans.keys import CODE, CONTEST, DEPARTMENT_YEAR
+from territory_stats.plans.silver.candidates import (
+    NEEDED_COLUMNS,
+    distinct_candidacies,
+    label_candidacies,
+)
 from territory_stats.sources import schemas
 from territory_stats.sources.metadata import FAMILIES, scan_lookup
 from territory_stats.storage.scratch import cached, output_folder
 from territory_stats.storage.table import Table
 from territory_stats.streaming.feeds import Feed, replay_feed
-from territory_stats.streaming.runner import StreamJob, computed_once, first_sightings, start_job
+from territory_stats.streaming.runner import StreamJob, start_job
 
 DEPARTMENT_COUNT = ["id_election", CODE]
 WINDOW_LENGTH = "15 minutes"
@@ -34,7 +41,7 @@ def stream_new_candidates(
     folder = output_folder(spark, output_dir)
     families = scan_lookup(spark, data_dir, FAMILIES)
     results = replay_feed(spark, data_dir, "election_results", folder)
-    return follow_new_candidates(spark, results, families, folder).result()
+    return follow_new_candidates(spark, results, families, folder).result().drop("nom", "prenom")
 
 
 def follow_new_candidates(
@@ -44,14 +51,18 @@ def follow_new_candidates(
     output_dir: str,
     interval: str | None = None,
 ) -> StreamJob:
-    """Remember the candidacies in Spark's state store, and append only the unseen ones."""
-    unseen = first_sightings(candidacies(results.read(spark, schemas.ELECTION_RESULTS)))
-    table = Table(spark, f"{output_dir}/live/candidates")
+    """Append the candidacies that the table lacks. It keeps both parts of each name to tell."""
+    rows = results.read(spark, schemas.ELECTION_RESULTS).select(*NEEDED_COLUMNS)
+    key = [*DEPARTMENT_YEAR, "president_sortant_tour", "nom", "prenom"]
+    table = Table(spark, f"{output_dir}/live/candidates", key)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(label_candidacies(batch.hint("rebalance"), families), batch_id)
+        seen = label_candidacies(distinct_candidacies(batch), families, keep=["nom", "prenom"])
+        with cached(seen):
+            held = table.rows_for(seen).select(*key) if table.exists else seen.select(*key).limit(0)
+            table.append(join_per_key(seen, held, key, "left_anti"), batch_id)
 
-    return start_job(unseen, table, computed_once(store), interval)
+    return start_job(rows.where(may_be_presidential()), table, store, interval)
 
 
 def stream_election_night(
@@ -70,18 +81,32 @@ def stream_election_night(
 def follow_election_night(
     spark: SparkSession, results: Feed, output_dir: str, interval: str | None = None
 ) -> StreamJob:
-    """Rewrite the windows of every department that a batch brings new lines for."""
+    """Add each batch's new lines to the stored sums of their windows."""
     counts = has_key(DEPARTMENT_COUNT) & (F.col("voix") >= 0)
     rows = results.read(spark, schemas.ELECTION_RESULTS).where(counts)
-    table = Table(spark, f"{output_dir}/live/election_night", DEPARTMENT_COUNT)
-    return _follow_count(rows, table, count_progress, interval)
+    rows = rows.withColumn("window_start", F.window("reported_at", WINDOW_LENGTH)["start"])
+    table = Table(spark, f"{output_dir}/live/election_night", DEPARTMENT_COUNT, DEPARTMENT_COUNT)
+    log = _LineLog(table, "window_start")
+    station = [*log.moment, "id_brut_miom"]
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with log.compared(batch) as (unseen, earlier):
+            counted = earlier.select(*station).distinct().withColumn("counted", F.lit(True))
+            lines = log.add(join_per_key(unseen, counted, station), batch_id)
+        new_station = F.when(F.isnull("counted"), F.col("id_brut_miom"))
+        added = lines.groupBy(*log.moment).agg(
+            F.count_distinct(new_station).alias("stations"), F.sum("voix").alias("votes")
+        )
+        stored = [table.rows_for(lines)] if table.exists else []
+        table.upsert(count_progress(stack([added, *stored])), batch_id)
+
+    return start_job(rows, table, store, interval)
 
-def count_progress(lines: DataFrame) -> DataFrame:
-    """Stations, votes and the running total for each window of each department's count."""
-    window_start = F.window("reported_at", WINDOW_LENGTH)["start"].alias("window_start")
-    windows = lines.groupBy(*DEPARTMENT_COUNT, window_start).agg(
-        F.count_distinct("id_brut_miom").alias("stations"), F.sum("voix").alias("votes")
+
+def count_progress(parts: DataFrame) -> DataFrame:
+    """Add up parts of each window's stations and votes, and give each count its running total."""
+    windows = parts.groupBy(*DEPARTMENT_COUNT, "window_start").agg(
+        F.sum("stations").alias("stations"), F.sum("votes").alias("votes")
     )
     # A department's count has one row per quarter hour, however many stations it has.
     so_far = Window.partitionBy(*DEPARTMENT_COUNT).orderBy("window_start")
@@ -104,26 +129,40 @@ def stream_lead_changes(
 def follow_lead_changes(
     spark: SparkSession, results: Feed, output_dir: str, interval: str | None = None
 ) -> StreamJob:
-    """Recount, in event time, every contest that a batch brings new lines for."""
+    """Store each candidate's votes per reporting time, and recount the contests that get new ones.
+
+    A late line may change the lead at every later time, so a contest is recounted from its start.
+    """
     rows = results.read(spark, schemas.ELECTION_RESULTS).where(is_countable())
-    table = Table(spark, f"{output_dir}/live/leaders", CONTEST)
-    return _follow_count(with_ballot_and_candidate(rows), table, lead_history, interval)
+    table = Table(spark, f"{output_dir}/live/leaders", CONTEST, CONTEST)
+    reports = Table(spark, f"{table.path}/reports", CONTEST, CONTEST)
+    log = _LineLog(table, "reported_at")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with log.compared(batch) as (unseen, _):
+            lines = log.add(unseen, batch_id)
+        named = lines.withColumn("candidate", folded_name())
+        reports.append(add_votes(named, [*log.moment, "candidate"], "voix"), batch_id)
+        with cached(reports.rows_for(lines)) as affected:
+            table.upsert(lead_history(affected), batch_id)
+
+    return start_job(presidential_rows(rows), table, store, interval)
 
 
-def lead_history(lines: DataFrame) -> DataFrame:
+def lead_history(reports: DataFrame) -> DataFrame:
     """The last leader of each contest, and how often and when the lead changed.
 
     Totals never fall, so the leader at any time holds the best total that anyone has reached by
     then. That needs no grid of all times and candidates.
     """
-    fits = fits_in_windows(lines, CONTEST)
+    fits = fits_in_windows(reports, CONTEST)
     if fits:
-        lines = lines.repartition(*CONTEST)
+        reports = reports.repartition(*CONTEST)
 
     def over_time(rows: DataFrame, group: Sequence[str], **measures: list[str]) -> DataFrame:
         return scan_groups(rows, group, ["reported_at"], fits=fits, **measures)
 
-    reports = add_votes(lines, [*CONTEST, "candidate", "reported_at"], "voix")
+    reports = add_votes(reports, [*CONTEST, "candidate", "reported_at"], "votes")
     standing = F.struct((-F.col("running_votes")).alias("shortfall"), "candidate")
     moments = (
         over_time(reports, [*CONTEST, "candidate"], sums=["votes"])
@@ -146,28 +185,31 @@ def lead_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def _follow_count(
-    rows: DataFrame,
-    table: Table,
-    summarise: Callable[[DataFrame], DataFrame],
-    interval: str | None,
-) -> StreamJob:
-    """Log the unseen lines, and summarise anew the keys of ``table`` that they belong to.
+class _LineLog:
+    """The distinct lines that a count has taken in, bucketed like its table.
 
-    There are as many lines as input rows, so they are remembered in Parquet, not in the state
-    store. A repeat has the time stamp of its original, so a batch is compared with few of them.
-    A late line changes everything after it, so its key is recomputed from the log.
+    There are as many as input rows, so they are remembered in Parquet, not in the state store. A
+    repeat has the key and the ``time`` of its original. A batch therefore reads only its own
+    buckets, and Parquet's statistics skip the files from outside its span of time.
     """
-    log = Table(table.spark, f"{table.path}/lines")
-    moment = [*table.key, "reported_at"]
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if not log.exists:
-            log.replace(batch.limit(0))
-        with cached(batch.select(*moment).distinct()) as touched:
-            with cached(log.rows_for(touched, on=moment)) as seen:
+    def __init__(self, table: Table, time: str) -> None:
+        self.moment, self._time = [*table.key, time], time
+        self._lines = Table(table.spark, f"{table.path}/lines", self.moment, table.key)
+
+    @contextmanager
+    def compared(self, batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """A batch's unseen lines, and the logged ones that share a moment with the batch."""
+        if not self._lines.exists:
+            yield batch.distinct(), batch.limit(0)
+            return
+        with cached(batch.select(*self.moment).distinct()) as touched:
+            ends = touched.agg(*[end(self._time).cast("string") for end in (F.min, F.max)]).first()
+            in_span = F.col(self._time).between(*[F.lit(end).cast("timestamp_ntz") for end in ends])
+            with cached(self._lines.rows_for(touched).where(in_span)[batch.columns]) as earlier:
                 # Copies within the batch are merged first, so that they don't meet in one task.
-                log.append(batch.distinct().subtract(seen), batch_id)
-            table.upsert(summarise(log.rows_for(touched, on=table.key)), batch_id)
+                yield join_per_key(batch.distinct(), earlier, batch.columns, "left_anti"), earlier
 
-    return start_job(rows, table, store, interval)
+    def add(self, unseen: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch's unseen lines and return them, also if it was logged before a stop."""
+        return self._lines.append(unseen, batch_id).last_written()

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from territory_stats.errors import InputError
 from territory_stats.sources.tables import read_table, table_path
+from territory_stats.storage import files
+from territory_stats.storage.ledger import Ledger
 from territory_stats.storage.merging import DEFAULT_BATCHES
-from territory_stats.storage.table import Table
 
 
 @dataclass(frozen=True)
@@ -30,14 +33,21 @@ def replay_feed(
 ) -> Feed:
     """A feed that delivers an archived table in several batches.
 
-    A table of enough files is read where it is. A smaller one is first split into a copy, which a
-    resumed run finds and reuses.
+    A folder is read where it is, however many files it has, so a resumed run takes up those that
+    were added. A table that is a single file cannot grow; it is split into a copy, and a resumed
+    run stops if it finds that the file has changed.
     """
-    rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(rows.inputFiles()) <= batches:
-        copy = Table(spark, f"{output_dir}/replay/{name}")
-        if not copy.exists:
-            file_count = batches * spark.sparkContext.defaultParallelism
-            copy.replace(rows, rows_per_file=math.ceil(rows.count() / file_count))
-        rows, [folder] = copy.read(), copy.folders()
-    return Feed(folder, math.ceil(len(rows.inputFiles()) / batches))
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    ledger = Ledger(spark, f"{output_dir}/replay/{name}")
+    version, source = files.file_version(spark, path), ledger.last()
+    if source is None:
+        source = {"path": path, "version": version, "folder": path}
+        if version is not None:
+            source["folder"] = f"{output_dir}/replay/{name}/{uuid.uuid4().hex}"
+            file_rows = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(source["folder"])
+        ledger.record(source)
+    elif (source["path"], source["version"]) != (path, version):
+        raise InputError(f"{path} is not the table that this stream began; use a new output folder")
+    file_count = len(spark.read.schema(rows.schema).parquet(source["folder"]).inputFiles())
+    return Feed(source["folder"], math.ceil(file_count / batches))

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from territory_stats.errors import InputError
@@ -63,14 +62,3 @@ def computed_once(store: Store) -> Store:
             store(batch, batch_id)
 
     return compute_and_store
-
-
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies
-    before the shuffle, and a row is new exactly if all its sightings share one batch's time.
-    """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 
 from territory_stats import sql_specs
 from territory_stats.storage.table import Table
-from tests.inputs import SCHEMAS
 
 SQL_TYPES = {
     "string": "VARCHAR",
@@ -31,8 +30,8 @@ SQL_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees the input tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

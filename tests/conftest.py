@@ -15,15 +15,21 @@ from tests.inputs import write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
-    few_tasks = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "2"}
-    session = build_session("tests", {**local_settings(4, memory="4g"), **few_tasks})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("tests", {**local_settings(4, memory="4g"), **settings})
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -55,12 +61,15 @@ def configure(spark):
 
     def change(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            former.setdefault(name, spark.conf.get(name))
+            former.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in former.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

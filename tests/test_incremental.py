@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import pytest
 
+from territory_stats.errors import InputError
 from territory_stats.operators import scans
-from territory_stats.plans import incremental
+from territory_stats.plans import incremental, silver
 from territory_stats.plans.incremental.candidates import election_table, read_backfilled
 from territory_stats.plans.incremental.crime import merge_revisions
 from territory_stats.plans.incremental.income import IncomeHistory
 from territory_stats.plans.silver.naming import plain_names
 from territory_stats.sources.tables import read_table
 from territory_stats.storage.publishing import quarantine_of
-from territory_stats.storage.table import Table
+from territory_stats.storage.table import BUCKETS_SETTING, Table
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.inputs import INCOME, day, figure, observation, page, result, revision
+from tests.inputs import INCOME, day, figure, observation, page, result, revision, sheet
 
 
 @pytest.mark.parametrize(
@@ -29,15 +30,18 @@ def test_a_stopped_merge_resumes_without_redoing_batches(
     spark, awkward_dir, output_dir, interrupt, name, table_name
 ):
     job, path = getattr(incremental, name), f"{output_dir}/{table_name}"
-    with interrupt(path, at=3):
+    with interrupt(f"{path}/absorbed", at=3):
         job(spark, awkward_dir, output_dir, batches=4)
-    written = Table(spark, path).folders()
-    assert len(written) == 2
-    assert not Table(spark, path).read().isEmpty()
+    absorbed = Table(spark, f"{path}/absorbed").folders()
+    assert len(absorbed) == 2
+    with interrupt(f"{path}/commits"):
+        job(spark, awkward_dir, output_dir)
 
     assert_matches_sql(job(spark, awkward_dir, output_dir, batches=2), awkward_dir, name)
+    ids = Table(spark, f"{path}/absorbed")
+    assert ids.folders()[:2] == absorbed
+    assert ids.read().count() == ids.read().distinct().count()
     finished = Table(spark, path).folders()
-    assert finished[:2] == written
     job(spark, awkward_dir, output_dir)
     assert Table(spark, path).folders() == finished
 
@@ -64,7 +68,11 @@ def test_a_late_older_revision_neither_overwrites_nor_revives(spark, inputs, out
     assert_rows(table.read(), before)
 
 
-def test_a_refresh_writes_only_the_named_rows_and_can_be_repeated(spark, inputs, output_dir):
+def test_a_refresh_writes_only_the_named_rows_and_can_be_repeated(
+    spark, inputs, output_dir, configure
+):
+    configure({BUCKETS_SETTING: 1000})
+    untouched_folders = set()
     data_dir = inputs(
         crime_stats=[figure(code, 2020, 1, 1.0) for code in ("01", "02", "02", "03")],
         crime_revisions=[
@@ -86,10 +94,60 @@ def test_a_refresh_writes_only_the_named_rows_and_can_be_repeated(spark, inputs,
         )
         table = Table(spark, f"{output_dir}/crime_by_department")
         assert_rows(table.read().drop("annee"), [("01", 1, 1.0), ("02", 7, 7.0), ("04", 0, None)])
-        assert spark.read.parquet(table.folders()[-1]).count() == 3
+        assert_rows(spark.read.parquet(table.folders()[0]).select("Code_departement"), [("01",)])
+        untouched_folders.add(table.folders()[0])
+    assert len(untouched_folders) == 1
     assert Table(spark, f"{output_dir}/crime_changes").read().count() == 3
 
 
+def test_each_refresh_equals_a_rebuild_when_revisions_come_and_go(spark, inputs, output_dir):
+    def refreshed(*revisions: dict):
+        data_dir = inputs(crime_stats=figures, crime_revisions=revisions)
+        report = incremental.crime_silver_refresh(spark, data_dir, output_dir)
+        assert_matches_sql(report, data_dir, "crime_silver_refresh")
+        stored = Table(spark, f"{output_dir}/crime_by_department").folders()
+        return spark.read.parquet(*stored).select("annee", "[delinquance]nombre")
+
+    figures = [figure("01", 2020, 1)]
+    silver.crime_by_department(spark, inputs(crime_stats=figures), output_dir)
+    insertion, correction = revision(1, 0, figure("01", 2025, 7)), revision(2, 0, figures[0])
+    withdrawal = revision(3, 1, figure("01", 2025, None), withdrawn=True)
+    assert_rows(refreshed(insertion, {**correction, "nombre": 5}), [(2020, 5), (2025, 7)])
+    assert_rows(refreshed(insertion, withdrawal), [(2020, 1)])
+
+
+LOWER_ID_COMES_LATE = {
+    "unemployment_release_merge": {
+        "report_sheets": [
+            sheet(5, "Code,T1_2020", "1,4"),
+            sheet(3, "Code,T1_2020,T2_2020", "1,9,8", published=1),
+        ]
+    },
+    "crime_revision_upsert": {
+        "crime_revisions": [
+            revision(5, 0, figure("01", 2020, 4)),
+            revision(3, 1, figure("01", 2020, 9)),
+        ]
+    },
+    "income_history": {
+        "cube_pages": [
+            page(5, INCOME, [observation("01", "2020", 4)]),
+            page(3, INCOME, [observation("01", "2020", 9)], fetched=1),
+        ]
+    },
+}
+
+
+@pytest.mark.parametrize("name", LOWER_ID_COMES_LATE)
+def test_a_late_arrival_counts_however_low_its_id(spark, inputs, output_dir, name):
+    job, [(table, rows)] = getattr(incremental, name), LOWER_ID_COMES_LATE[name].items()
+    job(spark, inputs(**{table: rows[:1]}), output_dir)
+    data_dir = inputs(**{table: rows})
+    merged = job(spark, data_dir, output_dir)
+    assert_matches_sql(merged, data_dir, name)
+    assert any(9 in tuple(row) for row in merged.collect())
+
+
 def test_a_late_page_splits_a_version_and_a_replay_changes_nothing(spark, inputs, output_dir):
     readings = [(1, 10), (3, 10), (4, None), (5, "secret"), (2, 20)]
     pages = [
@@ -145,3 +203,14 @@ def test_a_backfill_resumes_and_reloads_one_election(spark, inputs, output_dir,
     assert_matches_sql(ledger, corrected, "candidates_backfill")
     stored = plain_names(read_backfilled(spark, output_dir))
     assert_matches_sql(stored, corrected, "presidential_candidates")
+
+
+def test_reloading_an_election_that_left_the_source_retires_it(spark, inputs, output_dir):
+    rows = [result(election, "01", "ROUX Jean") for election in ("2017_pres_t1", "2022_pres_t1")]
+    incremental.candidates_backfill(spark, inputs(election_results=rows), output_dir)
+    shrunk = inputs(election_results=rows[1:])
+    ledger = incremental.candidates_backfill(spark, shrunk, output_dir, reload=["2017_pres_t1"])
+    assert_rows(ledger, [(2021, "t1", 1, 1, 1, 0)])
+    assert_rows(read_backfilled(spark, output_dir), [("01", 2021, "t1", "ROUX Jean", "droite")])
+    with pytest.raises(InputError, match="1999_pres_t1"):
+        incremental.candidates_backfill(spark, shrunk, output_dir, reload=["1999_pres_t1"])

@@ -9,8 +9,11 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from territory_stats.errors import ConvergenceError, InputError
+from territory_stats.operators import flows
 from territory_stats.plans import indicators, models
 from territory_stats.plans.elections.votes import MAIN_FAMILIES
 from territory_stats.plans.indicators.panel import INDICATORS
@@ -74,7 +77,7 @@ def test_similar_departments_are_the_true_nearest(spark, data_dir):
 
 
 def test_typology_is_converged_tight_and_repeatable(spark, sample_dir, published_dir, panel):
-    result = models.department_typology(spark, published_dir)
+    result = models.department_typology(spark, published_dir, published=True)
     profiles = profiles_of(sample_dir)
     types = result.toPandas().set_index(CODE).loc[profiles.index]
     centres = profiles.groupby(types["cluster_no"]).mean()
@@ -86,6 +89,23 @@ def test_typology_is_converged_tight_and_repeatable(spark, sample_dir, published
     assert_rows(cluster_profiles(standard_profiles(panel).repartition(3), 4), result.collect())
 
 
+def test_a_published_panel_is_read_only_on_request(spark, published_dir, panel):
+    with pytest.raises(InputError):
+        models.department_typology(spark, published_dir)
+
+
+def test_fits_that_have_not_converged_stop_the_job(spark, panel, monkeypatch):
+    monkeypatch.setattr(models.profiles, "K_MEANS_STEPS", 1)
+    with pytest.raises(ConvergenceError):
+        cluster_profiles(standard_profiles(panel), 4)
+
+    monkeypatch.setattr(flows, "MAX_STEPS", 1)
+    columns = "g int, sources array<double>, targets array<double>"
+    areas = spark.createDataFrame([(0, [1.0, 2.0], [2.0]), (0, [3.0, 1.0], [1.0])], columns)
+    with pytest.raises(PythonException, match="did not converge"):
+        flows.fit_flows(areas, ["g"], 1).collect()
+
+
 def test_few_distinct_profiles_give_one_type_each(spark):
     rows = [("02", [1.0] * 5), ("01", [0.0] * 5), ("03", [1.0] * 5)]
     types = cluster_profiles(spark.createDataFrame(rows, f"{CODE} string, vector array<double>"), 4)
@@ -219,7 +239,7 @@ def test_share_regression_matches_augmented_least_squares(features, constant):
 def test_prediction_beats_the_baseline_without_seeing_the_latest_votes(
     spark, published_dir, features, output_dir
 ):
-    result = models.leading_family_prediction(spark, published_dir, output_dir)
+    result = models.leading_family_prediction(spark, published_dir, output_dir, published=True)
     rows, report = result.toPandas(), model_reports(spark, output_dir).last()
     chances = rows[["p_centre", "p_droite", "p_gauche"]]
     assert np.allclose(chances.sum(axis=1), 1, rtol=0, atol=1e-12)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from territory_stats.operators import joins
-from territory_stats.plans import elections, indicators, raw
+from territory_stats.plans import elections, extracts, incremental, indicators, quality, raw
 from territory_stats.plans.silver.build import JOBS
 from territory_stats.sources import tables
 
@@ -41,6 +41,39 @@ def test_a_cube_job_parses_only_its_own_pages_and_only_once(spark, sample_dir, n
     assert plan_of(rows).count("from_json(StructField(items") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (elections.runoff_gains, "election_results"),
+        (elections.fold_text, "election_results"),
+        (incremental.candidates_backfill, "election_results"),
+        (quality.unmatched_candidates, "election_results"),
+        (extracts.crime_totals_with_next_year, "crime_stats"),
+        (raw.raw_cube_ingest, "cube_pages"),
+    ],
+)
+def test_a_job_scans_its_source_once(spark, awkward_dir, monkeypatch, job, table):
+    rows_read, scan = spark.sparkContext.accumulator(0), tables.scan_parquet
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_scan(*arguments, **options) -> DataFrame:
+        rows = scan(*arguments, **options)
+        return rows.mapInArrow(count_rows, rows.schema)
+
+    monkeypatch.setattr(tables, "scan_parquet", counted_scan)
+    assert job(spark, awkward_dir).collect()
+    assert rows_read.value == scan(spark, tables.table_path(awkward_dir, table)).count()
+
+
+def test_distances_are_computed_only_for_names_without_a_match(spark, sample_dir):
+    plan = plan_of(quality.unmatched_candidates(spark, sample_dir))
+    assert plan.rindex("levenshtein") < plan.index("LeftAnti")
+
+
 def test_sheets_are_unpivoted_without_joins_or_windows(spark, sample_dir):
     assert not re.search("Join|Window", plan_of(raw.sheet_unpivot(spark, sample_dir)))
 

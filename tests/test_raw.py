@@ -12,14 +12,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from territory_stats.errors import InputError
+from territory_stats.operators import reshape
 from territory_stats.operators.cubes import flatten_observations
-from territory_stats.plans import raw, silver
+from territory_stats.plans import extracts, raw, silver
 from territory_stats.plans.raw.cubes import raw_cube_table
 from territory_stats.sources.cubes import parse_pages, read_pages, scan_observations
 from territory_stats.sources.sheets import parse_sheets
 from territory_stats.storage.publishing import quarantine_of
 from territory_stats.storage.table import Table
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, stated
 from tests.inputs import DOCUMENTS, LABOUR, observation, page, sheet
 
 CELLS = st.text('a é,"\n\r\\', max_size=5)
@@ -160,3 +161,38 @@ def test_dictionaries_survive_storage_and_change_no_row(spark, awkward_dir, tmp_
     assert results.schema["voix"].metadata == figures.schema["nombre"].metadata == entry
     assert results.schema["nom"].metadata == {}
     assert_matches_sql(figures, awkward_dir, "raw_crime_figures")
+
+
+def test_only_the_width_of_one_dataset_can_stop_the_ingest(spark, inputs, output_dir, monkeypatch):
+    def narrow(number: int) -> dict:
+        return page(number, f"DS {number}", [observation("01", "2020", 1, **{f"F{number}": "x"})])
+
+    monkeypatch.setattr(reshape, "MAX_DISCOVERED_COLUMNS", 4)
+    pages = list(map(narrow, range(6)))
+    assert raw.raw_cube_ingest(spark, inputs(cube_pages=pages), output_dir).count() == 6
+    stored = raw_cube_table(spark, output_dir, "DS 5").read()
+    assert [name for name in stored.columns if name.startswith("F")] == ["F5"]
+    one_wide = [{**narrow, "dataset": "DS"} for narrow in pages]
+    with pytest.raises(InputError, match="more than 4 columns"):
+        raw.raw_cube_ingest(spark, inputs(cube_pages=one_wide))
+
+
+def test_flat_cubes_keep_fields_that_nobody_declared(spark, inputs):
+    noted = {**observation("01", "2020", " 2.5", **{"NEW.FIELD": "x"}), "attributes": {"NOTE": "n"}}
+    pages = [page(1, "DS_A", [noted]), page(2, "DS_B", [observation("02", "2021", "secret")])]
+    flat = extracts.flat_cubes(spark, inputs(cube_pages=pages)).drop("fetched_at", "obs_idx")
+    assert flat.columns[2:] == ["geo", "new.field", "note", "time_period", "obs_value_niveau"]
+    assert_rows(
+        flat,
+        [
+            (1, "DS_A", "2025-DEP-01", "x", "n", "2020", 2.5),
+            (2, "DS_B", "2025-DEP-02", None, None, "2021", None),
+        ],
+    )
+
+
+def test_flat_cubes_hold_every_value_of_the_catalogue(spark, sample_dir):
+    catalogue = stated(sample_dir, "cube_field_catalog").groupby("field_name")["observations"].sum()
+    filled = extracts.flat_cubes(spark, sample_dir).toPandas().count()
+    expected = catalogue.drop("OBS_VALUE_NIVEAU", errors="ignore").rename(str.lower)
+    assert filled[expected.index].to_dict() == expected.to_dict()

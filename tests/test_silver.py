@@ -242,3 +242,23 @@ def test_after_a_finished_build_the_next_one_starts_anew(spark, data_dir, inputs
     silver.silver_build_all(spark, data_dir, output_dir, jobs)
     manifest = silver.silver_build_all(spark, newer, output_dir, jobs)
     assert_rows(manifest, [("crime_by_department", 1, 1, 2024, 2024)])
+
+
+def test_a_strict_build_writes_nothing_if_one_job_has_a_reject(spark, inputs, output_dir):
+    data_dir = inputs(crime_stats=FIGURES, report_sheets=[sheet(1, "Code,T1_2020", "01,nd")])
+    with pytest.raises(RejectedRowsError):
+        silver.silver_build_all(spark, data_dir, output_dir, strict=True)
+    assert not Path(output_dir).exists()
+
+
+def test_a_stray_folder_cannot_empty_a_published_table(spark, inputs, output_dir):
+    data_dir = inputs(report_sheets=[sheet(1, "Code,T1_2020", "5,4.5")])
+    for stray in ("report_workbooks", "report_sheets"):
+        Path(data_dir, stray).mkdir()
+    rows = [("05", 2020, 4.5)]
+    assert_rows(silver.unemployment_by_department(spark, data_dir, output_dir, strict=True), rows)
+
+    Path(data_dir, "report_sheets", "sheet=Other").mkdir()
+    with pytest.raises(InputError, match="both as a table and as files"):
+        silver.unemployment_by_department(spark, data_dir, output_dir)
+    assert_rows(Table(spark, f"{output_dir}/unemployment_by_department").read(), rows)

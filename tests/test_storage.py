@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from territory_stats.errors import InputError
 from territory_stats.storage import files, scratch
-from territory_stats.storage import table as table_module
 from territory_stats.storage.ledger import Ledger
-from territory_stats.storage.merging import merge_newest, pending_batches
-from territory_stats.storage.table import Table
+from territory_stats.storage.merging import merge_in_batches, merge_newest
+from territory_stats.storage.table import BUCKETS_SETTING, Table
 from tests.comparing import assert_rows
 
 
@@ -51,9 +50,9 @@ def test_a_failed_write_leaves_the_previous_state(spark, table, rows, interrupt)
     assert_rows(Table(spark, table.path).read(), [(1, "a")])
 
 
-@pytest.mark.parametrize("max_folders", [2, 32])
-def test_upserts_replace_and_delete_whole_keys(spark, table, rows, monkeypatch, max_folders):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", max_folders)
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_upserts_replace_and_delete_whole_keys(spark, table, rows, configure, buckets):
+    configure({BUCKETS_SETTING: buckets})
     gone = F.col("v") < 0
     table.upsert(rows((1, "a"), (2, "a"), (3, "b"), (4, "c"), (-1, "x")), delete_where=gone)
     table.upsert(rows((5, "a"), (-1, "b"), (-1, "c"), (None, "d")), delete_where=gone)
@@ -61,6 +60,45 @@ def test_upserts_replace_and_delete_whole_keys(spark, table, rows, monkeypatch,
     reopened = Table(spark, table.path)
     assert_rows(reopened.read(), [(5, "a"), (6, "c"), (7, "c"), (None, "d")])
     assert_rows(reopened.rows_for(rows((0, "a"), (0, "a"), (0, "b"))), [(5, "a")])
+    assert_rows(spark.read.parquet(*reopened.folders()), reopened.read().collect())
+
+
+def test_a_batch_of_one_key_reads_and_writes_only_its_bucket(spark, table, rows, configure):
+    configure({BUCKETS_SETTING: 8})
+    before = table.replace(rows(*[(number, f"{number:02d}") for number in range(80)])).folders()
+    [own_file] = table.rows_for(rows((0, "59"))).inputFiles()
+    others = [folder for folder in before if folder not in own_file]
+    assert len(others) == 7
+
+    # Reading another bucket would now fail.
+    contents = {path: path.read_bytes() for other in others for path in Path(other).glob("part-*")}
+    for path in contents:
+        path.write_bytes(b"not Parquet")
+    after = table.upsert(rows((-1, "59"))).folders()
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    assert after[:-1] == others
+    expected = [(-1 if number == 59 else number, f"{number:02d}") for number in range(80)]
+    assert_rows(Table(spark, table.path).read(), expected)
+
+
+def test_bytes_written_grow_linearly_with_appends(spark, output_dir):
+    log, written = Table(spark, output_dir), []
+    for _ in range(2):
+        for number in range(50):
+            log.append(spark.range(number, number + 10, numPartitions=1))
+        paths = Path(output_dir).rglob("*")
+        written.append(sum(path.stat().st_size for path in paths if path.is_file()))
+    assert written[1] == pytest.approx(2 * written[0], rel=0.01)
+    assert Table(spark, output_dir).read().count() == 1000
+    assert log.unused_folders() == []
+
+
+def test_a_plain_table_is_bucketed_by_its_first_upsert(spark, output_dir, rows):
+    Table(spark, output_dir).replace(rows((1, "a"), (2, "b")))
+    Table(spark, output_dir, ["k"]).upsert(rows((3, "a"))).upsert(rows((4, "c")))
+    assert_rows(Table(spark, output_dir).read(), [(3, "a"), (2, "b"), (4, "c")])
 
 
 def test_a_replayed_mark_changes_nothing(spark, table, rows):
@@ -84,14 +122,16 @@ def test_merging_keeps_the_newer_row(table, rows):
     assert_rows(table.read(), [(5, "a"), (1, "b"), (2, "c")])
 
 
-def test_batches_cover_what_lies_beyond_the_mark_once_and_in_order(spark, table, rows):
-    first = 2**60
-    table.replace(rows(), mark=first + 99)
-    batches = list(pending_batches(table, spark.range(first, first + 9000), "id", 3))
-    ids = [sorted(row.id for row in batch.collect()) for batch, _ in batches]
-    assert [number for batch in ids for number in batch] == list(range(first + 100, first + 9000))
-    assert [mark for _, mark in batches] == [batch[-1] for batch in ids]
-    assert len(batches) == 3
+def test_batches_cover_what_was_not_absorbed_once_and_in_order(spark, table):
+    def merge(batch) -> None:
+        batches.append(sorted(row.id for row in batch.collect()))
+
+    first, batches = 2**60, []
+    merge_in_batches(table, spark.range(first + 100, first + 200), "id", merge, 1)
+    merge_in_batches(table, spark.range(first, first + 9000), "id", merge, 3)
+    merged = [number - first for batch in batches for number in batch]
+    assert merged == [*range(100, 200), *range(100), *range(200, 9000)]
+    assert len(batches) == 4
 
 
 def test_a_ledger_reads_as_the_newest_entry_of_each_key(spark, output_dir):

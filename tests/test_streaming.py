@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from territory_stats import streaming
@@ -22,6 +24,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.inputs import (
     INCOME,
     LABOUR,
+    SCHEMAS,
     day,
     figure,
     minute,
@@ -71,6 +74,27 @@ def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(
     assert_matches_sql(job(spark, awkward_dir, output_dir), awkward_dir, name)
 
 
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_source_that_grows_from_one_file_to_five_loses_nothing(
+    spark, awkward_dir, tmp_path, output_dir, name
+):
+    for number in range(5):
+        for table in SCHEMAS:
+            rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
+            share = rows[number::5] if table != "metadata_files" else rows if number == 0 else []
+            write_table(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, share)
+        resumed = getattr(streaming, name)(spark, str(tmp_path), output_dir)
+    assert_matches_sql(resumed, awkward_dir, name)
+
+
+def test_a_replaced_single_file_stops_a_resumed_replay(spark, inputs, output_dir):
+    data_dir = inputs(crime_stats=[figure("01", 2020, 1)])
+    streaming.stream_crime_totals(spark, data_dir, output_dir)
+    write_table(Path(data_dir, "crime_stats.parquet"), "crime_stats", [figure("01", 2020, 2)] * 2)
+    with pytest.raises(InputError, match="not the table that this stream began"):
+        streaming.stream_crime_totals(spark, data_dir, output_dir)
+
+
 def test_a_running_job_picks_up_new_files(spark, deliver, output_dir):
     feed = deliver("crime_stats", figure("01", 2020, 1, 1.0))
     job = follow_crime_totals(spark, feed, output_dir, interval="200 milliseconds")
