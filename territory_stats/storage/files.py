@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path as Spark understands it, with its scheme and from its root."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     system, location = _locate(spark, path)
