@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from territory_stats.operators.columns import require_columns
+
 CHUNK_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -35,6 +36,18 @@ def map_texts(
     return as_bytes(docs).mapInArrow(run, StructType([*docs.drop("text").schema, *added]))
 
 
+def filter_texts(docs: DataFrame, keeps: Callable[[list[bytes]], Iterable[bool]]) -> DataFrame:
+    """The rows, with all their columns, whose UTF-8 texts ``keeps`` accepts, without a shuffle."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        pieces = chunks([pa.record_batch({"text": texts.fill_null(b"")})])
+        verdicts = [bool(kept) for piece in pieces for kept in keeps(piece["text"].to_pylist())]
+        return pa.array(verdicts, pa.bool_())
+
+    text = require_columns(docs, ["text"], "documents")["text"].cast("string").cast("binary")
+    return docs.where(F.arrow_udf(run, "boolean")(text))
+
+
 def as_bytes(docs: DataFrame) -> DataFrame:
     """Hand texts over as bytes, which need no decoding and cannot be malformed."""
     return docs.withColumn("text", F.col("text").cast("binary"))
@@ -67,11 +80,13 @@ class Words(NamedTuple):
 
 
 def lower_words(texts: Sequence[bytes], separators: bytes = SPACES) -> Words:
-    """The runs of bytes between ``separators``, which include the space, with A-Z lower-cased."""
-    table = bytes.maketrans(
-        separators + string.ascii_uppercase.encode(),
-        b" " * len(separators) + string.ascii_lowercase.encode(),
-    )
+    """``split_words`` with A-Z lower-cased."""
+    return split_words([text.lower() for text in texts], separators)
+
+
+def split_words(texts: Sequence[bytes], separators: bytes = SPACES) -> Words:
+    """The runs of bytes between ``separators``, which include the space."""
+    table = bytes.maketrans(separators, b" " * len(separators))
     joined = b" ".join([b"", *texts, b""]).translate(table)
     inside = np.frombuffer(joined, np.uint8) != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1])

@@ -16,15 +16,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from territory_stats.llm.batches import map_texts
-from territory_stats.llm.corpus import KEY, keyed, sample_by_hash, stored, without
+from territory_stats.llm.batches import filter_texts, map_texts
+from territory_stats.llm.corpus import KEY, keyed, sample_by_hash, stored
 from territory_stats.llm.text_features import FEATURES, text_features
 
 MIN_TRUSTED = 5
 MIN_SPREAD = 0.02
 SCORE_BINS, DOUBT = 1000, 0.05
 STEPS, STEP_SIZE = 400, 0.05
-DECAY, DECAY_PER_EXAMPLE = 2e-4, 0.1
+DECAY, DECAY_PER_EXAMPLE = 2e-4, 0.3
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
 def fit_quality(
     features: DataFrame, trusted: DataFrame, max_examples: int = 50_000
 ) -> QualityModel:
-    """Fit on stored ``quality_features`` and the ``doc_id`` of trusted documents.
+    """Fit on ``quality_features`` and the ``doc_id`` of trusted documents.
 
     Copies of a text count once, and null ids are never trusted. The weights are fitted on at most
     ``max_examples`` trusted and as many unlabelled texts, chosen by their hash; the prior is
@@ -97,8 +97,15 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Keep the rows that score at least ``min_score``."""
-    return without(docs, score_quality(docs, trusted).where(F.col("score") < min_score))
+    """Keep the rows that score at least ``min_score``.
+
+    The texts are measured a second time, which costs less than shuffling them to their scores.
+    """
+    model = fit_quality(quality_features(docs), trusted)
+    weights, bias = np.array(model.weights), model.bias
+    return filter_texts(
+        docs, lambda texts: _sigmoid(weights @ text_features(texts) + bias) >= min_score
+    )
 
 
 def risk_gradient(
@@ -159,6 +166,9 @@ def _estimate_prior(texts: DataFrame, score: Column) -> float:
     counted = bins.agg(F.count("*"), F.count_if("trusted")).collect()
     overall, trusted = np.cumsum([row[1:] for row in sorted(counted, reverse=True)], axis=0).T
     noise = sum(np.sqrt(np.log(4 / DOUBT) / (2 * counts[-1])) for counts in (overall, trusted))
-    overall, trusted = overall[trusted > 0] / overall[-1], trusted[trusted > 0] / trusted[-1]
+    trusted_texts = trusted[-1]
+    overall, trusted = overall[trusted > 0] / overall[-1], trusted[trusted > 0] / trusted_texts
     best = np.argmin((overall + noise) / trusted)
-    return float(min(overall[best] / trusted[best], 1))
+    least = min(overall[best] / trusted[best], 1)
+    # The least of many noisy ratios is too low, which would have the model reject good texts.
+    return float(min(least + np.sqrt(least * (1 - least) / trusted_texts) / 2, 1))
