@@ -48,9 +48,10 @@ def pack_sequences(
         counted.where(tokens > 0)
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((tokens - 1) / longest))))
         .select(*KEY, "piece", F.least(tokens - start, F.lit(longest)).alias("n_tokens"))
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     lanes = max(1, math.ceil(pieces.count() / lane_pieces))
-    ranked = number_rows(pieces.orderBy(F.desc("n_tokens"), *KEY, "piece"), "rank")
+    ranked = number_rows(pieces.orderBy(F.desc("n_tokens"), *KEY, "piece", "serial"), "rank")
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("rank")

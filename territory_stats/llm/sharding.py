@@ -26,6 +26,8 @@ LOADS = ("size", "n_tokens", "n_rows")
 # A group is heavy above this part of a shard, so there are at most 3 * 64 per shard.
 HEAVY = 1 / 64
 PARTS_PER_SHARD = 8
+# The serial lets a sort spread identical rows over several tasks.
+ROW_ORDER = ("group", *KEY, "serial")
 
 
 def assign_shards(
@@ -58,7 +60,7 @@ def assign_shards(
         n_rows=F.lit(1),
         **carried,
     )
-    rows = stored(rows.drop("text"))
+    rows = stored(rows.drop("text").withColumn("serial", F.monotonically_increasing_id()))
     sums = [F.sum(name).alias(name) for name in LOADS]
     capacity = [max(total or 0, 1) / shards for total in rows.agg(*sums).first()]
     fullness = F.greatest(*[F.col(name) / most for name, most in zip(LOADS, capacity)])
@@ -79,7 +81,7 @@ def assign_shards(
     )
 
     sharded = stored(join_per_key(rows, placed, ["group", "part"]))
-    numbered = number_rows(sharded.orderBy("shard", "group", *KEY), "position")
+    numbered = number_rows(sharded.orderBy("shard", *ROW_ORDER), "position")
     firsts = numbered.groupBy("shard").agg(F.min("position").alias("first"))
     slot = (F.col("position") - F.col("first")).alias("slot")
     return numbered.join(F.broadcast(firsts), "shard").select(
@@ -90,7 +92,7 @@ def assign_shards(
 def _split(rows: DataFrame) -> DataFrame:
     """Deal the rows of a group in turn into its ``parts``; other rows are in ``part`` 0."""
     whole = rows.where("parts IS NULL").withColumn("part", F.lit(0).cast("long"))
-    numbered = number_rows(rows.where("parts IS NOT NULL").orderBy("group", *KEY), "part")
+    numbered = number_rows(rows.where("parts IS NOT NULL").orderBy(*ROW_ORDER), "part")
     dealt = numbered.withColumn("part", F.col("part") % F.col("parts"))
     return whole.unionByName(dealt).drop("parts")
 

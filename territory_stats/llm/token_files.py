@@ -46,6 +46,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     text is just the end id. Rows without an id come last, and equal ids go by their texts' hash.
     """
     spark = docs.sparkSession
+    folder = files.full_address(spark, folder)
     if files.exists(spark, f"{folder}/index"):
         raise InputError(f"{folder} already holds token files")
     order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
@@ -74,6 +75,7 @@ def read_token_files(
     ``view`` may reduce a document's ids to something smaller before they leave the task.
     """
     schema = StructType.fromDDL(f"doc_id long, start long, n_tokens long, {view_column}")
+    folder = files.full_address(spark, folder)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = spark.read.parquet(f"{folder}/index").repartitionByRange(tasks, "start")
     return index.mapInArrow(partial(_read_segments, folder, view, to_arrow_schema(schema)), schema)
@@ -150,6 +152,6 @@ def _unpack(segment: bytes) -> tuple[pa.Array, np.ndarray, simple8b.Packed]:
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if ":/" in folder and not folder.startswith("file:"):
-        return fs.FileSystem.from_uri(folder)
-    return fs.LocalFileSystem(), folder.removeprefix("file:")
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
