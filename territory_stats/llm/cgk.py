@@ -24,7 +24,7 @@ RECALL_TRIALS = 400
 SIZE_RATIO = 1.15
 LONGEST_WINDOW = 384
 EMBEDDING_BYTES = 16 << 20
-FILTER_BITS = 22
+WALKS_AT_ONCE = 16
 MIXER = np.uint32(0x9E3779B1)
 
 
@@ -49,6 +49,21 @@ class Walks:
         return output
 
 
+class _BitFilter:
+    """Recognises all of some 32-bit hashes, and at most one in 64 others."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._shift = np.uint32(max(0, 32 - len(hashes).bit_length() - 6))
+        present = np.zeros(2**32 >> int(self._shift), bool)
+        present[hashes >> self._shift] = True
+        self._bits = np.packbits(present, bitorder="little")
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash could be one of them."""
+        places = hashes >> self._shift
+        return ((self._bits.take(places >> 3) >> (places.astype(np.uint8) & 7)) & 1).view(bool)
+
+
 class _Size:
     """The hash tables of items of about one length, with as many walks as the recall needs."""
 
@@ -68,17 +83,17 @@ class _Size:
         self._sampled_steps = (strata * self.steps / sampled).astype(int)
         self.walks = self._walks_needed(list(items.values()), edit_ratio, recall, walks, random)
 
-        keys = self._keys_of(list(items.values()), walks, range(self.walks)).ravel()
+        windows = list(items.values())
+        keys = [self._keys_of(windows, walks, batch) for batch in _in_batches(self.walks)]
+        keys = np.concatenate(keys).ravel()
         order = np.argsort(keys, kind="stable")
         self._keys, self._items = keys[order], np.array(list(items))[order % len(items)]
-        self._shift = np.uint32(32 - min(FILTER_BITS, len(keys).bit_length() + 6))
-        self._present = np.zeros(2**32 >> int(self._shift), bool)
-        self._present[keys >> self._shift] = True
+        self._present = _BitFilter(keys)
 
     def probe(self, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows and items that share a key."""
         keys = self._sample(embedded, range(self.walks)).ravel()
-        hits = np.flatnonzero(self._present.take(keys >> self._shift))
+        hits = np.flatnonzero(self._present.may_hold(keys))
         low, high = (np.searchsorted(self._keys, keys[hits], side) for side in ("left", "right"))
         firsts = bounds_of(high - low)
         entries = np.arange(firsts[-1]) + np.repeat(low - firsts[:-1], high - low)
@@ -111,8 +126,7 @@ class _Size:
         originals = [items[index] for index in random.integers(len(items), size=RECALL_TRIALS)]
         copies = [_edited(item, int(edit_ratio * len(item)), random) for item in originals]
         found = np.zeros(RECALL_TRIALS, bool)
-        for first in range(0, MAX_WALKS, 16):
-            batch = range(first, first + 16)
+        for batch in _in_batches(MAX_WALKS):
             equal = self._keys_of(originals, walks, batch) == self._keys_of(copies, walks, batch)
             for walk, collided in zip(batch, equal.any(axis=1)):
                 found |= collided
@@ -136,8 +150,7 @@ class CgkIndex:
         self._walks = Walks(random)
         self._gram = int(np.clip(0.65 / max(edit_ratio, 0.01), 2, 16))
         items = [_symbols(item) for item in items]
-        self._known_grams = np.zeros(2**FILTER_BITS, bool)
-        self._known_grams[self._grams(np.concatenate(items))] = True
+        self._known_grams = _BitFilter(self._grams(np.concatenate(items)))
 
         def size_class(number: int) -> int:
             return int(math.log(len(items[number]), SIZE_RATIO))
@@ -155,7 +168,7 @@ class CgkIndex:
         symbols = _symbols(letters)
         known = np.zeros(len(symbols) + 1, np.int32)
         grams = self._grams(symbols)
-        known[1 : len(grams) + 1] = self._known_grams.take(grams)
+        known[1 : len(grams) + 1] = self._known_grams.may_hold(grams)
         known = np.cumsum(known, out=known)
         before = known.take(starts)
         possible = np.array(
@@ -190,7 +203,11 @@ class CgkIndex:
         for place in range(self._gram):
             hashes += symbols[place : place + len(hashes)]
             hashes *= MIXER
-        return hashes >> np.uint32(32 - FILTER_BITS)
+        return hashes
+
+
+def _in_batches(walks: int) -> list[range]:
+    return [range(walks)[at : at + WALKS_AT_ONCE] for at in range(0, walks, WALKS_AT_ONCE)]
 
 
 def _symbols(letters: np.ndarray) -> np.ndarray:

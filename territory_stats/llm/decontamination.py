@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import cache, reduce
+from functools import cache
 from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from territory_stats.llm.batches import bounds_of, code_points, map_texts
+from territory_stats.llm.batches import bounds_of, code_points, filter_texts, map_texts
 from territory_stats.llm.cgk import CgkIndex
 from territory_stats.llm.corpus import KEY, keyed, stored, without
 from territory_stats.llm.edit_distance import close_parts
 from territory_stats.operators.joins import join_per_key
+from territory_stats.operators.reshape import stack
 
+EDIT_RATIO, RECALL, BLOCK_LETTERS = 0.06, 0.95, 2_000_000
 MATCHES = "array<struct<start long, end long, item_id long, edits int>>"
 # From Thai on, scripts may do without spaces, so that any letter can begin a word.
 UNSPACED_SCRIPTS = 0x0E00
@@ -31,9 +33,9 @@ ITEM_OVERHEAD = 100
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    edit_ratio: float = 0.06,
-    recall: float = 0.95,
-    block_letters: int = 2_000_000,
+    edit_ratio: float = EDIT_RATIO,
+    recall: float = RECALL,
+    block_letters: int = BLOCK_LETTERS,
 ) -> DataFrame:
     """Each row's ``KEY`` and its ``matches`` with the benchmark (``item_id``, ``text``).
 
@@ -43,29 +45,47 @@ def find_contamination(
     nothing, and a repeated item counts once. One pass over the corpus serves ``block_letters`` of
     the benchmark, which bounds what is collected and sent to the tasks at a time.
     """
-    if not 0 <= edit_ratio < 1 or not 0 < recall <= 1:
-        raise ValueError("edit_ratio must be in [0, 1) and recall in (0, 1]")
-    rows, later = None, []
-    for items in _blocks(benchmark, block_letters):
-        finder = _Finder(items, edit_ratio, recall)
-        found = map_texts(keyed(docs), finder.find, f"matches {MATCHES}")
-        if rows is None:
-            rows = found
-        else:
-            later.append(stored(found.where(F.size("matches") > 0).distinct()))
-    if rows is None:
+    finders = _finders(benchmark, edit_ratio, recall, block_letters)
+    first = next(finders, None)
+    if first is None:
         return keyed(docs).select(*KEY, F.array().cast(MATCHES).alias("matches"))
-    if not later:
+    rows, later = first.match(docs), _matched_rows(docs, finders)
+    if later is None:
         return rows
-    more = F.flatten(F.collect_list("matches")).alias("more")
-    rows = join_per_key(rows, reduce(DataFrame.union, later).groupBy(*KEY).agg(more), KEY)
+    more = later.groupBy(*KEY).agg(F.flatten(F.collect_list("matches")).alias("more"))
     matches = F.array_sort(F.concat("matches", F.coalesce("more", F.array())))
-    return rows.select(*KEY, matches.alias("matches"))
+    return join_per_key(rows, more, KEY).select(*KEY, matches.alias("matches"))
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    edit_ratio: float = EDIT_RATIO,
+    recall: float = RECALL,
+    block_letters: int = BLOCK_LETTERS,
+) -> DataFrame:
+    """Keep the rows in which ``find_contamination`` finds no match."""
+    finders = _finders(benchmark, edit_ratio, recall, block_letters)
+    first = next(finders, None)
+    if first is None:
+        return docs
+    clean = filter_texts(docs, lambda texts: [not matches for matches in first.find(texts)])
+    later = _matched_rows(docs, finders)
+    return clean if later is None else without(clean, later)
+
+
+def _finders(
+    benchmark: DataFrame, edit_ratio: float, recall: float, block_letters: int
+) -> Iterator[_Finder]:
+    if not 0 <= edit_ratio < 1 or not 0 < recall <= 1:
+        raise ValueError("edit_ratio must be in [0, 1) and recall in (0, 1]")
+    return (_Finder(items, edit_ratio, recall) for items in _blocks(benchmark, block_letters))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the rows without a match."""
-    return without(docs, find_contamination(docs, benchmark).where(F.size("matches") > 0))
+def _matched_rows(docs: DataFrame, finders: Iterator[_Finder]) -> DataFrame | None:
+    """Each block's matches are stored before the next block is indexed."""
+    found = [stored(finder.match(docs).where("size(matches) > 0").distinct()) for finder in finders]
+    return stack(found) if found else None
 
 
 @cache
@@ -103,8 +123,12 @@ class _Finder:
         self._items = [(item_id, _as_text(letters)) for item_id, letters in items]
         self._index = CgkIndex([letters for _, letters in items], edit_ratio, recall)
 
+    def match(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``KEY`` and ``matches``."""
+        return map_texts(keyed(docs), lambda texts: [self.find(texts)], f"matches {MATCHES}")
+
     def find(self, texts: list[bytes]) -> list[list]:
-        """One column of type ``MATCHES``."""
+        """Each text's matches, in order of position."""
         decoded = [f" {text.decode(errors='replace')}" for text in texts]
         origins = bounds_of(list(map(len, decoded)))
         folded = self._table.take(code_points("".join(decoded)))
@@ -123,7 +147,7 @@ class _Finder:
             for start, end, edits in self._verify(item, letters[low:high], own_starts):
                 first, last = places[[low + start, low + end - 1]] - (origins[owner] + 1)
                 matches[owner].append((first, last + 1, item_id, edits))
-        return [[sorted(own, key=lambda match: match[:2]) for own in matches]]
+        return [sorted(own, key=lambda match: match[:2]) for own in matches]
 
     def _verify(
         self, item: str, letters: np.ndarray, starts: Sequence[int]

@@ -96,8 +96,10 @@ def test_spans_point_into_the_original_text_across_blocks(spark, block_letters):
     )
 
 
-def test_only_the_contaminated_text_of_an_id_is_dropped(spark):
+@pytest.mark.parametrize("block_letters", [400, 10_000])
+def test_only_the_contaminated_text_of_an_id_is_dropped(spark, block_letters):
     docs = documents(spark, [*ODD_ROWS, (5, ITEMS[1]), (None, ITEMS[3])])
-    clean = drop_contaminated(docs, table(spark, enumerate(ITEMS), "item_id"))
+    benchmark = table(spark, enumerate(ITEMS[:4]), "item_id")
+    clean = drop_contaminated(docs, benchmark, block_letters=block_letters)
     assert_rows(clean, documents(spark, ODD_ROWS).collect())
     assert drop_contaminated(docs, table(spark, [], "item_id")).count() == docs.count()
