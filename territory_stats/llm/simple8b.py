@@ -76,20 +76,26 @@ def _choose_selectors(ids: np.ndarray, exception_bits: int) -> tuple[np.ndarray,
 
     All blocks advance together, a word at a time.
     """
-    # Counts may wrap around, as only their differences over at most 240 ids are read.
-    too_large = np.zeros((len(SLOTS), len(ids) + 1), np.uint8)
-    for counts, escape in zip(too_large, ESCAPES.tolist()):
-        np.cumsum(ids >= max(escape, 1), dtype=np.uint8, out=counts[1:])
-    penalties = np.where(WIDTHS > 0, exception_bits, 2**20)
-    rows = np.arange(len(SLOTS)) * too_large.shape[1]
+    blocks = -(-len(ids) // BLOCK_IDS)
+    by_place = np.pad(ids, (0, blocks * BLOCK_IDS - len(ids))).reshape(blocks, BLOCK_IDS).T.copy()
+    limits = np.clip(ESCAPES, 1, 2**32 - 1).astype(np.uint32)[:, None]
+    # Running counts by place, selector and block. They may wrap around, as only their differences
+    # over at most 240 ids are read.
+    too_large = np.zeros((BLOCK_IDS + 1, len(SLOTS), blocks), np.uint8)
+    for place, values in enumerate(by_place):
+        np.add(too_large[place], (values >= limits).view(np.uint8), out=too_large[place + 1])
+
+    penalties = np.where(WIDTHS > 0, exception_bits, 2**20).astype(np.float32)[:, None]
+    stride, rows = len(SLOTS) * blocks, blocks * np.arange(len(SLOTS))[:, None]
     chosen = np.full(len(ids), -1, np.int8)
-    at = np.arange(0, len(ids), BLOCK_IDS)
-    ends = np.minimum(at + BLOCK_IDS, len(ids))
-    while len(at):
-        taken, here = np.minimum(SLOTS, (ends - at)[:, None]), rows + at[:, None]
-        exceptions = too_large.take(here + taken) - too_large.take(here)
-        chosen[at] = best = np.argmin((64 + penalties * exceptions) / taken, axis=1)
-        at = at + SLOTS[best]
-        at, ends = at[at < ends], ends[at < ends]
+    block, at = np.arange(blocks), np.zeros(blocks, int)
+    while len(block):
+        left = np.minimum(BLOCK_IDS, len(ids) - block * BLOCK_IDS) - at
+        taken, here = np.minimum(SLOTS[:, None], left), rows + (at * stride + block)
+        exceptions = too_large.take(here + taken * stride) - too_large.take(here)
+        best = np.argmin((64 + penalties * exceptions) / taken.astype(np.float32), axis=0)
+        chosen[block * BLOCK_IDS + at] = best
+        unfinished = SLOTS[best] < left
+        block, at = block[unfinished], (at + SLOTS[best])[unfinished]
     starts = np.flatnonzero(chosen >= 0)
     return starts, chosen[starts]

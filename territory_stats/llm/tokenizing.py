@@ -3,21 +3,32 @@
 from __future__ import annotations
 
 import os
-from array import array
+import re
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from territory_stats.errors import InputError
-from territory_stats.llm.batches import map_texts
+from territory_stats.llm.batches import bounds_of, map_texts, split_words
 from territory_stats.llm.corpus import keyed
 
-CACHE_BYTES = 128 << 20
-CACHE_ENTRY_BYTES = 120
+# A worker remembers words by a 128-bit hash, each in the one 64-byte slot that its hash names.
+CACHE_SLOTS, CACHED_IDS = 1 << 21, 11
+CACHE_SLOT = np.dtype([("digest", "u8", 2), ("count", "u4"), ("ids", "u4", CACHED_IDS)])
+ID_LISTS = pa.list_(pa.uint32())
+
+# A plain word has letters of Latin-1, and then perhaps punctuation.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+PUNCTUATION = '!"#$%&()*+,-./:;=?'
+PLAIN_WORD = re.compile(f"([{LETTERS}]*)([{re.escape(PUNCTUATION)}]*)")
+WORD_PROBES = (LETTERS + PUNCTUATION, "The", "camelCase", *[f"été{sign}" for sign in PUNCTUATION])
 SPACING_PROBE = "It's  one\tTest,\n\n42 étés \r\n(of\x0bspacing)\x0c. New York "
 
 
@@ -29,40 +40,71 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes whole texts without special tokens.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Those are
-    then remembered, up to ``CACHE_BYTES``, which spares most of the tokenizer's work.
+    A tokenizer that drops white space gives a word the same ids wherever it stands, so those are
+    remembered. If all that it does to a plain word is to lower-case it and cut off its punctuation,
+    such words go straight to its model, which is several times faster. Each shortcut is used only
+    if it gives the tokenizer's own ids on a probe.
     """
 
     def __init__(self, definition: str):
-        self._cached_bytes = 0
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = SPACING_PROBE.encode()
-        self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split()))
+        self._tokenize = self._tokenizer.model.tokenize
+        self._cache = np.zeros(CACHE_SLOTS, CACHE_SLOT)
+        spell = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._spelling = [spell(chr(code).lower())[0][0] for code in range(256)]
 
-    def __missing__(self, word: bytes) -> bytes:
-        if self._cached_bytes > CACHE_BYTES:
-            self.clear()
-            self._cached_bytes = 0
-        ids = self[word] = self._ids(word)
-        self._cached_bytes += CACHE_ENTRY_BYTES + len(word) + len(ids)
-        return ids
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = self._ids(SPACING_PROBE) == sum(map(self._ids, SPACING_PROBE.split()), [])
+        self._by_model = not any(map(PLAIN_WORD.fullmatch, added)) and all(
+            self._ids_by_model(word) == self._ids(word) for word in WORD_PROBES
+        )
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
-        if self._by_word:
-            encoded = [b"".join(map(self.__getitem__, text.split())) for text in texts]
-        else:
-            encoded = map(self._ids, texts)
-        return [np.frombuffer(ids, np.uint32) for ids in encoded]
-
-    def _ids(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+        if not self._by_word:
+            return [np.array(self._ids(text.decode(errors="replace")), np.uint32) for text in texts]
+        words, bounds = split_words(texts)
+        coded = words.dictionary_encode()
+        ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds[1:-1]])
+
+    def _look_up(self, words: np.ndarray) -> pa.ListArray:
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), "u8").reshape(-1, 2)
+        slots = (digests[:, 0] % len(self._cache)).astype(np.intp)
+        entries = self._cache.take(slots)
+        new = (entries["digest"] != digests).any(axis=1)
+        known, places = entries.compress(~new), np.arange(CACHED_IDS)
+        known_ids = known["ids"][places < known["count"][:, None]]
+
+        ids_of = self._ids_by_model if self._by_model else self._ids
+        learnt = pa.array([ids_of(word.decode(errors="replace")) for word in words[new]], ID_LISTS)
+        counts = learnt.value_lengths().to_numpy()
+        short = counts <= CACHED_IDS
+        entries = np.zeros(short.sum(), CACHE_SLOT)
+        entries["digest"], entries["count"] = digests[new][short], counts[short]
+        entries["ids"][places < counts[short, None]] = learnt.filter(short).flatten()
+        self._cache.put(slots[new][short], entries)
+
+        remembered = pa.ListArray.from_arrays(bounds_of(known["count"]), known_ids)
+        rows = np.where(new, len(known) + np.cumsum(new), np.cumsum(~new)) - 1
+        return pa.concat_arrays([remembered, learnt]).take(rows)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_by_model(self, word: str) -> list[int]:
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            return self._ids(word)
+        tokens = self._tokenize(plain[1].translate(self._spelling))
+        if plain[2]:
+            tokens += self._tokenize(plain[2])
+        return [token.id for token in tokens]
 
 
 class SharedEncoder:
