@@ -1,9 +1,10 @@
 """Classes of near duplicates: min-max hashing proposes links, and full shingle sets confirm them.
 
-The classes are those that comparing every two members of every bucket would give, but few pairs
-are formed. Equal sets become one node. Each node is first compared with a single partner, which
-joins most copies however many they are. Only buckets that still hold several classes go on, and
-they lose every member that shares too few shingles with other classes to be linked with one.
+No link between two members of a bucket is lost, yet few pairs are formed. Equal sets become one
+node. Each node is first compared with a single partner, the most central one in its buckets, which
+joins most copies however many they are. Only the nodes of buckets that still hold several classes
+go on. An exact prefix filter pairs those, so that documents which merely share a common passage,
+or are too distant copies of one original, never meet.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from fractions import Fraction
 from functools import partial
 
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from territory_stats.llm.batches import map_texts
@@ -80,13 +81,12 @@ def _sketch(bands: MinMaxBands, shingle_words: int, texts: list[bytes]) -> list[
 
 
 def _shared_buckets(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of set ``size`` in each ``bucket`` of two or more, whose least is ``hub``."""
+    """Each ``node`` of set ``size`` in each ``bucket`` that has a ``crowd`` of two or more."""
     sketches = rows.withColumnsRenamed({"serial": "node", "n_shingles": "size"})
-    members = sketches.join(nodes, "node", "left_semi").select(
+    members = sketches.join(beside_texts(nodes.select("node")), "node", "left_semi").select(
         "node", "size", F.explode("buckets").alias("bucket")
     )
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    shared = stored(buckets.where("n > 1").drop("n"))
+    shared = stored(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     return members.join(shared.hint("shuffle_hash"), "bucket")
 
 
@@ -101,58 +101,93 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
 
 
 def _link(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``parent`` that names the component of each ``node``, unless that is the node itself.
+    """The ``parent`` that names the component of each ``node``, unless that is the node itself."""
+    parents = _roots(_confirm(_central_partners(members), sets, threshold))
+    members = stored(_with_component(members.select("bucket", "node"), parents))
+    mixed = members.groupBy("bucket").agg(_spans_components()).where("mixed")
+    unsettled = join_per_key(members, mixed, ["bucket"], "left_semi").drop("bucket").distinct()
+    sets = stored(sets.join(beside_texts(unsettled), "node"))
+    return _settle(_prefix_buckets(sets, threshold), sets.drop("component"), parents, threshold)
+
+
+def _settle(
+    members: DataFrame, sets: DataFrame, parents: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Add every link within the buckets.
 
     In each pass, some nodes of a bucket are compared with all its members of other components,
     and leave it. Their number starts small, as one link between two components makes all their
     other pairs needless, and grows until no bucket is left.
     """
-    first_partners = members.groupBy("node").agg(F.min("hub").alias("parent"))
-    parents = _components(_confirm(first_partners.where("node != parent"), sets, threshold))
-    members, pivots = members.drop("hub"), FIRST_PIVOTS
+    pivots = FIRST_PIVOTS
     while True:
-        members = stored(_with_component(members, parents))
-        members = stored(_in_mixed_buckets(members))
-        if members.isEmpty():
-            return parents
-        members = stored(_choose_pivots(stored(_within_reach(members, sets, threshold)), pivots))
-        pairs = stored(_pivot_pairs(members, threshold))
-        if not pairs.isEmpty():
-            parents = _merge(parents, _confirm(pairs, sets, threshold))
+        members = stored(_choose_pivots(stored(_with_component(members, parents)), pivots))
+        links = _confirm(_pivot_pairs(members, threshold), sets, threshold)
+        if not links.isEmpty():
+            parents = _merge(parents, links)
         if members.where("outsider AND NOT is_pivot").isEmpty():
             return parents
-        members = members.where("NOT is_pivot").select("bucket", "node", "size")
+        members = members.where("NOT is_pivot").select("bucket", "node", "size", "reach")
         pivots *= PIVOT_GROWTH
 
 
+def _central_partners(members: DataFrame) -> DataFrame:
+    """Pair each node with the one in its buckets that meets the most others, if that is another.
+
+    In a family of edited copies this is the original, which is closer to each than they are to
+    one another. Partners are ever more central, so the pairs form a forest.
+    """
+    rank = F.struct(F.sum("crowd").alias("met"), "node").alias("rank")
+    ranked = stored(join_per_key(members, members.groupBy("node").agg(rank), ["node"]))
+    with_hubs = with_group_totals(ranked, ["bucket"], hub=F.max("rank"))
+    partners = with_hubs.groupBy("node").agg(F.max("hub")["node"].alias("parent"))
+    return stored(partners.where("node != parent"))
+
+
+def _roots(forest: DataFrame) -> DataFrame:
+    """Point each node to the root of its tree, halving the way there in each step."""
+    while True:
+        stepped = stored(forest.join(forest.toDF("parent", "above"), "parent", "left"))
+        if stepped.where("above IS NOT NULL").isEmpty():
+            return forest
+        forest = stepped.select("node", F.coalesce("above", "parent").alias("parent"))
+
+
 def _with_component(rows: DataFrame, parents: DataFrame) -> DataFrame:
     labelled = rows.join(parents, "node", "left")
     return labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    buckets = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mix"))
-    return join_per_key(members, buckets.where("mix").drop("mix"), ["bucket"], "inner")
+def _spans_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("mixed")
 
 
 def _enough(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keep members that may yet be linked, with their ``reach``.
+def _prefix_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """File each node under the shingles that could be the rarest it shares with a new partner.
 
-    That is how many of a node's shingles occur in other components, which bounds its overlap with
-    any of their nodes. It rules out, without pairs, documents that only share a common passage.
+    Only shingles of several components count. Those from a given one on, in rising frequency, are
+    the node's ``reach`` there, which bounds its overlap with any node that it first meets there.
     """
-    nodes = members.select("node", "component").distinct().join(sets, "node")
-    shingles = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("mix"))
-    crossing = shingles.join(beside_texts(spread.where("mix").drop("mix")), "shingle")
-    reaches = crossing.groupBy("node").agg(F.count("*").alias("reach"))
+    shingles = sets.select(
+        "node",
+        "component",
+        F.size("shingles").cast("long").alias("size"),
+        F.explode("shingles").alias("bucket"),
+    )
+    counted = shingles.groupBy("bucket").agg(_spans_components(), F.count("*").alias("holders"))
+    crossing = shingles.join(beside_texts(counted.where("mixed")), "bucket")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
     reach, size = F.col("reach"), F.col("size")
-    hopeful = stored(members.join(reaches, "node").where(_enough(reach, size, reach, threshold)))
-    sized = with_group_totals(hopeful, ["bucket"], least=F.min("size"))
+    prefixes = stored(
+        crossing.withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+        .where(_enough(reach, size, reach, threshold))
+        .select("bucket", "node", "size", "reach")
+    )
+    sized = with_group_totals(prefixes, ["bucket"], least=F.min("size"))
     return sized.where(_enough(reach, size, F.col("least"), threshold)).drop("least")
 
 
@@ -191,11 +226,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     overlap = F.size(F.array_intersect("shingles", "others")).cast("long")
     total = F.size("shingles").cast("long") + F.size("others")
     similar = overlap * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
-    return both.where(similar).select("node", "parent")
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return stored(connected_components(links))
+    return stored(both.where(similar).select("node", "parent"))
 
 
 def _merge(parents: DataFrame, links: DataFrame) -> DataFrame:
@@ -203,6 +234,6 @@ def _merge(parents: DataFrame, links: DataFrame) -> DataFrame:
     for end in ("node", "parent"):
         named = links.join(parents.toDF(end, "component"), end, "left")
         links = named.withColumn(end, F.coalesce("component", end)).drop("component")
-    merged = _components(links)
+    merged = stored(connected_components(links))
     moved = parents.join(merged.toDF("parent", "root"), "parent", "left")
     return stored(moved.select("node", F.coalesce("root", "parent").alias("parent")).union(merged))
