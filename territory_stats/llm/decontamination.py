@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -88,7 +87,6 @@ def _matched_rows(docs: DataFrame, finders: Iterator[_Finder]) -> DataFrame | No
     return stack(found) if found else None
 
 
-@cache
 def _letter_table() -> np.ndarray:
     """Each code point in lower case, or 0 if it is neither a letter nor a digit."""
     table = np.arange(sys.maxunicode + 1, dtype=np.uint32)
@@ -96,6 +94,9 @@ def _letter_table() -> np.ndarray:
     return table
 
 
+LETTER_TABLE = _letter_table()
+
+
 def _as_text(letters: np.ndarray) -> str:
     return letters.tobytes().decode("utf-32-le")
 
@@ -104,7 +105,7 @@ def _blocks(benchmark: DataFrame, block_letters: int) -> Iterator[list[tuple[int
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     block, size = [], 0
     for item_id, text in items.orderBy(F.length("text"), "text", "item_id").toLocalIterator():
-        letters = _letter_table()[code_points(text)]
+        letters = LETTER_TABLE[code_points(text)]
         if letters.any():
             block.append((item_id, letters[letters > 0]))
             size += len(letters) + ITEM_OVERHEAD
@@ -119,7 +120,7 @@ class _Finder:
     """Finds one block of the benchmark in texts."""
 
     def __init__(self, items: Sequence[tuple[int, np.ndarray]], edit_ratio: float, recall: float):
-        self._table, self._edit_ratio = _letter_table(), edit_ratio
+        self._edit_ratio = edit_ratio
         self._items = [(item_id, _as_text(letters)) for item_id, letters in items]
         self._index = CgkIndex([letters for _, letters in items], edit_ratio, recall)
 
@@ -131,7 +132,7 @@ class _Finder:
         """Each text's matches, in order of position."""
         decoded = [f" {text.decode(errors='replace')}" for text in texts]
         origins = bounds_of(list(map(len, decoded)))
-        folded = self._table.take(code_points("".join(decoded)))
+        folded = LETTER_TABLE.take(code_points("".join(decoded)))
         places = np.flatnonzero(folded > 0)
         letters, bounds = folded.take(places), np.searchsorted(places, origins)
         starts = np.flatnonzero((folded.take(places - 1) == 0) | (letters >= UNSPACED_SCRIPTS))

@@ -6,7 +6,6 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterable, Mapping
-from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -55,30 +54,6 @@ EXCEPTIONS = (
 )
 
 
-class Folding:
-    """Reduces a text to lower-case words in plain letters, with one space between them."""
-
-    def __init__(self):
-        self._table = _folding_table()
-
-    def __call__(self, text: str) -> str:
-        text = unicodedata.normalize("NFKC", text)
-        for sign, letter in SIGNS.items():
-            text = sign.sub(letter, text)
-        original = code_points(f" {text} ")
-        letters = self._table[original]
-        original, letters = original[letters > 0], letters[letters > 0]
-        gaps = letters == ord(" ")
-        digits = (original >= ord("0")) & (original <= ord("9"))
-        if digits.any():
-            # A word of only digits is a number rather than a disguise.
-            words = np.cumsum(gaps)
-            lettered = np.bincount(words, ~digits & ~gaps) > 0
-            letters = np.where(digits & ~lettered[words], original, letters)
-        return letters[1:][~(gaps[1:] & gaps[:-1])].tobytes().decode("utf-32-le").rstrip()
-
-
-@cache
 def _folding_table() -> np.ndarray:
     """Each code point's letter; a space if it separates words, and 0 if it is invisible."""
     table = np.arange(sys.maxunicode + 1, dtype=np.uint32)
@@ -90,21 +65,41 @@ def _folding_table() -> np.ndarray:
     return table
 
 
+FOLDING_TABLE = _folding_table()
+
+
+def fold(text: str) -> str:
+    """Reduce a text to lower-case words in plain letters, with one space between them."""
+    text = unicodedata.normalize("NFKC", text)
+    for sign, letter in SIGNS.items():
+        text = sign.sub(letter, text)
+    original = code_points(f" {text} ")
+    letters = FOLDING_TABLE[original]
+    original, letters = original[letters > 0], letters[letters > 0]
+    gaps = letters == ord(" ")
+    digits = (original >= ord("0")) & (original <= ord("9"))
+    if digits.any():
+        # A word of only digits is a number rather than a disguise.
+        words = np.cumsum(gaps)
+        lettered = np.bincount(words, ~digits & ~gaps) > 0
+        letters = np.where(digits & ~lettered[words], original, letters)
+    return letters[1:][~(gaps[1:] & gaps[:-1])].tobytes().decode("utf-32-le").rstrip()
+
+
 class Lexicon:
     """Finds whole-word terms, except where they lie inside an exception phrase."""
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = EXCEPTIONS):
-        self._fold = Folding()
-        self.weights = {self._fold(term): weight for term, weight in weights.items()}
+        self.weights = {fold(term): weight for term, weight in weights.items()}
         self._automaton = ahocorasick.Automaton()
-        for phrase, weight in (self.weights | dict.fromkeys(map(self._fold, exceptions))).items():
+        for phrase, weight in (self.weights | dict.fromkeys(map(fold, exceptions))).items():
             if phrase:
                 self._automaton.add_word(f" {phrase} ", (phrase, weight))
         self._automaton.make_automaton()
 
     def find(self, text: str) -> tuple[list[str], int]:
         """The folded terms, once for each occurrence, and the text's number of words."""
-        folded = self._fold(text)
+        folded = fold(text)
         hits = []
         if len(self._automaton):
             hits = [

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from territory_stats.llm.batches import map_texts
 from territory_stats.llm.corpus import KEY, beside_texts, keyed, sample_by_hash, stored
-from territory_stats.llm.lexicon import EXCEPTIONS, INSULTS, Folding, Lexicon
+from territory_stats.llm.lexicon import EXCEPTIONS, INSULTS, Lexicon, fold
 from territory_stats.operators.joins import join_per_key
 
 # Added to each text's length, so that one word weighs less in a very short text.
@@ -59,7 +58,7 @@ def fit_toxicity(
     if toxic_share in (None, 0, 1):
         return ToxicityModel(Lexicon(seeds, exceptions))
 
-    words = map_texts(examples, partial(_distinct_words, Folding()), "words array<string>")
+    words = map_texts(examples, _distinct_words, "words array<string>")
     counts = stored(
         words.select("half", "toxic", F.explode("words").alias("word"))
         .groupBy("word", "half")
@@ -87,7 +86,7 @@ def _examples(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
     return stored(chosen.dropDuplicates(["text_hash"]).select(half, "toxic", "text"))
 
 
-def _distinct_words(fold: Folding, texts: list[bytes]) -> list[list]:
+def _distinct_words(texts: list[bytes]) -> list[list]:
     return [[list(set(fold(text.decode(errors="replace")).split())) for text in texts]]
 
 
