@@ -22,7 +22,8 @@ from territory_stats.sources.tables import read_table, spread
 from territory_stats.storage.scratch import output_folder
 
 VOCABULARY, END_ID = "word_bpe_49k.json", 1
-SHARDS = 24
+# Where bytes, tokens and rows cannot all be even, the shards favour even bytes.
+SHARDS, SHARD_IMPORTANCE = 24, (16, 1, 1)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards of near equal size, with equal texts together."""
-    checksum = F.crc32(F.coalesce("text", F.lit("")))
-    placed = assign_shards(_documents(spark, data_dir), SHARDS, text_crc32=checksum)
+    docs, checksum = _documents(spark, data_dir), F.crc32(F.coalesce("text", F.lit("")))
+    placed = assign_shards(docs, SHARDS, importance=SHARD_IMPORTANCE, text_crc32=checksum)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select(
         "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "n_tokens"
