@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from territory_stats.operators.columns import require_columns
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 CHUNK_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -49,14 +50,21 @@ def filter_texts(docs: DataFrame, keeps: Callable[[list[bytes]], Iterable[bool]]
 
 
 def as_bytes(docs: DataFrame) -> DataFrame:
-    """Hand texts over as bytes, which need no decoding and cannot be malformed."""
+    """Hand texts over as bytes, which need no decoding and cannot be malformed.
+
+    Spark's default batches of texts would cost each task over 100 MB outside the heap, so a session
+    that sets no limit of its own is given one.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     return docs.withColumn("text", F.col("text").cast("binary"))
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``CHUNK_BYTES`` of ``text``, plus one document."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // CHUNK_BYTES
+        filled = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // CHUNK_BYTES
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)

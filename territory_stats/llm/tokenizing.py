@@ -19,9 +19,8 @@ from territory_stats.errors import InputError
 from territory_stats.llm.batches import bounds_of, map_texts, split_words
 from territory_stats.llm.corpus import keyed
 
-# A worker remembers words by a 128-bit hash, each in the one 64-byte slot that its hash names.
-CACHE_SLOTS, CACHED_IDS = 1 << 21, 11
-CACHE_SLOT = np.dtype([("digest", "u8", 2), ("count", "u4"), ("ids", "u4", CACHED_IDS)])
+# A worker remembers words of a few ids by a 128-bit hash, each in the one slot that its hash names.
+CACHE_BYTES, CACHED_IDS = 64 << 20, 11
 ID_LISTS = pa.list_(pa.uint32())
 
 # A plain word has letters of Latin-1, and then perhaps punctuation.
@@ -54,7 +53,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenize = self._tokenizer.model.tokenize
-        self._cache = np.zeros(CACHE_SLOTS, CACHE_SLOT)
+        width = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        slot = np.dtype([("digest", "u8", 2), ("count", width), ("ids", width, CACHED_IDS)])
+        self._cache = np.zeros(CACHE_BYTES // slot.itemsize, slot)
         spell = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._spelling = [spell(chr(code).lower())[0][0] for code in range(256)]
 
@@ -79,13 +80,13 @@ class Encoder:
         entries = self._cache.take(slots)
         new = (entries["digest"] != digests).any(axis=1)
         known, places = entries.compress(~new), np.arange(CACHED_IDS)
-        known_ids = known["ids"][places < known["count"][:, None]]
+        known_ids = known["ids"][places < known["count"][:, None]].astype(np.uint32)
 
         ids_of = self._ids_by_model if self._by_model else self._ids
         learnt = pa.array([ids_of(word.decode(errors="replace")) for word in words[new]], ID_LISTS)
         counts = learnt.value_lengths().to_numpy()
         short = counts <= CACHED_IDS
-        entries = np.zeros(short.sum(), CACHE_SLOT)
+        entries = np.zeros(short.sum(), entries.dtype)
         entries["digest"], entries["count"] = digests[new][short], counts[short]
         entries["ids"][places < counts[short, None]] = learnt.filter(short).flatten()
         self._cache.put(slots[new][short], entries)

@@ -25,7 +25,16 @@ def test_chunks_cover_a_batch_and_exceed_the_bound_by_one_text_at_most(monkeypat
     texts = [b"x" * size for size in (0, 4, 5, 35, 0, 9, 9, 1)]
     pieces = [p["text"].to_pylist() for p in batches.chunks([pa.record_batch({"text": texts})])]
     assert sum(pieces, []) == texts
-    assert max(sum(map(len, piece[1:])) for piece in pieces) < 10
+    assert max(sum(map(len, piece[:-1])) for piece in pieces) < 10
+
+
+def test_texts_reach_a_task_a_few_megabytes_at_a_time(spark):
+    def sizes(given):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in given)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    largest = batches.as_bytes(texts).mapInArrow(sizes, "size long").agg({"size": "max"}).first()[0]
+    assert largest < 1.1 * batches.BATCH_BYTES
 
 
 def test_task_code_loads_where_the_package_is_not_installed():

@@ -43,7 +43,7 @@ def test_one_large_id_escapes_instead_of_widening_its_word():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 50)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
     path = tokenizing.vocabulary_path(name)
     tokenizer, encoder = Tokenizer.from_file(path), tokenizing.Encoder(Path(path).read_text())
     parts = [*" \t\n\x0b\x1c\x85 ́'sAΣİé漢42.", "<|endoftext|>", "'ll"]
