@@ -19,8 +19,7 @@ from territory_stats.llm.batches import bounds_of
 TABLES_PER_WALK = 8
 MAX_WALKS = 512
 RECALL_TRIALS = 400
-# Items share a window size if their lengths are within this factor. A longer item is indexed by
-# its first LONGEST_WINDOW letters, and then verified whole like any other.
+# Items share a window size if their lengths are within this factor.
 SIZE_RATIO = 1.15
 LONGEST_WINDOW = 384
 EMBEDDING_BYTES = 16 << 20
@@ -136,7 +135,7 @@ class _Size:
 
 
 class CgkIndex:
-    """Proposes the items that may start at given places of a text.
+    """Proposes the items, of up to ``LONGEST_WINDOW`` letters, that may start at places of a text.
 
     An item with ``edit_ratio`` times its length in scattered edits is proposed with chance
     ``recall``, one with fewer edits more surely, and a verbatim one always.
@@ -157,7 +156,7 @@ class CgkIndex:
 
         self._sizes, self._screens = [], []
         for _, numbers in groupby(sorted(range(len(items)), key=size_class), size_class):
-            windows = {number: items[number][:LONGEST_WINDOW] for number in numbers}
+            windows = {number: items[number] for number in numbers}
             self._sizes.append(_Size(windows, edit_ratio, recall, self._walks, random))
             lengths = np.array([len(items[number]) for number in windows])
             grams, edits = lengths - self._gram + 1, (edit_ratio * lengths).astype(int)

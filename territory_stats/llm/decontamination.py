@@ -3,20 +3,23 @@
 Texts are compared by their lower-cased letters and digits, so spacing and punctuation don't count.
 Windows of the items' sizes start at every word. A CGK index proposes items for them, and the exact
 edit distance decides. The corpus is never shuffled: the index goes to it, a block at a time.
+
+A long item is indexed as consecutive windows that cover it. However its edits are distributed, one
+of those has no more than its share of them, and leads to the whole item being verified.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from territory_stats.llm.batches import bounds_of, code_points, filter_texts, map_texts
-from territory_stats.llm.cgk import CgkIndex
+from territory_stats.llm.cgk import LONGEST_WINDOW, CgkIndex
 from territory_stats.llm.corpus import KEY, keyed, stored, without
 from territory_stats.llm.edit_distance import close_parts
 from territory_stats.operators.joins import join_per_key
@@ -27,6 +30,8 @@ MATCHES = "array<struct<start long, end long, item_id long, edits int>>"
 # From Thai on, scripts may do without spaces, so that any letter can begin a word.
 UNSPACED_SCRIPTS = 0x0E00
 ITEM_OVERHEAD = 100
+# How far a cut through a long item moves back to reach the start of a word.
+WORD_REACH = 32
 
 
 def find_contamination(
@@ -101,14 +106,27 @@ def _as_text(letters: np.ndarray) -> str:
     return letters.tobytes().decode("utf-32-le")
 
 
+def _word_starts(folded: np.ndarray, places: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Which of the ``letters``, at these ``places`` of a text after a gap, may begin a word."""
+    return np.flatnonzero((folded.take(places - 1) == 0) | (letters >= UNSPACED_SCRIPTS))
+
+
+def _window_bounds(length: int, word_starts: np.ndarray) -> list[int]:
+    """Cut an item into few and near equal windows, each beginning a word if one is in reach."""
+    windows = -(-length // (LONGEST_WINDOW - WORD_REACH))
+    even = np.arange(windows) * length // windows
+    words = word_starts[np.searchsorted(word_starts, even, side="right") - 1]
+    return [*np.where(even - words <= WORD_REACH, words, even).tolist(), length]
+
+
 def _blocks(benchmark: DataFrame, block_letters: int) -> Iterator[list[tuple[int, np.ndarray]]]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     block, size = [], 0
     for item_id, text in items.orderBy(F.length("text"), "text", "item_id").toLocalIterator():
-        letters = LETTER_TABLE[code_points(text)]
-        if letters.any():
-            block.append((item_id, letters[letters > 0]))
-            size += len(letters) + ITEM_OVERHEAD
+        folded = LETTER_TABLE[code_points(f" {text}")]
+        if folded.any():
+            block.append((item_id, folded))
+            size += len(text) + ITEM_OVERHEAD
         if size >= block_letters:
             yield block
             block, size = [], 0
@@ -121,8 +139,16 @@ class _Finder:
 
     def __init__(self, items: Sequence[tuple[int, np.ndarray]], edit_ratio: float, recall: float):
         self._edit_ratio = edit_ratio
-        self._items = [(item_id, _as_text(letters)) for item_id, letters in items]
-        self._index = CgkIndex([letters for _, letters in items], edit_ratio, recall)
+        self._items, windows, sources = [], [], []
+        for number, (item_id, folded) in enumerate(items):
+            places = np.flatnonzero(folded)
+            letters = folded.take(places)
+            self._items.append((item_id, _as_text(letters)))
+            bounds = _window_bounds(len(letters), _word_starts(folded, places, letters))
+            windows += [letters[start:end] for start, end in pairwise(bounds)]
+            sources += [(number, start) for start in bounds[:-1]]
+        self._item_of, self._offset_of = np.array(sources).T
+        self._index = CgkIndex(windows, edit_ratio, recall)
 
     def match(self, docs: DataFrame) -> DataFrame:
         """Each row's ``KEY`` and ``matches``."""
@@ -135,11 +161,11 @@ class _Finder:
         folded = LETTER_TABLE.take(code_points("".join(decoded)))
         places = np.flatnonzero(folded > 0)
         letters, bounds = folded.take(places), np.searchsorted(places, origins)
-        starts = np.flatnonzero((folded.take(places - 1) == 0) | (letters >= UNSPACED_SCRIPTS))
 
-        numbers, starts = self._index.candidates(letters, starts).T
+        windows, starts = self._index.candidates(letters, _word_starts(folded, places, letters)).T
         owners = np.searchsorted(bounds, starts, side="right") - 1
-        proposed = zip(numbers.tolist(), owners.tolist(), starts.tolist())
+        numbers, starts = self._item_of[windows], starts - self._offset_of[windows]
+        proposed = sorted(zip(numbers.tolist(), owners.tolist(), starts.tolist()))
         matches = [[] for _ in texts]
         for (number, owner), group in groupby(proposed, lambda candidate: candidate[:2]):
             item_id, item = self._items[number]

@@ -13,7 +13,7 @@ from territory_stats.llm.cgk import Walks
 from territory_stats.llm.decontamination import drop_contaminated, find_contamination
 from territory_stats.llm.edit_distance import close_parts, closest_part
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, table
+from tests.llm.corpus import ODD_ROWS, documents, prose, table, words
 
 ITEMS = [prose(length, ("item", length)) for length in (15, 18, 25, 40, 41, 70, 150)]
 
@@ -76,6 +76,20 @@ def test_recall_reaches_its_target_and_every_match_is_true(spark):
     assert np.mean(found[0.06]) >= 0.92
 
 
+def test_a_long_item_is_found_wherever_its_edits_gather(spark):
+    item = words(400, "long item")
+    rewritten = [[*item[:at], *words(14, at), *item[at + 14 :]] for at in (0, 20, 190, 386)]
+    texts = [" ".join(parts) for parts in (*rewritten, item, item[:300], item[100:])]
+    texts.append(f"{prose(50, 0)} {texts[0]} {prose(50, 1)}")
+    whole, unspaced = letters_of(" ".join(item)), letters_of(prose(400, "unspaced"))
+    benchmark = table(spark, [(0, " ".join(item)), (1, unspaced)], "item_id")
+    found = find_contamination(documents(spark, enumerate([*texts, unspaced])), benchmark)
+    least = [int(distances(whole, letters_of(text)).min()) for text in texts]
+    expected = [[edits] if edits <= 0.06 * len(whole) else [] for edits in least]
+    assert list(map(len, expected)) == [1, 1, 1, 1, 1, 0, 0, 1]
+    assert_rows(found.select("doc_id", "matches.edits"), enumerate([*expected, [0]]))
+
+
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("block_letters", [200, 10_000])
 def test_spans_point_into_the_original_text_across_blocks(spark, block_letters):
