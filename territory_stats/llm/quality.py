@@ -4,11 +4,14 @@ The corpus is a mixture of good and bad text. The share of good text is estimate
 where trusted documents are most at home (best-bin estimation, Garg et al., 2021). Given that prior,
 the risk on bad text follows from the other two, and a linear model minimises the non-negative
 form of the unbiased risk (Kiryo et al., 2017).
+
+That risk is taken over all unlabelled texts. Spark measures its value and slope in a few passes,
+and a bounded sample only supplies its curvature for the steps between them (Jordan et al., 2019).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +28,13 @@ MIN_SPREAD = 0.02
 SCORE_BINS, DOUBT = 1000, 0.05
 STEPS, STEP_SIZE = 400, 0.05
 DECAY, DECAY_PER_EXAMPLE = 2e-4, 0.3
+# The pull back to the last measured weights keeps the steps where that measurement holds.
+CORPUS_PASSES, PULL = 4, 1e-3
+# Rounding makes the corpus's means independent of the order in which tasks add them up.
+MEAN_DIGITS = 9
+
+# The mean score of some texts under given weights, and its slope.
+Acceptance = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -51,10 +61,10 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on ``quality_features`` and the ``doc_id`` of trusted documents.
 
-    Copies of a text count once, and null ids are never trusted. The weights are fitted on at most
-    ``max_examples`` trusted and as many unlabelled texts, chosen by their hash; the prior is
-    estimated on all. If either half of the corpus has fewer than ``MIN_TRUSTED`` trusted texts,
-    nothing is learnt and every text scores one half.
+    Copies of a text count once, and null ids are never trusted. The risk covers at most
+    ``max_examples`` trusted texts, chosen by their hash, and all unlabelled ones, of which as many
+    guide the search. The prior and the features' scales come from all texts. If either half of the
+    corpus has fewer than ``MIN_TRUSTED`` trusted texts, nothing is learnt and all score one half.
     """
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     marked = features.join(marks, "doc_id", "left").groupBy("text_hash", *FEATURES)
@@ -63,7 +73,8 @@ def fit_quality(
     if min(np.bincount(positive_halves, minlength=2)) < MIN_TRUSTED:
         return QualityModel()
     unlabelled, unlabelled_halves = _sample(texts, max_examples)
-    centre, spread = positive.mean(axis=0), np.maximum(unlabelled.std(axis=0), MIN_SPREAD)
+    centre = positive.mean(axis=0)
+    spread = np.maximum(_measure(texts, map(F.stddev_pop, FEATURES)), MIN_SPREAD)
     positive, unlabelled = (
         np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
         for rows in (positive, unlabelled)
@@ -79,12 +90,19 @@ def fit_quality(
         origin = np.zeros(len(FEATURES) + 1)
         return _descend(lambda weights: _contrast_gradient(weights, *examples), origin, decay)
 
+    def corpus_acceptance(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        scored, score = texts.withColumn("score", model(scaled).score()), F.col("score")
+        rise = score * (1 - score)
+        means = _measure(scored, map(F.avg, [score, rise, *(rise * F.col(f) for f in FEATURES)]))
+        return means[0], np.append((means[2:] - means[1] * centre) / spread, means[1])
+
     # A ranking flatters the texts that it was fitted on, so each half is ranked by the other.
     first, second = ranking(0), ranking(1)
     unseen = F.when(_half() == 0, model(first).score()).otherwise(model(second).score())
     prior = _estimate_prior(texts, unseen)
-    risk = partial(risk_gradient, positive=positive, unlabelled=unlabelled, prior=prior)
-    return model(_descend(risk, (first + second) / 2, decay), prior)
+    good, sample = partial(mean_acceptance, positive), partial(mean_acceptance, unlabelled)
+    start = (first + second) / 2
+    return model(minimise_risk(start, good, corpus_acceptance, sample, prior, decay), prior)
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -108,16 +126,45 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, min_score: float = 0.5
     )
 
 
+def minimise_risk(
+    weights: np.ndarray,
+    positive: Acceptance,
+    unlabelled: Acceptance,
+    sample: Acceptance,
+    prior: float,
+    decay: float,
+) -> np.ndarray:
+    """The weights of least measured risk, asking ``unlabelled`` only ``CORPUS_PASSES`` times.
+
+    In between, the ``sample`` stands in for it, shifted to agree with the last measurement.
+    """
+    stand_in, pull, measured = sample, 0.0, []
+    for _ in range(CORPUS_PASSES):
+        gradient = partial(risk_gradient, positive=positive, unlabelled=stand_in, prior=prior)
+        weights = _descend(gradient, weights, decay, pull)
+        (accepted, _), (overall, slope) = positive(weights), unlabelled(weights)
+        risk = prior * (1 - accepted) + max(overall - prior * accepted, 0)
+        measured.append((risk + decay * weights[:-1] @ weights[:-1] / 2, weights))
+        stand_in, pull = _shifted(sample, weights, overall, slope), PULL
+    return min(measured, key=lambda entry: entry[0])[1]
+
+
+def mean_acceptance(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean score of rows of features, and its slope in the weights."""
+    scores = _sigmoid(rows @ weights)
+    return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
+
+
 def risk_gradient(
-    weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
+    weights: np.ndarray, positive: Acceptance, unlabelled: Acceptance, prior: float
 ) -> np.ndarray:
     """The direction in which the non-negative risk rises, under the sigmoid loss.
 
     The risk on bad texts is the unlabelled texts' less the good ones' part in it. A negative value
     means overfitting, and the step then only brings it back up.
     """
-    accepted, accepted_slope = _mean_acceptance(weights, positive)
-    overall, overall_slope = _mean_acceptance(weights, unlabelled)
+    accepted, accepted_slope = positive(weights)
+    overall, overall_slope = unlabelled(weights)
     negative_slope = overall_slope - prior * accepted_slope
     if overall < prior * accepted:
         return -negative_slope
@@ -138,9 +185,20 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _mean_acceptance(weights: np.ndarray, rows: np.ndarray) -> tuple[float, np.ndarray]:
-    scores = _sigmoid(rows @ weights)
-    return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
+def _measure(texts: DataFrame, aggregates: Iterable[Column]) -> np.ndarray:
+    return np.round(texts.agg(*aggregates).first(), MEAN_DIGITS)
+
+
+def _shifted(sample: Acceptance, anchor: np.ndarray, mean: float, slope: np.ndarray) -> Acceptance:
+    """The sample's acceptance, plus the plane that gives it this mean and slope at ``anchor``."""
+    sample_mean, sample_slope = sample(anchor)
+    gap, tilt = mean - sample_mean, slope - sample_slope
+
+    def acceptance(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        own_mean, own_slope = sample(weights)
+        return own_mean + gap + tilt @ (weights - anchor), own_slope + tilt
+
+    return acceptance
 
 
 def _contrast_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray):
@@ -149,11 +207,11 @@ def _contrast_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np
     return missed @ positive / len(positive) + mistaken @ unlabelled / len(unlabelled)
 
 
-def _descend(gradient: Callable, weights: np.ndarray, decay: float) -> np.ndarray:
-    """Adam with shrinking steps, and a small penalty on all weights but the bias."""
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+def _descend(gradient: Callable, start: np.ndarray, decay: float, pull: float = 0.0) -> np.ndarray:
+    """Adam with shrinking steps, a penalty on all weights but the bias, and a pull to the start."""
+    weights, mean, square = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(1, STEPS + 1):
-        slope = gradient(weights) + decay * np.append(weights[:-1], 0)
+        slope = gradient(weights) + decay * np.append(weights[:-1], 0) + pull * (weights - start)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights = weights - STEP_SIZE * (1 - step / STEPS) * direction

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,8 @@ from territory_stats.llm.corpus import stored
 from territory_stats.llm.quality import (
     drop_low_quality,
     fit_quality,
+    mean_acceptance,
+    minimise_risk,
     quality_features,
     risk_gradient,
     score_quality,
@@ -39,7 +43,26 @@ def test_the_step_follows_the_risk_unless_its_negative_part_is_below_zero(prior)
     positive, unlabelled = chance.normal(1, 1, (50, 3)), chance.normal(0, 1, (80, 3))
     assert (parts(at)[1] < 0) == (prior > 0.9)
     numeric = [(objective(at + step) - objective(at - step)) / 2e-6 for step in np.eye(3) * 1e-6]
-    assert np.allclose(risk_gradient(at, positive, unlabelled, prior), numeric, atol=1e-6)
+    good, mixed = (partial(mean_acceptance, own) for own in (positive, unlabelled))
+    assert np.allclose(risk_gradient(at, good, mixed, prior), numeric, atol=1e-6)
+
+
+def test_junk_that_the_sample_lacks_is_learnt_from_the_whole_corpus():
+    def around(centre: tuple[int, int], count: int) -> np.ndarray:
+        return np.column_stack([chance.normal(centre, 0.3, (count, 2)), np.ones(count)])
+
+    def rare_junk_accepted(unlabelled: np.ndarray) -> float:
+        acceptances = (partial(mean_acceptance, own) for own in (trusted, unlabelled, sample))
+        weights = minimise_risk(np.zeros(3), *acceptances, prior=0.6, decay=1e-3)
+        assert np.mean(good @ weights > 0) > 0.99
+        return np.mean(rare @ weights > 0)
+
+    chance = np.random.default_rng(0)
+    trusted, good = around((0, 0), 500), around((0, 0), 600)
+    common, rare = around((3, 0), 300), around((0, 3), 100)
+    sample = np.vstack([good[:150], common[:100]])
+    assert rare_junk_accepted(sample) > 0.9
+    assert rare_junk_accepted(np.vstack([good, common, rare])) < 0.05
 
 
 @pytest.mark.parametrize("bad", [0, 150, 900])
