@@ -66,6 +66,17 @@ def precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY, "serial")
 
 
+def source_partition() -> Column:
+    """The partition that a row was read in, by which identical rows can be told apart in bulk."""
+    return F.spark_partition_id().alias("source_partition")
+
+
+def in_sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort rows across partitions. Identical ones are spread by their ``source_partition``."""
+    ranged = rows.repartitionByRange(*order, "source_partition").drop("source_partition")
+    return ranged.sortWithinPartitions(*order)
+
+
 def sample_by_hash(rows: DataFrame, bound: int, ties: Sequence[str] = ()) -> DataFrame:
     """At most ``bound`` rows of a stored table of distinct texts: those with the least hashes."""
     share = 1.2 * bound / max(rows.count(), 1)

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from territory_stats.llm.batches import map_texts
-from territory_stats.llm.corpus import KEY, beside_texts, keyed, stored
+from territory_stats.llm.corpus import (
+    KEY,
+    beside_texts,
+    in_sorted_ranges,
+    keyed,
+    source_partition,
+    stored,
+)
 from territory_stats.operators.joins import join_per_key
 
 WORD_BITS = 64
@@ -39,14 +46,11 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
         keyed(docs), partial(_hash_lines, min_length), "lines array<struct<line binary, pos int>>"
     )
     # Choosing the ranges reads the input once more, so it is stored first.
-    occurrences = stored(hashes.select(*KEY, F.inline("lines")))
+    occurrences = stored(hashes.select(*KEY, F.inline("lines"), source_partition()))
     order = [F.col("line"), F.desc_nulls_last("doc_id"), F.col("text_hash"), F.col("pos")]
-    ranged = occurrences.repartitionByRange(*order).sortWithinPartitions(*order)
-    judged = stored(
-        ranged.mapInArrow(
-            partial(_stream, min_documents), f"{occurrences.schema.toDDL()}, verdict tinyint"
-        )
-    )
+    ranged = in_sorted_ranges(occurrences, order)
+    verdicts = f"{ranged.schema.toDDL()}, verdict tinyint"
+    judged = stored(ranged.mapInArrow(partial(_stream, min_documents), verdicts))
     dropped = judged.where(F.col("verdict") == DROP).unionByName(
         _settle_edges(judged.where(F.col("verdict") == AT_EDGE), min_documents)
     )
@@ -93,25 +97,17 @@ def _hash_lines(min_length: int, texts: list[bytes]) -> list[list]:
 
 
 def _stream(min_documents: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge a sorted partition, holding back only the first documents of the line in progress.
+    """Judge a sorted partition as it passes, holding nothing back however many rows share an id.
 
-    An occurrence behind ``min_documents`` others goes whatever other partitions hold. The first
-    ones of the partition's first and last line do depend on them, and are marked ``AT_EDGE``.
+    An occurrence behind ``min_documents`` others goes whatever other batches hold. The first ones
+    of a batch's first and last line do depend on them, and are marked ``AT_EDGE``.
     """
-    held, first_line = None, None
-    for batch in batches:
-        rows = batch if held is None else pa.concat_batches([held, batch])
+    for rows in batches:
         lines = rows["line"].to_numpy(zero_copy_only=False)
-        first_line = first_line or lines[0]
         rank, documents = _rank_documents(lines, rows["doc_id"])
-        leading = rank <= min_documents
-        waiting = leading & (lines == lines[-1:])
         verdict = np.where((rank > 1) & (documents >= min_documents), DROP, KEEP)
-        verdict[leading & (lines == np.array([first_line], object))] = AT_EDGE
-        held = rows.filter(waiting)
-        yield _with_verdict(rows, verdict).filter(~waiting & (verdict != KEEP))
-    if held is not None:
-        yield _with_verdict(held, np.full(len(held), AT_EDGE))
+        verdict[(rank <= min_documents) & ((lines == lines[:1]) | (lines == lines[-1:]))] = AT_EDGE
+        yield rows.append_column("verdict", pa.array(verdict, pa.int8())).filter(verdict != KEEP)
 
 
 def _rank_documents(lines: np.ndarray, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,16 +122,17 @@ def _rank_documents(lines: np.ndarray, ids: pa.Array) -> tuple[np.ndarray, np.nd
     return rank, np.maximum.reduceat(rank, starts)[line]
 
 
-def _with_verdict(rows: pa.RecordBatch, verdict: np.ndarray) -> pa.RecordBatch:
-    return rows.append_column("verdict", pa.array(verdict, pa.int8()))
-
-
 def _settle_edges(edges: DataFrame, min_documents: int) -> DataFrame:
-    """Those that go. A line has here at most ``min_documents`` documents from each partition."""
-    line = Window.partitionBy("line")
-    return (
-        edges.withColumn("rank", F.dense_rank().over(line.orderBy(F.desc_nulls_last("doc_id"))))
-        .withColumn("documents", F.max("rank").over(line))
-        .where((F.col("rank") > 1) & (F.col("documents") >= min_documents))
-        .drop("rank", "documents")
+    """Those that go. Each task sends a line's window only its first ``min_documents`` ids."""
+    largest_first = Window.partitionBy("line").orderBy(F.desc_nulls_last("doc_id"))
+    common = (
+        edges.select("line", "doc_id")
+        .distinct()
+        .withColumn("rank", F.row_number().over(largest_first))
+        .where(F.col("rank") <= min_documents)
+        .groupBy("line")
+        .agg(F.max("doc_id").alias("keeper"), F.count("*").alias("documents"))
+        .where(F.col("documents") >= min_documents)
     )
+    settled = join_per_key(edges, common, ["line"], "inner")
+    return settled.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).select(*edges.columns)

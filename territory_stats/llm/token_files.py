@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from territory_stats.errors import InputError
 from territory_stats.llm import simple8b
 from territory_stats.llm.batches import as_bytes, bounds_of, chunks
-from territory_stats.llm.corpus import keyed, stored
+from territory_stats.llm.corpus import in_sorted_ranges, keyed, source_partition, stored
 from territory_stats.llm.tokenizing import SharedEncoder
 from territory_stats.storage import files
 
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     if files.exists(spark, f"{folder}/index"):
         raise InputError(f"{folder} already holds token files")
     order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
-    ordered = as_bytes(keyed(docs)).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = in_sorted_ranges(as_bytes(keyed(docs)).select("*", source_partition()), order)
     write = partial(_write_part, folder, SharedEncoder(spark, tokenizer_path), end_id)
     segments = stored(ordered.mapInArrow(write, SEGMENTS))
 

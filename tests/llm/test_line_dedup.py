@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from territory_stats.llm import queries
+from territory_stats.llm.corpus import in_sorted_ranges, source_partition
 from territory_stats.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -57,6 +59,24 @@ def test_lines_cut_by_partitions_and_batches_are_judged_whole(
     assert_rows(result, brute_force(rows, 40, min_documents))
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_an_id_on_very_many_rows_counts_as_one_document(spark):
+    common, rare = prose(12, "common"), prose(12, "rare")
+    rows = [(None, f"{common}\n{rare}\n{number}") for number in range(100)]
+    rows += [(9, f"{rare}\n{common}")] * 100 + [(doc_id, common) for doc_id in range(3)]
+    docs = documents(spark, rows)
+    assert_rows(apply_keep_bitmaps(docs, keep_bitmaps(docs)), brute_force(rows, 40, 5))
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_identical_rows_are_sorted_into_several_ranges(spark):
+    rows = spark.range(0, 700, numPartitions=14).selectExpr("least(id, 100) AS value")
+    ranged = in_sorted_ranges(rows.select("value", source_partition()), [F.col("value")])
+    placed = ranged.select("value", F.spark_partition_id().alias("range")).toPandas()
+    assert placed["value"].is_monotonic_increasing
+    assert placed["range"].value_counts().max() <= 200
+
+
 def test_a_bitmap_holds_only_the_words_that_lose_a_line(spark):
     common = prose(12, "common")
     lines = [common if place in (63, 130) else "" for place in range(1000)]
