@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from territory_stats.llm.batches import map_texts
 from territory_stats.llm.corpus import KEY, beside_texts, keep_marked, keyed, precedence, stored
 from territory_stats.llm.minmax import MinMaxBands, shingle_sets
+from territory_stats.llm.salting import salted_join
 from territory_stats.operators.graphs import connected_components
 from territory_stats.operators.joins import join_per_key, with_group_totals
 
@@ -210,9 +211,11 @@ def _choose_pivots(members: DataFrame, pivots: int) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = members.where("is_pivot").alias("a").join(members.alias("b"), "bucket")
+    member = F.struct("node", "component", "size", "reach", "is_pivot")
+    pivots = members.where("is_pivot").select("bucket", member.alias("a"))
+    pairs = salted_join(members.select("bucket", member.alias("b")), pivots, "bucket")
     possible = _enough(F.least("a.reach", "b.reach"), F.col("a.size"), F.col("b.size"), threshold)
-    return (
+    return stored(
         pairs.where((F.col("a.component") != F.col("b.component")) & possible)
         .where("NOT b.is_pivot OR a.node < b.node")
         .select(F.col("b.node").alias("node"), F.col("a.node").alias("parent"))
@@ -221,8 +224,8 @@ def _pivot_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (``node``, ``parent``) whose full sets are similar enough."""
-    both = pairs.join(sets.toDF("parent", "others"), "parent").join(sets, "node")
+    """The stored pairs (``node``, ``parent``) whose full sets are similar enough."""
+    both = salted_join(pairs, sets.toDF("parent", "others"), "parent").join(sets, "node")
     overlap = F.size(F.array_intersect("shingles", "others")).cast("long")
     total = F.size("shingles").cast("long") + F.size("others")
     similar = overlap * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
