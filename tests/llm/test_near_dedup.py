@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from territory_stats.llm import near_dedup
+from territory_stats.llm import near_dedup, salting
 from territory_stats.llm.minmax import MinMaxBands, shingle_sets
 from territory_stats.llm.near_dedup import near_duplicates
 from tests.comparing import assert_rows, components
@@ -76,6 +76,7 @@ def test_signatures_estimate_similarity_without_bias_from_half_the_permutations(
 
 def test_components_equal_those_of_comparing_all_pairs(spark, monkeypatch, compared_pairs):
     monkeypatch.setattr(near_dedup, "FIRST_PIVOTS", 1)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 4)
     chance, long = random.Random(1), words(400, "chain")
     texts = [" ".join(long[start : start + 74]) for start in range(0, 200, 10)]
     texts += [" ".join(edited(words(90, 0), chance.randrange(6), chance)) for _ in range(80)]
