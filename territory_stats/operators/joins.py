@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from territory_stats.functions.folding import normalize_text
 from territory_stats.functions.names import ColumnOrName
 from territory_stats.operators.aggregates import last_per_key
-from territory_stats.storage.scratch import cut_lineage
+from territory_stats.storage.scratch import cached, cut_lineage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_DIGEST = "_digest"
+_DIGEST_ROW_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -44,6 +48,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
+@contextmanager
+def sieved_by_key(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """All the rows of the keys in ``wanted`` and, if a 64-bit hash collides, those of another key.
+
+    The two sides are compared by their hashes first. However large both are, ``rows`` is shuffled
+    only if they have too many keys in common to broadcast. It is read twice.
+    """
+    hashed, asked = (side.withColumn(_DIGEST, F.xxhash64(*key)) for side in (rows, wanted))
+    shared = hashed.select(_DIGEST).distinct().join(asked.select(_DIGEST).distinct(), _DIGEST)
+    with cached(shared):
+        small = shared.count() * _DIGEST_ROW_BYTES <= MAX_BROADCAST_BYTES
+        sieve = F.broadcast(shared) if small else shared
+        yield hashed.join(sieve, _DIGEST, "left_semi").drop(_DIGEST)
+
+
 def lookup_join(rows: DataFrame, lookup: Lookup, on: ColumnOrName, label: str) -> DataFrame:
     """Add the label of the last entry whose key equals ``on`` but for case and accents.
 

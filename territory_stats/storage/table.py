@@ -9,7 +9,7 @@ touches. The current folders always hold exactly the table's rows, as plain Parq
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from territory_stats.errors import InputError
 from territory_stats.operators.joins import join_per_key
+from territory_stats.operators.partitioning import tasks_for_rows
 from territory_stats.storage import files
 from territory_stats.storage.ledger import Entry, Ledger
 from territory_stats.storage.scratch import cached
@@ -25,6 +26,8 @@ BUCKETS_SETTING = "spark.territory_stats.buckets"
 
 _BUCKET = "_bucket"
 
+Settle = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class Table:
     """A table at ``path``, with one writer at a time.
@@ -35,6 +38,10 @@ class Table:
     A write may carry a ``mark``: a rising number, such as a stream's batch id. It is committed with
     the rows, and an append or upsert whose mark was already reached is skipped, so a replayed batch
     changes nothing.
+
+    A write may also ``settle`` each key's rows: that function gets the rows and the columns to
+    group them by, which it must keep, and returns the rows to store. Its grouping and the bucketing
+    share one shuffle. The rows are counted and sampled first, so they should be cheap to read.
     """
 
     def __init__(
@@ -76,27 +83,34 @@ class Table:
         """The rows of the last write, from which a stopped batch can carry on."""
         return self._scan([f"{self.path}/data/{name}" for _, name in self._last["parts"]])
 
+    def buckets_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the buckets in which ``wanted`` would be stored."""
+        return self._scan(self.folders(self._buckets_of(wanted)))
+
     def rows_for(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The current rows that share their key, or the columns ``on``, with ``wanted``.
 
         Only the buckets of ``wanted``, which should be cached, are read.
         """
         keys = wanted.select(*(on or self.key))
-        rows = self._scan(self.folders(self._buckets_of(keys)))
-        return join_per_key(rows, keys.distinct(), keys.columns, "left_semi")
+        return join_per_key(self.buckets_for(keys), keys.distinct(), keys.columns, "left_semi")
 
-    def replace(self, rows: DataFrame, mark: int | None = None) -> Table:
+    def replace(
+        self, rows: DataFrame, mark: int | None = None, settle: Settle | None = None
+    ) -> Table:
         """Make ``rows`` the whole table."""
         cores = str(self.spark.sparkContext.defaultParallelism)
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, cores)) if self._bucket_by else 1
         layout = {"key": self.key, "bucket_by": self._bucket_by, "buckets": buckets}
-        return self._write(rows, {**layout, "schema": rows.schema.jsonValue()}, None, mark)
+        return self._write(rows, layout, None, mark, settle)
 
-    def append(self, rows: DataFrame, mark: int | None = None) -> Table:
+    def append(
+        self, rows: DataFrame, mark: int | None = None, settle: Settle | None = None
+    ) -> Table:
         """Add rows, neither reading nor rewriting the stored ones."""
         if not self.exists:
-            return self.replace(rows, mark)
-        return self if self._reached(mark) else self._write(rows, self._layout, [], mark)
+            return self.replace(rows, mark, settle)
+        return self if self._reached(mark) else self._write(rows, self._layout, [], mark, settle)
 
     def upsert(
         self, rows: DataFrame, mark: int | None = None, delete_where: Column | None = None
@@ -151,19 +165,25 @@ class Table:
         return self.spark.read.schema(StructType.fromJson(self._layout["schema"])).parquet(*folders)
 
     def _write(
-        self, rows: DataFrame, layout: Entry, replaced: list[int] | None, mark: int | None
+        self,
+        rows: DataFrame,
+        layout: Entry,
+        replaced: list[int] | None,
+        mark: int | None,
+        settle: Settle | None = None,
     ) -> Table:
         """Write and commit rows in place of the ``replaced`` buckets; None stands for all."""
+        if settle and not layout["bucket_by"]:
+            raise ValueError(f"The table {self.path} has no key to settle rows by")
         name = uuid.uuid4().hex
         folder, parts = f"{self.path}/data/{name}", [[0, name]]
         if layout["bucket_by"]:
-            # Rebalancing gathers a small bucket in one file, and splits a hot one among tasks.
-            bucketed = rows.withColumn(_BUCKET, _bucket(layout)).hint("rebalance", _BUCKET)
-            ordered = bucketed.sortWithinPartitions(_BUCKET, *layout["key"])
-            ordered.write.partitionBy(_BUCKET).parquet(folder)
-            parts = self._bucket_parts(name)
+            bucketed = _in_buckets(rows, layout, self.key, settle)
+            bucketed.write.partitionBy(_BUCKET).parquet(folder)
+            rows, parts = bucketed.drop(_BUCKET), self._bucket_parts(name)
         else:
             rows.write.parquet(folder)
+        layout = {"schema": rows.schema.jsonValue(), **layout}
         mark = self.mark if mark is None else mark
         commit = {"layout": layout, "parts": parts, "replaced": replaced, "mark": mark}
         self._commits.record(commit)
@@ -172,6 +192,17 @@ class Table:
         return self
 
 
+def _in_buckets(
+    rows: DataFrame, layout: Entry, key: Sequence[str], settle: Settle | None
+) -> DataFrame:
+    """Sort the rows into buckets. A small one makes few files; a hot one is split among tasks."""
+    rows, key = rows.withColumn(_BUCKET, _bucket(layout)), [_BUCKET, *key]
+    if settle is None:
+        return rows.hint("rebalance", _BUCKET).sortWithinPartitions(*key)
+    ranges = rows.repartitionByRange(tasks_for_rows(rows), *key)
+    return settle(ranges, key).sortWithinPartitions(*key)
+
+
 def _bucket(layout: Entry) -> Column:
     """Hashing the text makes a key's bucket independent of the width of its integers."""
     texts = [F.col(name).cast("string") for name in layout["bucket_by"]]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from territory_stats.operators.aggregates import has_key
-from territory_stats.operators.joins import Lookup, join_per_key
+from territory_stats.operators.joins import Lookup, join_per_key, sieved_by_key
 from territory_stats.operators.reshape import stack
 from territory_stats.operators.scans import fits_in_windows, scan_groups
 from territory_stats.plans.ballots import folded_name, may_be_presidential, presidential_rows
@@ -86,13 +85,10 @@ def follow_election_night(
     rows = results.read(spark, schemas.ELECTION_RESULTS).where(counts)
     rows = rows.withColumn("window_start", F.window("reported_at", WINDOW_LENGTH)["start"])
     table = Table(spark, f"{output_dir}/live/election_night", DEPARTMENT_COUNT, DEPARTMENT_COUNT)
-    log = _LineLog(table, "window_start")
-    station = [*log.moment, "id_brut_miom"]
+    log = _LineLog(table, "window_start", marks_counted=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with log.compared(batch) as (unseen, earlier):
-            counted = earlier.select(*station).distinct().withColumn("counted", F.lit(True))
-            lines = log.add(join_per_key(unseen, counted, station), batch_id)
+        lines = log.add(batch, batch_id)
         new_station = F.when(F.isnull("counted"), F.col("id_brut_miom"))
         added = lines.groupBy(*log.moment).agg(
             F.count_distinct(new_station).alias("stations"), F.sum("voix").alias("votes")
@@ -139,8 +135,7 @@ def follow_lead_changes(
     log = _LineLog(table, "reported_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with log.compared(batch) as (unseen, _):
-            lines = log.add(unseen, batch_id)
+        lines = log.add(batch, batch_id)
         named = lines.withColumn("candidate", folded_name())
         reports.append(add_votes(named, [*log.moment, "candidate"], "voix"), batch_id)
         with cached(reports.rows_for(lines)) as affected:
@@ -189,27 +184,41 @@ class _LineLog:
     """The distinct lines that a count has taken in, bucketed like its table.
 
     There are as many as input rows, so they are remembered in Parquet, not in the state store. A
-    repeat has the key and the ``time`` of its original. A batch therefore reads only its own
-    buckets, and Parquet's statistics skip the files from outside its span of time.
+    repeat has the key, the ``time`` and the station of its original. A batch therefore reads only
+    its own buckets, Parquet's statistics skip the files from outside its span of time, and it is
+    compared only with the lines of its own stations.
+
+    With ``marks_counted``, ``counted`` is true for a line whose station an earlier batch brought at
+    the same moment, and null for the others.
     """
 
-    def __init__(self, table: Table, time: str) -> None:
-        self.moment, self._time = [*table.key, time], time
-        self._lines = Table(table.spark, f"{table.path}/lines", self.moment, table.key)
+    def __init__(self, table: Table, time: str, marks_counted: bool = False) -> None:
+        self.moment, self._time, self._marks_counted = [*table.key, time], time, marks_counted
+        station = [*self.moment, "id_brut_miom", "spread"]
+        self._lines = Table(table.spark, f"{table.path}/lines", station, table.key)
 
-    @contextmanager
-    def compared(self, batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """A batch's unseen lines, and the logged ones that share a moment with the batch."""
-        if not self._lines.exists:
-            yield batch.distinct(), batch.limit(0)
-            return
-        with cached(batch.select(*self.moment).distinct()) as touched:
-            ends = touched.agg(*[end(self._time).cast("string") for end in (F.min, F.max)]).first()
-            in_span = F.col(self._time).between(*[F.lit(end).cast("timestamp_ntz") for end in ends])
-            with cached(self._lines.rows_for(touched).where(in_span)[batch.columns]) as earlier:
-                # Copies within the batch are merged first, so that they don't meet in one task.
-                yield join_per_key(batch.distinct(), earlier, batch.columns, "left_anti"), earlier
-
-    def add(self, unseen: DataFrame, batch_id: int) -> DataFrame:
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch's unseen lines and return them, also if it was logged before a stop."""
-        return self._lines.append(unseen, batch_id).last_written()
+        lines = self._marked(batch, logged=False)
+        if not self._lines.exists:
+            return self._lines.append(lines, batch_id, self._unseen).last_written()
+        ends = batch.agg(*[end(self._time).cast("string") for end in (F.min, F.max)]).first()
+        in_span = F.col(self._time).between(*[F.lit(end).cast("timestamp_ntz") for end in ends])
+        nearby = self._lines.buckets_for(batch).where(in_span)[batch.columns]
+        with sieved_by_key(self._marked(nearby, logged=True), lines, self._lines.key) as earlier:
+            both = lines.unionByName(earlier)
+            return self._lines.append(both, batch_id, self._unseen).last_written()
+
+    @staticmethod
+    def _marked(lines: DataFrame, logged: bool) -> DataFrame:
+        """``spread`` keeps the lines without a station from forming one large group."""
+        spread = F.when(F.isnull("id_brut_miom"), F.xxhash64(*lines.columns))
+        return lines.withColumns({"spread": spread, "logged": F.lit(logged)})
+
+    def _unseen(self, lines: DataFrame, station: Sequence[str]) -> DataFrame:
+        """One copy of each line of which no copy is ``logged``. Lines are compared in full."""
+        lines = lines.groupBy(*lines.drop("logged").columns).agg(F.max("logged").alias("logged"))
+        if self._marks_counted:
+            known_station = F.max("logged").over(Window.partitionBy(*station))
+            lines = lines.withColumn("counted", F.when(known_station, True))
+        return lines.where(~F.col("logged")).drop("logged")
