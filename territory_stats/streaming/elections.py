@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from territory_stats.operators.aggregates import has_key
 from territory_stats.operators.joins import Lookup, join_per_key, sieved_by_key
+from territory_stats.operators.partitioning import tasks_for_rows
 from territory_stats.operators.reshape import stack
 from territory_stats.operators.scans import fits_in_windows, scan_groups
 from territory_stats.plans.ballots import folded_name, may_be_presidential, presidential_rows
@@ -131,14 +132,18 @@ def follow_lead_changes(
     """
     rows = results.read(spark, schemas.ELECTION_RESULTS).where(is_countable())
     table = Table(spark, f"{output_dir}/live/leaders", CONTEST, CONTEST)
-    reports = Table(spark, f"{table.path}/reports", CONTEST, CONTEST)
     log = _LineLog(table, "reported_at")
+    reports = Table(spark, f"{table.path}/reports", log.moment, CONTEST)
+
+    def per_candidate(lines: DataFrame, moment: Sequence[str]) -> DataFrame:
+        named = lines.withColumn("candidate", folded_name())
+        return add_votes(named, [*moment, "candidate"], "voix")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         lines = log.add(batch, batch_id)
-        named = lines.withColumn("candidate", folded_name())
-        reports.append(add_votes(named, [*log.moment, "candidate"], "voix"), batch_id)
-        with cached(reports.rows_for(lines)) as affected:
+        reports.append(lines.select(*log.moment, "nom", "prenom", "voix"), batch_id, per_candidate)
+        nearby = reports.buckets_for(lines)
+        with sieved_by_key(nearby, lines, CONTEST) as affected, cached(affected):
             table.upsert(lead_history(affected), batch_id)
 
     return start_job(presidential_rows(rows), table, store, interval)
@@ -152,7 +157,7 @@ def lead_history(reports: DataFrame) -> DataFrame:
     """
     fits = fits_in_windows(reports, CONTEST)
     if fits:
-        reports = reports.repartition(*CONTEST)
+        reports = reports.repartition(tasks_for_rows(reports), *CONTEST)
 
     def over_time(rows: DataFrame, group: Sequence[str], **measures: list[str]) -> DataFrame:
         return scan_groups(rows, group, ["reported_at"], fits=fits, **measures)

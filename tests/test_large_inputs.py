@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from territory_stats.operators import joins, partitioning
 from territory_stats.storage.table import Table
-from territory_stats.streaming.elections import follow_election_night
+from territory_stats.streaming.elections import follow_election_night, follow_lead_changes
 from territory_stats.streaming.feeds import Feed
 from tests.comparing import assert_rows
 from tests.inputs import minute, result, write_table
@@ -76,3 +76,16 @@ def test_lines_without_a_station_are_shared_among_tasks(spark, tmp_path, output_
     job = follow_election_night(spark, deliver(tmp_path, 0, lines * 2), output_dir)
     assert_rows(job.result().select("stations", "votes"), [(0, 100)])
     assert len(Table(spark, f"{job.table.path}/lines").read().inputFiles()) == 5
+
+
+def test_lead_changes_shuffle_lines_once_and_their_votes_once(spark, tmp_path, output_dir, plans):
+    first = [result("2022_pres_t1", code, "B b", 5, at=1) for code in ("01", "02")]
+    follow_lead_changes(spark, deliver(tmp_path, 0, first), output_dir).result()
+    plans.clear()
+    second = [first[0], *[result("2022_pres_t1", "01", name, 3, at=2) for name in ("A a", "À A")]]
+    leaders = follow_lead_changes(spark, deliver(tmp_path, 1, second), output_dir).result()
+    expected = [("01", "a a", 6, 1, minute(2)), ("02", "b b", 5, 0, minute(1))]
+    assert_rows(leaders.drop("election_year", "tour"), expected)
+    lines, reports, _ = plans
+    assert len(shuffles_of("reported_at", [lines])) == 1
+    assert len(shuffles_of("reported_at", [reports])) == 1
