@@ -3,15 +3,40 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from statistics import fmean
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from territory_stats.storage import files
+
 ROWS_PER_TASK = 300_000
 
+# In memory, rows of text take 30 to 50 times the room that they take in Parquet.
+FILE_BYTES_PER_TASK = 4 * 1024 * 1024
+
+# Asking for a file's size is a request to the storage, so a long list is judged by a part of it.
+_MEASURED_FILES = 200
+
 # Up to this many partitions, Spark by default writes a shuffle without holding its rows in memory.
 _UNBUFFERED_PARTITIONS = 200
 
 
+def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle scanned rows by key, into as many tasks as the size of their files asks for.
+
+    Spark splits a scan by compressed bytes. That gives a task far too much for a step that holds
+    all its rows, such as a sort or a grouping in which few rows fall together.
+    """
+    spark, paths = rows.sparkSession, sorted(rows.inputFiles())
+    if not paths:
+        return rows.repartition(*key)
+    measured = paths[:: math.ceil(len(paths) / _MEASURED_FILES)]
+    size = len(paths) * fmean(files.size(spark, unquote(path)) for path in measured)
+    return rows.repartition(_task_count(spark, size / FILE_BYTES_PER_TASK), *key)
+
+
 def tasks_for_rows(rows: DataFrame) -> int:
     """How many tasks should share these rows. They are counted, so they should be cheap to read."""
     return _task_count(rows.sparkSession, rows.count() / ROWS_PER_TASK)

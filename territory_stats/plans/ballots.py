@@ -8,10 +8,23 @@ from pyspark.sql import functions as F
 from territory_stats.functions.folding import normalize_text
 from territory_stats.functions.text import concat_text
 from territory_stats.operators.columns import evaluate_once
+from territory_stats.operators.partitioning import gather
+from territory_stats.plans.keys import CODE
 
 # The year and round of a presidential election.
 PRESIDENTIAL_ID = r"([0-9]{4})_pres_(t[12])"
 
+# What the lines of one station's return share. The others still spread them if one is null.
+_RETURN = ["id_election", CODE, "code_commune", "id_brut_miom", "reported_at"]
+
+
+def gather_returns(results: DataFrame) -> DataFrame:
+    """Bring the copies of each line together, in tasks small enough to compare whole lines.
+
+    A return's lines stay side by side, so they compress well and add up before the next shuffle.
+    """
+    return gather(results, [name for name in _RETURN if name in results.columns])
+
 
 def may_be_presidential() -> Column:
     """A first sieve on ``id_election``: Parquet skips row groups by substring, not by pattern."""

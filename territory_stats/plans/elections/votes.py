@@ -12,6 +12,7 @@ from territory_stats.operators.joins import Lookup, lookup_join, with_group_tota
 from territory_stats.plans.ballots import (
     folded_name,
     full_name,
+    gather_returns,
     may_be_presidential,
     presidential_rows,
 )
@@ -83,7 +84,7 @@ def with_ballot_and_candidate(rows: DataFrame) -> DataFrame:
 
 def counted_lines(results: DataFrame, tour: str | None = None) -> DataFrame:
     """The countable rows of one round or of both. A row delivered twice counts once."""
-    return _of_round(distinct_rows(results.where(is_countable())), tour)
+    return _of_round(_distinct_lines(results), tour)
 
 
 def candidate_votes(results: DataFrame) -> DataFrame:
@@ -130,6 +131,10 @@ def runoff_leaders(rows: DataFrame, count: int, votes: str = "votes") -> DataFra
     return best_candidates(national, ["election_year"], count)
 
 
+def _distinct_lines(results: DataFrame) -> DataFrame:
+    return distinct_rows(gather_returns(results.where(is_countable())))
+
+
 def _spelling_votes(results: DataFrame, tour: str | None = None) -> DataFrame:
     """The counted lines added up per department and spelling, so that few names need folding."""
     lines = distinct_rows(results.where(is_countable()))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from territory_stats.operators import joins, partitioning
+from territory_stats.plans import models
 from territory_stats.storage.table import Table
 from territory_stats.streaming.elections import follow_election_night, follow_lead_changes
 from territory_stats.streaming.feeds import Feed
@@ -89,3 +91,25 @@ def test_lead_changes_shuffle_lines_once_and_their_votes_once(spark, tmp_path, o
     lines, reports, _ = plans
     assert len(shuffles_of("reported_at", [lines])) == 1
     assert len(shuffles_of("reported_at", [reports])) == 1
+
+
+def cut_into(tasks: int, table: str, data_dir: str, monkeypatch) -> None:
+    """Make a small table count as enough work for that many tasks."""
+    size = os.path.getsize(f"{data_dir}/{table}.parquet")
+    monkeypatch.setattr(partitioning, "FILE_BYTES_PER_TASK", size // tasks + 1)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.runoff_vote_transfers,
+    ],
+)
+def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
+    spark, awkward_dir, plans, monkeypatch, job
+):
+    cut_into(9, "election_results", awkward_dir, monkeypatch)
+    plans.append(plan_of(job(spark, awkward_dir), "formatted"))
+    assert set(shuffles_of("binome", plans)) == {9}
+    steps = re.findall(r"\) (Exchange|\w+Aggregate)\nInput .*\bbinome#", "".join(plans))
+    assert steps[0] == "Exchange"
