@@ -46,7 +46,7 @@ def crime_revision_upsert(
 
     def merge_all() -> None:
         if not table.exists:
-            table.replace(_starting_figures(figures))
+            _store_starting_figures(table, figures)
         merge_in_batches(table, revisions, "revision_id", partial(merge_revisions, table), batches)
 
     keyless = stack([figures, revisions]).where(~has_key(CRIME_FIGURE))
@@ -67,16 +67,17 @@ def _keyed(figures: DataFrame) -> DataFrame:
     return keyed.withColumn("taux_pour_mille", nan_to_null("taux_pour_mille"))
 
 
-def _starting_figures(figures: DataFrame) -> DataFrame:
+def _store_starting_figures(table: Table, figures: DataFrame) -> None:
     measures = ["nombre", "taux_pour_mille"]
     others = figures.drop(*CRIME_FIGURE, *measures).columns
-    return last_per_key(_keyed(figures), CRIME_FIGURE, [*measures, *others]).withColumns(
+    unrevised = _keyed(figures).withColumns(
         {
             "revision_id": F.lit(None).cast("bigint"),
             "published_at": F.lit(None).cast("timestamp_ntz"),
             "withdrawn": F.lit(False),
         }
     )
+    table.replace(unrevised, settle=partial(last_per_key, order=[*measures, *others]))
 
 
 def crime_silver_refresh(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from territory_stats.operators.aggregates import last_per_key
 from territory_stats.operators.joins import broadcast_if_small
-from territory_stats.storage.scratch import cached
-from territory_stats.storage.table import Table
+from territory_stats.storage.table import STORED, Table
 
 DEFAULT_BATCHES = 3
 
@@ -50,9 +51,4 @@ def merge_newest(
     """Store the incoming rows, one per key, that are newer than the stored row of their key."""
     if not table.exists:
         return table.replace(incoming, mark)
-    age = F.struct(*recency)
-    with cached(incoming):
-        held = table.rows_for(incoming).select(*table.key, age.alias("_held"))
-        compared = incoming.join(held, table.key, "left")
-        newer = compared.where(F.col("_held").isNull() | (age > F.col("_held")))
-        return table.upsert(newer.drop("_held"), mark)
+    return table.merge(incoming, partial(last_per_key, order=[*recency, STORED]), mark)

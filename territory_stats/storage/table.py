@@ -23,6 +23,7 @@ from territory_stats.storage.ledger import Entry, Ledger
 from territory_stats.storage.scratch import cached
 
 BUCKETS_SETTING = "spark.territory_stats.buckets"
+STORED = "_stored"
 
 _BUCKET = "_bucket"
 
@@ -132,6 +133,28 @@ class Table:
                 return self.replace(merged, mark)
             return self._write(merged, self._layout, touched, mark)
 
+    def merge(self, rows: DataFrame, settle: Settle, mark: int | None = None) -> Table:
+        """Settle ``rows`` together with the stored rows of their buckets, in a single shuffle.
+
+        ``settle`` can tell the two apart by the boolean column ``STORED``.
+        """
+
+        def settle_both(both: DataFrame, key: Sequence[str]) -> DataFrame:
+            return settle(both, key).drop(STORED)
+
+        if self._reached(mark):
+            return self
+        with cached(rows):
+            incoming = rows.withColumn(STORED, F.lit(False))
+            if not self.exists:
+                return self.replace(incoming, mark, settle_both)
+            touched = self._buckets_of(rows)
+            stored = self._scan(self.folders(touched)).withColumn(STORED, F.lit(True))
+            both = stored.unionByName(incoming)
+            if not self._layout["bucket_by"]:
+                return self.replace(both, mark, settle_both)
+            return self._write(both, self._layout, touched, mark, settle_both)
+
     @property
     def _layout(self) -> Entry:
         if self._last is None:

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from territory_stats.operators import joins, partitioning
-from territory_stats.plans import models
+from territory_stats.plans import incremental, models
+from territory_stats.storage.merging import merge_newest
 from territory_stats.storage.table import Table
 from territory_stats.streaming.elections import follow_election_night, follow_lead_changes
 from territory_stats.streaming.feeds import Feed
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.inputs import minute, result, write_table
 from tests.test_plans import plan_of
 
@@ -113,3 +114,26 @@ def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
     assert set(shuffles_of("binome", plans)) == {9}
     steps = re.findall(r"\) (Exchange|\w+Aggregate)\nInput .*\bbinome#", "".join(plans))
     assert steps[0] == "Exchange"
+
+
+def test_each_write_of_the_crime_figures_shuffles_them_once(spark, awkward_dir, plans):
+    figures = incremental.crime_revision_upsert(spark, awkward_dir)
+    assert_matches_sql(figures, awkward_dir, "crime_revision_upsert")
+    start, *merges = [plan for plan in plans if "_bucket" in plan]
+    assert len(shuffles_of("insee_pop", [start])) == 1
+    assert len(merges) == len(shuffles_of("_stored", merges)) == 3
+    assert "Join" not in "".join(merges)
+
+
+def test_a_merge_splits_a_hot_bucket_and_keeps_the_stored_row_of_a_tie(
+    spark, output_dir, monkeypatch
+):
+    def rows(age: str, origin: str):
+        return spark.range(100).selectExpr("'hot' as k", "id", f"{age} as age", f"'{origin}' as o")
+
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 40)
+    table = Table(spark, output_dir, ["k", "id"]).replace(rows("1L", "stored"))
+    merged = merge_newest(table, rows("id % 3", "incoming"), ["age"]).read()
+    expected = [(number, "incoming" if number % 3 == 2 else "stored") for number in range(100)]
+    assert_rows(merged.select("id", "o"), expected)
+    assert len(merged.inputFiles()) == 5
