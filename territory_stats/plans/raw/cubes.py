@@ -19,6 +19,7 @@ from territory_stats.operators.cubes import (
     flatten_observations,
     in_slice,
 )
+from territory_stats.operators.partitioning import gather
 from territory_stats.operators.reshape import check_width
 from territory_stats.sources.cubes import explode_observations, read_pages, scan_observations
 from territory_stats.sources.metadata import read_settings
@@ -51,7 +52,9 @@ def raw_cube_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     to the quarantine whole; no part of it is loaded.
     """
     folder = output_folder(spark, output_dir)
-    parsed = explode_observations(read_pages(spark, data_dir), keep_unreadable=True)
+    # A task sorts all its observations to write them by dataset, so it must get few pages.
+    pages = gather(read_pages(spark, data_dir), ["page_id"])
+    parsed = explode_observations(pages, keep_unreadable=True)
     parsed = parsed.withColumn(MEASURE, F.col(MEASURE).cast("string"))
     problem = F.col("page_problem")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from territory_stats.operators import joins, partitioning
-from territory_stats.plans import elections, incremental, models
+from territory_stats.plans import elections, incremental, models, raw
 from territory_stats.storage.merging import merge_newest
 from territory_stats.storage.table import Table
 from territory_stats.streaming.elections import follow_election_night, follow_lead_changes
@@ -138,3 +138,12 @@ def test_a_merge_splits_a_hot_bucket_and_keeps_the_stored_row_of_a_tie(
     expected = [(number, "incoming" if number % 3 == 2 else "stored") for number in range(100)]
     assert_rows(merged.select("id", "o"), expected)
     assert len(merged.inputFiles()) == 5
+
+
+def test_pages_are_parsed_after_a_shuffle_sized_by_the_input(
+    spark, awkward_dir, plans, monkeypatch
+):
+    cut_into(9, "cube_pages", awkward_dir, monkeypatch)
+    assert_matches_sql(raw.raw_cube_ingest(spark, awkward_dir), awkward_dir, "raw_cube_ingest")
+    assert shuffles_of("body", plans) == [9]
+    assert shuffles_of("obs_idx", plans) == []
