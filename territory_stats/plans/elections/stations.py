@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from territory_stats.functions.numbers import nan_to_null
 from territory_stats.operators.aggregates import distinct_rows, has_key
+from territory_stats.plans.ballots import gather_returns
 from territory_stats.plans.elections.votes import (
     counted_lines,
     read_results,
@@ -83,7 +84,8 @@ def turnout_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     station_return = ["id_election", *STATION]
     usable = (F.col("voix") >= 0) & (nan_to_null("ratio_voix_inscrits") >= 0)
-    lines = distinct_rows(read_results(spark, data_dir).where(has_key(station_return) & usable))
+    results = read_results(spark, data_dir).where(has_key(station_return) & usable)
+    lines = distinct_rows(gather_returns(results))
     stations = (
         lines.groupBy(*station_return)
         .agg(F.sum("voix").alias("votes"), F.sum("ratio_voix_inscrits").alias("percent"))
