@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from territory_stats.functions.numbers import nan_to_null
 from territory_stats.operators.aggregates import has_key
 from territory_stats.operators.joins import with_group_totals
+from territory_stats.plans.ballots import gather_returns
 from territory_stats.sources.tables import read_table
-from territory_stats.storage.scratch import cut_lineage
 
 STATION_RETURN = ["id_election", "id_brut_miom"]
 
@@ -24,14 +24,12 @@ def election_station_check(spark: SparkSession, data_dir: str) -> DataFrame:
     valid votes after exact repeats are removed. Sound returns are not listed.
     """
     results = read_table(spark, data_dir, "election_results").where(has_key(STATION_RETURN))
-    lines = results.groupBy(*results.columns).agg(F.count("*").alias("copies"))
-    lines = cut_lineage(
-        lines.select(
-            *STATION_RETURN,
-            "copies",
-            F.when(F.col("voix") >= 0, F.col("voix")).alias("valid_votes"),
-            nan_to_null("ratio_voix_exprimes").alias("ratio"),
-        )
+    lines = gather_returns(results).groupBy(*results.columns).agg(F.count("*").alias("copies"))
+    lines = lines.select(
+        *STATION_RETURN,
+        "copies",
+        F.when(F.col("voix") >= 0, F.col("voix")).alias("valid_votes"),
+        nan_to_null("ratio_voix_exprimes").alias("ratio"),
     )
     lines = with_group_totals(
         lines, STATION_RETURN, votes=F.coalesce(F.sum("valid_votes"), F.lit(0))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from territory_stats.operators import joins, partitioning
-from territory_stats.plans import elections, incremental, models, raw
+from territory_stats.plans import elections, incremental, models, quality, raw
 from territory_stats.storage.merging import merge_newest
 from territory_stats.storage.table import Table
 from territory_stats.streaming.elections import follow_election_night, follow_lead_changes
@@ -106,6 +106,7 @@ def cut_into(tasks: int, table: str, data_dir: str, monkeypatch) -> None:
         models.runoff_vote_transfers,
         elections.commune_family_swing,
         elections.turnout_by_department,
+        quality.election_station_check,
     ],
 )
 def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
