@@ -107,6 +107,7 @@ def cut_into(tasks: int, table: str, data_dir: str, monkeypatch) -> None:
         elections.commune_family_swing,
         elections.turnout_by_department,
         quality.election_station_check,
+        elections.bellwether_communes,
     ],
 )
 def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
