@@ -137,7 +137,7 @@ def _distinct_lines(results: DataFrame) -> DataFrame:
 
 def _spelling_votes(results: DataFrame, tour: str | None = None) -> DataFrame:
     """The counted lines added up per department and spelling, so that few names need folding."""
-    lines = distinct_rows(results.where(is_countable()))
+    lines = _distinct_lines(results)
     sums = lines.groupBy(CODE, "id_election", "nom", "prenom").agg(F.sum("voix").alias("voix"))
     return _of_round(sums, tour)
 

@@ -108,6 +108,7 @@ def cut_into(tasks: int, table: str, data_dir: str, monkeypatch) -> None:
         elections.turnout_by_department,
         quality.election_station_check,
         elections.bellwether_communes,
+        elections.national_results,
     ],
 )
 def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
