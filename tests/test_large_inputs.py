@@ -109,6 +109,7 @@ def cut_into(tasks: int, table: str, data_dir: str, monkeypatch) -> None:
         quality.election_station_check,
         elections.bellwether_communes,
         elections.national_results,
+        elections.family_vote_shares,
     ],
 )
 def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
