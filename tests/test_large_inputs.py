@@ -111,6 +111,7 @@ def cut_into(tasks: int, table: str, data_dir: str, monkeypatch) -> None:
         elections.national_results,
         elections.family_vote_shares,
         elections.outgoing_president_score,
+        elections.runoff_gains,
     ],
 )
 def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
