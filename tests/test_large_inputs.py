@@ -113,6 +113,7 @@ def cut_into(tasks: int, table: str, data_dir: str, monkeypatch) -> None:
         elections.outgoing_president_score,
         elections.runoff_gains,
         elections.department_winners,
+        elections.presidential_vote_totals,
     ],
 )
 def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
