@@ -13,6 +13,7 @@ from territory_stats.functions.numbers import nan_to_null
 from territory_stats.operators.columns import select_columns
 
 _PLACE = "_place"
+_ROW_HASH = "_row_hash"
 
 
 def has_key(key: Sequence[str]) -> Column:
@@ -46,13 +47,30 @@ def annual_mean(rows: DataFrame, key: Sequence[str], quarter: str, value: str) -
     return group_aggregate(by_year, [*key, "annee"], means=[value])
 
 
-def distinct_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The distinct rows over these columns, by default all. Nulls are equal, and so are NaNs."""
-    return (rows if columns is None else select_columns(rows, columns)).distinct()
+def distinct_rows(
+    rows: DataFrame, columns: Sequence[str] | None = None, gathered: bool = False
+) -> DataFrame:
+    """The distinct rows over these columns, by default all. Nulls are equal, and so are NaNs.
+
+    Spark fills a hash table with them on each side of a shuffle. If the copies of a row are already
+    ``gathered`` in one task, that task would hold both tables, so it sorts its rows instead.
+    """
+    rows = rows if columns is None else select_columns(rows, columns)
+    if not gathered:
+        return rows.distinct()
+    # The hash only makes the sort cheap: rows that share it are still compared in every column.
+    values = [as_column(name) for name in rows.columns]
+    hashed = rows.withColumn(_ROW_HASH, F.xxhash64(*values))
+    firsts = top_per_key(hashed, [_ROW_HASH, *values], [F.lit(0)], 1, _PLACE)
+    return firsts.drop(_ROW_HASH, _PLACE)
 
 
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int, place: str
+    rows: DataFrame,
+    key: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    count: int,
+    place: str,
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``place``.
 

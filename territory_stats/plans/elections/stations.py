@@ -85,7 +85,7 @@ def turnout_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     station_return = ["id_election", *STATION]
     usable = (F.col("voix") >= 0) & (nan_to_null("ratio_voix_inscrits") >= 0)
     results = read_results(spark, data_dir).where(has_key(station_return) & usable)
-    lines = distinct_rows(gather_returns(results))
+    lines = distinct_rows(gather_returns(results), gathered=True)
     stations = (
         lines.groupBy(*station_return)
         .agg(F.sum("voix").alias("votes"), F.sum("ratio_voix_inscrits").alias("percent"))

@@ -132,7 +132,7 @@ def runoff_leaders(rows: DataFrame, count: int, votes: str = "votes") -> DataFra
 
 
 def _distinct_lines(results: DataFrame) -> DataFrame:
-    return distinct_rows(gather_returns(results.where(is_countable())))
+    return distinct_rows(gather_returns(results.where(is_countable())), gathered=True)
 
 
 def _spelling_votes(results: DataFrame, tour: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from territory_stats.operators import joins, partitioning
+from territory_stats.operators import aggregates, joins, partitioning
 from territory_stats.plans import elections, incremental, models, quality, raw
 from territory_stats.storage.merging import merge_newest
 from territory_stats.storage.table import Table
@@ -126,6 +126,32 @@ def test_result_lines_are_compared_only_after_a_shuffle_sized_by_the_input(
     assert steps[0] == "Exchange"
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.runoff_vote_transfers,
+        elections.national_results,
+        elections.turnout_by_department,
+        elections.commune_family_swing,
+    ],
+)
+def test_a_task_holds_its_result_lines_in_one_sort(spark, awkward_dir, plans, job):
+    plans.append(plan_of(job(spark, awkward_dir), "formatted"))
+    steps = re.findall(r"\) (Exchange|Sort|\w+Aggregate)\nInput .*\bbinome#", "".join(plans))
+    assert steps
+    assert steps == ["Exchange", "Sort"] * steps.count("Exchange")
+
+
+def test_gathered_rows_are_copies_only_if_equal_in_every_column(spark):
+    nan = float("nan")
+    # A hash skips nulls, so the first two rows share theirs.
+    kept = [(1, "x", None, 1.0), (1, None, "x", 1.0), (1, "x", "x", nan), (None, None, None, 0.0)]
+    copies = [*kept * 3, (None, None, None, -0.0)]
+    rows = spark.createDataFrame(copies, "k int, a string, `b.c` string, v double")
+    distinct = aggregates.distinct_rows(rows.repartition(3, "k"), gathered=True)
+    assert_rows(distinct.fillna(-1.0, "v"), [*kept[:2], (1, "x", "x", -1.0), kept[3]])
+
+
 def test_each_write_of_the_crime_figures_shuffles_them_once(spark, awkward_dir, plans):
     figures = incremental.crime_revision_upsert(spark, awkward_dir)
     assert_matches_sql(figures, awkward_dir, "crime_revision_upsert")
